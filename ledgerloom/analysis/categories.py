@@ -51,29 +51,29 @@ def peer_spending_rank(ledger: DataFrame) -> DataFrame:
 
 
 def category_votes(spending: DataFrame) -> DataFrame:
-    """How often card issuers gave each ``category`` to each ``payee``, as ``votes``."""
-    labelled = spending.where(F.col("issuer_category").isNotNull())
-    by_payee = labelled.groupBy("payee", F.col("issuer_category").alias("category"))
+    """How often card issuers gave each ``payee`` each ``category``, or none, as ``votes``."""
+    by_payee = spending.groupBy("payee", F.col("issuer_category").alias("category"))
     return by_payee.agg(F.count("*").alias("votes"))
 
 
 def commonest_category(votes: DataFrame) -> DataFrame:
     """The row of `category_votes` that wins for each known payee; ties go to the first name."""
-    by_payee = votes.groupBy("payee").agg(
+    valid = votes.where(F.col("category").isNotNull() & (F.col("payee") != ""))
+    return valid.groupBy("payee").agg(
         name_with_most("category", "votes").alias("category"), F.max("votes").alias("votes")
     )
-    return by_payee.where(F.col("payee") != "")
 
 
 def fill_category_by_payee(ledger: DataFrame) -> DataFrame:
     """For spending without a real category, the one that cards most often show for its payee."""
     spending = spending_rows(ledger)
-    unlabelled = spending.where(F.col("issuer_category").isNull())
+    votes = checkpoint(category_votes(spending))
     voted = salted_join(
-        unlabelled.select("entry_id", "holder_id", "payee"),
-        commonest_category(category_votes(spending)),
+        spending.where(F.col("issuer_category").isNull()).select("entry_id", "holder_id", "payee"),
+        commonest_category(votes),
         ["payee"],
         "left",
+        counts=votes.where(F.col("category").isNull()).withColumnRenamed("votes", "count"),
     )
     return voted.drop("payee").fillna({"category": DEFAULT_CATEGORY, "votes": 0})
 

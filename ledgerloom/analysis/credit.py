@@ -30,7 +30,7 @@ def credit_utilization(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     months = (
         ledger.where(has_type(CREDIT) & F.col("account_id").isNotNull())
         .groupBy("account_id", month_start("txn_date").alias("month_start"))
-        .agg(*card_totals())
+        .agg(*card_totals(F.col("amount")))
     )
     to_date = Window.partitionBy("account_id").orderBy("month_start")
     owed = F.sum(F.col("charges") - F.col("repayments")).over(to_date).cast(TOTAL)

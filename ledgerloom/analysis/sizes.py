@@ -14,6 +14,7 @@ from ledgerloom.operators.ordered import (
     distribution_median,
     distribution_stddev,
 )
+from ledgerloom.sources.scratch import checkpoint
 
 MAX_CLIPPING_PASSES = 10
 
@@ -43,17 +44,16 @@ def large_transactions(ledger: DataFrame, deviations: float = DEVIATIONS) -> Dat
         "entry_id", "holder_id", "txn_date", "txn_type", "amount"
     )
     limit = threshold(F.col("mean_size"), F.col("stddev"), deviations)
-    groups = (
-        rows.groupBy(*_GROUP)
-        .agg(
-            ratio(F.sum(F.abs("amount")), F.count("*")).alias("mean_size"),
+    groups = checkpoint(
+        rows.groupBy(*_GROUP).agg(
+            F.count("*").alias("count"),
+            F.avg(size).alias("mean_size"),
             F.stddev_samp(size).alias("stddev"),
-            F.max(size).alias("largest"),
         )
-        .where(exceeds(F.col("largest"), limit))
     )
     z_score = ratio(size - F.col("mean_size"), F.col("stddev"))
-    flagged = salted_join(rows, groups, _GROUP).where(exceeds(size, limit))
+    varied = groups.where(F.col("stddev") > 0)
+    flagged = salted_join(rows, varied, _GROUP, counts=groups).where(exceeds(size, limit))
     return flagged.select(*rows.columns, "mean_size", z_score.alias("z_score"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.analysis import queries as analysis
 from ledgerloom.ledger import queries as ledger
 from ledgerloom.models import queries as models
-from ledgerloom.plans import exports, full_run, ledgers, loading, refresh
+from ledgerloom.plans import exports, full_run, ledgers, loading, refresh, routing
 from ledgerloom.statements import queries as statements
 from ledgerloom.streaming import accounts, alerts, ingest, totals
 
@@ -37,7 +37,7 @@ BATCH_JOBS = _by_name(
     exports.export_card_statements,
     loading.load_statement_files,
     loading.quarantine_rows,
-    loading.route_accounts,
+    routing.route_accounts,
     ledgers.build_daily_ledger,
     ledgers.build_signed_ledger,
     ledgers.ledger_csv_handoff,

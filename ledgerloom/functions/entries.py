@@ -70,9 +70,8 @@ def cash_flow_totals() -> list[Column]:
     ]
 
 
-def card_totals() -> list[Column]:
-    """Aggregates over card rows: ``charges`` and ``repayments``, both as positive sums."""
-    amount = F.col("amount")
+def card_totals(amount: Column) -> list[Column]:
+    """Aggregates over card amounts: ``charges`` and ``repayments``, both as positive sums."""
     return [
         total(F.when(amount > 0, amount)).alias("charges"),
         total(F.when(amount < 0, -amount)).alias("repayments"),

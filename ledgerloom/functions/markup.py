@@ -1,81 +1,104 @@
 """Selecting elements and text from saved HTML with Spark's regular expressions.
 
-An element is carried as a string: its opening tag followed by its content. Every repetition in
-the patterns is possessive, so matching never backtracks and needs no stack for long pages.
+An element is carried as a string: its opening tag followed by its content. The patterns step from
+tag to tag in possessive groups, so they never backtrack and need no stack for long pages.
 """
 
 import html
 import html.entities
-import json
-from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deep an element may be nested in others of the same name, such as a div within divs.
+from ledgerloom.functions.text import empty_to_null
+
+# How deep elements of its own name may be nested inside a selected element.
 MAX_NESTING = 32
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_REST_OF_TAG = r"""(?>[^>"']*)(?:(?>"[^"]*"|(?<=[=\s])'[^']*'|["'])[^>"']*)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_REST_OF_TAG}"
-_UNSEEN = r"(?is)<!--.*?-->|<(script|style)[\s>].*?</\1\s*+>"
-_SPACE = r"\p{IsWhite_Space}"
-_ENTITY = r"\A&(#[0-9]++;?+|#[xX]\p{XDigit}++;?+|\p{Alnum}++;?+)"
-
-# Spark searches a map from the front, so the entities that nearly every page uses go first.
-_COMMON_ENTITIES = ("nbsp;", "amp;", "quot;", "lt;", "gt;")
-_NAMED_ENTITIES = json.dumps(dict.fromkeys(_COMMON_ENTITIES) | html.entities.html5)
+_UNSEEN = r"<(?is:!--.*?-->|(script|style)[\s>].*?</\1\s*>)"
+_SPACE = r"[\h\v]"
+_ENTITY = r"\A&(#[0-9]+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;?)"
+
+# All named entities of HTML as one text, which costs far less in a plan than a map literal of this
+# size. It is searched from the end, so the entities that nearly every page uses go last.
+_ENTRY, _MEANS = "\x1e", "\x1f"
+_NAMED_ENTITIES = "".join(
+    f"{_ENTRY}{name}{_MEANS}{html.entities.html5[name]}"
+    for name in (*html.entities.html5, "gt;", "lt;", "quot;", "amp;", "nbsp;")
+)
 
 # HTML reads the numeric entities 128 to 159 as characters of Windows-1252.
 _LEGACY_CODES = "".join(map(chr, range(128, 160)))
 _LEGACY_CHARACTERS = "".join(html.unescape(f"&#{ord(code)};") for code in _LEGACY_CODES)
 
-Condition = Callable[[Column], Column]
-
 
 def document(page: Column | str) -> Column:
     """A page as one root element, with comments, scripts and styles reduced to empty tags."""
     return F.concat(F.lit("<root>"), F.regexp_replace(page, _UNSEEN, "<!>"))
 
 
-def select_all(parent: Column, tag: str, where: Condition | None = None) -> Column:
-    """The elements with that tag anywhere inside ``parent``, in document order."""
-    found = F.regexp_extract_all(parent, F.lit(_next_element(tag)), 1)
-    return found if where is None else F.filter(found, where)
+def select_first(parent: Column, tag: str, where: str = "") -> Column:
+    """The first element with that tag inside ``parent``; null when there is none.
 
+    ``where`` is a condition from `has_class`, `class_contains` or `attribute_is`.
+    """
+    skipped, opening = _up_to_element(tag, where)
+    return _first_capture(parent, rf"(?i)\A{skipped}({opening}{_content(tag)})")
 
-def select_first(parent: Column, tag: str, where: Condition | None = None) -> Column:
-    """The first element that `select_all` gives; null when there is none."""
-    return F.get(select_all(parent, tag, where), 0)
 
+def select_outermost(parent: Column, tag: str, where: str = "") -> Column:
+    """All such elements but those within another: a table's rows, not a nested table's."""
+    skipped, opening = _up_to_element(tag, where)
+    return F.regexp_extract_all(parent, F.lit(rf"(?i)\G{skipped}({opening}{_content(tag)})"), 1)
 
-def select_by_id(parent: Column, element_id: str) -> Column:
-    """The first element with that id, whatever its tag; null when there is none."""
-    has_id = rf"""(?={_up_to_value("id")}(?-i:\Q{element_id}\E)["'\s>])"""
-    pattern = rf"(?i){has_id}<([^\s/>]++){_REST_OF_TAG}" + _content(r"\1")
-    return F.regexp_substr(parent, F.lit(pattern))
 
+def select_all(parent: Column, tag: str, where: str = "") -> Column:
+    """All such elements at any depth, in document order."""
+    skipped, opening = _up_to_element(tag, where)
+    pattern = rf"(?i)\G{skipped}(?=({opening}{_content(tag)})){opening}"
+    return F.regexp_extract_all(parent, F.lit(pattern), 1)
 
-def attribute(element: Column, name: str) -> Column:
-    """An attribute's value as written, entities included; empty when the element lacks it."""
-    value = r"""((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return F.regexp_extract(element, rf"(?i)\A{_up_to_value(name)}{value}", 1)
 
+def select_by_id(parent: Column, element_id: str) -> Column:
+    """The first element with that id, whatever its tag; null when there is none."""
+    skipped, _ = _up_to_element(r"[^\s/>]+", attribute_is("id", element_id))
+    content = _content(r"\k<name>")
+    return _first_capture(parent, rf"(?i)\A{skipped}(<(?<name>[^\s/>]+){_REST_OF_TAG}{content})")
 
-def has_class(*names: str) -> Condition:
+
+def has_class(*names: str) -> str:
     """The condition that an element has every one of these classes, in any order."""
-    pattern = r"(?s)\A" + "".join(rf"(?=.*?(?<!\S)\Q{name}\E(?!\S))" for name in names)
-    return lambda element: attribute(element, "class").rlike(pattern)
+    return "".join(_class_matches(rf"""(?<=["'\s=])\Q{name}\E["'\s>]""") for name in names)
 
 
-def class_contains(part: str) -> Condition:
+def class_contains(part: str) -> str:
     """The condition that an element's class attribute contains this text."""
-    return lambda element: attribute(element, "class").contains(part)
+    return _class_matches(rf"\Q{part}\E")
+
+
+def attribute_is(name: str, value: str) -> str:
+    """The condition that an element's attribute has exactly this value."""
+    text = rf"\Q{value}\E"
+    return rf"""(?={_up_to_value(name)}(?-i:"{text}"|'{text}'|{text}[\s>]))"""
+
+
+def meets(element: Column, condition: str) -> Column:
+    """Whether the element itself meets a condition."""
+    return element.rlike(rf"(?i)\A<[^\s/>]++{condition}")
+
+
+def attribute(element: Column, name: str) -> Column:
+    """An attribute's value with its entities decoded; empty when the element lacks it."""
+    value = r"""["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    pattern = rf"(?i)\A<[^\s/>]++{_up_to_value(name)}{value}"
+    return decode_entities(F.regexp_extract(element, pattern, 1))
 
 
 def spaced_text(element: Column) -> Column:
     """An element's text as a browser shows it: each run of white space is one space."""
-    return single_spaced(decode_entities(F.regexp_replace(element, _ANY_TAG, "")))
+    return single_spaced(decode_entities(F.regexp_replace(element, _ANY_TAG, ""), element))
 
 
 def packed_text(element: Column) -> Column:
@@ -86,63 +109,75 @@ def packed_text(element: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """The text trimmed, with one space for each run of white space or no-break spaces."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}++", " "))
+    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
 
 
 def strip(text: Column) -> Column:
     """The text without outer white space, no-break spaces included."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+
 
+def decode_entities(text: Column, source: Column | None = None) -> Column:
+    """Replace named and numeric entities; unknown names stay as they are.
 
-def decode_entities(text: Column) -> Column:
-    """Replace named and numeric entities; unknown names stay as they are."""
+    Most texts have none. Looking for them in the ``source`` of a text spares computing it twice.
+    """
     decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    return F.when((text if source is None else source).contains("&"), decoded).otherwise(text)
 
 
 def _decode_leading_entity(piece: Column) -> Column:
     entity = F.regexp_extract(piece, _ENTITY, 1)
-    named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), entity)
-    character = F.when(entity.startswith("#"), _numbered_character(entity)).otherwise(named)
+    is_numeric = piece.startswith("&#")
+    character = F.when(is_numeric, _numbered_character(entity)).otherwise(_named_character(entity))
     return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
+def _named_character(entity: Column) -> Column:
+    key = F.concat(F.lit(_ENTRY), entity, F.lit(_MEANS))
+    after_key = F.call_function("substring_index", F.lit(_NAMED_ENTITIES), key, F.lit(-1))
+    return empty_to_null(F.substring_index(after_key, _ENTRY, 1))
+
+
 def _numbered_character(entity: Column) -> Column:
-    decimal = F.regexp_extract(entity, r"\A#([0-9]++)", 1)
+    decimal = F.regexp_extract(entity, r"\A#([0-9]+)", 1)
     hexadecimal = F.regexp_extract(entity, r"\A#[xX]0*(\p{XDigit}{1,6});?\z", 1)
-    code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
-    exists = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    code = F.coalesce(F.conv(hexadecimal, 16, 10), decimal).try_cast("int")
+    exists = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
     character = F.translate(character, _LEGACY_CODES, _LEGACY_CHARACTERS)
-    return F.when(exists, character).otherwise("\N{REPLACEMENT CHARACTER}")
+    return F.when(exists, character).when(entity != "", "\N{REPLACEMENT CHARACTER}")
+
+
+def _first_capture(text: Column, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def _class_matches(pattern: str) -> str:
+    return rf"""(?={_up_to_value("class")}(?:["'][^"']*?|[^\s>"']*?)(?-i:{pattern}))"""
 
 
 def _up_to_value(name: str) -> str:
-    """Pattern for an opening tag up to where the value of the named attribute begins."""
-    other = rf"""(?!{name}[\s=/>])[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-    return rf"""<[^\s/>]++(?:[\s/]*+{other})*+[\s/]*+{name}\s*+=\s*+["']?+"""
+    """Pattern for what lies between a tag's name and the value of one of its attributes."""
+    other = rf"""(?!{name}[\s=/>])[^\s=/>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
+    return rf"(?:[\s/]*+{other})*+[\s/]*{name}\s*=\s*+"
 
 
-def _text_or_other_tag(unless: str) -> str:
-    """Pattern for a run of text, or for one tag that does not begin with ``unless``."""
-    return rf"[^<]++|<(?!{unless}[\s/>])(?:[a-z/!?]{_REST_OF_TAG})?+"
+def _up_to_element(tag: str, where: str) -> tuple[str, str]:
+    """Patterns for everything before the next wanted element, and for its opening tag."""
+    others = _text_or_tag(unless=rf"{tag}(?=[\s/>]){where}")
+    return rf"(?:\A{_ANY_TAG})?+(?:{others})*+", f"<{tag}{_REST_OF_TAG}"
 
 
 def _content(tag: str) -> str:
     """Pattern for what lies between an opening tag and the closing tag that belongs to it."""
-    flat = _text_or_other_tag(f"/?{tag}")
+    flat = _text_or_tag(unless=rf"/?{tag}[\s/>]")
     content = f"(?:{flat})*+"
     for _ in range(MAX_NESTING):
-        content = rf"(?:{flat}|<{tag}{_REST_OF_TAG}{content}</{tag}\s*+>)*+"
+        content = rf"(?:{flat}|<{tag}{_REST_OF_TAG}{content}</{tag}\s*>)*+"
     return content
 
 
-@cache
-def _next_element(tag: str) -> str:
-    """Pattern that steps from tag to tag and captures the next element of that name.
-
-    Only the opening tag is consumed, so the following match also finds nested elements.
-    """
-    opening = f"<{tag}{_REST_OF_TAG}"
-    skipped = rf"(?:\A{_ANY_TAG})?+(?:{_text_or_other_tag(tag)})*+"
-    return rf"(?i)\G{skipped}(?=({opening}{_content(tag)})){opening}"
+def _text_or_tag(unless: str) -> str:
+    """Pattern for a run of text, or for one whole tag that does not begin with ``unless``."""
+    return rf"[^<]+|<(?!{unless})(?:[a-z/!?]{_REST_OF_TAG})?"

@@ -7,9 +7,7 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 _MINUS_SIGN = "\N{MINUS SIGN}"
-_DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A\s*+{_DIGITS}\s*+\z"
-_SCIENTIFIC_NUMBER = rf"\A\s*+{_DIGITS}[eE][+-]?+[0-9]++\s*+\z"
+_NUMBER_CHARACTERS = rf"0-9.,$+\-\s{_MINUS_SIGN}"
 
 
 def zero() -> Column:
@@ -20,14 +18,17 @@ def zero() -> Column:
 def parse_money(text: Column | str) -> Column:
     """Read text such as ``-$1,234.50`` as an amount rounded to cents; null when unreadable.
 
-    The patterns come first because a bare cast also accepts the digits of other scripts.
+    The cast checks the syntax. The characters are checked first, because the cast would also
+    accept the digits of other scripts.
     """
-    bare = F.translate(text, f"{_MINUS_SIGN}$, ", "-")
+    bare = F.replace(text, F.lit(_MINUS_SIGN), F.lit("-"))
+    for decoration in "$, ":
+        bare = F.replace(bare, F.lit(decoration))
     amount = bare.try_cast(AMOUNT)
-    # Rounding 1e-99999999 as a decimal would first build a hundred-million-digit number.
-    vanishing = F.abs(bare.try_cast("double")) < 0.001
-    return F.when(bare.rlike(_PLAIN_NUMBER), amount).when(
-        bare.rlike(_SCIENTIFIC_NUMBER), F.when(vanishing, zero()).otherwise(amount)
+    # Rounding 1e-99999999 as a decimal would first build a number of a hundred million digits.
+    scientific = F.when(F.abs(bare.try_cast("double")) < 0.001, zero()).otherwise(amount)
+    return F.when(_consists_of(text, _NUMBER_CHARACTERS), amount).when(
+        _consists_of(text, f"{_NUMBER_CHARACTERS}eE"), scientific
     )
 
 
@@ -47,3 +48,7 @@ def ratio(part: Column, whole: Column) -> Column:
     Dividing the decimals themselves would round the quotient to a few places.
     """
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def _consists_of(text: Column | str, characters: str) -> Column:
+    return F.regexp_like(text, F.lit(rf"\A[{characters}]+\z"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_type
 from ledgerloom.operators.balancing import salted_join
-from ledgerloom.operators.ordered import POSITIONS_PER_BLOCK_BITS, position_block, running_sums
+from ledgerloom.operators.ordered import position_block, running_sums
 from ledgerloom.sources.scratch import checkpoint
 
 MAX_PAYMENT_LAG_DAYS = 5
@@ -16,11 +16,11 @@ MAX_PAYMENT_LAG_DAYS = 5
 _SAME_MOVEMENT = ["holder_id", "txn_date", "amount"]
 
 
-def own_transfers(ledger: DataFrame, block_bits: int = POSITIONS_PER_BLOCK_BITS) -> DataFrame:
+def own_transfers(ledger: DataFrame) -> DataFrame:
     """Pairs of a withdrawal and a deposit of one holder, day and amount on different accounts.
 
-    The first withdrawal goes with the first deposit, the second with the second, and so on. Most
-    entries have no counterpart, and are dropped before anything is sorted.
+    The first withdrawal goes with the first deposit, the second with the second, and so on. One
+    aggregation finds every first pair. Only the rare groups with more pairs are sorted.
     """
     is_movement = has_type(WITHDRAW, DEPOSITS) & (F.col("amount") != 0)
     movements = ledger.where(is_movement & F.col("account_id").isNotNull()).select(
@@ -31,29 +31,22 @@ def own_transfers(ledger: DataFrame, block_bits: int = POSITIONS_PER_BLOCK_BITS)
         F.abs("amount").alias("amount"),
         has_type(WITHDRAW).alias("outgoing"),
     )
-    outgoing = F.col("outgoing")
-    two_sided = (
-        movements.groupBy(*_SAME_MOVEMENT)
-        .agg((F.bool_or(outgoing) & F.bool_or(~outgoing)).alias("two_sided"))
-        .where("two_sided")
+    groups = movements.groupBy(*_SAME_MOVEMENT).agg(
+        F.count("*").alias("count"),
+        F.least(F.count_if("outgoing"), F.count_if(~F.col("outgoing"))).alias("pairs"),
+        *_first_pair(),
     )
+    groups = checkpoint(groups.where(F.col("count") > 1))
+    crowded = groups.where(F.col("pairs") > 1).select(*_SAME_MOVEMENT)
     numbered = running_sums(
-        checkpoint(salted_join(movements, two_sided, _SAME_MOVEMENT, "left_semi")),
+        checkpoint(salted_join(movements, crowded, _SAME_MOVEMENT, "left_semi", counts=groups)),
         keys=[*_SAME_MOVEMENT, "outgoing"],
         order="entry_id",
-        block=position_block("entry_id", block_bits),
+        block=position_block("entry_id"),
         values={"entries": F.lit(1)},
     )
-
-    def of_side(side: Column, name: str) -> Column:
-        return F.max(F.when(side, F.col(name)))
-
-    pairs = numbered.groupBy(*_SAME_MOVEMENT, "entries_before").agg(
-        of_side(outgoing, "entry_id").alias("withdraw_id"),
-        of_side(~outgoing, "entry_id").alias("deposit_id"),
-        of_side(outgoing, "account_id").alias("from_account"),
-        of_side(~outgoing, "account_id").alias("to_account"),
-    )
+    later = numbered.where(F.col("entries_before") > 0).groupBy(*_SAME_MOVEMENT, "entries_before")
+    pairs = groups.unionByName(later.agg(*_first_pair()), allowMissingColumns=True)
     return pairs.where(F.col("from_account") != F.col("to_account")).select(
         "withdraw_id", "deposit_id", *_SAME_MOVEMENT, "from_account", "to_account"
     )
@@ -121,5 +114,17 @@ def internal_entries(ledger: DataFrame) -> DataFrame:
     return transfers.unionByName(bill_payments).distinct()
 
 
+def _first_pair() -> list[Column]:
+    """Aggregates: the id and account of the first withdrawal and of the first deposit."""
+    withdrawal = F.when(F.col("outgoing"), F.col("entry_id"))
+    deposit = F.when(~F.col("outgoing"), F.col("entry_id"))
+    return [
+        F.min(withdrawal).alias("withdraw_id"),
+        F.min(deposit).alias("deposit_id"),
+        F.min_by("account_id", withdrawal).alias("from_account"),
+        F.min_by("account_id", deposit).alias("to_account"),
+    ]
+
+
 def _is_card_payment() -> Column:
     return has_type(CREDIT) & (F.col("amount") < 0)

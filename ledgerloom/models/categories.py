@@ -7,7 +7,7 @@ are tables that grow with the data, and are applied by joins.
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.categories import category_votes, commonest_category
@@ -37,7 +37,7 @@ def predict_recent_categories(ledger: DataFrame, recent_days: int = RECENT_DAYS)
     recent, votes = run_together(
         ledger.sparkSession,
         lambda: checkpoint(recent),
-        lambda: checkpoint(category_votes(spending.where(~is_recent))),
+        lambda: checkpoint(category_votes(spending.where(~is_recent)).dropna()),
     )
     known, predicted = F.col("known_category"), F.col("predicted_category")
     predictions, found = checkpoint_and_measure(
@@ -57,12 +57,12 @@ def predict_recent_categories(ledger: DataFrame, recent_days: int = RECENT_DAYS)
 
 def categorize(payees: DataFrame, votes: DataFrame) -> DataFrame:
     """A ``category`` for each distinct ``payee``, learned from `category_votes`."""
-    remembered = payees.join(commonest_category(votes).drop("votes"), "payee", "left")
-    guesses = _guess_from_words(payees.join(votes, "payee", "left_anti"), votes)
+    known = checkpoint(commonest_category(votes).drop("votes"))
+    guesses = _guess_from_words(payees.join(known, "payee", "left_anti"), known)
     overall = votes.groupBy("category").agg(F.sum("votes").alias("votes"))
     fallback = overall.agg(name_with_most("category", "votes")).scalar()
-    return remembered.join(guesses, "payee", "left").select(
-        "payee", F.coalesce("category", "guess", fallback).alias("category")
+    return payees.join(known.unionByName(guesses), "payee", "left").select(
+        "payee", F.coalesce("category", fallback).alias("category")
     )
 
 
@@ -92,22 +92,21 @@ def accuracy_by_category(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _guess_from_words(payees: DataFrame, votes: DataFrame) -> DataFrame:
-    """The likeliest category, as ``guess``, of each payee that has at least one known word.
+def _guess_from_words(payees: DataFrame, known: DataFrame) -> DataFrame:
+    """The likeliest ``category`` of each payee that shares a word with a known one.
 
-    Every training payee counts once, however often it was paid: a new payee resembles the many
-    rare ones rather than the few large chains.
+    Every known payee counts once, however often it was paid: a new payee resembles the many rare
+    ones rather than the few large chains.
     """
-    counts = checkpoint(
-        _with_words(commonest_category(votes)).groupBy("word", "category").count()
+    counts, found = checkpoint_and_measure(
+        _with_words(known).groupBy("word", "category").count(), words=F.sum("count")
     )
-    per_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
     per_category = counts.groupBy("category").agg(F.sum("count").alias("of_category"))
-    all_words = counts.agg(F.sum("count")).scalar()
+    overall_rate = F.sum("count").over(Window.partitionBy("word")) / F.lit(found["words"])
+    lift = F.col("count") / F.col("of_category") / overall_rate
     # With this smoothing, a word that a category never shows weighs the same for every category,
     # so only the pairs that occur need a row.
-    lift = (F.col("count") / F.col("of_category")) / (F.col("of_word") / all_words)
-    model = counts.join(per_category, "category").join(per_word, "word").select(
+    model = counts.join(per_category, "category").select(
         "word",
         "category",
         F.log("of_category").alias("prior"),
@@ -120,7 +119,7 @@ def _guess_from_words(payees: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy("payee", "category")
         .agg(score.alias("score"))
         .groupBy("payee")
-        .agg(name_with_most("category", "score").alias("guess"))
+        .agg(name_with_most("category", "score").alias("category"))
     )
 
 

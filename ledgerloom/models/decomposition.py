@@ -28,9 +28,9 @@ _YEARLY_HARMONICS = 3
 _MAX_TREND_DEGREE = 8
 # A light pull of the patterns towards 0, which also makes the solution unique.
 _RIDGE = 0.05
-# Days beyond this quantile of the misfit are one-offs. They are pulled in before fitting again.
+# Days beyond this quantile of the misfit are one-offs. They are pulled in before each fit.
 _ONE_OFF_QUANTILE = 0.99
-_REFITS = 3
+_FITS = 4
 
 
 def seasonal_decomposition(ledger: DataFrame) -> DataFrame:
@@ -97,10 +97,10 @@ def _fit(
     penalty = np.diag(np.r_[0.0, np.full(sum(widths) - 1, _RIDGE)])
     solver = np.linalg.inv(design.T @ design + penalty) @ design.T
 
-    weights = solver @ target
-    for _ in range(_REFITS):
-        fitted = design @ weights
+    fitted = np.median(target, axis=0)
+    for _ in range(_FITS):
         bound = np.quantile(np.abs(target - fitted), _ONE_OFF_QUANTILE, axis=0, method="lower")
         weights = solver @ np.clip(target, fitted - bound, fitted + bound)
+        fitted = design @ weights
     shares = np.split(weights, np.cumsum(widths)[:-1])
     return {name: curves @ share for (name, curves), share in zip(regressors.items(), shares)}

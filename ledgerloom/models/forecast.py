@@ -1,11 +1,8 @@
 """Forecasting each holder's spending for one month.
 
-The model works on logarithms, so holders of every size can share it::
-
-    log spend = the holder's usual month + season + the holder's recent drift
-
-The season is one figure per calendar month, learned from all holders. The drift is a straight line
-through the holder's remaining deviations, in which recent months weigh most.
+A forecast is the holder's usual month, the median of the past year, moved by a few signals and by
+the season. The signals are shares of that usual month, so holders of every size can share one
+model. Its weights are learned from all holders' earlier months, each as it looked a month before.
 """
 
 from datetime import date
@@ -16,19 +13,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import entries
 from ledgerloom.functions.dates import month_number, month_start
 from ledgerloom.functions.money import total
-from ledgerloom.sources.scratch import checkpoint_and_measure
+from ledgerloom.operators.regression import fit_seasonal_model
+from ledgerloom.sources.scratch import checkpoint, checkpoint_and_measure
 
 MIN_MONTHS_OF_HISTORY = 3
+SIGNALS = ("level", "trend", "recent", "card_bill", "usual_parts")
 
-# A month weighs half as much as the one after it.
-_DECAY = 0.5
-# One large purchase can multiply a month's spending; its deviation is cut off here.
-_MAX_DEVIATION = 0.5
-# The part of the drift that is expected to last. The rest returns to the usual month.
-_PERSISTENCE = 0.8
-# Imaginary evidence for "no slope" and "no season", which keeps thin data from being overread.
-_SLOPE_PRIOR = 50.0
-_SEASON_PRIOR = 200.0
+# Most months end within this share of the forecast.
+_USUAL_MISS = 0.15
+# Flattens the trend of holders with only a few months.
+_TREND_PRIOR = 10.0
 # A holder's first month counts as whole if it starts by this day.
 _LAST_WHOLE_START_DAY = 3
 
@@ -38,75 +32,99 @@ def forecast_latest_whole_month(ledger: DataFrame) -> DataFrame:
 
     Covers the holders with rows in that month and in each of the three before it.
     """
-    months, target = _months_and_target(ledger)
-    aged = months.withColumn("age", _age(target))
+    months, found = checkpoint_and_measure(
+        _monthly_figures(ledger), target=F.add_months(F.max("month_start"), -1)
+    )
+    target = F.lit(found["target"]).cast("date")
+    age = month_number(target) - month_number("month_start")
     outcomes = (
-        aged.where(F.col("age").between(0, MIN_MONTHS_OF_HISTORY))
+        months.where(age.between(0, MIN_MONTHS_OF_HISTORY))
         .groupBy("holder_id")
         .agg(
             F.count("*").alias("months"),
-            total(F.when(F.col("age") == 1, F.col("spend"))).alias("previous_spend"),
-            total(F.when(F.col("age") == 0, F.col("spend"))).alias("actual"),
+            total(F.when(age == 1, F.col("spend"))).alias("previous_spend"),
+            total(F.when(age == 0, F.col("spend"))).alias("actual"),
         )
         .where(F.col("months") > MIN_MONTHS_OF_HISTORY)
     )
-    return outcomes.join(forecast_month(months, target), "holder_id", "left").select(
+    return outcomes.join(_forecast(months, found["target"]), "holder_id", "left").select(
         "holder_id",
-        F.lit(target).cast("date").alias("target_month"),
+        target.alias("target_month"),
         "previous_spend",
         "actual",
         F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
     )
 
 
-def forecast_month(months: DataFrame, target: date | None) -> DataFrame:
-    """The ``forecast`` for a month, for each holder who spent anything in a whole earlier one."""
-    of_holder = Window.partitionBy("holder_id")
-    joined_late = (F.col("first_day") == F.min("first_day").over(of_holder)) & (
-        F.dayofmonth("first_day") > _LAST_WHOLE_START_DAY
+def _forecast(months: DataFrame, target: date | None) -> DataFrame:
+    """The ``forecast`` for a month, for the holders who were there a month before and do spend."""
+    outlooks = checkpoint(_outlooks(months.where(F.col("month_start") < F.lit(target))))
+    season = F.month("next_month")
+    model = fit_seasonal_model(
+        outlooks.where(F.col("next_spend").isNotNull()),
+        features=SIGNALS,
+        outcome=_share_of_usual(F.col("next_spend") - F.col("usual")),
+        season=season,
+        seasons=12,
+        usual_miss=_USUAL_MISS,
     )
-    deviation = F.log("spend") - F.col("usual")
-    history = (
-        months.withColumns({"age": _age(target), "joined_late": joined_late})
-        .where((F.col("age") > 0) & (F.col("spend") > 0) & ~F.col("joined_late"))
-        .withColumn("usual", F.percentile(F.log("spend"), 0.5).over(of_holder))
-        .withColumn("deviation", _clamp(deviation, _MAX_DEVIATION))
-        .withColumn("centred", F.col("deviation") - F.avg("deviation").over(of_holder))
-    )
-    seasons = _seasons(history)
-
-    weight, time = F.pow(F.lit(_DECAY), F.col("age") - 1), -F.col("age")
-    rest = F.col("deviation") - F.element_at(seasons, F.month("month_start"))
-
-    def mean(value: Column) -> Column:
-        return F.try_divide(F.sum(weight * value), F.sum(weight))
+    forecast = F.col("usual") * F.greatest(1 + model.prediction(season), F.lit(0.0))
+    wanted = outlooks.where(F.col("next_month") == F.lit(target))
+    return wanted.select("holder_id", F.round(forecast, 2).alias("forecast"))
 
-    covariation = F.sum(weight) * (mean(time * rest) - mean(time) * mean(rest))
-    variation = F.sum(weight) * (mean(time * time) - mean(time) * mean(time))
-    drift = mean(rest) - covariation / (variation + _SLOPE_PRIOR) * mean(time)
-    season = F.element_at(seasons, F.month(F.lit(target)))
-    forecast = F.exp(F.max("usual") + season + _PERSISTENCE * drift)
-    return history.groupBy("holder_id").agg(F.round(forecast, 2).alias("forecast"))
 
-
-def _months_and_target(ledger: DataFrame) -> tuple[DataFrame, date | None]:
-    months = ledger.groupBy("holder_id", month_start("txn_date").alias("month_start")).agg(
-        total(entries.spend()).alias("spend"), F.min("txn_date").alias("first_day")
+def _monthly_figures(ledger: DataFrame) -> DataFrame:
+    on_card = F.when(entries.has_type(entries.CREDIT), F.col("amount"))
+    return ledger.groupBy("holder_id", month_start("txn_date").alias("month_start")).agg(
+        total(entries.spend()).alias("spend"),
+        *entries.card_totals(on_card),
+        F.min("txn_date").alias("first_day"),
     )
-    months, found = checkpoint_and_measure(months, target=F.add_months(F.max("month_start"), -1))
-    return months, found["target"]
-
 
-def _seasons(history: DataFrame) -> Column:
-    """An array of twelve: how far each calendar month lies above its holders' means."""
-    effect = F.sum("centred") / (F.count("*") + _SEASON_PRIOR)
-    learned = dict(history.groupBy(F.month("month_start")).agg(F.round(effect, 9)).collect())
-    return F.lit([learned.get(month, 0.0) for month in range(1, 13)])
 
-
-def _age(target: date | None) -> Column:
-    return month_number(F.lit(target)) - month_number("month_start")
+def _outlooks(months: DataFrame) -> DataFrame:
+    """For the end of each month: the signals as known then, and what the next month brought."""
+    time = month_number("month_start")
+    in_order = Window.partitionBy("holder_id").orderBy("time")
+    joined_late = (F.row_number().over(in_order) == 1) & (
+        F.dayofmonth("first_day") > _LAST_WHOLE_START_DAY
+    )
+    figures = {name: F.col(name).cast("double") for name in ("spend", "charges", "repayments")}
+    months = months.withColumns(figures | {"time": time}).withColumn("is_whole", ~joined_late)
+    spend, charges, repayments, time = map(F.col, [*figures, "time"])
+
+    def if_whole(value: Column) -> Column:
+        return F.when(F.col("is_whole"), value)
+
+    def usual(value: Column) -> Column:
+        return F.percentile(if_whole(value), 0.5).over(year)
+
+    year, quarter = in_order.rangeBetween(-11, 0), in_order.rangeBetween(-2, 0)
+    count = F.count_if("is_whole").over(year)
+    covariation = count * F.covar_pop(if_whole(spend), time).over(year)
+    variation = count * F.var_pop(if_whole(time)).over(year)
+    signals = {
+        "level": usual(spend),
+        "trend": covariation / (variation + _TREND_PRIOR),
+        "recent": F.avg(if_whole(spend)).over(quarter) - usual(spend),
+        # This month's card charges come back next month, as the withdrawal that pays the bill.
+        "card_bill": charges - usual(repayments),
+        # Three medians are upset by fewer odd months than the median of their sum.
+        "usual_parts": sum(map(usual, [charges, repayments, spend - charges - repayments]))
+        - usual(spend),
+    }
+    follows = F.lead(time).over(in_order) == time + 1
+    outlooks = months.select(
+        "holder_id",
+        F.add_months("month_start", 1).alias("next_month"),
+        F.when(follows, F.lead(spend).over(in_order)).alias("next_spend"),
+        usual(spend).alias("usual"),
+        *[signals[name].alias(name) for name in SIGNALS],
+    )
+    shares = {name: _share_of_usual(F.col(name)) for name in SIGNALS}
+    return outlooks.where(F.col("usual") > 0).withColumns(shares)
 
 
-def _clamp(value: Column, bound: float) -> Column:
-    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))
+def _share_of_usual(amount: Column) -> Column:
+    """An amount relative to the usual month, cut off so that one giant purchase teaches little."""
+    return F.greatest(F.least(amount / F.col("usual"), F.lit(1.0)), F.lit(-1.0))

@@ -54,8 +54,9 @@ def transaction_scores(ledger: DataFrame) -> DataFrame:
         lambda: checkpoint(_occasion_habits(rows)),
     )
     favourite = payees.groupBy(*_KIND).agg(F.max("payee_count").alias("top_payee_count"))
-    judged = salted_join(rows, occasions.join(favourite, _KIND), _OCCASION)
-    judged = salted_join(judged, payees, _PAYEE, counted_in=rows)
+    per_payee = payees.withColumnRenamed("payee_count", "count")
+    judged = salted_join(rows, payees, _PAYEE, counts=per_payee).drop("payee")
+    judged = salted_join(judged, occasions.join(favourite, _KIND), _OCCASION, counts=occasions)
 
     scored = judged.withColumns(
         {
@@ -100,6 +101,7 @@ def _occasion_habits(rows: DataFrame) -> DataFrame:
     cells = rows.groupBy(*_OCCASION).agg(*_size_sums("cell")).repartition(*_KIND)
     totals = cells.select(
         *_OCCASION,
+        F.col("cell_count").alias("count"),
         *[F.sum(f"cell_{n}").over(of_kind).alias(f"kind_{n}") for n in ("count", "sum", "squares")],
         *[
             F.sum("cell_count").over(Window.partitionBy(*_KIND, name)).alias(f"{name}_count")

@@ -1,43 +1,33 @@
 """Grouping holders by how their spending divides among categories, with k-means."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.totals import spending_rows
-from ledgerloom.concurrency import run_together
 from ledgerloom.functions.money import ratio, total
+from ledgerloom.operators.clustering import k_means
 from ledgerloom.operators.ranking import name_with_most
 from ledgerloom.sources.scratch import checkpoint
 
 SEGMENTS = 5
 
-# K-means can settle on a poor split, so it is started several times and the best result is kept.
-RESTARTS = 6
-
 # The commonest categories are the axes along which holders are split. Should a ledger have more,
 # the rare ones still count in every holder's profile and distance.
-MAX_AXES = 1024
+MAX_AXES = 256
 
 
-def holder_segments(
-    ledger: DataFrame, segments: int = SEGMENTS, restarts: int = RESTARTS
-) -> DataFrame:
+def holder_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each holder's largest category, segment, and distance from the segment's mean profile."""
     profiles = checkpoint(_profiles(ledger))
-    by_holders = profiles.select(F.explode(F.map_keys("shares")).alias("axis")).groupBy("axis").count()
-    axes = [row.axis for row in by_holders.orderBy(F.desc("count"), "axis").take(MAX_AXES)]
+    usage = profiles.select(F.explode(F.map_keys("shares")).alias("axis")).groupBy("axis").count()
+    axes = [row.axis for row in usage.orderBy(F.desc("count"), "axis").take(MAX_AXES)]
     if not axes:
         return _with_distance(profiles.withColumn("segment", F.lit(0)))
 
     coordinates = F.transform(F.lit(axes), lambda it: F.zeroifnull(F.try_element_at("shares", it)))
-    points = profiles.withColumn("features", coordinates)
-    attempts = [partial(_fit, points, segments, seed) for seed in range(restarts)]
-    models = run_together(ledger.sparkSession, *attempts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return _with_distance(best.transform(points))
+    points = profiles.withColumn("point", coordinates)
+    segment = k_means(points, "point", len(axes), segments)
+    return _with_distance(checkpoint(points.withColumn("segment", segment).drop("point")))
 
 
 def _profiles(ledger: DataFrame) -> DataFrame:
@@ -59,10 +49,6 @@ def _profiles(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(points)
-
-
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """The Euclidean distance of each profile from the exact mean of its segment."""
     shares = assigned.select(

@@ -28,7 +28,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    counted_in: DataFrame | None = None,
+    counts: DataFrame | None = None,
     min_rows: int = MIN_ROWS_TO_SPLIT,
 ) -> DataFrame:
     """Join rows to a lookup with few rows per key, splitting the keys that would swamp a task.
@@ -39,9 +39,11 @@ def salted_join(
     only the lookup rows for those keys are repeated. Without heavy keys this is a plain join.
     Nothing is forced to broadcast: Spark decides that from the lookup's size.
 
-    Where ``rows`` is costly to compute, ``counted_in`` names a cheaper frame with the same keys.
+    A caller who has counted already saves that pass by giving ``counts``: the keys and a ``count``.
     """
-    salts = _salts_per_key(rows if counted_in is None else counted_in, keys, min_rows)
+    if counts is None:
+        counts = rows.select(*keys, F.lit(1).alias("count"))
+    salts = _salts_per_key(counts, keys, min_rows)
     if salts is None:
         return rows.join(lookup, list(keys), how)
     # The partition id separates wholly equal rows, and unlike a random number it is the same
@@ -52,18 +54,18 @@ def salted_join(
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
+def _salts_per_key(counts: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
     """An expression for how many salts a row's key needs, or None when no key needs several.
 
     Keys are counted by hash bucket, which bounds both the shuffle and the collected counts.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    counts = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(counts.groupBy(bucket).agg(F.sum("count")).collect())
 
-    fair_share = max(min_rows, sum(counts.values()) / min(2 * partitions, buckets // 2))
-    heavy = {b: math.ceil(count / fair_share) for b, count in counts.items() if count > fair_share}
+    fair_share = max(min_rows, sum(sizes.values()) / min(2 * partitions, buckets // 2))
+    heavy = {b: math.ceil(size / fair_share) for b, size in sizes.items() if size > fair_share}
     if not heavy:
         return None
     salts = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))

@@ -16,6 +16,8 @@ from ledgerloom.sources.scratch import checkpoint, checkpoint_and_measure
 
 MAX_PACKED_VALUES = 100_000
 
+_MOMENTS = ("weight", "sum", "squares")
+
 
 def clip_outliers(
     rows: DataFrame,
@@ -41,37 +43,22 @@ def clip_outliers(
 
 
 def _clip_packed(histogram: DataFrame, keys: Sequence[str], max_passes: int) -> DataFrame:
-    point = F.struct("value", F.col("value").cast("double").alias("size"), "count")
+    def with_terms(point: Column) -> Column:
+        size = point["value"].cast("double")
+        terms = _moment_terms(size, point["count"])
+        return F.struct(point["value"].alias("value"), size.alias("size"), *terms)
+
     groups = histogram.groupBy(*keys).agg(
-        F.sum("count").alias("all"), _least(), F.sort_array(F.collect_list(point)).alias("points")
+        F.sum("count").alias("all"),
+        _least(),
+        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("points"),
     )
-
-    def state(points: Column, passes: Column) -> Column:
-        return F.struct(points.alias("points"), passes.alias("passes"))
-
-    def with_moments(points: Column, use: Callable[[Column], Column]) -> Column:
-        def add(sums: Column, point: Column) -> Column:
-            terms = _moment_terms(point["size"], point["count"])
-            return F.array(*[sums[index] + term for index, term in enumerate(terms)])
-
-        return F.aggregate(points, F.lit([0.0, 0.0, 0.0]), add, use)
-
-    def one_pass(before: Column, number: Column) -> Column:
-        points = before["points"]
-
-        def clip(moments: Column) -> Column:
-            is_needed = exceeds(F.element_at(points, -1)["size"], _limit(moments))
-            kept = F.filter(points, lambda point: ~exceeds(point["size"], _limit(moments)))
-            return F.when(is_needed, state(kept, number)).otherwise(before)
-
-        return F.when(before["passes"] == number - 1, with_moments(points, clip)).otherwise(before)
-
     numbers = F.lit(list(range(1, max_passes + 1))).cast("array<int>")
-    clipped = F.aggregate(numbers, state(F.col("points"), F.lit(0)), one_pass)
-    kept = F.col("moments")[0].cast("bigint")
+    start = _state(F.transform("points", with_terms), passes=F.lit(0))
+    kept = F.col("moments.weight").cast("bigint")
     return (
-        groups.withColumn("end", clipped)
-        .withColumn("moments", with_moments(F.col("end.points"), lambda moments: moments))
+        groups.withColumn("end", F.aggregate(numbers, start, _packed_pass))
+        .withColumn("moments", _add_moments(F.col("end.points")))
         .select(
             *keys,
             "end.passes",
@@ -83,11 +70,38 @@ def _clip_packed(histogram: DataFrame, keys: Sequence[str], max_passes: int) ->
     )
 
 
+def _packed_pass(before: Column, number: Column) -> Column:
+    """The state after one more pass. A group whose last pass removed nothing is left alone."""
+    points = before["points"]
+
+    def clip(limit: Column) -> Column:
+        kept = F.filter(points, lambda point: ~exceeds(point["size"], limit))
+        is_needed = exceeds(F.element_at(points, -1)["size"], limit)
+        return F.when(is_needed, _state(kept, number)).otherwise(before)
+
+    # Passing the limit through an array computes it once instead of once per point.
+    after = F.transform(F.array(_add_moments(points, _limit)), clip)[0]
+    return F.when(before["passes"] == number - 1, after).otherwise(before)
+
+
+def _state(points: Column, passes: Column) -> Column:
+    return F.struct(points.alias("points"), passes.alias("passes"))
+
+
+def _add_moments(points: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    def add(sums: Column, point: Column) -> Column:
+        return F.struct(*[(sums[name] + point[name]).alias(name) for name in _MOMENTS])
+
+    nothing = F.struct(*[F.lit(0.0).alias(name) for name in _MOMENTS])
+    return F.aggregate(points, nothing, add, finish)
+
+
 def _clip_spread(histogram: DataFrame, keys: Sequence[str], max_passes: int) -> DataFrame:
     points = checkpoint(histogram.withColumn("removed_in", F.lit(0)))
     is_kept = F.col("removed_in") == 0
     kept = F.when(is_kept, F.col("count"))
-    moments = F.array(*map(F.sum, _moment_terms(F.col("value").cast("double"), kept)))
+    terms = _moment_terms(F.col("value").cast("double"), kept)
+    moments = F.struct(*[F.sum(term).alias(name) for name, term in zip(_MOMENTS, terms)])
 
     for number in range(1, max_passes + 1):
         limits = points.groupBy(*keys, "least").agg(_limit(moments).alias("limit")).drop("least")
@@ -99,13 +113,14 @@ def _clip_spread(histogram: DataFrame, keys: Sequence[str], max_passes: int) ->
         if found["last"] < number:
             break
 
-    return points.groupBy(*keys, "least").agg(
+    clipped = points.groupBy(*keys, "least").agg(
         F.max("removed_in").alias("passes"),
         F.sum(kept).alias("kept"),
         (F.sum("count") - F.sum(kept)).alias("removed"),
         _mean(moments).alias("mean"),
         F.max(F.when(is_kept, F.col("value"))).alias("largest"),
-    ).drop("least")
+    )
+    return clipped.drop("least")
 
 
 def _least() -> Column:
@@ -113,20 +128,21 @@ def _least() -> Column:
 
 
 def _moment_terms(size: Column, count: Column) -> list[Column]:
-    """A value's share of the count, sum and sum of squares.
+    """A value's share of each of the moments.
 
     Sizes are measured from the group's least, which keeps the variance of large, close values from
     drowning in rounding errors.
     """
     excess = size - F.col("least")
-    return [count.cast("double"), count * excess, count * excess * excess]
+    terms = [count.cast("double"), count * excess, count * excess * excess]
+    return [term.alias(name) for name, term in zip(_MOMENTS, terms)]
 
 
 def _mean(moments: Column) -> Column:
-    return F.col("least") + moments[1] / moments[0]
+    return F.col("least") + moments["sum"] / moments["weight"]
 
 
 def _limit(moments: Column) -> Column:
-    count, first, second = moments[0], moments[1], moments[2]
-    variance = F.try_divide(F.greatest(second - first * first / count, F.lit(0.0)), count - 1)
+    weight, summed, squares = (moments[name] for name in _MOMENTS)
+    variance = F.try_divide(F.greatest(squares - summed * summed / weight, F.lit(0.0)), weight - 1)
     return threshold(_mean(moments), F.sqrt(variance))

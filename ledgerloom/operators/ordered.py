@@ -35,7 +35,7 @@ def running_sums(
 
     The new columns are called ``<name>_before`` and ``<name>_total``.
     """
-    blocked = rows.withColumn("block", block)
+    blocked = _with_block(rows, block)
     inside = Window.partitionBy(*keys, "block").orderBy(order).rowsBetween(*_EARLIER)
     across = Window.partitionBy(*keys).orderBy("block")
 
@@ -70,7 +70,7 @@ def with_previous(
     carried: Sequence[str],
 ) -> DataFrame:
     """Add ``previous``: a struct of the order and carried columns of the group's preceding row."""
-    blocked = rows.withColumn("block", block)
+    blocked = _with_block(rows, block)
     this_row = F.struct(*order, *carried)
     inside = Window.partitionBy(*keys, "block").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("block")
@@ -119,3 +119,9 @@ def distribution_stddev(amount: str) -> Column:
     varies = F.col("rows") < F.col("rows_total")
     squares = F.sum(F.when(varies, deviation * deviation * F.col("rows")).otherwise(0.0))
     return F.sqrt(F.try_divide(squares, F.sum("rows") - 1))
+
+
+def _with_block(rows: DataFrame, block: Column) -> DataFrame:
+    # For a nullable block Spark would add a null filter to just one of the two branches that read
+    # these rows, and could then no longer share the input's shuffle between them.
+    return rows.withColumn("block", F.coalesce(block, F.lit(0)))

@@ -1,4 +1,6 @@
-"""Column-by-column summaries of any flat table, each from a single scan."""
+"""Column-by-column summaries of any flat table, reading each column once."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,15 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def profile(table: DataFrame) -> DataFrame:
     """Per column: its type, counts, mean and standard deviation, and its extremes as text."""
-    columns = F.array(*[_column_profile(table, field) for field in table.schema])
-    return table.agg(columns.alias("columns")).select(F.inline("columns"))
+    # The extremes of a text have no fixed size, which slows down every aggregate computed with them.
+    texts = [field for field in table.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in table.schema if field not in texts]
+    profiles = [
+        table.agg(F.array(*[_column_profile(table, field) for field in fields]).alias("columns"))
+        for fields in (others, texts)
+        if fields
+    ]
+    return reduce(DataFrame.unionByName, profiles).select(F.inline("columns"))
 
 
 def _is_missing(table: DataFrame, field: StructField) -> Column:

@@ -1,70 +1,100 @@
 """From saved pages to exported CSV statements.
 
-An export lies in ``<output_dir>/<banking or credit>/institution=<name>/<version>/``, with a folder
-per holder and account and, for cards, per pull. The ledger job accepts ``output_dir`` as its input.
+An export lies in ``<output_dir>/<banking or credit>/institution=<name>/<version>/``. It has a
+folder for each account, and for cards for each pull, whose files hold just the statement's columns::
+
+    holder_id=7/account_id=70/pull=700_20240714_to_20240418/part-....csv
+
+No file system copes with a folder for each of millions of accounts. Beyond ``max_folders`` the
+accounts therefore share ``bucket=<n>`` folders, and the ids follow the statement's columns inside
+the files. `read_exported_account` and the ledger job read both forms alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_statement_date
 from ledgerloom.functions.text import date_span_label
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.plans.job import Job
-from ledgerloom.sources.csv_files import read_csv, write_sorted_csv
+from ledgerloom.sources import filesystem
+from ledgerloom.sources.csv_files import (
+    is_bucketed,
+    read_bucketed_csv,
+    read_csv,
+    write_bucketed_csv,
+    write_sorted_csv,
+)
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.tables import read_table
 from ledgerloom.statements.institutions import BANK_A, BANK_B, CARD
 from ledgerloom.statements.layouts import LAYOUTS, Layout
 from ledgerloom.statements.pages import parse_pages, skipped_rows, statement_rows
+from ledgerloom.statements.pulls import first_and_last_date
+
+MAX_FOLDERS = 5_000
 
 
 def export_bank_a_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the transactions on the saved pages of ``bank_a``, with amounts read as numbers."""
-    return export_statements(spark, data_dir, output_dir, LAYOUTS[BANK_A])
+    return export_statements(spark, data_dir, output_dir, BANK_A)
 
 
 def export_bank_b_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the transactions on the saved pages of ``bank_b``, with all values as shown."""
-    return export_statements(spark, data_dir, output_dir, LAYOUTS[BANK_B])
+    return export_statements(spark, data_dir, output_dir, BANK_B)
 
 
 def export_card_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join the numbered pages of each card pull into one statement, and export it."""
-    return export_statements(spark, data_dir, output_dir, LAYOUTS[CARD])
+    return export_statements(spark, data_dir, output_dir, CARD)
 
 
 def export_statements(
-    spark: SparkSession, data_dir: str, output_dir: str | None, layout: Layout
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    institution: str,
+    max_folders: int = MAX_FOLDERS,
 ) -> DataFrame:
-    """Export the pages of one layout for all accounts, report what was skipped, return the rows."""
-    job = Job(spark, f"export-{layout.institution}", output_dir)
+    """Export one institution's pages for all accounts, report what was skipped, return the rows."""
+    job, layout = Job(spark, f"export-{institution}", output_dir), LAYOUTS[institution]
     parsed = stage(parse_pages(read_table(spark, data_dir, "statement_pages"), [layout]))
-    rows = statement_rows(parsed, layout)
-    job.run_together(
-        lambda: publish_statements(job, rows, layout),
-        lambda: job.report(f"quarantine/skipped_{layout.institution}_rows", skipped_rows(parsed)),
+
+    def export() -> DataFrame:
+        rows = stage(statement_rows(parsed, layout))
+        publish_statements(job, rows, layout, max_folders)
+        return rows.drop("institution")
+
+    rows, _ = job.run_together(
+        export, lambda: job.report(f"quarantine/skipped_{institution}_rows", skipped_rows(parsed))
     )
-    return rows.drop("institution")
+    return rows
 
 
-def publish_statements(job: Job, rows: DataFrame, layout: Layout) -> None:
+def publish_statements(
+    job: Job, rows: DataFrame, layout: Layout, max_folders: int = MAX_FOLDERS
+) -> None:
     """Write statement rows as CSV under the layout's header, each pull's rows in their order."""
-    folders = ["holder_id", "account_id"]
-    if layout.institution == CARD:
-        rows, folders = _with_pull_label(rows), [*folders, "pull"]
     header = [F.col(name).alias(title) for name, title in layout.columns.items()]
-    job.publish(
-        _export_name(layout),
-        lambda folder: write_sorted_csv(rows, folder, ["pull_id", "row_no"], header, folders),
-    )
+    ids, order = list(_id_columns(layout)), ["pull_id", "row_no"]
+
+    def write(folder: str) -> None:
+        is_card = layout.institution == CARD
+        folders = rows.select("pull_id" if is_card else "account_id").distinct().count()
+        labelled = _with_pull_label(rows) if is_card else rows
+        if folders <= max_folders:
+            write_sorted_csv(labelled, folder, order, header, partition_by=ids)
+        else:
+            write_bucketed_csv(labelled, folder, "account_id", order, [*header, *ids])
+
+    job.publish(_export_name(layout), write)
 
 
 def export_folders(spark: SparkSession, output_dir: str) -> list[str]:
@@ -77,29 +107,36 @@ def read_exported_account(
     spark: SparkSession,
     output_dir: str,
     institution: str,
-    holder_id: int,
     account_id: int,
     pull_id: int | None = None,
 ) -> DataFrame:
-    """One account's exported rows, or for a card those of one pull. No other file is touched."""
+    """One account's exported rows as text. For a card, ``pull_id`` narrows them to one pull."""
     layout = LAYOUTS[institution]
     export = Output(spark, f"{output_dir}/{_export_name(layout)}").folder()
-    path = f"{export}/holder_id={holder_id}/account_id={account_id}"
-    if institution == CARD:
-        path += "/pull=*" if pull_id is None else f"/pull={pull_id}_*"
-    return read_csv(spark, path, ", ".join(f"{title} string" for title in layout.columns.values()))
+    titles = list(layout.columns.values())
+    columns = dict.fromkeys(titles, "string") | _id_columns(layout)
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    if is_bucketed(spark, export):
+        rows = read_bucketed_csv(spark, export, schema, "account_id", account_id)
+    else:
+        folders = filesystem.find(spark, f"{export}/holder_id=*/account_id={account_id}")
+        rows = read_csv(spark, folders, schema, base_folder=export)
+    if pull_id is not None:
+        rows = rows.where(F.col("pull").startswith(f"{pull_id}_"))
+    return rows.select(*titles)
 
 
 def _export_name(layout: Layout) -> str:
     return f"{layout.folder}/institution={layout.institution}"
 
 
+def _id_columns(layout: Layout) -> dict[str, str]:
+    account = {"holder_id": "bigint", "account_id": "bigint"}
+    return account | {"pull": "string"} if layout.institution == CARD else account
+
+
 def _with_pull_label(rows: DataFrame) -> DataFrame:
     """Add ``pull``: the pull's id and the dates of its first and last row."""
-    span = date_span_label(
-        parse_statement_date(F.min_by("date_text", "row_no")),
-        parse_statement_date(F.max_by("date_text", "row_no")),
-        unknown="undated",
-    )
+    span = date_span_label(*first_and_last_date(), unknown="undated")
     labels = rows.groupBy("pull_id").agg(F.concat_ws("_", "pull_id", span).alias("pull"))
     return salted_join(rows, labels, ["pull_id"])

@@ -14,7 +14,7 @@ from ledgerloom.plans.ledgers import UNREADABLE_ROWS, publish_ledger
 from ledgerloom.sources.tables import read_table, table_fingerprint
 from ledgerloom.statements.cleaning import unreadable_rows
 from ledgerloom.statements.institutions import BANK_A, BANK_B, BANK_MONEY, CARD
-from ledgerloom.statements.layouts import LAYOUTS
+from ledgerloom.statements.layouts import LAYOUTS, Layout
 from ledgerloom.statements.pages import parse_pages, skipped_rows, statement_rows
 
 
@@ -33,7 +33,10 @@ def pages_to_cash_flow(
     pages = read_table(spark, data_dir, "statement_pages")
     parsed = job.publish_table("work/parsed_pages", parse_pages(pages, LAYOUTS.values()))
 
-    rows = {institution: statement_rows(parsed, layout) for institution, layout in LAYOUTS.items()}
+    def extract(layout: Layout) -> DataFrame:
+        return job.publish_table(f"work/{layout.institution}_rows", statement_rows(parsed, layout))
+
+    rows = dict(zip(LAYOUTS, job.run_together(*[partial(extract, it) for it in LAYOUTS.values()])))
     as_text = {name: F.col(name).cast("string") for name in BANK_MONEY}
     bank_rows, card_rows = rows[BANK_A].withColumns(as_text).unionByName(rows[BANK_B]), rows[CARD]
 

@@ -1,34 +1,15 @@
-"""Loading statement files, and sorting statement rows into good and bad or by account."""
+"""Loading statement files, and sorting statement rows into good and bad."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import safe_name
-from ledgerloom.operators.balancing import salted_join
 from ledgerloom.plans.exports import export_folders
 from ledgerloom.plans.job import Job
-from ledgerloom.sources import filesystem
-from ledgerloom.sources.csv_files import read_csv, read_statement_folder, write_sorted_csv
-from ledgerloom.sources.outputs import Output
+from ledgerloom.sources.csv_files import read_statement_folder
 from ledgerloom.sources.scratch import stage
-from ledgerloom.sources.tables import read_table, read_tables, table_path
+from ledgerloom.sources.tables import has_table, read_table, read_tables
 from ledgerloom.statements import files
 from ledgerloom.statements.cleaning import ROW_KEY, pool, with_first_problem
-from ledgerloom.statements.institutions import BANKING_FOLDER, CREDIT_FOLDER
-
-# File systems limit the length of a name. The account id keeps shortened names apart.
-_MAX_NAME_IN_PATH = 100
-
-_ROUTED_COLUMNS = {
-    "statement": "string",
-    "pull_id": "bigint",
-    "row_no": "bigint",
-    "holder_id": "bigint",
-    "account_id": "bigint",
-    "institution": "string",
-    "pulled_at": "timestamp",
-    **dict.fromkeys(files.FILE_COLUMNS, "string"),
-}
 
 
 def read_statement_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +18,7 @@ def read_statement_files(spark: SparkSession, input_dir: str) -> DataFrame:
     The folder may hold the table ``statement_files``, the output of the export jobs, or CSV files
     laid out as `read_statement_folder` describes.
     """
-    if filesystem.exists(spark, table_path(input_dir, "statement_files")):
+    if has_table(spark, input_dir, "statement_files"):
         return read_table(spark, input_dir, "statement_files")
     return read_statement_folder(spark, *(export_folders(spark, input_dir) or [input_dir]))
 
@@ -75,51 +56,3 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     return written.where(F.col("verdict") == "quarantined").select(
         "statement", *ROW_KEY, "account_id", "reason", "column_name", "bad_text"
     )
-
-
-def route_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each registered account's raw rows to a folder of its own, and return the manifest.
-
-    The rows go to ``folder=<banking or credit>/account=<safe name>-<id>`` in the output
-    ``accounts``. The id keeps accounts with clashing names from overwriting each other.
-    """
-    job = Job(spark, "route-accounts", output_dir)
-    register = read_table(spark, data_dir, "accounts").select(
-        "account_id", "holder_id", _folder().alias("folder"), safe_name("account_name").alias("safe_name")
-    )
-    rows = pool(*read_tables(spark, data_dir, "bank_rows", "card_rows"))
-    name_in_path = F.left(F.coalesce("safe_name", F.lit("")), F.lit(_MAX_NAME_IN_PATH))
-    places = register.select(
-        "account_id", "folder", F.concat_ws("-", name_in_path, "account_id").alias("account")
-    )
-    routed = stage(salted_join(rows, places, ["account_id"]).distinct())
-    order = ["statement", *ROW_KEY]
-    job.publish(
-        "accounts",
-        lambda path: write_sorted_csv(routed, path, order, [*_ROUTED_COLUMNS], ["folder", "account"]),
-    )
-    return _manifest(register, routed)
-
-
-def read_routed_account(spark: SparkSession, output_dir: str, account_id: int) -> DataFrame:
-    """The rows that `route_accounts` wrote for one account; none if it has no statements."""
-    version = Output(spark, f"{output_dir}/accounts").folder()
-    folders = filesystem.find(spark, f"{version}/folder=*/account=*-{account_id}")
-    schema = ", ".join(f"{name} {kind}" for name, kind in _ROUTED_COLUMNS.items())
-    return read_csv(spark, folders, schema).where(F.col("account_id") == account_id)
-
-
-def _folder() -> Column:
-    return F.when(F.col("account_type") == "credit", CREDIT_FOLDER).otherwise(BANKING_FOLDER)
-
-
-def _manifest(register: DataFrame, routed: DataFrame) -> DataFrame:
-    name = ["holder_id", "folder", "safe_name"]
-    names = register.groupBy(*name).agg((F.count("*") > 1).alias("name_clash"))
-    counts = routed.groupBy("account_id").agg(F.count("*").alias("row_count"))
-    return (
-        salted_join(register, names.where("name_clash"), name, "left")
-        .join(counts, "account_id", "left")
-        .select(*register.columns, "name_clash", "row_count")
-        .fillna({"name_clash": False, "row_count": 0})
-    )

@@ -12,12 +12,19 @@ def local_session(
     """A session on this machine, sized for it. The jobs themselves need no particular settings."""
     cores = cores or os.cpu_count() or 1
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Inputs on one machine are small: cut them finely enough to keep every core busy.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Both add a fixed cost to every query that only shared, interactive sessions earn back.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ledgerloom")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

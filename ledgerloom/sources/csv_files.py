@@ -1,5 +1,6 @@
 """CSV files: lossless writing and reading of tables, and folders of statement files."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -7,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources import filesystem
 from ledgerloom.sources.tables import BYTES_PER_BATCH
 
 # A file that may hold line breaks inside values cannot be split between tasks when it is read.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 500_000
+MAX_BUCKETS = 4096
 
+_BUCKET_COUNT_FILE = "_BUCKETS"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -48,21 +52,64 @@ def write_sorted_csv(
     write_csv(arranged.select(*partition_by, *columns), folder, partition_by)
 
 
-def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` wrote, with every value as it was. A damaged record is an error."""
+def read_csv(
+    spark: SparkSession,
+    folders: str | list[str],
+    schema: StructType | str,
+    base_folder: str | None = None,
+) -> DataFrame:
+    """Read what `write_csv` wrote, with every value as it was. A damaged record is an error.
+
+    To read some subfolders together with the columns in their names, give the ``base_folder``.
+    """
     # Spark turns fields that equal nullValue into null, by default the quoted empty string too.
     # With a value that no file holds, only fields with nothing in them are null.
     options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    if base_folder:
+        options["basePath"] = base_folder
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(folders)
 
 
+def write_bucketed_csv(
+    rows: DataFrame,
+    folder: str,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write CSV in which the rows for one value of an integer key can be found without a scan.
+
+    Keys share ``bucket=<n>`` folders, as many as the rows call for. ``columns`` must hold the key.
+    """
+    buckets = min(max(math.ceil(rows.count() / ROWS_PER_FILE), 1), MAX_BUCKETS)
+    placed = rows.withColumn("bucket", _bucket(F.col(key), buckets))
+    write_sorted_csv(placed, folder, [key, *order], columns, [*partition_by, "bucket"])
+    filesystem.create_text(rows.sparkSession, f"{folder}/{_BUCKET_COUNT_FILE}", str(buckets))
+
+
+def is_bucketed(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_bucketed_csv` wrote the folder."""
+    return filesystem.exists(spark, f"{folder}/{_BUCKET_COUNT_FILE}")
+
+
+def read_bucketed_csv(
+    spark: SparkSession, folder: str, schema: str, key: str, value: int
+) -> DataFrame:
+    """The rows that `write_bucketed_csv` wrote for one value of the key."""
+    buckets = int(filesystem.read_text(spark, f"{folder}/{_BUCKET_COUNT_FILE}"))
+    rows = read_csv(spark, folder, f"{schema}, bucket int")
+    in_bucket = F.col("bucket") == _bucket(F.lit(value), buckets)
+    return rows.where(in_bucket & (F.col(key) == value)).drop("bucket")
+
+
 def read_statement_folder(spark: SparkSession, *folders: str) -> DataFrame:
     """Every ``.csv`` file below the folders, one row per file like the table ``statement_files``.
 
     The ids come from the path, as in
-    ``institution=card/holder_id=7/account_id=70/pull_id=700.csv``. Without an institution a file
-    counts as a bank's, without a holder or account it belongs to number 0, and any other file
-    name gives a pull id derived from the path. Spark does not list files of zero bytes.
+    ``institution=card/holder_id=7/account_id=70/pull_id=700.csv``. Any other file name gives a pull
+    id derived from the path, and a file without an institution counts as a bank's. A holder or
+    account that the path lacks is null. Spark does not list files of zero bytes.
     """
     texts = spark.read.format("text").options(**_WHOLE_FILES).load([str(f) for f in folders])
     return _as_statement_files(texts)
@@ -76,16 +123,20 @@ def stream_statement_folder(
     return _as_statement_files(reader.options(**_WHOLE_FILES).load(str(folder)))
 
 
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(buckets))
+
+
 def _as_statement_files(texts: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
 
-    def number(pattern: str, default: Column) -> Column:
-        return F.coalesce(F.regexp_extract(path, pattern, 1).try_cast("bigint"), default)
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(path, pattern, 1).try_cast("bigint")
 
     return texts.select(
-        number(r"/pull_id=([0-9]+)\.csv\z", F.xxhash64(path)).alias("pull_id"),
-        number("/holder_id=(-?[0-9]+)/", F.lit(0)).alias("holder_id"),
-        number("/account_id=(-?[0-9]+)/", F.lit(0)).alias("account_id"),
+        F.coalesce(number(r"/pull_id=([0-9]+)\.csv\z"), F.xxhash64(path)).alias("pull_id"),
+        number("/holder_id=(-?[0-9]+)/").alias("holder_id"),
+        number("/account_id=(-?[0-9]+)/").alias("account_id"),
         F.regexp_extract(path, "/institution=([^/]+)/", 1).alias("institution"),
         F.col("_metadata.file_modification_time").alias("pulled_at"),
         F.col("value").alias("csv_text"),

@@ -6,6 +6,8 @@ A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of f
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources import filesystem
+
 # Large enough to keep a cluster busy, small enough that a stop loses little work.
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -45,6 +47,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds that table."""
+    return filesystem.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema. A column that the files lack reads as null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

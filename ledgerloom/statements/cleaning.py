@@ -38,7 +38,9 @@ def txn_date() -> Column:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The raw rows whose date can be read, with it as ``txn_date``."""
-    return rows.withColumn("txn_date", txn_date()).where(F.col("txn_date").isNotNull())
+    # Spark would copy a plain column's expression into the filter and parse each date twice.
+    parsed_once = F.explode(F.array(txn_date()))
+    return rows.withColumn("txn_date", parsed_once).where(F.col("txn_date").isNotNull())
 
 
 def with_bank_values(rows: DataFrame) -> DataFrame:
@@ -127,17 +129,23 @@ def bad_value_checks() -> dict[str, Column]:
 
 def with_first_problem(pooled: DataFrame) -> DataFrame:
     """Add ``reason``, ``column_name`` and ``bad_text`` of the first bad value; null if all read."""
-    problems = [
-        F.when(is_bad, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_text")))
-        for name, is_bad in bad_value_checks().items()
-    ]
-    column = F.col("problem.column_name")
-    reason = F.when(column == "date_text", "date").when(column.isNotNull(), "amount")
-    checked = pooled.withColumn("problem", F.coalesce(*problems))
-    return checked.select(*pooled.columns, reason.alias("reason"), "problem.*")
+    return pooled.select("*", F.inline_outer(_first_problem()))
 
 
 def unreadable_rows(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     """The rows with a bad date or amount, once each, with all their columns and the problem."""
-    checked = with_first_problem(pool(bank_rows, card_rows))
-    return checked.where(F.col("column_name").isNotNull()).distinct()
+    return pool(bank_rows, card_rows).select("*", F.inline(_first_problem())).distinct()
+
+
+def _first_problem() -> Column:
+    """An array that holds the row's first problem; null for a good row."""
+
+    def problem(name: str) -> Column:
+        return F.struct(
+            F.lit("date" if name == "date_text" else "amount").alias("reason"),
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("bad_text"),
+        )
+
+    checks = bad_value_checks().items()
+    return F.coalesce(*[F.when(is_bad, F.array(problem(name))) for name, is_bad in checks])

@@ -17,6 +17,7 @@ from ledgerloom.statements.institutions import (
 
 # The declared schema of a statement file: every column is text and may be absent.
 FILE_COLUMNS = BANK_COLUMNS | CARD_COLUMNS
+_OWNER_COLUMNS = {"holder_id": "holder_id", "account_id": "account_id"}
 
 RECORD_IDS = ("pull_id", "row_no", "holder_id", "account_id", "institution")
 _FILE_IDS = ("pull_id", "holder_id", "account_id", "institution", "file")
@@ -27,13 +28,14 @@ def file_records(files: DataFrame) -> DataFrame:
 
     A record is ``corrupt`` when its field count differs from the header's. It then has no values
     but its ``raw_text``. ``absent_money`` names the money columns that the record's file lacks.
+    Where a file's holder or account is not known, it comes from a column of that name, or is 0.
     """
     expected_money = _for_institution(
         [BANK_COLUMNS[name] for name in BANK_MONEY], [CARD_COLUMNS[name] for name in CARD_MONEY]
     )
     indexes = {
         name: (F.array_position("header", title) - 1).cast("int")
-        for name, title in FILE_COLUMNS.items()
+        for name, title in (FILE_COLUMNS | _OWNER_COLUMNS).items()
     }
     per_file = _split_files(files).select(
         *_FILE_IDS,
@@ -46,12 +48,14 @@ def file_records(files: DataFrame) -> DataFrame:
         {"row_no": F.col("row_no").cast("bigint"), "fields": split_fields("record")}
     )
     corrupt = F.size("fields") != F.col("width")
-    return records.select(
+
+    def value(name: str) -> Column:
+        return F.when(~corrupt, empty_to_null(F.get("fields", F.col("index")[name])))
+
+    owner = {name: F.coalesce(name, value(name).try_cast("bigint"), F.lit(0)) for name in _OWNER_COLUMNS}
+    return records.withColumns(owner).select(
         *RECORD_IDS,
-        *[
-            F.when(~corrupt, empty_to_null(F.get("fields", F.col("index")[name]))).alias(name)
-            for name in FILE_COLUMNS
-        ],
+        *[value(name).alias(name) for name in FILE_COLUMNS],
         corrupt.alias("corrupt"),
         "file",
         F.when(corrupt, F.col("record")).alias("raw_text"),

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.markup import (
     attribute,
+    attribute_is,
     class_contains,
-    decode_entities,
     has_class,
+    meets,
     packed_text,
     select_all,
     select_by_id,
     select_first,
+    select_outermost,
     spaced_text,
     strip,
 )
@@ -44,7 +46,7 @@ class Layout(ABC):
 
     def cells(self, row: Column) -> Column:
         """The cells of a candidate row that carry values."""
-        return select_all(row, "td")
+        return select_outermost(row, "td")
 
     @abstractmethod
     def is_complete(self, cells: Column) -> Column:
@@ -76,7 +78,8 @@ class BankALayout(Layout):
 
     def candidates(self, table: Column) -> Column:
         is_detail = class_contains("td-JShide td-details3")
-        return F.filter(select_all(table, "tr"), lambda row, index: (index > 0) & ~is_detail(row))
+        rows = select_outermost(table, "tr")
+        return F.filter(rows, lambda row, index: (index > 0) & ~meets(row, is_detail))
 
     def is_complete(self, cells: Column) -> Column:
         return F.size(cells) == 5
@@ -101,24 +104,21 @@ class BankBLayout(Layout):
 
     institution = institutions.BANK_B
     table_classes = ("rbc-transaction-list-table",)
-    _has_content = staticmethod(class_contains("ng-star-inserted"))
+    _has_content = class_contains("ng-star-inserted")
 
     def candidates(self, table: Column) -> Column:
-        return select_all(
-            select_first(table, "tbody"),
-            "tr",
-            lambda row: attribute(row, "data-role") == "transaction-list-table-transaction",
-        )
+        is_transaction = attribute_is("data-role", "transaction-list-table-transaction")
+        return select_outermost(select_first(table, "tbody"), "tr", is_transaction)
 
     def cells(self, row: Column) -> Column:
-        return select_all(row, "td", self._has_content)
+        return select_outermost(row, "td", self._has_content)
 
     def is_complete(self, cells: Column) -> Column:
         return F.size(cells) >= 5
 
     def texts(self, cells: Column) -> Column:
         def if_marked(cell: Column, mark: str) -> Column:
-            return F.when(class_contains(mark)(cell), cell).otherwise("")
+            return F.when(meets(cell, class_contains(mark)), cell).otherwise("")
 
         elements = F.array(
             cells[0],
@@ -143,15 +143,15 @@ class CardLayout(Layout):
     table_classes = ("spend-manager-transaction-table",)
 
     def candidates(self, table: Column) -> Column:
-        return select_all(select_first(table, "tbody"), "tr")
+        return select_outermost(select_first(table, "tbody"), "tr")
 
     def is_complete(self, cells: Column) -> Column:
         return (F.size(cells) >= 4) & select_first(F.get(cells, 1), "span").isNotNull()
 
     def texts(self, cells: Column) -> Column:
-        shown = F.transform(F.array(cells[0], select_first(cells[1], "span"), cells[3]), spaced_text)
-        category = decode_entities(attribute(select_first(cells[1], "img"), "title"))
-        return F.array_insert(shown, 2, category)
+        elements = F.array(cells[0], select_first(cells[1], "span"), cells[3])
+        category = attribute(select_first(cells[1], "img"), "title")
+        return F.array_insert(F.transform(elements, spaced_text), 2, category)
 
     def value(self, column: str, text: Column) -> Column:
         return empty_to_null(text) if column == "category" else text

@@ -22,24 +22,25 @@ def parse_pages(pages: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
     """One row per page of these layouts, to be unpacked by `statement_rows` and `skipped_rows`.
 
     ``candidates`` holds, for each table row, its ``texts`` or else its ``markup`` if it is broken.
-    ``kept_before`` counts the transactions on the pull's earlier pages.
+    ``kept`` counts the former. Write the result before unpacking it, which reads it more than once.
     """
     layouts = list(layouts)
     wanted = pages.where(F.col("institution").isin([layout.institution for layout in layouts]))
     candidates = _by_layout(layouts, lambda layout: _read_table(layout, document("html")))
     parsed = spread(wanted).select(*_PAGE_IDS, candidates.alias("candidates")).distinct()
-    return running_sums(
-        parsed,
-        keys=["institution", "pull_id"],
-        order="page_no",
-        block=position_block("page_no", _PAGES_PER_BLOCK_BITS),
-        values={"kept": F.array_size(_kept_texts())},
-    ).drop("kept_total")
+    return parsed.withColumn("kept", F.array_size(_kept_texts()))
 
 
 def statement_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The transactions of one layout, numbered from 0 through the pages of each pull."""
-    rows = parsed.where(F.col("institution") == layout.institution).select(
+    numbered = running_sums(
+        parsed.where(F.col("institution") == layout.institution),
+        keys=["pull_id"],
+        order="page_no",
+        block=position_block("page_no", _PAGES_PER_BLOCK_BITS),
+        values={"kept": F.col("kept")},
+    )
+    rows = numbered.select(
         *_PAGE_IDS, "kept_before", F.posexplode(_kept_texts()).alias("position", "texts")
     )
     return rows.select(

@@ -14,13 +14,18 @@ from ledgerloom.statements.cleaning import ROW_KEY, dated, pool, unique_rows, wi
 _SECONDS_PER_HOUR = 3600
 
 
+def first_and_last_date() -> tuple[Column, Column]:
+    """Aggregates over a pull: the dates of its first and last row, which run from new to old."""
+    first, last = F.min_by("date_text", "row_no"), F.max_by("date_text", "row_no")
+    return parse_statement_date(first), parse_statement_date(last)
+
+
 def label_pulls(bank_rows: DataFrame, card_rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per pull: the dates of its first and last row, and a file name made of them."""
     rows = unique_rows(pool(bank_rows, card_rows), "statement", "account_id", "date_text")
+    first, last = first_and_last_date()
     pulls = rows.groupBy("statement", "pull_id", "account_id").agg(
-        F.count("*").alias("row_count"),
-        parse_statement_date(F.min_by("date_text", "row_no")).alias("first_date"),
-        parse_statement_date(F.max_by("date_text", "row_no")).alias("last_date"),
+        F.count("*").alias("row_count"), first.alias("first_date"), last.alias("last_date")
     )
     name = F.translate("account_name", " ", "_")
     label = F.concat(name, F.lit("_"), date_span_label("first_date", "last_date"), F.lit(".csv"))

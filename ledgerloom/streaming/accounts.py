@@ -66,7 +66,9 @@ def stream_latest_balance(
 
 def _totals_of_newest_pull(rows: DataFrame) -> DataFrame:
     per_pull = rows.groupBy(*_CARD_DAY, "pull_id").agg(
-        F.max("pulled_at").alias("pulled_at"), F.count("*").alias("txn_count"), *card_totals()
+        F.max("pulled_at").alias("pulled_at"),
+        F.count("*").alias("txn_count"),
+        *card_totals(F.col("amount")),
     )
     newest = F.max(F.struct("pulled_at", "pull_id", "txn_count", "charges", "repayments"))
     return per_pull.groupBy(*_CARD_DAY).agg(newest.alias("newest")).select(*_CARD_DAY, "newest.*")

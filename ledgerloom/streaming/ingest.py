@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.sources import filesystem
 from ledgerloom.sources.csv_files import stream_statement_folder
 from ledgerloom.sources.incremental import by_month, unpartitioned
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import stream_table, table_path
+from ledgerloom.sources.tables import has_table, stream_table
 from ledgerloom.statements import cleaning
 from ledgerloom.statements.files import file_records
 from ledgerloom.statements.institutions import CARD
@@ -46,7 +45,7 @@ def stream_file_ingest(
         accepted = cleaning.bank_transactions(records)
         transactions.append_unseen(accepted, cleaning.BANK_TRANSACTION, label)
 
-    if filesystem.exists(spark, table_path(input_dir, "statement_files")):
+    if has_table(spark, input_dir, "statement_files"):
         arriving = stream_table(spark, input_dir, "statement_files")
     else:
         arriving = stream_statement_folder(spark, input_dir)

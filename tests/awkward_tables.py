@@ -114,7 +114,7 @@ def _file(draw, pull_id):
         fields = [values.get(title.lower()) for title in header]
         writer.writerow(draw.choice([fields] * 6 + [fields[:-1], [*fields, ""]]))
     whole = text.getvalue()
-    content = draw.choice([whole] * 6 + [None, "", "﻿", "﻿" + whole, whole.rstrip("\r\n")])
+    content = draw.choice([whole] * 6 + [None, "", "\ufeff", "\ufeff" + whole, whole.rstrip("\r\n")])
     return {"pull_id": pull_id, **owner, "csv_text": content}
 
 

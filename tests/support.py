@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,17 @@ def rows_of(result):
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
+def evaluate(spark, expression, values):
+    """What a column function gives for each of the values."""
+    rows = spark.createDataFrame(pa.table({"number": range(len(values)), "value": list(values)}))
+    results = sorted(rows.select("number", expression(F.col("value")).alias("result")).collect())
+    return [row.asDict(recursive=True)["result"] for row in results]
+
+
+def assert_maps(spark, expression, expected):
+    assert dict(zip(expected, evaluate(spark, expression, expected))) == expected
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
