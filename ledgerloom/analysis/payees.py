@@ -1,6 +1,6 @@
-"""Whom holders pay: the largest payees, regular and doubled payments, misspelled names."""
+"""Whom holders pay: the largest payees, doubled payments, misspelled names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.totals import payee_rows, spending_rows
@@ -11,21 +11,15 @@ from ledgerloom.operators.ranking import name_with_most, top_per_group
 from ledgerloom.operators.spelling import one_edit_links
 from ledgerloom.sources.scratch import checkpoint
 
-MONTHLY_GAP_DAYS = (26, 35)
-MIN_PAYMENT_DAYS = 4
-MIN_MONTHLY_SHARE = 0.75
-
 # Shorter names that differ in one letter are more often two payees than one misspelled.
 MIN_LENGTH_TO_LINK = 8
 
-_PAYER = ["holder_id", "payee"]
-
 
 def top_payees(ledger: DataFrame, count: int = 10) -> DataFrame:
     """The payees to whom each holder has paid the most."""
     totals = (
         payee_rows(ledger)
-        .groupBy(*_PAYER)
+        .groupBy("holder_id", "payee")
         .agg(
             total("spend").alias("spend"),
             F.count("*").alias("txn_count"),
@@ -37,41 +31,6 @@ def top_payees(ledger: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def monthly_payment_days(ledger: DataFrame) -> DataFrame:
-    """The days, with their ``spend``, of each holder and payee who is paid about once a month.
-
-    ``day_count`` is the number of such days that the holder and payee have.
-    """
-    days = payee_rows(ledger).groupBy(*_PAYER, "txn_date").agg(total("spend").alias("spend"))
-    series = Window.partitionBy(*_PAYER)
-    gap = F.datediff("txn_date", F.lag("txn_date").over(series.orderBy("txn_date")))
-    counted = days.withColumn("is_monthly", gap.between(*MONTHLY_GAP_DAYS)).select(
-        *days.columns,
-        F.count("*").over(series).alias("day_count"),
-        F.count_if("is_monthly").over(series).alias("monthly_gaps"),
-    )
-    day_count = F.col("day_count")
-    is_regular = F.col("monthly_gaps") >= MIN_MONTHLY_SHARE * (day_count - 1)
-    return counted.where((day_count >= MIN_PAYMENT_DAYS) & is_regular).drop("monthly_gaps")
-
-
-def recurring_payments(ledger: DataFrame) -> DataFrame:
-    """Rent, subscriptions and the like: their dates, median amount and latest amount."""
-    by_size = F.row_number().over(Window.partitionBy(*_PAYER).orderBy("spend"))
-    is_median = by_size == F.ceil(F.col("day_count") / 2)
-    return (
-        monthly_payment_days(ledger)
-        .withColumn("median", F.when(is_median, F.col("spend")))
-        .groupBy(*_PAYER, "day_count")
-        .agg(
-            F.min("txn_date").alias("first_date"),
-            F.max("txn_date").alias("last_date"),
-            F.max("median").alias("typical_spend"),
-            F.max_by("spend", "txn_date").alias("last_spend"),
-        )
-    )
-
-
 def duplicate_charges(ledger: DataFrame) -> DataFrame:
     """Spending booked more than once on an account and day, and what the extra copies cost."""
     charge = ["holder_id", "account_id", "txn_date", "txn_type", "description", "spend"]

@@ -9,6 +9,7 @@ from ledgerloom.analysis import (
     credit,
     estimates,
     payees,
+    recurring,
     seasons,
     sizes,
     trends,
@@ -103,7 +104,22 @@ def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payees that a holder pays about once a month, such as rent and subscriptions."""
-    return payees.recurring_payments(read_ledger(spark, data_dir))
+    return recurring.recurring_payments(read_ledger(spark, data_dir))
+
+
+def recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rents and subscriptions whose steady price went up or down, and when."""
+    return recurring.price_changes(read_ledger(spark, data_dir))
+
+
+def upcoming_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each monthly payment is next due, and which ones were missed or have ended."""
+    return recurring.next_bills(read_ledger(spark, data_dir))
+
+
+def income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's payers, with what they paid and whether it comes on a schedule."""
+    return recurring.income_sources(read_ledger(spark, data_dir))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:

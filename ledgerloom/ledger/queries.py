@@ -58,3 +58,8 @@ def own_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment to a card, with the bank withdrawal that funded it."""
     return transfers.card_payment_matches(read_ledger(spark, data_dir))
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund on a card with the charge that it undoes, which spending totals still count."""
+    return transfers.refunded_charges(read_ledger(spark, data_dir))

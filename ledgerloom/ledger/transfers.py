@@ -1,17 +1,19 @@
-"""Money that only moves between a holder's own accounts, and so appears in the ledger twice.
+"""Entries that belong together: own transfers, card bills and their payments, refunded charges.
 
 Entries are matched by their position in a sorted group, never by comparing each with each.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_type
+from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_payee, has_type, payee
 from ledgerloom.operators.balancing import salted_join
+from ledgerloom.operators.matching import match_to_latest_cause
 from ledgerloom.operators.ordered import position_block, running_sums
 from ledgerloom.sources.scratch import checkpoint
 
 MAX_PAYMENT_LAG_DAYS = 5
+MAX_REFUND_LAG_DAYS = 90
 
 _SAME_MOVEMENT = ["holder_id", "txn_date", "amount"]
 
@@ -53,39 +55,22 @@ def own_transfers(ledger: DataFrame) -> DataFrame:
 
 
 def funded_payments(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS) -> DataFrame:
-    """The card payments that follow a withdrawal of the same amount, each with that withdrawal.
-
-    A payment takes the latest such withdrawal, and a withdrawal goes to the first payment that
-    takes it. So only the first withdrawal and first payment of a day can ever match, and the
-    search runs over one row per holder, amount and day.
-    """
-    is_withdrawal, is_payment = has_type(WITHDRAW), _is_card_payment()
-    days = (
-        ledger.where(is_withdrawal | is_payment)
-        .groupBy("holder_id", F.abs("amount").alias("amount"), "txn_date")
-        .agg(
-            F.min(F.when(is_withdrawal, F.col("entry_id"))).alias("withdrawal"),
-            F.min(F.when(is_payment, F.col("entry_id"))).alias("payment_id"),
-        )
+    """The card payments that follow a withdrawal of the same amount, each with that withdrawal."""
+    matches = match_to_latest_cause(
+        ledger.withColumn("size", F.abs("amount")),
+        keys=["holder_id", "size"],
+        is_cause=has_type(WITHDRAW),
+        is_effect=_is_card_payment(),
+        max_lag_days=max_lag_days,
+    )
+    return matches.select(
+        F.col("effect_id").alias("payment_id"),
+        "holder_id",
+        F.col("size").alias("amount"),
+        F.col("cause_id").alias("withdraw_id"),
+        F.col("cause_date").alias("withdrawn_on"),
+        "lag_days",
     )
-    in_order = Window.partitionBy("holder_id", "amount").orderBy("txn_date")
-    to_today = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    to_yesterday = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def day_of(entry: str) -> Column:
-        return F.when(F.col(entry).isNotNull(), F.col("txn_date"))
-
-    searched = days.withColumns(
-        {
-            "withdraw_id": F.last("withdrawal", ignorenulls=True).over(to_today),
-            "withdrawn_on": F.max(day_of("withdrawal")).over(to_today),
-            "last_paid_on": F.max(day_of("payment_id")).over(to_yesterday),
-        }
-    ).withColumn("lag_days", F.datediff("txn_date", "withdrawn_on"))
-    is_free = F.col("last_paid_on").isNull() | (F.col("last_paid_on") < F.col("withdrawn_on"))
-    return searched.where(
-        F.col("payment_id").isNotNull() & (F.col("lag_days") <= max_lag_days) & is_free
-    ).select("payment_id", "holder_id", "amount", "withdraw_id", "withdrawn_on", "lag_days")
 
 
 def card_payment_matches(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS) -> DataFrame:
@@ -100,6 +85,28 @@ def card_payment_matches(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_
     return payments.join(funded, "payment_id", "left")
 
 
+def refunded_charges(ledger: DataFrame, max_lag_days: int = MAX_REFUND_LAG_DAYS) -> DataFrame:
+    """The card charges that their payee later paid back in full to the same card."""
+    on_cards = ledger.where(has_type(CREDIT) & has_payee() & F.col("account_id").isNotNull())
+    matches = match_to_latest_cause(
+        on_cards.withColumns({"payee": payee(), "size": F.abs("amount")}),
+        keys=["holder_id", "account_id", "payee", "size"],
+        is_cause=F.col("amount") > 0,
+        is_effect=F.col("amount") < 0,
+        max_lag_days=max_lag_days,
+    )
+    return matches.select(
+        F.col("effect_id").alias("refund_id"),
+        F.col("cause_id").alias("charge_id"),
+        "holder_id",
+        "account_id",
+        "payee",
+        F.col("size").alias("amount"),
+        F.col("cause_date").alias("charged_on"),
+        "lag_days",
+    )
+
+
 def internal_entries(ledger: DataFrame) -> DataFrame:
     """The bank entries that are one side of an own transfer or pay a card bill, once each."""
     sides = [F.col("withdraw_id").alias(WITHDRAW), F.col("deposit_id").alias(DEPOSITS)]

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What lies outside a piece is hashed once for all positions in it, which keeps long texts cheap.
+_PIECE_LENGTH = 64
+
 
 def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the nodes which chains of single edits connect.
@@ -10,25 +13,34 @@ def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
     An edit inserts, deletes or replaces one character. Each text is filed under its patterns with
     one blank: ``shop`` under ``sh_p`` for its ``o`` and under ``sh_op`` for the place before it.
     All texts that share a pattern are one edit apart, so linking each to one of them is enough.
-    The texts must be distinct; a pattern then has at most one text per character of the alphabet.
+    The texts must be distinct and not empty. A pattern then has at most one text per character of
+    the alphabet, and it is shuffled as a 128-bit hash.
     """
-    whole = F.col(text)
-    position, width = F.col("position"), F.col("width")
-    blanks = texts.select(
-        node, text, F.explode(F.sequence(F.lit(0), F.length(whole))).alias("position")
-    ).withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-    before, after = F.left(whole, position), F.substr(whole, position + width + 1)
-    patterns = blanks.where(position + width <= F.length(whole)).select(
-        node, *_fingerprint(before, after)
+    whole, start, offset = F.col(text), F.col("start"), F.col("offset")
+    # How many characters the blank covers: one when it replaces, none when it is inserted.
+    width = F.col("width")
+    length = _PIECE_LENGTH - 1 + width
+    starts = F.sequence(F.lit(0), F.length(whole) - width, F.lit(_PIECE_LENGTH))
+    pieces = (
+        texts.withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
+        .select(
+            node,
+            "width",
+            F.substr(whole, start + 1, length).alias("piece"),
+            *_hash_on(F.lit(0), F.lit(1), F.left(whole, start), F.substr(whole, start + length + 1)),
+        )
+    )
+    offsets = F.sequence(F.lit(0), F.length("piece") - width)
+    before, after = F.left("piece", offset), F.substr("piece", offset + width + 1)
+    patterns = pieces.withColumn("offset", F.explode(offsets)).select(
+        node, *_hash_on(F.col("high"), F.col("low"), before, after)
     )
     first = F.min(node).over(Window.partitionBy("high", "low"))
     links = patterns.select(F.col(node).alias("a"), first.alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
 
-def _fingerprint(before: Column, after: Column) -> list[Column]:
-    """128 bits that stand for a pattern, so that a long text is not shuffled once per character."""
-    return [
-        F.xxhash64(before, after).alias("high"),
-        F.xxhash64(F.lit(1), after, before).alias("low"),
-    ]
+def _hash_on(high: Column, low: Column, *texts: Column) -> list[Column]:
+    """Continue both halves of a hash with more texts."""
+    return [F.xxhash64(high, *texts).alias("high"), F.xxhash64(low, *texts).alias("low")]

@@ -90,7 +90,9 @@ def publish_statements(
         folders = rows.select("pull_id" if is_card else "account_id").distinct().count()
         labelled = _with_pull_label(rows) if is_card else rows
         if folders <= max_folders:
-            write_sorted_csv(labelled, folder, order, header, partition_by=ids)
+            # Creating the files takes longer than filling them, so all cores should take part.
+            cores = job.spark.sparkContext.defaultParallelism
+            write_sorted_csv(labelled, folder, order, header, partition_by=ids, tasks=cores)
         else:
             write_bucketed_csv(labelled, folder, "account_id", order, [*header, *ids])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.tables import BYTES_PER_BATCH
+from ledgerloom.sources.tables import BYTES_PER_BATCH, arriving_files
 
 # A file that may hold line breaks inside values cannot be split between tasks when it is read.
 ROWS_PER_FILE = 500_000
@@ -39,16 +39,17 @@ def write_sorted_csv(
     order: Sequence[str],
     columns: Sequence[Column | str],
     partition_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> None:
     """Write CSV whose files, taken by name within each subfolder, list the rows in order.
 
     Tasks get ranges of the whole sort key, so a subfolder is usually one file, yet a huge one is
     still written by many tasks. Finding the ranges reads ``rows`` once more: stage costly ones.
+    Unless ``tasks`` is given, Spark chooses their number from the size of the rows.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
     key = [*partition_by, *order]
-    arranged = rows.repartitionByRange(tasks, *key).sortWithinPartitions(*key)
+    ranges = rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
+    arranged = ranges.sortWithinPartitions(*key)
     write_csv(arranged.select(*partition_by, *columns), folder, partition_by)
 
 
@@ -119,7 +120,7 @@ def stream_statement_folder(
     spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """`read_statement_folder` as a stream that delivers each file once, as it lands."""
-    reader = spark.readStream.format("text").option("maxBytesPerTrigger", bytes_per_batch)
+    reader = arriving_files(spark, bytes_per_batch).format("text")
     return _as_statement_files(reader.options(**_WHOLE_FILES).load(str(folder)))
 
 

@@ -1,6 +1,7 @@
 """Parquet tables that take upserts and appends, touching only the months that change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,16 @@ from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import checkpoint_and_measure
 
 
+class Change(NamedTuple):
+    """Rows that have been computed once, and the partitions of a table that they fall into."""
+
+    rows: DataFrame
+    partitions: list[int]
+
+
+Rows = DataFrame | Change
+
+
 class IncrementalTable:
     """A partitioned table in which every change becomes visible at once, or not at all.
 
@@ -36,43 +47,57 @@ class IncrementalTable:
         paths = [f"{self.output.path}/{part}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Compute rows once, and tell which partitions they fall into."""
-        rows, found = checkpoint_and_measure(rows, partitions=F.collect_set(self.partition))
-        return rows, list(found["partitions"])
+    def locate(self, rows: Rows) -> Change:
+        """Bring rows into the table's shape, compute them, and find their partitions."""
+        if isinstance(rows, Change):
+            return rows
+        partitions = F.collect_set(self.partition)
+        saved, found = checkpoint_and_measure(rows.to(self.schema), partitions=partitions)
+        return Change(saved, list(found["partitions"]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows, whatever the table holds."""
         self._commit(rows, [], label)
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+    def append_unseen(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Add the rows whose key the table lacks. Keys must be unique; nulls in them are equal."""
-        if self._has_rows_to_meet(label):
-            rows, partitions = self.locate(rows)
-            stored = self.read(partitions)
-            rows = rows.join(stored, [rows[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
-        self._commit(rows, [], label)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        def unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.join(stored, [new[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+
+        self._merge(rows, unseen, label, replace=False)
+
+    def upsert(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Let the rows replace all stored rows with the same key. Keys must not be null."""
-        partitions = []
-        if self._has_rows_to_meet(label):
-            rows, partitions = self.locate(rows)
-            changed = rows.select(*keys).distinct()
-            rows = salted_join(self.read(partitions), changed, keys, "left_anti").unionByName(rows)
-        self._commit(rows, partitions, label)
-
-    def add_up(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = salted_join(stored, new.select(*keys).distinct(), keys, "left_anti")
+            return kept.unionByName(new)
+
+        self._merge(rows, replaced, label, replace=True)
+
+    def add_up(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Upsert sums: each of the rows, one per key, is added to the stored row with its key."""
-        partitions = []
-        if self._has_rows_to_meet(label):
-            rows, partitions = self.locate(rows)
-            sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-            rows = self.read(partitions).unionByName(rows).groupBy(*keys).agg(*sums)
-        self._commit(rows, partitions, label)
 
-    def _has_rows_to_meet(self, label: str | None) -> bool:
-        return bool(self._parts()) and not self.output.is_at(label)
+        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+            sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
+            return stored.unionByName(new).groupBy(*keys).agg(*sums)
+
+        self._merge(rows, added, label, replace=True)
+
+    def _merge(
+        self,
+        rows: Rows,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str | None,
+        replace: bool,
+    ) -> None:
+        """Write what ``combine`` makes of the stored and the new rows, in place of the former or not."""
+        if not self._parts():
+            self.append(rows.rows if isinstance(rows, Change) else rows, label)
+        elif not self.output.is_at(label):
+            new, partitions = self.locate(rows)
+            self._commit(combine(self.read(partitions), new), partitions if replace else [], label)
 
     def _parts(self) -> list[str]:
         version = self.output.current()

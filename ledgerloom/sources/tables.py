@@ -5,6 +5,7 @@ A table is ``<data_dir>/<name>.parquet``, which may be one file or a folder of f
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.sources import filesystem
 
@@ -86,5 +87,10 @@ def stream_table(
     """A table as a stream that delivers each of its files once, oldest first."""
     # A streaming source must be a folder or a pattern; the braces make a pattern of a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    return arriving_files(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def arriving_files(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that takes every new file, in batches of bounded size."""
+    # By default Spark ignores a new file whose time stamp is a week older than the newest seen.
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")

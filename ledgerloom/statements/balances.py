@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
-from ledgerloom.functions.money import TOTAL, or_zero, parse_money
+from ledgerloom.functions.money import TOTAL, or_zero, parse_money, ratio
 from ledgerloom.operators.calendar import carry_forward
 from ledgerloom.operators.ordered import POSITIONS_PER_BLOCK_BITS, position_block
 from ledgerloom.statements.cleaning import ROW_KEY, dated, unique_rows
@@ -51,6 +51,22 @@ def daily_balances(bank_rows: DataFrame) -> DataFrame:
     )
 
 
+def overdraft_spells(bank_rows: DataFrame) -> DataFrame:
+    """Each run of days on which an account closed below 0, with its depth."""
+    first_day = F.date_sub("balance_date", (F.col("overdrawn_days") - 1).cast("int"))
+    return (
+        daily_balances(bank_rows)
+        .where(F.col("balance") < 0)
+        .groupBy("account_id", first_day.alias("from_date"))
+        .agg(
+            F.max("balance_date").alias("to_date"),
+            F.count("*").alias("day_count"),
+            F.min("balance").alias("lowest_balance"),
+            ratio(F.sum("balance"), F.count("*")).alias("mean_balance"),
+        )
+    )
+
+
 def month_end_balances(bank_rows: DataFrame) -> DataFrame:
     """What each holder has in all bank accounts at each month end.
 

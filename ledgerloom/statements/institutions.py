@@ -4,6 +4,10 @@ BANK_A = "bank_a"
 BANK_B = "bank_b"
 CARD = "card"
 
+# How many days an ordinary pull reaches back.
+BANK_REACH_DAYS = 30
+CARD_REACH_DAYS = 90
+
 BANKING_FOLDER = "banking"
 CREDIT_FOLDER = "credit"
 

@@ -1,5 +1,7 @@
 """Pulls taken together: their labels, the days they cover, and which of them to believe."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ledgerloom.operators.calendar import missing_days, number_runs
 from ledgerloom.operators.ordered import with_previous
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.statements.cleaning import ROW_KEY, dated, pool, unique_rows, with_card_amount
+from ledgerloom.statements.institutions import BANK_REACH_DAYS, CARD, CARD_REACH_DAYS
 
 _SECONDS_PER_HOUR = 3600
 
@@ -29,7 +32,8 @@ def label_pulls(bank_rows: DataFrame, card_rows: DataFrame, accounts: DataFrame)
     )
     name = F.translate("account_name", " ", "_")
     label = F.concat(name, F.lit("_"), date_span_label("first_date", "last_date"), F.lit(".csv"))
-    return pulls.join(accounts, "account_id", "left").select(*pulls.columns, label.alias("label"))
+    named = salted_join(checkpoint(pulls), accounts, ["account_id"], "left")
+    return named.select(*pulls.columns, label.alias("label"))
 
 
 def days_without_rows(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
@@ -68,6 +72,31 @@ def covered_periods(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     )
 
 
+def pull_deadlines(accounts: DataFrame, *pulled: DataFrame, notice_days: int = 7) -> DataFrame:
+    """How long each account can wait before its next pull no longer reaches back to the last.
+
+    ``pulled`` are tables with ``account_id`` and ``pulled_at``; their latest day counts as today.
+    Accounts of type ``other`` have no statements and are left out.
+    """
+    pulls = reduce(DataFrame.unionByName, [it.select("account_id", "pulled_at") for it in pulled])
+    latest = pulls.groupBy("account_id").agg(utc_day(F.max("pulled_at")).alias("last_pulled_on"))
+    today = pulls.agg(utc_day(F.max("pulled_at"))).scalar()
+    reach = F.when(F.col("institution") == CARD, CARD_REACH_DAYS).otherwise(BANK_REACH_DAYS)
+    days_left = F.col("days_left")
+    status = (
+        F.when(days_left.isNull(), "never_pulled")
+        .when(days_left < 0, "losing_days")
+        .when(days_left <= notice_days, "due")
+        .otherwise("current")
+    )
+    return (
+        accounts.where(~F.col("account_type").eqNullSafe("other"))
+        .join(latest, "account_id", "left")
+        .withColumn("days_left", reach - F.datediff(today, "last_pulled_on"))
+        .select("account_id", "holder_id", "last_pulled_on", "days_left", status.alias("status"))
+    )
+
+
 def newest_card_rows(card_rows: DataFrame) -> DataFrame:
     """For each card and day, the rows of the newest pull that shows the day.
 

@@ -66,6 +66,12 @@ def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.covered_periods(*read_tables(spark, data_dir, "bank_rows", "card_rows"))
 
 
+def accounts_due_for_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that must be pulled soon, before transactions drop out of a pull's reach."""
+    tables = ["accounts", "statement_pages", "statement_files", "bank_rows", "card_rows"]
+    return pulls.pull_deadlines(*read_tables(spark, data_dir, *tables))
+
+
 def merge_card_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history per card from overlapping pulls, each day taken from the newest."""
     return pulls.newest_card_rows(read_table(spark, data_dir, "card_rows"))
@@ -86,6 +92,11 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.daily_balances(read_table(spark, data_dir, "bank_rows"))
 
 
+def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, for how long and how deeply each bank account was overdrawn."""
+    return balances.overdraft_spells(read_table(spark, data_dir, "bank_rows"))
+
+
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's total over all bank accounts at every month end."""
     return balances.month_end_balances(read_table(spark, data_dir, "bank_rows"))

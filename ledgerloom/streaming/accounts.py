@@ -39,11 +39,11 @@ def stream_card_upsert(
 
     def upsert_days(batch: DataFrame, label: str) -> None:
         unique = unique_rows(batch, "account_id", "pulled_at", "date_text", "amount")
-        rows, months = seen.locate(with_card_amount(dated(unique)).drop("date_text"))
-        seen.append_unseen(rows, ROW_KEY, label)
-        touched = rows.select(*_CARD_DAY).distinct()
-        totals = _totals_of_newest_pull(seen.read(months)).join(touched, _CARD_DAY, "left_semi")
-        days.upsert(totals, _CARD_DAY, label)
+        change = seen.locate(with_card_amount(dated(unique)))
+        seen.append_unseen(change, ROW_KEY, label)
+        totals = _totals_of_newest_pull(seen.read(change.partitions))
+        touched = change.rows.select(*_CARD_DAY).distinct()
+        days.upsert(totals.join(touched, _CARD_DAY, "left_semi"), _CARD_DAY, label)
 
     job.for_each_batch(stream_table(spark, data_dir, "card_rows"), upsert_days)
     return days.read()

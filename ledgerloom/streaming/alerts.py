@@ -33,7 +33,7 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Keep one alert for each holder, category and month in which spending has passed the budget.
 
-    Spending is kept by day, because a late row can move the day of crossing forward.
+    Spending is kept by day, because a late row can make the day of crossing earlier.
     """
     job = StreamJob(spark, "budget_alerts", output_dir)
     daily = job.table("daily_spend", _DAILY_SPEND, by_month("txn_date"))
@@ -43,9 +43,9 @@ def stream_budget_alerts(
 
     def update_alerts(entries: DataFrame, label: str) -> None:
         spent = spending_rows(entries).groupBy(*day).agg(total("spend").alias("spend"))
-        spent, months = daily.locate(spent)
-        daily.add_up(spent, day, label)
-        alerts.upsert(_passed_budgets(daily.read(months), budgets), BUDGET_KEY, label)
+        change = daily.locate(spent)
+        daily.add_up(change, day, label)
+        alerts.upsert(_passed_budgets(daily.read(change.partitions), budgets), BUDGET_KEY, label)
 
     job.for_each_batch(stream_table(spark, data_dir, "ledger_history"), update_alerts)
     return alerts.read()

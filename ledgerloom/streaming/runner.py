@@ -42,6 +42,10 @@ class StreamJob:
     def keep_current(
         self, table: IncrementalTable, aggregates: DataFrame, keys: Sequence[str]
     ) -> DataFrame:
-        """Upsert the changing rows of a streaming aggregation into a table, and return that."""
-        self.for_each_batch(aggregates, lambda rows, label: table.upsert(rows, keys, label), "update")
+        """Upsert the changing rows of a streaming aggregation into a table, and return that.
+
+        A repeated batch is written again rather than skipped: that does no harm to an upsert, and
+        Spark saves an aggregation's state only when the batch is read.
+        """
+        self.for_each_batch(aggregates, lambda rows, _: table.upsert(rows, keys), mode="update")
         return table.read()

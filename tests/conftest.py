@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import local_session
+from ledgerloom.sources import filesystem
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,22 @@ def medium_tables(data_root):
 @pytest.fixture(scope="session")
 def large_tables(data_root):
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make a job stop once, just before or just after it marks the named output complete."""
+    create_text, pending = filesystem.create_text, {}
+
+    def create_or_stop(spark, path, text):
+        moment = next((pending.pop(name) for name in list(pending) if name in path), None)
+        if moment != "before":
+            create_text(spark, path, text)
+        if moment:
+            raise RuntimeError(f"stopped {moment} completing {path}")
+
+    def arrange(output, moment="before"):
+        pending[output] = moment
+
+    monkeypatch.setattr(filesystem, "create_text", create_or_stop)
+    return arrange

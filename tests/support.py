@@ -51,12 +51,30 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_statement_files(folder, files):
+    """Write rows of the table statement_files as real files, with their ids in the path."""
+    for file in files:
+        owner = f"holder_id={file.holder_id}/account_id={file.account_id}"
+        path = folder / f"institution={file.institution}/{owner}/pull_id={file.pull_id}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file.csv_text or "").encode())
+
+
 def entry(day, amount, txn_type="withdraw", **others):
     """A ledger row."""
     day = date.fromisoformat(day) if isinstance(day, str) else day
     return {"txn_date": day, "amount": Decimal(str(amount)), "txn_type": txn_type, **others}
 
 
+def card_page(*merchants):
+    """A made-up card statement page with one charge per merchant."""
+    rows = "".join(
+        f"<tr><td>Jul 2, 2024</td><td><span>{name}</span></td><td></td><td>$1.00</td></tr>"
+        for name in merchants
+    )
+    return f'<table class="spend-manager-transaction-table"><tbody>{rows}</tbody></table>'
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import markup
 from ledgerloom.statements import pages
 from ledgerloom.statements.layouts import LAYOUTS
-from tests.support import PULLED_AT, assert_maps, evaluate, frame, rows_of
+from tests.support import PULLED_AT, assert_maps, card_page, evaluate, frame, rows_of
 
 BANK_A_CLASSES = "td-margin-bottom-medium wide td-table td-table-border-column td-table-border-row"
 
 
-def card_page(*merchants):
-    rows = "".join(
-        f"<tr><td>Jul 2, 2024</td><td><span>{name}</span></td><td></td><td>$1.00</td></tr>"
-        for name in merchants
-    )
-    return f'<table class="spend-manager-transaction-table"><tbody>{rows}</tbody></table>'
-
-
 def extract(spark, institution, *saved):
     rows = [{"institution": institution, **page} for page in saved]
     parsed = pages.parse_pages(frame(spark, "statement_pages", rows), LAYOUTS.values())
