@@ -26,7 +26,8 @@ def top_categories(ledger: DataFrame, count: int = 3) -> DataFrame:
     """Each holder's largest categories of every month, with their share of the whole month."""
     month = ["holder_id", "month_start"]
     ranked = _with_share_and_place(monthly_category_spend(ledger), month)
-    return ranked.where(F.col("place") <= count).select(*month, "place", "category", "spend", "share")
+    leaders = ranked.where(F.col("place") <= count)
+    return leaders.select(*month, "place", "category", "spend", "share")
 
 
 def peer_spending_rank(ledger: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def recurring_payments(ledger: DataFrame) -> DataFrame:
 
 
 def price_changes(ledger: DataFrame) -> DataFrame:
-    """The days on which a monthly payment left a steady price, and did not return the month after."""
+    """The days on which a monthly payment went from one steady price to another."""
     in_order = Window.partitionBy(*_SERIES).orderBy("txn_date")
     new, old = F.col("amount"), F.lag("amount").over(in_order)
     was_steady = old == F.lag("amount", 2).over(in_order)

@@ -29,18 +29,18 @@ def seasonality(ledger: DataFrame) -> DataFrame:
     Days without rows count as 0. They are counted by arithmetic on the holder's first and last
     day, so a holder comes down to at most 84 sums: twelve months by seven weekdays.
     """
-    cells = ledger.groupBy(
-        "holder_id", F.month("txn_date").alias("month"), (F.dayofweek("txn_date") - 1).alias("weekday")
-    ).agg(
+    month, weekday = F.month("txn_date"), F.dayofweek("txn_date") - 1
+    cells = ledger.groupBy("holder_id", month.alias("month"), weekday.alias("weekday")).agg(
         total(entries.spend()).cast("double").alias("spend"),
         total(entries.income()).cast("double").alias("income"),
         F.min("txn_date").alias("first_day"),
         F.max("txn_date").alias("last_day"),
     )
+    cell = F.struct("month", "weekday", "spend", "income")
     holders = cells.groupBy("holder_id").agg(
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
-        F.sort_array(F.collect_list(F.struct("month", "weekday", "spend", "income"))).alias("cells"),
+        F.sort_array(F.collect_list(cell)).alias("cells"),
     )
     span_days = F.datediff("last_day", "first_day") + 1
     periods = F.concat(

@@ -10,7 +10,8 @@ near AS (
 links AS MATERIALIZED (
     SELECT unnest([a, b]) AS source, unnest([b, a]) AS target FROM near
     WHERE a <> b AND size >= 8 AND longer - size IN (0, 1)
-      AND list_bool_or([left(a, i) = left(b, i) AND right(a, longer - 1 - i) = right(b, longer - 1 - i)
+      AND list_bool_or([left(a, i) = left(b, i)
+                        AND right(a, longer - 1 - i) = right(b, longer - 1 - i)
                         FOR i IN range(longer)])),
 reach(payee, member) AS (
     SELECT payee, payee FROM payees

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT holder_id, month_start, sum(income) AS income, sum(spend) AS spend, sum(signed) AS savings
+    SELECT holder_id, month_start, sum(income) AS income, sum(spend) AS spend,
+           sum(signed) AS savings
     FROM {{ledger_rows ledger_history}} GROUP BY ALL)
 SELECT *, savings::DOUBLE / nullif(income, 0) AS savings_rate,
        (sum(savings) OVER w)::DOUBLE / nullif(sum(income) OVER w, 0) AS rate_3m

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+import ledgerloom
 from ledgerloom.catalog import BATCH_JOBS, JOBS, QUERIES, STREAMING_JOBS
 from ledgerloom.session import local_session
 from ledgerloom.sources.csv_files import write_csv
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerloom", description="Statements to ledger, on Spark.")
+    parser = argparse.ArgumentParser(prog="ledgerloom", description=ledgerloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query and job with its purpose")
     run = commands.add_parser("run", help="run one query or job")

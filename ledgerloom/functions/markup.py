@@ -15,9 +15,13 @@ from ledgerloom.functions.text import empty_to_null
 # How deep elements of its own name may be nested inside a selected element.
 MAX_NESTING = 32
 
+# Rows and cells may lack their closing tag. They end at the next of these tags of their own table.
+_ENDED_BY = {"tr": "t(?:r|head|body|foot|able)", "td": "t(?:d|h|able)"}
+
 _REST_OF_TAG = r"""(?>[^>"']*)(?:(?>"[^"]*"|(?<=[=\s])'[^']*'|["'])[^>"']*)*+>"""
-_ANY_TAG = rf"<[A-Za-z/!?]{_REST_OF_TAG}"
-_UNSEEN = r"<(?is:!--.*?-->|(script|style)[\s>].*?</\1\s*>)"
+_UNSEEN = r"!--(?s:.*?)-->|s(?:cript[\s>](?s:.*?)</script|tyle[\s>](?s:.*?)</style)\s*>"
+# What follows a "<" that opens markup: a whole comment, script or style, or else a single tag.
+_MARKUP = f"(?i:{_UNSEEN}|[a-z/!?]{_REST_OF_TAG})"
 _SPACE = r"[\h\v]"
 _ENTITY = r"\A&(#[0-9]+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;?)"
 
@@ -34,38 +38,54 @@ _LEGACY_CODES = "".join(map(chr, range(128, 160)))
 _LEGACY_CHARACTERS = "".join(html.unescape(f"&#{ord(code)};") for code in _LEGACY_CODES)
 
 
-def document(page: Column | str) -> Column:
-    """A page as one root element, with comments, scripts and styles reduced to empty tags."""
-    return F.concat(F.lit("<root>"), F.regexp_replace(page, _UNSEEN, "<!>"))
+def has_element(page: Column, tag: str, where: str = "") -> Column:
+    """Whether there is an element with that tag.
 
+    Here and below, ``where`` is a condition from `has_class`, `class_contains` or `attribute_is`.
+    """
+    return page.rlike(rf"(?i)\A{_before(tag, where)}{_opening(tag)}")
 
-def select_first(parent: Column, tag: str, where: str = "") -> Column:
-    """The first element with that tag inside ``parent``; null when there is none.
 
-    ``where`` is a condition from `has_class`, `class_contains` or `attribute_is`.
-    """
-    skipped, opening = _up_to_element(tag, where)
-    return _first_capture(parent, rf"(?i)\A{skipped}({opening}{_content(tag)})")
+def select_first(parent: Column, tag: str, where: str = "") -> Column:
+    """The first such element; null when there is none."""
+    return F.get(_captures(parent, rf"\A{_before(tag, where)}({_element(tag)})"), 0)
 
 
-def select_outermost(parent: Column, tag: str, where: str = "") -> Column:
-    """All such elements but those within another: a table's rows, not a nested table's."""
-    skipped, opening = _up_to_element(tag, where)
-    return F.regexp_extract_all(parent, F.lit(rf"(?i)\G{skipped}({opening}{_content(tag)})"), 1)
+def select_by_id(parent: Column, element_id: str) -> Column:
+    """The first element with that id, whatever its tag; null when there is none."""
+    before = _before(r"[^\s/>]+", attribute_is("id", element_id))
+    element = _opening(r"(?<name>[^\s/>]+)") + _content(r"\k<name>")
+    return F.get(_captures(parent, rf"\A{before}({element})"), 0)
 
 
 def select_all(parent: Column, tag: str, where: str = "") -> Column:
-    """All such elements at any depth, in document order."""
-    skipped, opening = _up_to_element(tag, where)
-    pattern = rf"(?i)\G{skipped}(?=({opening}{_content(tag)})){opening}"
-    return F.regexp_extract_all(parent, F.lit(pattern), 1)
+    """All such elements at any depth inside an element, in document order."""
+    before = rf"(?:\A<{_MARKUP})?+{_before(tag, where)}"
+    return _captures(parent, rf"\G{before}(?=({_element(tag)})){_opening(tag)}")
 
 
-def select_by_id(parent: Column, element_id: str) -> Column:
-    """The first element with that id, whatever its tag; null when there is none."""
-    skipped, _ = _up_to_element(r"[^\s/>]+", attribute_is("id", element_id))
-    content = _content(r"\k<name>")
-    return _first_capture(parent, rf"(?i)\A{skipped}(<(?<name>[^\s/>]+){_REST_OF_TAG}{content})")
+def table_rows(page: Column, table: str, where: str = "", first_body_only: bool = False) -> Column:
+    """The rows of the first table that meets the condition ``table``, not those of nested tables.
+
+    The page is walked once: the first match enters the table, and each later one goes on from the
+    row before, until the table or its body ends.
+    """
+
+    def before_in_table(tag: str, condition: str, bounds: str) -> str:
+        others = _text_or_tag(unless=rf"{tag}(?=[\s/>]){condition}|/?(?:{bounds})[\s/>]")
+        return rf"(?:{others}|{_element('table')}</table\s*>)*+"
+
+    entrance, bounds = _before("table", table) + _opening("table"), "table"
+    if first_body_only:
+        entrance += before_in_table("tbody", "", bounds) + _opening("tbody")
+        bounds = "table|tbody|tfoot"
+    before_row = before_in_table("tr", where, bounds)
+    return _captures(page, rf"\G(?:(?!\A)|\A{entrance}){before_row}({_element('tr')})")
+
+
+def row_cells(row: Column, where: str = "") -> Column:
+    """The ``td`` cells of a table row, not those of nested tables."""
+    return _captures(row, rf"\G{_before('td', where)}({_element('td')})")
 
 
 def has_class(*names: str) -> str:
@@ -98,12 +118,12 @@ def attribute(element: Column, name: str) -> Column:
 
 def spaced_text(element: Column) -> Column:
     """An element's text as a browser shows it: each run of white space is one space."""
-    return single_spaced(decode_entities(F.regexp_replace(element, _ANY_TAG, ""), element))
+    return single_spaced(decode_entities(F.regexp_replace(element, f"<{_MARKUP}", ""), element))
 
 
 def packed_text(element: Column) -> Column:
     """An element's text nodes, each stripped, joined with nothing in between."""
-    nodes = F.array_remove(F.split(element, _ANY_TAG), "")
+    nodes = F.array_remove(F.split(element, f"<{_MARKUP}"), "")
     return F.array_join(F.transform(nodes, lambda node: strip(decode_entities(node))), "")
 
 
@@ -149,8 +169,8 @@ def _numbered_character(entity: Column) -> Column:
     return F.when(exists, character).when(entity != "", "\N{REPLACEMENT CHARACTER}")
 
 
-def _first_capture(text: Column, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+def _captures(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?i){pattern}"), 1)
 
 
 def _class_matches(pattern: str) -> str:
@@ -163,10 +183,21 @@ def _up_to_value(name: str) -> str:
     return rf"(?:[\s/]*+{other})*+[\s/]*{name}\s*=\s*+"
 
 
-def _up_to_element(tag: str, where: str) -> tuple[str, str]:
-    """Patterns for everything before the next wanted element, and for its opening tag."""
+def _before(tag: str, where: str) -> str:
+    """Pattern for everything before the next wanted element."""
     others = _text_or_tag(unless=rf"{tag}(?=[\s/>]){where}")
-    return rf"(?:\A{_ANY_TAG})?+(?:{others})*+", f"<{tag}{_REST_OF_TAG}"
+    return f"(?:{others})*+"
+
+
+def _opening(tag: str) -> str:
+    return rf"<{tag}(?=[\s/>]){_REST_OF_TAG}"
+
+
+def _element(tag: str) -> str:
+    if tag not in _ENDED_BY:
+        return _opening(tag) + _content(tag)
+    others = _text_or_tag(unless=rf"/?(?:{_ENDED_BY[tag]})[\s/>]")
+    return rf"{_opening(tag)}(?:{others}|{_element('table')}</table\s*>)*+"
 
 
 def _content(tag: str) -> str:
@@ -180,4 +211,4 @@ def _content(tag: str) -> str:
 
 def _text_or_tag(unless: str) -> str:
     """Pattern for a run of text, or for one whole tag that does not begin with ``unless``."""
-    return rf"[^<]+|<(?!{unless})(?:[a-z/!?]{_REST_OF_TAG})?"
+    return f"[^<]+|<(?!{unless}){_MARKUP}?"

@@ -45,7 +45,7 @@ def total(amount: Column | str) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null when ``whole`` is 0.
 
-    Dividing the decimals themselves would round the quotient to a few places.
+    Dividing the decimals themselves would keep only a few places of the quotient.
     """
     return F.try_divide(part.cast("double"), whole.cast("double"))
 

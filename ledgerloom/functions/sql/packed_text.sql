@@ -1,2 +1,3 @@
 array_to_string([{{stripped_text node}}
-                 FOR node IN [{{decoded_text raw}} FOR raw IN string_split_regex($1, '<[^>]*>')]], '')
+                 FOR node IN [{{decoded_text raw}}
+                              FOR raw IN string_split_regex($1, '<[^>]*>')]], '')

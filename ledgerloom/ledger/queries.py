@@ -23,11 +23,12 @@ def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the statement rows and the ledger, worst first."""
-    summaries = [
-        missing_values(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("bank_rows", "card_rows", "ledger_history")
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+
+    def summary(name: str) -> DataFrame:
+        missing = missing_values(read_table(spark, data_dir, name))
+        return missing.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(summary, ["bank_rows", "card_rows", "ledger_history"]))
 
 
 def profile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

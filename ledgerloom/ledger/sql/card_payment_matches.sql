@@ -8,5 +8,6 @@ picks AS (
     WHERE w.txn_type = 'withdraw' AND p.txn_date - w.txn_date BETWEEN 0 AND 5
     QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY w.txn_date DESC, w.entry_id) = 1),
 kept AS (
-    FROM picks QUALIFY row_number() OVER (PARTITION BY withdraw_id ORDER BY txn_date, payment_id) = 1)
+    FROM picks
+    QUALIFY row_number() OVER (PARTITION BY withdraw_id ORDER BY txn_date, payment_id) = 1)
 SELECT payments.*, withdraw_id, lag_days FROM payments LEFT JOIN kept USING (payment_id)

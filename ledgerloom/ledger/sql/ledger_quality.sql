@@ -1,12 +1,14 @@
 WITH checked AS (
     SELECT *, EXISTS (SELECT 1 FROM accounts a
-                      WHERE a.account_id = l.account_id AND a.holder_id = l.holder_id) AS registered,
+                      WHERE a.account_id = l.account_id
+                        AND a.holder_id = l.holder_id) AS registered,
            row_number() OVER (PARTITION BY holder_id, account_id, txn_date, description, amount,
                                            txn_type, category ORDER BY entry_id) AS copy_no
     FROM {{ledger_rows ledger_history}} l),
 counts AS (
     SELECT count(*) AS all_rows,
-           count(*) FILTER (NOT is_real AND NOT (amount = 0 AND coalesce(txn_type, 'None') = 'None'))
+           count(*) FILTER (NOT is_real
+                            AND NOT (amount = 0 AND coalesce(txn_type, 'None') = 'None'))
                AS unknown_type,
            count(*) FILTER (is_real AND coalesce(trim(description, ' '), '') = '')
                AS missing_description,

@@ -1 +1 @@
-"""What is learned from the ledger: categories, forecasts, segments, habits and seasonal patterns."""
+"""Models of the ledger: categories, forecasts, segments, habits and seasonal patterns."""

@@ -1,6 +1,6 @@
 """Predicting the category of a purchase from its payee.
 
-A payee seen in training gets its commonest category. An unseen one is judged by naive Bayes over
+A payee seen in training gets its commonest category. An unseen one is placed by naive Bayes over
 the words of its name, so that a new "... Pharmacy" follows the known ones. Both parts of the model
 are tables that grow with the data, and are applied by joins.
 """

@@ -2,7 +2,7 @@
 
 Habits are counts and sums per holder and transaction type. Each part of the score is a surprise on
 the scale of a log-likelihood: 0 for what the holder does most, and about 1 more for each step down
-to a third as likely. The parts add up. Amounts and due days are judged by the holder's *other*
+to a third as likely. The parts add up. Amounts and due days are set against the holder's *other*
 transactions, so a giant cannot make itself look normal.
 """
 
@@ -33,7 +33,7 @@ _MAX_DUE_DAY_SURPRISE = 6.0
 
 
 def transaction_scores(ledger: DataFrame) -> DataFrame:
-    """Every withdrawal, deposit and card row with a ``score``, its parts and the ``main_reason``."""
+    """Every withdrawal, deposit and card row with a ``score``, its parts and ``main_reason``."""
     angle = 2 * math.pi * (F.dayofmonth("txn_date") - 1) / F.dayofmonth(F.last_day("txn_date"))
     rows = ledger.where(entries.is_real()).select(
         "entry_id",
@@ -55,10 +55,10 @@ def transaction_scores(ledger: DataFrame) -> DataFrame:
     )
     favourite = payees.groupBy(*_KIND).agg(F.max("payee_count").alias("top_payee_count"))
     per_payee = payees.withColumnRenamed("payee_count", "count")
-    judged = salted_join(rows, payees, _PAYEE, counts=per_payee).drop("payee")
-    judged = salted_join(judged, occasions.join(favourite, _KIND), _OCCASION, counts=occasions)
+    assessed = salted_join(rows, payees, _PAYEE, counts=per_payee).drop("payee")
+    assessed = salted_join(assessed, occasions.join(favourite, _KIND), _OCCASION, counts=occasions)
 
-    scored = judged.withColumns(
+    scored = assessed.withColumns(
         {
             "amount_score": _amount_surprise(),
             "payee_score": F.log(F.col("top_payee_count") / F.col("payee_count")),
@@ -116,7 +116,7 @@ def _occasion_habits(rows: DataFrame) -> DataFrame:
 
 
 def _amount_surprise() -> Column:
-    """Judge the size by the payee's other payments, and lacking those by the whole type's."""
+    """Compare the size with the payee's other payments, or lacking those with the type's."""
     size = F.col("size")
 
     def others(prefix: str, prior_mean: Column, prior_variance: Column) -> tuple[Column, Column]:
@@ -132,7 +132,7 @@ def _amount_surprise() -> Column:
 
 
 def _due_day_surprise() -> Column:
-    """Judge the day of the month, to the degree that the payee's other payments agree on one."""
+    """How far off the usual day of the month it is, if the payee's other payments have one."""
     east = (F.col("east_sum") - F.col("east")) / F.col("payee_count")
     north = (F.col("north_sum") - F.col("north")) / F.col("payee_count")
     agreement = F.hypot(east, north)

@@ -32,7 +32,7 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def profile(table: DataFrame) -> DataFrame:
     """Per column: its type, counts, mean and standard deviation, and its extremes as text."""
-    # The extremes of a text have no fixed size, which slows down every aggregate computed with them.
+    # A text's extremes have no fixed size, which slows down every aggregate computed with them.
     texts = [field for field in table.schema if isinstance(field.dataType, StringType)]
     others = [field for field in table.schema if field not in texts]
     profiles = [

@@ -21,6 +21,7 @@ def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
     width = F.col("width")
     length = _PIECE_LENGTH - 1 + width
     starts = F.sequence(F.lit(0), F.length(whole) - width, F.lit(_PIECE_LENGTH))
+    head, tail = F.left(whole, start), F.substr(whole, start + length + 1)
     pieces = (
         texts.withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("start", F.explode(starts))
@@ -28,7 +29,7 @@ def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
             node,
             "width",
             F.substr(whole, start + 1, length).alias("piece"),
-            *_hash_on(F.lit(0), F.lit(1), F.left(whole, start), F.substr(whole, start + length + 1)),
+            *_hash_on(F.lit(0), F.lit(1), head, tail),
         )
     )
     offsets = F.sequence(F.lit(0), F.length("piece") - width)

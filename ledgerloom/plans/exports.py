@@ -1,7 +1,7 @@
 """From saved pages to exported CSV statements.
 
 An export lies in ``<output_dir>/<banking or credit>/institution=<name>/<version>/``. It has a
-folder for each account, and for cards for each pull, whose files hold just the statement's columns::
+folder for each account, and for cards for each pull, with just the statement's columns::
 
     holder_id=7/account_id=70/pull=700_20240714_to_20240418/part-....csv
 

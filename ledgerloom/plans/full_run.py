@@ -41,7 +41,8 @@ def pages_to_cash_flow(
     bank_rows, card_rows = rows[BANK_A].withColumns(as_text).unionByName(rows[BANK_B]), rows[CARD]
 
     def write_ledger_and_cash_flow() -> DataFrame:
-        ledger = daily_ledger(job.publish_table("work/entries", stack_entries(bank_rows, card_rows)))
+        entries = job.publish_table("work/entries", stack_entries(bank_rows, card_rows))
+        ledger = daily_ledger(entries)
         cash_flow, _ = job.run_together(
             lambda: job.publish_table("monthly_cash_flow", monthly_cash_flow(ledger)),
             lambda: publish_ledger(job, ledger.select("*", *year_and_month())),

@@ -22,7 +22,7 @@ def monthly_ledger_refresh(
 
     The first run starts the table from ``ledger_history``. A row's ``origin`` is ``stored`` if it
     came from there, ``new`` if it came from statements, and ``filler`` on an empty day. Only the
-    months that change are rewritten, in one commit, and merging the same rows again changes nothing.
+    months that change are rewritten, in one commit. Merging the same rows again changes nothing.
     """
     job = Job(spark, "ledger-refresh", output_dir)
     table = ledger_table(spark, job.folder)
@@ -30,7 +30,7 @@ def monthly_ledger_refresh(
 
     def start_table() -> None:
         if not table.exists():
-            table.append(_opening_rows(read_ledger(spark, data_dir)))
+            table.append(_opening_rows(table, read_ledger(spark, data_dir)))
 
     def prepare_entries() -> DataFrame:
         entries = build.stack_typed(bank_transactions(bank_rows), newest_card_rows(card_rows))
@@ -51,10 +51,14 @@ def ledger_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{output_dir}/ledger_table", schema, by_month("txn_date"))
 
 
-def _opening_rows(history: DataFrame) -> DataFrame:
-    """The stored ledger with fresh fillers, since its own are incomplete and spelled unevenly."""
+def _opening_rows(table: IncrementalTable, history: DataFrame) -> DataFrame:
+    """The stored ledger with fresh fillers, since its own are incomplete and spelled unevenly.
+
+    It is stored month by month already, so only the fillers are shuffled into place.
+    """
     stored = history.where(~is_filler()).select(*build.ENTRY_COLUMNS)
-    return _with_fillers(stored, "stored", missing_days(stored, ["holder_id"], "txn_date"))
+    fillers = build.fillers(missing_days(stored, ["holder_id"], "txn_date"))
+    return _with_fillers(stored, "stored", table.arrange(fillers))
 
 
 def _changes(current: DataFrame, entries: DataFrame) -> DataFrame:
@@ -68,9 +72,9 @@ def _changes(current: DataFrame, entries: DataFrame) -> DataFrame:
     day = F.col("txn_date")
     new_days = entries.select("holder_id", day.alias("start"), day.alias("end")).distinct()
     gaps = days_between_spans(covered.unionByName(new_days), ["holder_id"], "start", "end")
-    return _with_fillers(entries, "new", gaps)
+    return _with_fillers(entries, "new", build.fillers(gaps))
 
 
-def _with_fillers(entries: DataFrame, origin: str, gaps: DataFrame) -> DataFrame:
-    fillers = build.fillers(gaps).withColumn("origin", F.lit("filler"))
-    return entries.withColumn("origin", F.lit(origin)).unionByName(fillers)
+def _with_fillers(entries: DataFrame, origin: str, fillers: DataFrame) -> DataFrame:
+    marked = fillers.withColumn("origin", F.lit("filler"))
+    return entries.withColumn("origin", F.lit(origin)).unionByName(marked)

@@ -1,5 +1,6 @@
 WITH raw_bank AS (FROM bank_rows),
-raw_card AS (SELECT DISTINCT * FROM card_rows SEMI JOIN {{merge_card_pulls}} USING (pull_id, row_no)),
+raw_card AS (SELECT DISTINCT * FROM card_rows
+             SEMI JOIN {{merge_card_pulls}} USING (pull_id, row_no)),
 fresh AS (
     SELECT * REPLACE (coalesce(description, 'No Transaction') AS description,
                       coalesce(amount, 0) AS amount)

@@ -1 +1 @@
-"""Reading input tables and files, and publishing outputs so that a stop never leaves half of one."""
+"""Reading input tables and files, and publishing outputs that are never half written."""

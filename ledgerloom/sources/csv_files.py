@@ -47,7 +47,9 @@ def write_sorted_csv(
     still written by many tasks. Finding the ranges reads ``rows`` once more: stage costly ones.
     Unless ``tasks`` is given, Spark chooses their number from the size of the rows.
     """
-    key = [*partition_by, *order]
+    # The input partition breaks ties, so that even wholly equal rows can go to different tasks.
+    key = [*partition_by, *order, "source"]
+    rows = rows.withColumn("source", F.spark_partition_id())
     ranges = rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
     arranged = ranges.sortWithinPartitions(*key)
     write_csv(arranged.select(*partition_by, *columns), folder, partition_by)

@@ -56,9 +56,17 @@ class IncrementalTable:
         return Change(saved, list(found["partitions"]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add the rows, whatever the table holds."""
+        """Add the rows, whatever the table holds, and without shuffling them.
+
+        Each task writes a file for each partition that it has rows of. Rows that come in no
+        particular order should therefore go through `arrange` first.
+        """
         self._commit(rows, [], label)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition makes one file and a large one is split."""
+        return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
+
     def append_unseen(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Add the rows whose key the table lacks. Keys must be unique; nulls in them are equal."""
 
@@ -92,12 +100,13 @@ class IncrementalTable:
         label: str | None,
         replace: bool,
     ) -> None:
-        """Write what ``combine`` makes of the stored and the new rows, in place of the former or not."""
+        """Write what ``combine`` makes of the stored and the new rows of the touched partitions."""
         if not self._parts():
-            self.append(rows.rows if isinstance(rows, Change) else rows, label)
+            self.append(self.arrange(rows.rows if isinstance(rows, Change) else rows), label)
         elif not self.output.is_at(label):
             new, partitions = self.locate(rows)
-            self._commit(combine(self.read(partitions), new), partitions if replace else [], label)
+            combined = self.arrange(combine(self.read(partitions), new))
+            self._commit(combined, partitions if replace else [], label)
 
     def _parts(self) -> list[str]:
         version = self.output.current()
@@ -106,8 +115,7 @@ class IncrementalTable:
     def _commit(self, rows: DataFrame, replaced: Sequence[int], label: str | None) -> None:
         def write(folder: str) -> list[str]:
             placed = rows.to(self.schema).withColumn("part", self.partition)
-            # Rebalancing merges small partitions into one file and splits large ones over tasks.
-            placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            placed.write.partitionBy("part").parquet(folder)
             version = folder.rsplit("/", 1)[1]
             names = filesystem.list_names(self.spark, folder)
             written = [f"{version}/{name}" for name in names if name.startswith("part=")]

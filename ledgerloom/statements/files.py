@@ -52,7 +52,9 @@ def file_records(files: DataFrame) -> DataFrame:
     def value(name: str) -> Column:
         return F.when(~corrupt, empty_to_null(F.get("fields", F.col("index")[name])))
 
-    owner = {name: F.coalesce(name, value(name).try_cast("bigint"), F.lit(0)) for name in _OWNER_COLUMNS}
+    owner = {
+        name: F.coalesce(name, value(name).try_cast("bigint"), F.lit(0)) for name in _OWNER_COLUMNS
+    }
     return records.withColumns(owner).select(
         *RECORD_IDS,
         *[value(name).alias(name) for name in FILE_COLUMNS],

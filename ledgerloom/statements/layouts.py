@@ -14,14 +14,16 @@ from ledgerloom.functions.markup import (
     attribute_is,
     class_contains,
     has_class,
+    has_element,
     meets,
     packed_text,
+    row_cells,
     select_all,
     select_by_id,
     select_first,
-    select_outermost,
     spaced_text,
     strip,
+    table_rows,
 )
 from ledgerloom.functions.money import or_zero, parse_money
 from ledgerloom.functions.text import empty_to_null
@@ -34,19 +36,16 @@ class Layout(ABC):
     institution: str
     folder = institutions.BANKING_FOLDER
     columns = institutions.BANK_COLUMNS
-    table_classes: tuple[str, ...]
-
-    def table(self, page: Column) -> Column:
-        """The page's transaction table, or null."""
-        return select_first(page, "table", has_class(*self.table_classes))
+    # The condition by which the transaction table is told from other tables.
+    table: str
 
     @abstractmethod
-    def candidates(self, table: Column) -> Column:
+    def candidates(self, page: Column) -> Column:
         """The table rows that are meant to be transactions."""
 
     def cells(self, row: Column) -> Column:
         """The cells of a candidate row that carry values."""
-        return select_outermost(row, "td")
+        return row_cells(row)
 
     @abstractmethod
     def is_complete(self, cells: Column) -> Column:
@@ -69,16 +68,16 @@ class BankALayout(Layout):
     """Five plain cells, with hidden detail rows and descriptions cut short behind a link."""
 
     institution = institutions.BANK_A
-    table_classes = (
+    table = has_class(
         "td-table",
         "td-table-border-row",
         "td-table-border-column",
         "td-margin-bottom-medium",
     )
 
-    def candidates(self, table: Column) -> Column:
+    def candidates(self, page: Column) -> Column:
         is_detail = class_contains("td-JShide td-details3")
-        rows = select_outermost(table, "tr")
+        rows = table_rows(page, self.table)
         return F.filter(rows, lambda row, index: (index > 0) & ~meets(row, is_detail))
 
     def is_complete(self, cells: Column) -> Column:
@@ -103,15 +102,15 @@ class BankBLayout(Layout):
     """Marked rows and cells. An amount cell counts only if its class says that it is in use."""
 
     institution = institutions.BANK_B
-    table_classes = ("rbc-transaction-list-table",)
+    table = has_class("rbc-transaction-list-table")
     _has_content = class_contains("ng-star-inserted")
 
-    def candidates(self, table: Column) -> Column:
+    def candidates(self, page: Column) -> Column:
         is_transaction = attribute_is("data-role", "transaction-list-table-transaction")
-        return select_outermost(select_first(table, "tbody"), "tr", is_transaction)
+        return table_rows(page, self.table, is_transaction, first_body_only=True)
 
     def cells(self, row: Column) -> Column:
-        return select_outermost(row, "td", self._has_content)
+        return row_cells(row, self._has_content)
 
     def is_complete(self, cells: Column) -> Column:
         return F.size(cells) >= 5
@@ -140,13 +139,13 @@ class CardLayout(Layout):
     institution = institutions.CARD
     folder = institutions.CREDIT_FOLDER
     columns = institutions.CARD_COLUMNS
-    table_classes = ("spend-manager-transaction-table",)
+    table = has_class("spend-manager-transaction-table")
 
-    def candidates(self, table: Column) -> Column:
-        return select_outermost(select_first(table, "tbody"), "tr")
+    def candidates(self, page: Column) -> Column:
+        return table_rows(page, self.table, first_body_only=True)
 
     def is_complete(self, cells: Column) -> Column:
-        return (F.size(cells) >= 4) & select_first(F.get(cells, 1), "span").isNotNull()
+        return (F.size(cells) >= 4) & has_element(F.get(cells, 1), "span")
 
     def texts(self, cells: Column) -> Column:
         elements = F.array(cells[0], select_first(cells[1], "span"), cells[3])

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.markup import document, single_spaced, spaced_text
+from ledgerloom.functions.markup import has_element, single_spaced, spaced_text
 from ledgerloom.operators.balancing import spread
 from ledgerloom.operators.ordered import position_block, running_sums
 from ledgerloom.statements.layouts import LAYOUTS, Layout
@@ -26,7 +26,7 @@ def parse_pages(pages: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
     """
     layouts = list(layouts)
     wanted = pages.where(F.col("institution").isin([layout.institution for layout in layouts]))
-    candidates = _by_layout(layouts, lambda layout: _read_table(layout, document("html")))
+    candidates = _by_layout(layouts, _read_table)
     parsed = spread(wanted).select(*_PAGE_IDS, candidates.alias("candidates")).distinct()
     return parsed.withColumn("kept", F.array_size(_kept_texts()))
 
@@ -56,7 +56,8 @@ def statement_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
 def skipped_rows(parsed: DataFrame) -> DataFrame:
     """The table rows that gave no transaction, and the pages without a table, with a reason."""
     candidate = F.col("candidate")
-    rows = parsed.select(*_PAGE_IDS, F.posexplode_outer("candidates").alias("position", "candidate"))
+    each_candidate = F.posexplode_outer("candidates").alias("position", "candidate")
+    rows = parsed.select(*_PAGE_IDS, each_candidate)
     return rows.where(candidate["texts"].isNull()).select(
         *_PAGE_IDS,
         "position",
@@ -69,23 +70,22 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     """Per page: whether its transaction table was found, and how many rows were kept or not."""
 
     def verdicts(layout: Layout) -> Column:
-        cells = F.transform(layout.candidates(F.col("table")), layout.cells)
+        cells = F.transform(layout.candidates(F.col("html")), layout.cells)
         return F.transform(cells, layout.is_complete)
 
     def count_except(verdict: bool) -> Column:
         return F.zeroifnull(F.array_size(F.array_remove("verdicts", verdict))).cast("bigint")
 
-    table = _by_layout(LAYOUTS.values(), lambda layout: layout.table(document("html")))
+    found = _by_layout(LAYOUTS.values(), lambda it: has_element(F.col("html"), "table", it.table))
     return (
         spread(pages)
-        .withColumn("table", table)
         .withColumn("verdicts", _by_layout(LAYOUTS.values(), verdicts))
         .select(
             "pull_id",
             "page_no",
             "institution",
             "account_id",
-            F.col("table").isNotNull().alias("table_found"),
+            F.coalesce(found, F.lit(False)).alias("table_found"),
             count_except(False).alias("kept_rows"),
             count_except(True).alias("rejected_rows"),
         )
@@ -96,7 +96,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def listed_accounts(overview_pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """The account names that overview pages show, with the register's id or null if it has none."""
     keys = ["holder_id", "institution", "account_name"]
-    elements = _by_layout(LAYOUTS.values(), lambda layout: layout.account_names(document("html")))
+    elements = _by_layout(LAYOUTS.values(), lambda layout: layout.account_names(F.col("html")))
     names = F.array_distinct(F.array_remove(F.transform(elements, spaced_text), ""))
     listed = (
         spread(overview_pages)
@@ -122,7 +122,7 @@ def _by_layout(layouts: Iterable[Layout], expression: Callable[[Layout], Column]
     return F.coalesce(*[F.when(institution == it.institution, expression(it)) for it in layouts])
 
 
-def _read_table(layout: Layout, page: Column) -> Column:
+def _read_table(layout: Layout) -> Column:
     def with_cells(row: Column) -> Column:
         return F.struct(row.alias("markup"), layout.cells(row).alias("cells"))
 
@@ -131,7 +131,7 @@ def _read_table(layout: Layout, page: Column) -> Column:
         broken = F.struct(F.lit(None).alias("texts"), row["markup"].alias("markup"))
         return F.when(layout.is_complete(row["cells"]), kept).otherwise(broken)
 
-    return F.transform(F.transform(layout.candidates(layout.table(page)), with_cells), read)
+    return F.transform(F.transform(layout.candidates(F.col("html")), with_cells), read)
 
 
 def _kept_texts() -> Column:

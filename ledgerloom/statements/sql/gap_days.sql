@@ -1,4 +1,5 @@
-WITH active AS (SELECT DISTINCT account_id, txn_date FROM {{pooled_rows}} WHERE txn_date IS NOT NULL),
+WITH active AS (
+    SELECT DISTINCT account_id, txn_date FROM {{pooled_rows}} WHERE txn_date IS NOT NULL),
 calendar AS (
     SELECT account_id,
            unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY))::DATE AS gap_date

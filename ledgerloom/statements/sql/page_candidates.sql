@@ -14,11 +14,11 @@ candidates AS (
         WHEN 'bank_a' THEN place > 1 AND NOT regexp_matches(tr, '^[^>]*td-JShide td-details3')
         WHEN 'bank_b' THEN regexp_matches(tr, '^[^>]*"transaction-list-table-transaction"')
         ELSE true END),
-judged AS (
+assessed AS (
     SELECT *, CASE institution WHEN 'bank_a' THEN len(cells) = 5
                                WHEN 'bank_b' THEN len(cells) >= 5
                                ELSE len(cells) >= 4 AND contains(cells[2], '<span') END AS kept
     FROM candidates)
 SELECT *, row_number() OVER (PARTITION BY institution, pull_id, kept ORDER BY page_no, place) - 1
           AS row_no
-FROM judged
+FROM assessed

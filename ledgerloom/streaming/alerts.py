@@ -60,8 +60,8 @@ def stream_unusual_charges(
     thresholds = checkpoint(_charge_thresholds(read_ledger(spark, data_dir)))
 
     def raise_alerts(rows: DataFrame, label: str) -> None:
-        judged = with_card_amount(salted_join(rows, thresholds, ["holder_id"]))
-        unusual = dated(judged.where(exceeds(F.col("amount"), F.col("threshold"))))
+        assessed = with_card_amount(salted_join(rows, thresholds, ["holder_id"]))
+        unusual = dated(assessed.where(exceeds(F.col("amount"), F.col("threshold"))))
         alerts.append_unseen(unusual.select(*_CHARGE, "threshold").distinct(), _CHARGE, label)
 
     job.for_each_batch(stream_table(spark, data_dir, "card_rows"), raise_alerts)

@@ -22,7 +22,9 @@ _QUARANTINE = (
     " reason string, raw_text string, date_text string, description string, withdrawals string,"
     " deposits string, balance string"
 )
-_HEALTH = "institution string, pull_day date, row_count bigint, bad_dates bigint, bad_amounts bigint"
+_HEALTH = (
+    "institution string, pull_day date, row_count bigint, bad_dates bigint, bad_amounts bigint"
+)
 
 
 def stream_file_ingest(

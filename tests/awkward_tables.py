@@ -14,10 +14,12 @@ from tests.support import entry, write_tables
 
 BAD_DATES = [None, "", "Pending", "Feb 30, 2024", " Jan 2, 2024", "2024-01-03", "January 4, 2024"]
 BAD_DATES += ["5 Jan 2024", "1/6/2024", "Jan 7", "Jan 8, 2024\n", "13/1/2024", "Jan 9, 0000"]
-MONEY = ["$5.00", "5", "-$5.00", "−5.00", "$1,234.50", "0.00", "710e-2", "$1.005", "+$3.00", " 7.1 "]
+MONEY = ["$5.00", "5", "-$5.00", "−5.00", "$1,234.50", "0.00", "710e-2", "$1.005"]
+MONEY += ["+$3.00", " 7.1 "]
 BAD_MONEY = [None, "", "nan", "(5.00)", "−", " ", "1_000"]
-TEXTS = [None, "", " ", "#1", " # 2", "Corner Shop", "corner shop #7", "Corner  Shop", "Corner Shoq"]
-TEXTS += ["Corner Sho", " CAFÉ ÉLAN #3", "café élan", 'a,"b"\\\nc', "None", "商店 🎁 market", "Rent"]
+TEXTS = [None, "", " ", "#1", " # 2", "Corner Shop", "corner shop #7", "Corner  Shop"]
+TEXTS += ["Corner Shoq", "Corner Sho", " CAFÉ ÉLAN #3"]
+TEXTS += ["café élan", 'a,"b"\\\nc', "None", "商店 🎁 market", "Rent"]
 CATEGORIES = [None, "", "None", "Debit_Card", "Dining", "DINING", "Books, Music", "Éclairs", "Pets"]
 TYPES = ["withdraw", "deposits", "credit"] * 5 + [None, "None", "deposit", "Credit"]
 AMOUNTS = ["0", "0", "5", "5", "5", "-5", "-5", "7.25", "-7.25", "0.01", "120", "640.10"]
@@ -91,7 +93,8 @@ def _card_values(draw):
 def _statement_rows(draw, values):
     rows = []
     for pull_id in range(40):
-        owner, start = _owner(draw), date(2023, 12, 28) + timedelta(draw.choice([0, 2, 70, 80, 150]))
+        owner = _owner(draw)
+        start = date(2023, 12, 28) + timedelta(draw.choice([0, 2, 70, 80, 150]))
         for row_no in draw.sample([*range(-2, 25), 65_535, 65_536, 10**12], draw.randint(1, 25)):
             ids = {"pull_id": pull_id, "row_no": row_no}
             who = _owner(draw) if draw.random() < 0.1 else owner
@@ -110,11 +113,13 @@ def _file(draw, pull_id):
     writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\n"]))
     writer.writerow(header)
     for _ in range(draw.randint(0, 8)):
-        values = {"date": _date_text(draw, date(2024, 1, 1))} | _bank_values(draw) | _card_values(draw)
+        values = {"date": _date_text(draw, date(2024, 1, 1))}
+        values |= _bank_values(draw) | _card_values(draw)
         fields = [values.get(title.lower()) for title in header]
         writer.writerow(draw.choice([fields] * 6 + [fields[:-1], [*fields, ""]]))
     whole = text.getvalue()
-    content = draw.choice([whole] * 6 + [None, "", "\ufeff", "\ufeff" + whole, whole.rstrip("\r\n")])
+    variants = [None, "", "\ufeff", "\ufeff" + whole, whole.rstrip("\r\n")]
+    content = draw.choice([whole] * 6 + variants)
     return {"pull_id": pull_id, **owner, "csv_text": content}
 
 

@@ -21,11 +21,12 @@ def data_dir(request, spark, large_tables, tmp_path_factory):
     if request.param == "awkward":
         return write_awkward_tables(folder)
     # One group with far more distinct values than any of the sketches can hold.
+    common = "int(pow(pmod(hash(id), 9973) / 9973, 3) * 900)"
     spark.range(400_000).selectExpr(
         "id AS entry_id",
         "id % 90000 AS holder_id",
         "DATE '2023-01-05' AS txn_date",
-        "'payee ' || if(id % 2 = 0, id, int(pow(pmod(hash(id), 9973) / 9973, 3) * 900)) AS description",
+        f"'payee ' || if(id % 2 = 0, id, {common}) AS description",
         "CAST(pmod(hash(id, 1), 9999991) / 100 AS DECIMAL(18, 2)) AS amount",
         "'credit' AS txn_type",
         "'Pets' AS category",
@@ -53,7 +54,8 @@ def test_quantiles_keep_every_cent_of_the_largest_amount(spark):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = f"""SELECT category, month_start, count(*), count(DISTINCT holder_id), count(DISTINCT payee)
+    sql = f"""SELECT category, month_start, count(*),
+                     count(DISTINCT holder_id), count(DISTINCT payee)
               FROM {SPENDING} WHERE payee IS NOT NULL GROUP BY category, ROLLUP (month_start)"""
     exact = rows_of(run_sql(data_dir, sql))
     estimated = rows_of(queries.approx_distinct_counts(spark, data_dir))

@@ -52,7 +52,8 @@ def test_money(spark, ansi):
 def test_money_agrees_with_decimal_arithmetic(spark, texts):
     def read(text):
         bare = re.sub("[$, ]", "", text.replace("−", "-")).strip()
-        if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", bare) and abs(Decimal(bare)) < 1e16:
+        is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", bare)
+        if is_number and abs(Decimal(bare)) < 1e16:
             return Decimal(bare).quantize(Decimal("0.01"), ROUND_HALF_UP)
         return None
 
@@ -67,9 +68,9 @@ def test_strict_dates(spark, policy):
         "feb 29, 2024": date(2024, 2, 29),
         "Dec 31, 9999": date(9999, 12, 31),
     }
-    unreadable = [None, "", "July 2, 2023", "2023-07-02", "Feb 29, 2023", "Jul 0, 2023", "Jul 2, 23"]
+    unreadable = [None, "", "July 2, 2023", "2023-07-02", "Feb 29, 2023", "Jul 0, 2023"]
     unreadable += [" Jul 2, 2023", "Jul 2, 2023\n", "Jul  2, 2023", "Jul 002, 2023", "Jux 2, 2023"]
-    unreadable += ["Jul 2, 12023", "Jul 2, 0000", "ſep 2, 2023", "Jul ٢, 2023"]
+    unreadable += ["Jul 2, 23", "Jul 2, 12023", "Jul 2, 0000", "ſep 2, 2023", "Jul ٢, 2023"]
     with settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
         assert_maps(spark, parse_statement_date, readable | dict.fromkeys(unreadable))
 
@@ -124,12 +125,12 @@ def split_file(text):
 def test_csv_edges(spark):
     long = 'a""b,\n' * 50_000
     expected = {
-        "﻿a,b\r\n\r\n1,\r\n,\n": [["a", "b"], ["1", ""], ["", ""]],
-        '﻿\n"a\r\n\r\nb",c\\\n""': [["a\r\n\r\nb", "c\\"], [""]],
+        "\ufeffa,b\r\n\r\n1,\r\n,\n": [["a", "b"], ["1", ""], ["", ""]],
+        '\ufeff\n"a\r\n\r\nb",c\\\n""': [["a\r\n\r\nb", "c\\"], [""]],
         '5" pipe,x\n y ,a\rb': [['5" pipe', "x"], [" y ", "a\rb"]],
-        "a\n﻿b": [["a"], ["﻿b"]],
+        "a\n\ufeffb": [["a"], ["\ufeffb"]],
         f'"{long}",z': [[long.replace('""', '"'), "z"]],
-        "﻿": [],
+        "\ufeff": [],
     }
     assert_maps(spark, split_file, expected)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import exports, full_run, ledgers, loading, refresh, routing
 from ledgerloom.sources.outputs import Output
-from ledgerloom.sources.tables import read_ledger, read_table, read_tables
+from ledgerloom.sources.tables import read_ledger, read_table
 from ledgerloom.statements import queries as statements
 from ledgerloom.statements.layouts import LAYOUTS
 from tests.support import (
@@ -54,7 +54,7 @@ def compact_date(text):
 
 
 @pytest.mark.parametrize("institution", ["bank_a", "bank_b"])
-def test_bank_export_has_an_ordered_statement_per_account(spark, small_tables, tmp_path, institution):
+def test_bank_export_is_in_order_per_account(spark, small_tables, tmp_path, institution):
     rows = rows_of(exports.export_statements(spark, small_tables, tmp_path / "new", institution))
     expected = defaultdict(list)
     for _, _, holder_id, account_id, *values in rows:
@@ -68,7 +68,8 @@ def test_card_export_labels_each_pull_and_reports_skipped_rows(spark, medium_tab
     for pull_id, _, holder_id, account_id, *values in rows_of(
         exports.export_card_statements(spark, medium_tables, tmp_path)
     ):
-        pulls[f"holder_id={holder_id}/account_id={account_id}/pull={pull_id}"] += [as_fields(values)]
+        folder = f"holder_id={holder_id}/account_id={account_id}/pull={pull_id}"
+        pulls[folder].append(as_fields(values))
     expected = {
         f"{folder}_{compact_date(rows[0][0])}_to_{compact_date(rows[-1][0])}": rows
         for folder, rows in pulls.items()
@@ -106,8 +107,8 @@ def test_a_rerun_replaces_an_export_that_is_read_by_account(spark, tmp_path, max
 @pytest.mark.parametrize("max_folders", [0, exports.MAX_FOLDERS])
 def test_exports_then_ledger_equal_the_whole_chain(spark, small_tables, tmp_path, max_folders):
     for institution in LAYOUTS:
-        exports.export_statements(spark, small_tables, tmp_path / "export", institution, max_folders)
-    ledgers.build_daily_ledger(spark, tmp_path / "export", tmp_path / "steps")
+        exports.export_statements(spark, small_tables, tmp_path / "csv", institution, max_folders)
+    ledgers.build_daily_ledger(spark, tmp_path / "csv", tmp_path / "steps")
     full_run.pages_to_cash_flow(spark, small_tables, tmp_path / "chain")
     in_steps, in_one = (current(spark, tmp_path / name / "ledger") for name in ("steps", "chain"))
     assert csv_by_folder(in_steps) == csv_by_folder(in_one)
@@ -126,7 +127,8 @@ def test_files_in_a_folder_load_like_the_table(spark, medium_tables, tmp_path, c
         assert record.file.endswith(f"pull_id={record.pull_id}.csv")
         assert record.raw_text in texts[record.pull_id]
     lacking = current_table(spark, tmp_path / "out/reports/absent_money_columns").collect()
-    assert lacking and all(it.absent_money not in texts[it.pull_id].split("\n")[0] for it in lacking)
+    assert lacking
+    assert all(file.absent_money not in texts[file.pull_id].split("\n")[0] for file in lacking)
     assert f"absent_money_columns: {len(lacking)} rows" in caplog.text
 
 
@@ -160,7 +162,8 @@ def test_signed_ledger_is_written_in_order_with_its_types(spark, small_tables, t
 def test_every_row_is_either_accepted_or_quarantined(spark, small_tables, tmp_path):
     quarantined = loading.quarantine_rows(spark, small_tables, tmp_path)
     written = current_table(spark, tmp_path / "checked_rows")
-    for kind, rows in zip(["bank", "card"], read_tables(spark, small_tables, "bank_rows", "card_rows")):
+    for kind in ("bank", "card"):
+        rows = read_table(spark, small_tables, f"{kind}_rows")
         kept = written.where(F.col("statement") == kind).select(*rows.columns)
         assert rows_of(kept) == rows_of(rows.distinct())
     apart = spark.read.parquet(str(current(spark, tmp_path / "checked_rows") / "verdict=accepted"))
@@ -175,7 +178,7 @@ def test_accounts_with_clashing_names_keep_their_own_rows(spark, tmp_path):
             {"account_id": number, "account_name": name, "account_type": name and "credit"}
             for number, name in names.items()
         ],
-        card_rows=[{"account_id": number, "merchant": f"a\n{number}"} for number in (10, 11, 11, 99)],
+        card_rows=[{"account_id": number, "merchant": "a\nb"} for number in (10, 11, 11, 99)],
         bank_rows=[{"account_id": 12, "row_no": 0}] * 2,
     )
     manifest = routing.route_accounts(spark, tables, tmp_path / "out").sort("account_id").collect()
@@ -217,7 +220,8 @@ def test_the_chain_takes_up_where_it_stopped(spark, small_tables, tmp_path, stop
         first, second = (current(spark, run / name) for run in (unbroken, stopped))
         assert csv_by_folder(first) == csv_by_folder(second)
         if any(first.glob("*.parquet")):
-            assert rows_of(spark.read.parquet(str(first))) == rows_of(spark.read.parquet(str(second)))
+            first_rows, second_rows = (spark.read.parquet(str(it)) for it in (first, second))
+            assert rows_of(first_rows) == rows_of(second_rows)
 
 
 def test_the_chain_starts_afresh_when_the_pages_change(spark, tmp_path):
@@ -234,7 +238,8 @@ def test_a_stopped_refresh_leaves_the_old_ledger(spark, small_tables, tmp_path,
         refresh.monthly_ledger_refresh(spark, small_tables, tmp_path)
     left = refresh.ledger_table(spark, tmp_path).read()
     assert left.where("origin = 'new'").isEmpty()
-    assert left.agg(F.sum("amount")).first() == read_ledger(spark, small_tables).agg(F.sum("amount")).first()
+    stored = read_ledger(spark, small_tables)
+    assert left.agg(F.sum("amount")).first() == stored.agg(F.sum("amount")).first()
 
     for _ in range(2):
         result = refresh.monthly_ledger_refresh(spark, small_tables, tmp_path)
@@ -248,7 +253,8 @@ def test_later_refreshes_build_on_earlier_ones(spark, tmp_path):
         tables = write_tables(tmp_path / name, card_rows=rows, ledger_history=history)
         return refresh.monthly_ledger_refresh(spark, tables, tmp_path / "out")
 
-    merge("first", 6, 8, history=[entry("2024-01-03", 9, description="old"), entry("2024-01-20", 0, None)])
+    history = [entry("2024-01-03", 9, description="old"), entry("2024-01-20", 0, None)]
+    merge("first", 6, 8, history=history)
     result = merge("second", 1, 4, 8)
     assert [row[2] for row in rows_of(result)] == [
         *["second", "No Transaction", "old", "second"],

@@ -1,4 +1,4 @@
-"""The learned results, judged on held-out rows, planted patterns and brute force."""
+"""The learned results, checked on held-out rows, planted patterns and brute force."""
 
 import logging
 import random
@@ -37,11 +37,11 @@ class TestCategoryPrediction:
         remembered = training.groupby("payee").category.agg(lambda labels: labels.mode()[0])
         held_out = recent[recent.labelled]
         baseline = held_out.payee.map(remembered).fillna(training.category.mode()[0])
-        judged = result.dropna(subset="known_category")
-        accuracy = (judged.known_category == judged.predicted_category).mean()
+        assessed = result.dropna(subset="known_category")
+        accuracy = (assessed.known_category == assessed.predicted_category).mean()
 
         assert sorted(result.entry_id) == sorted(recent.entry_id)
-        assert dict(zip(judged.entry_id, judged.known_category)) == dict(
+        assert dict(zip(assessed.entry_id, assessed.known_category)) == dict(
             zip(held_out.entry_id, held_out.category)
         )
         assert set(result.predicted_category) <= set(training.category)
@@ -60,7 +60,10 @@ class TestCategoryPrediction:
 
     def test_unseen_payees_follow_their_words(self, spark):
         known = {"Ash Pharmacy": "Health", "Elm Pharmacy": "Health", "Oak Diner": "Dining"}
-        rows = [entry("2023-01-01", 5, "credit", description=d, category=c) for d, c in known.items()]
+        rows = [
+            entry("2023-01-01", 5, "credit", description=name, category=category)
+            for name, category in known.items()
+        ]
         rows += [rows[2]] * 5
         asked = ["Fir Pharmacy #2", "OAK DINER", "Nothing Known", None]
         rows += [entry("2023-12-01", 5, description=name) for name in asked]
@@ -73,7 +76,7 @@ class TestCategoryPrediction:
 
     def test_recall_and_precision(self, spark):
         pairs = [("a", "a"), ("a", "a"), ("a", "b"), ("b", "b"), ("c", "a"), (None, "a")]
-        predictions = spark.createDataFrame(pairs, "known_category string, predicted_category string")
+        predictions = spark.createDataFrame(pairs, ["known_category", "predicted_category"])
         assert rows_of(categories.accuracy_by_category(predictions)) == [
             ("a", 3, 3, 2, 2 / 3, 2 / 3),
             ("b", 1, 2, 1, 1.0, 0.5),
@@ -226,7 +229,8 @@ class TestHabitScores:
         result = queries.unusual_transaction_scores(spark, medium_tables).toPandas()
         real = "FROM ledger_history WHERE txn_type IN ('withdraw', 'deposits', 'credit')"
         parts = result[[f"{habit}_score" for habit in habits.HABITS]]
-        assert sorted(result.entry_id) == sorted(run_sql(medium_tables, real)["entry_id"].to_pylist())
+        expected_ids = run_sql(medium_tables, real)["entry_id"].to_pylist()
+        assert sorted(result.entry_id) == sorted(expected_ids)
         assert np.isfinite(parts.values).all() and (parts.values >= 0).all()
         assert np.allclose(parts.sum(axis=1), result.score)
 
@@ -270,7 +274,8 @@ class TestDecomposition:
     def test_short_histories_get_only_the_parts_they_can_show(self, spark):
         rows = [entry("2023-01-01", 5, "deposits")]
         rows += [entry(day, day.day, holder_id=2) for day in days_from("2023-01-01", 20)]
-        result = decomposition.seasonal_decomposition(frame(spark, "ledger_history", rows)).toPandas()
+        ledger = frame(spark, "ledger_history", rows)
+        result = decomposition.seasonal_decomposition(ledger).toPandas()
         assert list(result.query("holder_id == 1").income_trend) == [5]
         assert not result[["spend_monthly", "spend_yearly"]].values.any()
 

@@ -37,7 +37,8 @@ def test_running_sums_equal_a_plain_window(series, bits):
     result = ordered.running_sums(series, ["key"], "position", block, {"value": F.col("value")})
     group = Window.partitionBy("key")
     earlier = group.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    plain = series.select("*", F.zeroifnull(F.sum("value").over(earlier)), F.sum("value").over(group))
+    summed = F.sum("value")
+    plain = series.select("*", F.zeroifnull(summed.over(earlier)), summed.over(group))
     assert rows_of(result) == rows_of(plain)
 
 

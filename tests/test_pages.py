@@ -34,7 +34,7 @@ def test_numeric_and_stray_entities(spark):
 
 def test_selection_follows_the_structure_of_the_markup(spark):
     def texts(page):
-        found = markup.select_all(markup.document(page), "div", markup.has_class("x"))
+        found = markup.select_all(F.concat(F.lit("<body>"), page), "div", markup.has_class("x"))
         return F.transform(found, markup.spaced_text)
 
     deep = "<div>" * markup.MAX_NESTING + "a" + "</div>" * markup.MAX_NESTING
@@ -80,14 +80,16 @@ def test_bank_b_rows(spark):
     def cell(text, classes=""):
         return f'<td class="{classes} ng-star-inserted">{text}</td>'
 
-    lines = "".join(f'<div class="ng-star-inserted">{it}</div>' for it in (" a ", "&nbsp;", "b\n c"))
+    parts = (" a ", "&nbsp;", "b\n c")
+    lines = "".join(f'<div class="ng-star-inserted">{part}</div>' for part in parts)
     row = '<tr data-role="transaction-list-table-transaction">'
     page = f"""<table><tbody><tr><td><table class="rbc-transaction-list-table"><tbody>
         <tr data-role="divider">{cell("July") * 5}</tr>
         {row}<td class="flag">!</td>{cell(" Jul 2,  2024")}{cell(lines + "<div>hint</div>")}
             {cell("-$5.00", "rbc-transaction-list-withdraw")}{cell("–")}{cell("$9")}{cell("x")}</tr>
         {row}{cell("short") * 4}</tr>
-        </tbody><tbody>{row}{cell("second body") * 5}</tr></tbody></table></td></tr></tbody></table>"""
+        </tbody><tbody>{row}{cell("second body") * 5}</tr></tbody></table>
+        </td></tr></tbody></table>"""
     rows, parsed = extract(spark, "bank_b", {"html": page})
     assert rows == [(100, 0, "Jul 2, 2024", "a b c", "-$5.00", "", "$9")]
     assert pages.skipped_rows(parsed).count() == 1
@@ -113,6 +115,14 @@ def test_card_rows(spark):
     assert pages.skipped_rows(parsed).count() == 2
 
 
+def test_nested_and_later_tables_give_no_rows(spark):
+    page = card_page("a", "b").replace("<td></td>", f"<td>{card_page('nested')}</td>")
+    page = page.replace("</tr></tbody></table>", "</table>") + card_page("later")
+    rows, parsed = extract(spark, "card", {"html": f"<!-- {card_page('comment')} -->{page}"})
+    assert [row[4:] for row in rows] == [("a", "$1.00"), ("b", "$1.00")]
+    assert pages.skipped_rows(parsed).isEmpty()
+
+
 def test_rows_are_numbered_through_repeated_missing_and_distant_pages(spark):
     saved = {5000: card_page("d"), 1: card_page("a", "b"), 2: None, 3: "<p>Error</p>"}
     saved = [{"page_no": no, "html": page} for no, page in saved.items()] * 2
@@ -149,11 +159,13 @@ def test_accounts_come_only_from_the_right_container(spark):
     def link(name):
         return f'<a class="uf-account-name-and-link">{name}</a>'
 
-    bank = f"""{link("before")}<section id="pfsTableCA_BANKBanking"><section>{link("My&nbsp; Bills")}
-        </section>{link("My Bills")}{link(" ")}{link("New")}</section>{link("after")}"""
-    card = """<div class="credit-accounts"><div><div class="account-name"><a>Gold</a></div></div></div>
+    bank = f"""{link("before")}<section id="pfsTableCA_BANKBanking">
+        <section>{link("My&nbsp; Bills")}</section>
+        {link("My Bills")}{link(" ")}{link("New")}</section>{link("after")}"""
+    card = """<div class="credit-accounts">
+        <div><div class="account-name"><a>Gold</a></div></div></div>
         <div class="credit-accounts"><div class="account-name">second list</div></div>"""
-    overview = [{"html": bank}, {"html": bank}, {"html": card, "institution": "card"}, {"html": None}]
+    overview = [{"html": bank}] * 2 + [{"html": card, "institution": "card"}, {"html": None}]
     register = [{"account_id": number, "account_name": " My\tBills"} for number in (12, 11)]
     listed = pages.listed_accounts(
         frame(spark, "overview_pages", overview), frame(spark, "accounts", register)

@@ -78,8 +78,9 @@ def test_null_keys_are_not_appended_twice(table):
 def test_csv_keeps_every_text_exactly(spark, tmp_path):
     # Made up to hit every combination of the characters that CSV treats specially.
     texts = ["".join(it) for size in range(5) for it in product('a ,"\\\r\n', repeat=size)]
-    texts += [None, "None", "null", "\\N", "#x", "\t", "﻿é🎁", "\x00", "a\x00b", "x" * 200_000]
-    rows = spark.createDataFrame([(it, number, it) for number, it in enumerate(texts)], ["a", "n", "b"])
+    texts += [None, "None", "null", "\\N", "#x", "\t", "\ufeffé🎁", "\x00", "a\x00b", "x" * 200_000]
+    records = [(text, number, text) for number, text in enumerate(texts)]
+    rows = spark.createDataFrame(records, ["first", "number", "last"])
     csv_files.write_csv(rows, f"{tmp_path}/csv")
     assert rows_of(csv_files.read_csv(spark, f"{tmp_path}/csv", rows.schema)) == rows_of(rows)
 
