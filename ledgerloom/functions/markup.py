@@ -1,7 +1,8 @@
 """Selecting elements and text from saved HTML with Spark's regular expressions.
 
 An element is carried as a string: its opening tag followed by its content. The patterns step from
-tag to tag in possessive groups, so they never backtrack and need no stack for long pages.
+tag to tag in possessive groups, so they never backtrack and need no stack for long pages. They are
+never given to ``split``, which would compile them again for every row.
 """
 
 import html
@@ -123,7 +124,7 @@ def spaced_text(element: Column) -> Column:
 
 def packed_text(element: Column) -> Column:
     """An element's text nodes, each stripped, joined with nothing in between."""
-    nodes = F.array_remove(F.split(element, f"<{_MARKUP}"), "")
+    nodes = _captures(element, rf"\G(?:<{_MARKUP})*+((?:[^<]+|<(?!{_MARKUP}))++)")
     return F.array_join(F.transform(nodes, lambda node: strip(decode_entities(node))), "")
 
 
@@ -142,7 +143,8 @@ def decode_entities(text: Column, source: Column | None = None) -> Column:
 
     Most texts have none. Looking for them in the ``source`` of a text spares computing it twice.
     """
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    pieces = _captures(text, "(&[^&]*|[^&]+)")
+    decoded = F.array_join(F.transform(pieces, _decode_leading_entity), "")
     return F.when((text if source is None else source).contains("&"), decoded).otherwise(text)
 
 

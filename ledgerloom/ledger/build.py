@@ -12,6 +12,7 @@ from ledgerloom.functions.entries import (
 )
 from ledgerloom.functions.money import or_zero, zero
 from ledgerloom.operators.calendar import missing_days
+from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.statements.cleaning import (
     bank_transactions,
     dated,
@@ -68,6 +69,9 @@ def fillers(gaps: DataFrame) -> DataFrame:
 
 
 def daily_ledger(entries: DataFrame) -> DataFrame:
-    """The entries plus a filler for each empty day. Only the distinct days are shuffled."""
-    gaps = missing_days(entries, ["holder_id"], "txn_date")
+    """The entries plus a filler for each empty day.
+
+    Only the distinct days are shuffled, and only once, however often the ledger is read.
+    """
+    gaps = checkpoint(missing_days(entries, ["holder_id"], "txn_date"))
     return with_defaults(entries).unionByName(fillers(gaps))

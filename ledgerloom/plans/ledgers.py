@@ -1,5 +1,7 @@
 """The jobs that build a daily ledger from statements and hand it on as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.entries import signed_amount, year_and_month
@@ -30,7 +32,9 @@ def build_daily_ledger(
 
     def write_ledger() -> DataFrame:
         ledger = daily_ledger(stage(stack_entries(bank_rows, card_rows)))
-        return publish_ledger(job, ledger.select("*", *year_and_month()))
+        ledger = ledger.select("*", *year_and_month())
+        publish_ledger(job, ledger)
+        return ledger
 
     ledger, *_ = job.run_together(
         write_ledger,
@@ -54,11 +58,11 @@ def build_signed_ledger(
         lambda: job.report(UNREADABLE_ROWS, unreadable_rows(bank_rows, card_rows)),
     )
     ledger = daily_ledger(entries).withColumn("processed_amount", signed_amount())
-    written, _ = job.run_together(
+    job.run_together(
         lambda: publish_ledger(job, ledger),
         lambda: job.publish_table("reports/transaction_types", type_counts(ledger)),
     )
-    return written
+    return ledger
 
 
 def ledger_csv_handoff(
@@ -71,12 +75,6 @@ def ledger_csv_handoff(
     return read_csv(spark, folder, ledger.schema).withColumn("processed_amount", signed_amount())
 
 
-def publish_ledger(job: Job, ledger: DataFrame) -> DataFrame:
-    """Write the output ``ledger`` as CSV by holder and date, and return it as read from there.
-
-    The other columns break ties, so that even one holder's one day can be split between tasks.
-    """
-    folder = job.publish(
-        "ledger", lambda path: write_sorted_csv(ledger, path, ENTRY_COLUMNS, ledger.columns)
-    )
-    return read_csv(job.spark, folder, ledger.schema)
+def publish_ledger(job: Job, ledger: DataFrame) -> None:
+    """Write the output ``ledger`` as CSV, by holder and date and then by the other columns."""
+    job.publish("ledger", partial(write_sorted_csv, ledger, order=ENTRY_COLUMNS))

@@ -1,7 +1,8 @@
-"""A Spark session for running the jobs from a shell or a test."""
+"""Spark sessions: making one on this machine, and changing settings for a moment."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,16 @@ def local_session(
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ledgerloom")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

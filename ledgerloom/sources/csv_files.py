@@ -37,7 +37,7 @@ def write_sorted_csv(
     rows: DataFrame,
     folder: str,
     order: Sequence[str],
-    columns: Sequence[Column | str],
+    columns: Sequence[Column | str] | None = None,
     partition_by: Sequence[str] = (),
     tasks: int | None = None,
 ) -> None:
@@ -47,6 +47,7 @@ def write_sorted_csv(
     still written by many tasks. Finding the ranges reads ``rows`` once more: stage costly ones.
     Unless ``tasks`` is given, Spark chooses their number from the size of the rows.
     """
+    columns = columns or rows.columns
     # The input partition breaks ties, so that even wholly equal rows can go to different tasks.
     key = [*partition_by, *order, "source"]
     rows = rows.withColumn("source", F.spark_partition_id())

@@ -124,9 +124,22 @@ class IncrementalTable:
         self.output.publish(write, label)
 
 
-def by_month(day: str) -> Column:
-    """Partition by the month of a date column, written as in 202407."""
-    return F.year(day) * 100 + F.month(day)
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that has any, for readers who know only where it lies."""
+    output = Output(spark, path)
+    version = output.current()
+    if version is None:
+        raise FileNotFoundError(f"no complete table in {output.path}")
+    return spark.read.parquet(*[f"{output.path}/{part}" for part in version.parts])
+
+
+def by_month(day: Column | str) -> Column:
+    """Partition by the month of a date, written as in 202407.
+
+    Other centuries share one partition. A single mistyped year would otherwise make thousands,
+    since a ledger fills every day up to it.
+    """
+    return F.when(F.year(day).between(2000, 2099), F.year(day) * 100 + F.month(day)).otherwise(0)
 
 
 def unpartitioned() -> Column:

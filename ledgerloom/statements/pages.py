@@ -54,7 +54,7 @@ def statement_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 
 def skipped_rows(parsed: DataFrame) -> DataFrame:
-    """The table rows that gave no transaction, and the pages without a table, with a reason."""
+    """The table rows that gave no transaction, and the pages without any rows, with a reason."""
     candidate = F.col("candidate")
     each_candidate = F.posexplode_outer("candidates").alias("position", "candidate")
     rows = parsed.select(*_PAGE_IDS, each_candidate)

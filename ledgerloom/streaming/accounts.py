@@ -61,7 +61,7 @@ def stream_latest_balance(
         .select("account_id", F.col("latest.txn_date").alias("as_of"), "latest.*", "lowest_balance")
     )
     table = job.table("balances", _BALANCES, unpartitioned())
-    return job.keep_current(table, balances, ["account_id"])
+    return job.keep_current(table, balances, ["account_id"], spark.sparkContext.defaultParallelism)
 
 
 def _totals_of_newest_pull(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerloom.sources.tables import has_table, stream_table
 from ledgerloom.statements import cleaning
 from ledgerloom.statements.files import file_records
 from ledgerloom.statements.institutions import CARD
-from ledgerloom.streaming.runner import StreamJob
+from ledgerloom.streaming.runner import FEW_STORES, StreamJob
 
 _TRANSACTIONS = (
     "holder_id bigint, txn_date date, description string, withdrawals decimal(18,2),"
@@ -33,7 +33,7 @@ def stream_file_ingest(
     """Append the bank transactions that no earlier statement file showed.
 
     ``input_dir`` holds the table ``statement_files`` or is a folder in which CSV files land.
-    Corrupt records and those with an unreadable date go to a quarantine table.
+    Corrupt records and those with an unreadable date go to the table ``quarantine``.
     """
     job = StreamJob(spark, "file_ingest", output_dir)
     transactions = job.table("transactions", _TRANSACTIONS, by_month("txn_date"))
@@ -55,12 +55,6 @@ def stream_file_ingest(
     return transactions.read()
 
 
-def read_ingest_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The records that `stream_file_ingest` has set aside so far, each with its reason."""
-    job = StreamJob(spark, "file_ingest", output_dir)
-    return job.table("quarantine", _QUARANTINE, unpartitioned()).read()
-
-
 def stream_ingest_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,4 +73,4 @@ def stream_ingest_health(
         F.count_if(F.greatest(*bad_amounts)).alias("bad_amounts"),
     )
     table = job.table("health", _HEALTH, unpartitioned())
-    return job.keep_current(table, counts, ["institution", "pull_day"])
+    return job.keep_current(table, counts, ["institution", "pull_day"], FEW_STORES)

@@ -3,10 +3,15 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.session import changed_settings
 from ledgerloom.sources.incremental import IncrementalTable
 from ledgerloom.sources.scratch import new_folder
 
+# Enough state stores for an aggregation whose keys do not grow with the number of holders.
+FEW_STORES = 2
+
 
 class StreamJob:
     """A streaming job's folder, which holds its tables and the checkpoint that belongs to them."""
@@ -19,33 +24,39 @@ class StreamJob:
         """One of the job's tables."""
         return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Hand over each batch that is available now, with a label for its table changes.
 
         After a stop Spark repeats the unfinished batch with the same rows and number. A table that
         already took the batch recognises the label, so every row takes effect exactly once.
         """
-        query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"batch-{n}"))
+        _wait_for(self._start(writer))
 
     def keep_current(
-        self, table: IncrementalTable, aggregates: DataFrame, keys: Sequence[str]
+        self, table: IncrementalTable, aggregates: DataFrame, keys: Sequence[str], stores: int
     ) -> DataFrame:
         """Upsert the changing rows of a streaming aggregation into a table, and return that.
 
         A repeated batch is written again rather than skipped: that does no harm to an upsert, and
         Spark saves an aggregation's state only when the batch is read.
+
+        The state is split over ``stores`` partitions, a number that is fixed at the first run. Each
+        writes files in every batch, so the session's number, meant for large shuffles, is too high.
         """
-        self.for_each_batch(aggregates, lambda rows, _: table.upsert(rows, keys), mode="update")
+        writer = aggregates.writeStream.outputMode("update")
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(stores)}):
+            query = self._start(writer.foreachBatch(lambda rows, _: table.upsert(rows, keys)))
+        _wait_for(query)
         return table.read()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(availableNow=True).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -7,9 +7,9 @@ from ledgerloom.analysis.cash_flow import monthly_cash_flow
 from ledgerloom.analysis.totals import spending_rows
 from ledgerloom.functions.dates import week_start
 from ledgerloom.functions.money import total
-from ledgerloom.sources.incremental import unpartitioned
+from ledgerloom.sources.incremental import by_month, unpartitioned
 from ledgerloom.sources.tables import stream_table
-from ledgerloom.streaming.runner import StreamJob
+from ledgerloom.streaming.runner import FEW_STORES, StreamJob
 
 WEEKS_PER_WINDOW = 4
 
@@ -28,7 +28,7 @@ def stream_monthly_cash_flow(
 ) -> DataFrame:
     """Keep each holder's monthly cash flow current by adding every batch to the stored months."""
     job = StreamJob(spark, "monthly_cash_flow", output_dir)
-    months = job.table("months", _MONTHS, F.col("year") * 100 + F.col("month"))
+    months = job.table("months", _MONTHS, by_month(F.make_date("year", "month", F.lit(1))))
 
     def add_batch(entries: DataFrame, label: str) -> None:
         sums = monthly_cash_flow(entries).drop("real_transaction_count")
@@ -56,4 +56,4 @@ def stream_sliding_category_spending(
         )
     )
     table = job.table("windows", _WINDOWS, unpartitioned())
-    return job.keep_current(table, windows, ["category", "window_start"])
+    return job.keep_current(table, windows, ["category", "window_start"], FEW_STORES)

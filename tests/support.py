@@ -1,7 +1,6 @@
 """Building small tables, and comparing results without regard to row order."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -117,19 +116,6 @@ def assert_matches_sql(result, data_dir, name):
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -3,9 +3,10 @@
 import pytest
 
 from ledgerloom.catalog import JOBS, QUERIES
+from ledgerloom.session import changed_settings
 from ledgerloom.sql_definitions import has_sql_definition
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, settings, write_tables
+from tests.support import assert_matches_sql, write_tables
 
 EVERYTHING = QUERIES | JOBS
 WITH_SQL = [name for name in EVERYTHING if has_sql_definition(name)]
@@ -35,7 +36,7 @@ def test_on_realistic_tables(spark, medium_tables, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_tables(spark, awkward_tables, name):
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         assert_matches_sql(EVERYTHING[name](spark, awkward_tables), awkward_tables, name)
 
 

@@ -7,8 +7,7 @@ from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as search
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,9 +16,10 @@ from ledgerloom.functions.csv_text import split_fields, split_records
 from ledgerloom.functions.dates import parse_any_date, parse_statement_date, utc_day
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import safe_name
-from tests.support import assert_maps, entry, evaluate, frame, rows_of, settings
+from ledgerloom.session import changed_settings
+from tests.support import assert_maps, entry, evaluate, frame, rows_of
 
-FEW_LARGE_EXAMPLES = search(max_examples=8, deadline=None, database=None, derandomize=True)
+FEW_LARGE_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -43,7 +43,7 @@ def test_money(spark, ansi):
     unreadable += ["1_000", "1.2.3", "--5", "5-", "1\t2", "5d", "0x10", "٥", "5\xa0", "\x005"]
     unreadable += ["1e16", "9999999999999999.995", "1e999999999", "1e99999999999"]
     expected = {text: Decimal(it) for text, it in readable.items()} | dict.fromkeys(unreadable)
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, parse_money, expected)
 
 
@@ -71,7 +71,7 @@ def test_strict_dates(spark, policy):
     unreadable = [None, "", "July 2, 2023", "2023-07-02", "Feb 29, 2023", "Jul 0, 2023"]
     unreadable += [" Jul 2, 2023", "Jul 2, 2023\n", "Jul  2, 2023", "Jul 002, 2023", "Jux 2, 2023"]
     unreadable += ["Jul 2, 23", "Jul 2, 12023", "Jul 2, 0000", "ſep 2, 2023", "Jul ٢, 2023"]
-    with settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
+    with changed_settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
         assert_maps(spark, parse_statement_date, readable | dict.fromkeys(unreadable))
 
 
@@ -95,7 +95,7 @@ def test_utc_day_ignores_the_session_time_zone(spark):
         datetime(2024, 3, 1, 23, 59, 59, 999_999, tzinfo=UTC),
         datetime(1969, 12, 31, 23, tzinfo=UTC),
     ]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert evaluate(spark, utc_day, instants) == [instant.date() for instant in instants]
 
 

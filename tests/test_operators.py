@@ -15,9 +15,10 @@ from ledgerloom.operators.balancing import salted_join, spread
 from ledgerloom.operators.clipping import clip_outliers
 from ledgerloom.operators.profile import missing_values
 from ledgerloom.operators.spelling import one_edit_links
+from ledgerloom.session import changed_settings
 from ledgerloom.sources.tables import read_table
 from ledgerloom.statements.balances import unreconciled_rows
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -84,7 +85,7 @@ def test_salted_join_splits_even_wholly_equal_rows(spark):
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
     }
-    with settings(spark, many_tasks):
+    with changed_settings(spark, many_tasks):
         joined = salted_join(rows, lookup, ["key"], min_rows=10)
         loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 9000

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.catalog import STREAMING_JOBS
+from ledgerloom.sources.incremental import read_current
 from ledgerloom.sources.tables import SCHEMAS, read_table, stream_table
 from ledgerloom.sql_definitions import sql_definition
 from ledgerloom.streaming import ingest
@@ -95,6 +96,6 @@ def test_csv_files_are_ingested_as_they_land(spark, complete, tmp_path):
     rejected = f"""SELECT pull_id, row_no, if(corrupt, 'corrupt', 'date')
                    FROM ({sql_definition("load_statement_files")})
                    WHERE institution <> 'card' AND {is_undated}"""
-    quarantine = ingest.read_ingest_quarantine(spark, str(tmp_path / "out"))
+    quarantine = read_current(spark, tmp_path / "out/file_ingest/quarantine")
     found = rows_of(quarantine.select("pull_id", "row_no", "reason"))
     assert found == rows_of(run_sql(complete, rejected))
