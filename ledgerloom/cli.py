@@ -3,6 +3,7 @@
 import argparse
 import logging
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _print_catalog()
+        sys.stdout.write(_listing())
         return
     if arguments.name not in QUERIES | JOBS:
         parser.error(f"there is no query or job called {arguments.name}; see 'ledgerloom list'")
@@ -44,12 +45,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_catalog() -> None:
+def _listing() -> str:
     sections = {"Batch jobs": BATCH_JOBS, "Streaming jobs": STREAMING_JOBS, "Queries": QUERIES}
+    lines = []
     for title, functions in sections.items():
-        print(title)
-        for name, function in functions.items():
-            print(f"  {name}: {function.__doc__.splitlines()[0].replace('``', '')}")
+        lines.append(f"{title}\n")
+        lines += [f"  {name}: {it.__doc__.splitlines()[0]}\n" for name, it in functions.items()]
+    return "".join(lines).replace("``", "")
 
 
 def _session() -> SparkSession:

@@ -19,6 +19,7 @@ MAX_NESTING = 32
 # Rows and cells may lack their closing tag. They end at the next of these tags of their own table.
 _ENDED_BY = {"tr": "t(?:r|head|body|foot|able)", "td": "t(?:d|h|able)"}
 
+# From inside a tag to its end. A ">" within quotes does not end it.
 _REST_OF_TAG = r"""(?>[^>"']*)(?:(?>"[^"]*"|(?<=[=\s])'[^']*'|["'])[^>"']*)*+>"""
 _UNSEEN = r"!--(?s:.*?)-->|s(?:cript[\s>](?s:.*?)</script|tyle[\s>](?s:.*?)</style)\s*>"
 # What follows a "<" that opens markup: a whole comment, script or style, or else a single tag.
@@ -71,22 +72,17 @@ def table_rows(page: Column, table: str, where: str = "", first_body_only: bool
     The page is walked once: the first match enters the table, and each later one goes on from the
     row before, until the table or its body ends.
     """
-
-    def before_in_table(tag: str, condition: str, bounds: str) -> str:
-        others = _text_or_tag(unless=rf"{tag}(?=[\s/>]){condition}|/?(?:{bounds})[\s/>]")
-        return rf"(?:{others}|{_element('table')}</table\s*>)*+"
-
     entrance, bounds = _before("table", table) + _opening("table"), "table"
     if first_body_only:
-        entrance += before_in_table("tbody", "", bounds) + _opening("tbody")
+        entrance += _before_in_table("tbody", "", bounds) + _opening("tbody")
         bounds = "table|tbody|tfoot"
-    before_row = before_in_table("tr", where, bounds)
+    before_row = _before_in_table("tr", where, bounds)
     return _captures(page, rf"\G(?:(?!\A)|\A{entrance}){before_row}({_element('tr')})")
 
 
 def row_cells(row: Column, where: str = "") -> Column:
     """The ``td`` cells of a table row, not those of nested tables."""
-    return _captures(row, rf"\G{_before('td', where)}({_element('td')})")
+    return _captures(row, rf"\G{_before_in_table('td', where, 'table')}({_element('td')})")
 
 
 def has_class(*names: str) -> str:
@@ -191,6 +187,15 @@ def _before(tag: str, where: str) -> str:
     return f"(?:{others})*+"
 
 
+def _before_in_table(tag: str, where: str, bounds: str) -> str:
+    """Like `_before`, but it steps over nested tables and stops at the tags named in ``bounds``."""
+    return _outside_nested_tables(until=rf"{tag}(?=[\s/>]){where}|/?(?:{bounds})[\s/>]")
+
+
+def _outside_nested_tables(until: str) -> str:
+    return rf"(?:{_text_or_tag(unless=until)}|{_element('table')}</table\s*>)*+"
+
+
 def _opening(tag: str) -> str:
     return rf"<{tag}(?=[\s/>]){_REST_OF_TAG}"
 
@@ -198,8 +203,7 @@ def _opening(tag: str) -> str:
 def _element(tag: str) -> str:
     if tag not in _ENDED_BY:
         return _opening(tag) + _content(tag)
-    others = _text_or_tag(unless=rf"/?(?:{_ENDED_BY[tag]})[\s/>]")
-    return rf"{_opening(tag)}(?:{others}|{_element('table')}</table\s*>)*+"
+    return _opening(tag) + _outside_nested_tables(until=rf"/?(?:{_ENDED_BY[tag]})[\s/>]")
 
 
 def _content(tag: str) -> str:

@@ -34,7 +34,6 @@ _MAX_DUE_DAY_SURPRISE = 6.0
 
 def transaction_scores(ledger: DataFrame) -> DataFrame:
     """Every withdrawal, deposit and card row with a ``score``, its parts and ``main_reason``."""
-    angle = 2 * math.pi * (F.dayofmonth("txn_date") - 1) / F.dayofmonth(F.last_day("txn_date"))
     rows = ledger.where(entries.is_real()).select(
         "entry_id",
         "holder_id",
@@ -44,9 +43,6 @@ def transaction_scores(ledger: DataFrame) -> DataFrame:
         entries.payee().alias("payee"),
         entries.category().alias("category"),
         F.weekday("txn_date").alias("weekday"),
-        F.log1p(F.abs("amount")).alias("size"),
-        F.cos(angle).alias("east"),
-        F.sin(angle).alias("north"),
     )
     payees, occasions = run_together(
         ledger.sparkSession,
@@ -55,14 +51,19 @@ def transaction_scores(ledger: DataFrame) -> DataFrame:
     )
     favourite = payees.groupBy(*_KIND).agg(F.max("payee_count").alias("top_payee_count"))
     per_payee = payees.withColumnRenamed("payee_count", "count")
-    assessed = salted_join(rows, payees, _PAYEE, counts=per_payee).drop("payee")
-    assessed = salted_join(assessed, occasions.join(favourite, _KIND), _OCCASION, counts=occasions)
-
-    scored = assessed.withColumns(
+    with_payee = salted_join(rows, payees, _PAYEE, counts=per_payee)
+    with_payee = with_payee.withColumn("due_day_score", _due_day_surprise())
+    with_habits = salted_join(
+        with_payee.drop("payee", "east_sum", "north_sum"),
+        occasions.join(favourite, _KIND),
+        _OCCASION,
+        counts=occasions,
+    )
+    scored = with_habits.withColumns(
         {
             "amount_score": _amount_surprise(),
             "payee_score": F.log(F.col("top_payee_count") / F.col("payee_count")),
-            "timing_score": F.col("weekday_score") + _due_day_surprise(),
+            "timing_score": F.col("weekday_score") + F.col("due_day_score"),
         }
     )
     parts = [F.col(f"{habit}_score") for habit in HABITS]
@@ -79,8 +80,18 @@ def transaction_scores(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _size() -> Column:
+    return F.log1p(F.abs("amount"))
+
+
+def _day_direction() -> tuple[Column, Column]:
+    """The day of the month as a point on a circle, so that the 31st lies next to the 1st."""
+    angle = 2 * math.pi * (F.dayofmonth("txn_date") - 1) / F.dayofmonth(F.last_day("txn_date"))
+    return F.cos(angle), F.sin(angle)
+
+
 def _size_sums(prefix: str) -> list[Column]:
-    size = F.col("size")
+    size = _size()
     return [
         F.count("*").alias(f"{prefix}_count"),
         F.sum(size).alias(f"{prefix}_sum"),
@@ -89,9 +100,10 @@ def _size_sums(prefix: str) -> list[Column]:
 
 
 def _payee_habits(rows: DataFrame) -> DataFrame:
-    """Per payee: the sizes paid, and the days of the month as directions on a circle."""
+    """Per payee: the sizes paid, and where in the month the payments lie."""
+    east, north = _day_direction()
     return rows.groupBy(*_PAYEE).agg(
-        *_size_sums("payee"), F.sum("east").alias("east_sum"), F.sum("north").alias("north_sum")
+        *_size_sums("payee"), F.sum(east).alias("east_sum"), F.sum(north).alias("north_sum")
     )
 
 
@@ -117,7 +129,7 @@ def _occasion_habits(rows: DataFrame) -> DataFrame:
 
 def _amount_surprise() -> Column:
     """Compare the size with the payee's other payments, or lacking those with the type's."""
-    size = F.col("size")
+    size = _size()
 
     def others(prefix: str, prior_mean: Column, prior_variance: Column) -> tuple[Column, Column]:
         """Mean and variance without this row. The prior variance counts as one more row."""
@@ -133,8 +145,9 @@ def _amount_surprise() -> Column:
 
 def _due_day_surprise() -> Column:
     """How far off the usual day of the month it is, if the payee's other payments have one."""
-    east = (F.col("east_sum") - F.col("east")) / F.col("payee_count")
-    north = (F.col("north_sum") - F.col("north")) / F.col("payee_count")
-    agreement = F.hypot(east, north)
-    departure = F.greatest(agreement - east * F.col("east") - north * F.col("north"), F.lit(0.0))
+    east, north = _day_direction()
+    usual_east = (F.col("east_sum") - east) / F.col("payee_count")
+    usual_north = (F.col("north_sum") - north) / F.col("payee_count")
+    agreement = F.hypot(usual_east, usual_north)
+    departure = F.greatest(agreement - usual_east * east - usual_north * north, F.lit(0.0))
     return _MAX_DUE_DAY_SURPRISE / 2 * agreement * departure

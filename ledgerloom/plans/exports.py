@@ -30,7 +30,7 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.statements.institutions import BANK_A, BANK_B, CARD
 from ledgerloom.statements.layouts import LAYOUTS, Layout
 from ledgerloom.statements.pages import parse_pages, skipped_rows, statement_rows
-from ledgerloom.statements.pulls import first_and_last_date
+from ledgerloom.statements.pulls import summarize_pulls
 
 MAX_FOLDERS = 5_000
 
@@ -139,6 +139,7 @@ def _id_columns(layout: Layout) -> dict[str, str]:
 
 def _with_pull_label(rows: DataFrame) -> DataFrame:
     """Add ``pull``: the pull's id and the dates of its first and last row."""
-    span = date_span_label(*first_and_last_date(), unknown="undated")
-    labels = rows.groupBy("pull_id").agg(F.concat_ws("_", "pull_id", span).alias("pull"))
+    span = date_span_label("first_date", "last_date", unknown="undated")
+    label = F.concat_ws("_", "pull_id", span).alias("pull")
+    labels = summarize_pulls(rows, ["pull_id"]).select("pull_id", label)
     return salted_join(rows, labels, ["pull_id"])

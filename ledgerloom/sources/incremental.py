@@ -1,5 +1,6 @@
 """Parquet tables that take upserts and appends, touching only the months that change."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from ledgerloom.sources import filesystem
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import checkpoint_and_measure
 
+# A partition that has been appended to this often is rewritten in one piece.
+MAX_APPENDS = 16
+
 
 class Change(NamedTuple):
     """Rows that have been computed once, and the partitions of a table that they fall into."""
@@ -74,6 +78,7 @@ class IncrementalTable:
             return new.join(stored, [new[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
         self._merge(rows, unseen, label, replace=False)
+        self._compact()
 
     def upsert(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Let the rows replace all stored rows with the same key. Keys must not be null."""
@@ -108,6 +113,12 @@ class IncrementalTable:
             combined = self.arrange(combine(self.read(partitions), new))
             self._commit(combined, partitions if replace else [], label)
 
+    def _compact(self) -> None:
+        pieces = Counter(map(_partition_of, self._parts()))
+        fragmented = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
+        if fragmented:
+            self._commit(self.arrange(self.read(fragmented)), fragmented, label=None)
+
     def _parts(self) -> list[str]:
         version = self.output.current()
         return version.parts if version else []

@@ -1,35 +1,48 @@
 """Pulls taken together: their labels, the days they cover, and which of them to believe."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_statement_date, utc_day
+from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.text import date_span_label
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.calendar import missing_days, number_runs
 from ledgerloom.operators.ordered import with_previous
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.statements.cleaning import ROW_KEY, dated, pool, unique_rows, with_card_amount
+from ledgerloom.statements.cleaning import ROW_KEY, dated, pool, txn_date, with_card_amount
 from ledgerloom.statements.institutions import BANK_REACH_DAYS, CARD, CARD_REACH_DAYS
 
 _SECONDS_PER_HOUR = 3600
 
 
-def first_and_last_date() -> tuple[Column, Column]:
-    """Aggregates over a pull: the dates of its first and last row, which run from new to old."""
-    first, last = F.min_by("date_text", "row_no"), F.max_by("date_text", "row_no")
-    return parse_statement_date(first), parse_statement_date(last)
+def summarize_pulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per pull: its ``row_count`` without repeats, and the dates of its first and last row.
+
+    Row numbers are counted as the bits of one integer per 64, so no single row is shuffled.
+    """
+    blocks = (
+        rows.withColumn("txn_date", txn_date())
+        .groupBy(*keys, F.shiftright("row_no", 6))
+        .agg(
+            F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_no & 63))"))).alias("row_count"),
+            F.min("row_no").alias("row_no"),
+            F.min_by("txn_date", "row_no").alias("first_date"),
+            F.max_by("txn_date", "row_no").alias("last_date"),
+        )
+    )
+    return blocks.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min_by("first_date", "row_no").alias("first_date"),
+        F.max_by("last_date", "row_no").alias("last_date"),
+    )
 
 
 def label_pulls(bank_rows: DataFrame, card_rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per pull: the dates of its first and last row, and a file name made of them."""
-    rows = unique_rows(pool(bank_rows, card_rows), "statement", "account_id", "date_text")
-    first, last = first_and_last_date()
-    pulls = rows.groupBy("statement", "pull_id", "account_id").agg(
-        F.count("*").alias("row_count"), first.alias("first_date"), last.alias("last_date")
-    )
+    """A file name for each pull. Its dates run from new to old, as the statement does."""
+    pulls = summarize_pulls(pool(bank_rows, card_rows), ["statement", "pull_id", "account_id"])
     name = F.translate("account_name", " ", "_")
     label = F.concat(name, F.lit("_"), date_span_label("first_date", "last_date"), F.lit(".csv"))
     named = salted_join(checkpoint(pulls), accounts, ["account_id"], "left")

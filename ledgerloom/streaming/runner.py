@@ -1,5 +1,6 @@
 """Running a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from ledgerloom.sources.scratch import new_folder
 # Enough state stores for an aggregation whose keys do not grow with the number of holders.
 FEW_STORES = 2
 
+# A stream copies the session's settings as it starts. Two must not change them at once.
+_STARTING = threading.Lock()
+
 
 class StreamJob:
     """A streaming job's folder, which holds its tables and the checkpoint that belongs to them."""
@@ -45,7 +49,7 @@ class StreamJob:
         writes files in every batch, so the session's number, meant for large shuffles, is too high.
         """
         writer = aggregates.writeStream.outputMode("update")
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(stores)}):
+        with _STARTING, changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(stores)}):
             query = self._start(writer.foreachBatch(lambda rows, _: table.upsert(rows, keys)))
         _wait_for(query)
         return table.read()

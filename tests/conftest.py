@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results without regard to row order."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +92,19 @@ def assert_maps(spark, expression, expected):
     assert dict(zip(expected, evaluate(spark, expression, expected))) == expected
 
 
+def run_all(spark, queries, data_dir, settings=None):
+    """Run many queries at once, as small ones mostly wait. Gives a future Arrow table for each."""
+
+    def run(query):
+        session = spark.newSession()
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
+        return query(session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -112,7 +126,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, name):
     expected = run_sql(data_dir, sql_definition(name))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 

@@ -3,10 +3,9 @@
 import pytest
 
 from ledgerloom.catalog import JOBS, QUERIES
-from ledgerloom.session import changed_settings
 from ledgerloom.sql_definitions import has_sql_definition
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, run_all, write_tables
 
 EVERYTHING = QUERIES | JOBS
 WITH_SQL = [name for name in EVERYTHING if has_sql_definition(name)]
@@ -19,32 +18,24 @@ UNUSUAL_SESSION = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_tables(spark, medium_tables, name):
-    assert_matches_sql(EVERYTHING[name](spark, medium_tables), medium_tables, name)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    with changed_settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(EVERYTHING[name](spark, awkward_tables), awkward_tables, name)
+@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
+def outcome(request, spark, medium_tables, tmp_path_factory):
+    """A kind of tables, their folder, and the result of everything on them."""
+    kind, data_dir, settings = request.param, medium_tables, None
+    if kind == "awkward":
+        data_dir, settings = write_awkward_tables(tmp_path_factory.mktemp(kind)), UNUSUAL_SESSION
+    if kind == "empty":
+        data_dir = write_tables(tmp_path_factory.mktemp(kind))
+    return kind, data_dir, run_all(spark, EVERYTHING, data_dir, settings)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(EVERYTHING[name](spark, empty_tables), empty_tables, name)
+def test_result_equals_its_sql(outcome, name):
+    _, data_dir, results = outcome
+    assert_matches_sql(results[name].result(), data_dir, name)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_tables, name):
-    assert EVERYTHING[name](spark, empty_tables).collect() == []
+def test_estimates_and_models_have_rows_unless_the_tables_are_empty(outcome, name):
+    kind, _, results = outcome
+    assert (results[name].result().num_rows == 0) == (kind == "empty")

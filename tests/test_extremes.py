@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.catalog import JOBS, QUERIES
-from tests.support import assert_matches_sql, entry, rows_of, write_tables
+from tests.support import assert_matches_sql, entry, rows_of, run_all, write_tables
 
 MOST = Decimal("9999999999999999.99")
 IDS = [-(2**63), 2**63 - 1]
@@ -42,9 +42,14 @@ def extreme_tables(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, extreme_tables):
+    return run_all(spark, QUERIES | JOBS, extreme_tables)
+
+
 @pytest.mark.parametrize("name", QUERIES | JOBS)
-def test_nothing_overflows(spark, extreme_tables, name):
-    rows = rows_of((QUERIES | JOBS)[name](spark, extreme_tables))
+def test_nothing_overflows(results, name):
+    rows = rows_of(results[name].result())
     assert np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()
 
 

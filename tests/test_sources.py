@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerloom.sources import csv_files
+from ledgerloom.sources import csv_files, incremental
 from ledgerloom.sources.incremental import IncrementalTable, by_month
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import shared_folder, stage
@@ -75,6 +75,14 @@ def test_null_keys_are_not_appended_twice(table):
     assert rows_of(table.read()) == [(JANUARY, None, 1), (JANUARY, "", 3)]
 
 
+def test_many_appends_are_merged_into_one_file(table, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 3)
+    for name in "abcc":
+        table.append_unseen(change(table, (JANUARY, name, 1)), ["day", "name"], label=name)
+    assert [name for _, name, _ in rows_of(table.read())] == ["a", "b", "c"]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_csv_keeps_every_text_exactly(spark, tmp_path):
     # Made up to hit every combination of the characters that CSV treats specially.
     texts = ["".join(it) for size in range(5) for it in product('a ,"\\\r\n', repeat=size)]
