@@ -14,7 +14,8 @@ from ledgerloom.analysis import (
     sizes,
     trends,
 )
-from ledgerloom.sources.tables import read_ledger, read_tables
+from ledgerloom.ledger.stored import read_ledger
+from ledgerloom.sources.tables import read_table
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,22 +155,26 @@ def credit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each card's limit is in use at every month end."""
-    return credit.credit_utilization(*read_tables(spark, data_dir, "ledger_history", "accounts"))
+    ledger = read_ledger(spark, data_dir)
+    return credit.credit_utilization(ledger, read_table(spark, data_dir, "accounts"))
 
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending against the latest budget, showing overspent and unbudgeted categories."""
-    return budgets.budget_variance(*read_tables(spark, data_dir, "ledger_history", "budgets"))
+    ledger = read_ledger(spark, data_dir)
+    return budgets.budget_variance(ledger, read_table(spark, data_dir, "budgets"))
 
 
 def overspending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that stay over budget for several months in a row."""
-    return budgets.overspending_streaks(*read_tables(spark, data_dir, "ledger_history", "budgets"))
+    ledger = read_ledger(spark, data_dir)
+    return budgets.overspending_streaks(ledger, read_table(spark, data_dir, "budgets"))
 
 
 def budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budgets with unspent money carried forward, and where even that falls short."""
-    return budgets.budget_rollover(*read_tables(spark, data_dir, "ledger_history", "budgets"))
+    ledger = read_ledger(spark, data_dir)
+    return budgets.budget_rollover(ledger, read_table(spark, data_dir, "budgets"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

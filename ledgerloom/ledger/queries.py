@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ledger import build, checks, transfers
+from ledgerloom.ledger.stored import read_ledger
 from ledgerloom.operators.profile import missing_values, profile
-from ledgerloom.sources.tables import read_ledger, read_table, read_tables
+from ledgerloom.sources.tables import read_table, read_tables
 
 
 def stack_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def stack_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ledger rows break each validation rule."""
-    return checks.rule_violations(*read_tables(spark, data_dir, "ledger_history", "accounts"))
+    ledger = read_ledger(spark, data_dir)
+    return checks.rule_violations(ledger, read_table(spark, data_dir, "accounts"))
 
 
 def summarize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

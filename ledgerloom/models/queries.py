@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.ledger.stored import read_ledger
 from ledgerloom.models import categories, decomposition, forecast, habits, segments
-from ledgerloom.sources.tables import read_ledger
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:

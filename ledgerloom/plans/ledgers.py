@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.entries import signed_amount, year_and_month
 from ledgerloom.ledger.build import ENTRY_COLUMNS, daily_ledger, stack_entries
 from ledgerloom.ledger.checks import type_counts
+from ledgerloom.ledger.stored import LEDGER_CSV, read_ledger
 from ledgerloom.operators.balancing import spread
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.loading import read_statement_files, report_file_problems
 from ledgerloom.sources.csv_files import read_csv, write_csv, write_sorted_csv
 from ledgerloom.sources.scratch import stage
-from ledgerloom.sources.tables import read_ledger, read_tables
+from ledgerloom.sources.tables import read_tables
 from ledgerloom.statements.cleaning import unreadable_rows
 from ledgerloom.statements.files import bank_and_card_rows, file_records
+from ledgerloom.statements.spellings import with_standard_dates
 
 UNREADABLE_ROWS = "quarantine/unreadable_rows"
 
 
 def build_daily_ledger(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rescue_dates: bool = False
 ) -> DataFrame:
     """Merge each holder's bank and card files into one cleaned ledger with a row for every day.
 
     Writes the ledger as CSV, and reports corrupt records, absent columns and unreadable values.
+    With ``rescue_dates``, dates in other forms than ``Jul 2, 2023`` are read instead of reported.
     """
     job = Job(spark, "daily-ledger", output_dir)
-    records = stage(file_records(read_statement_files(spark, input_dir)))
+    records = file_records(read_statement_files(spark, input_dir))
+    records = stage(with_standard_dates(records) if rescue_dates else records)
     bank_rows, card_rows = bank_and_card_rows(records)
 
     def write_ledger() -> DataFrame:
@@ -71,10 +75,10 @@ def ledger_csv_handoff(
     """Write the stored ledger as CSV, read it back unchanged, and sign every amount."""
     job = Job(spark, "ledger-handoff", output_dir)
     ledger = read_ledger(spark, data_dir)
-    folder = job.publish("ledger", lambda path: write_csv(spread(ledger), path))
+    folder = job.publish("handoff", lambda path: write_csv(spread(ledger), path))
     return read_csv(spark, folder, ledger.schema).withColumn("processed_amount", signed_amount())
 
 
 def publish_ledger(job: Job, ledger: DataFrame) -> None:
-    """Write the output ``ledger`` as CSV, by holder and date and then by the other columns."""
-    job.publish("ledger", partial(write_sorted_csv, ledger, order=ENTRY_COLUMNS))
+    """Write a job's ledger as CSV, by holder and date and then by the other columns."""
+    job.publish(LEDGER_CSV, partial(write_sorted_csv, ledger, order=ENTRY_COLUMNS))

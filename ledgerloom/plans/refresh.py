@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.entries import is_filler
 from ledgerloom.ledger import build
+from ledgerloom.ledger.stored import ledger_table, read_ledger
 from ledgerloom.operators.calendar import days_between_spans, missing_days
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.ledgers import UNREADABLE_ROWS
-from ledgerloom.sources.incremental import IncrementalTable, by_month
+from ledgerloom.sources.incremental import IncrementalTable
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import read_ledger, read_tables
+from ledgerloom.sources.tables import read_tables
 from ledgerloom.statements.cleaning import bank_transactions, unreadable_rows
 from ledgerloom.statements.pulls import newest_card_rows
 
@@ -45,12 +46,6 @@ def monthly_ledger_refresh(
     return table.read()
 
 
-def ledger_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
-    """The table that `monthly_ledger_refresh` keeps."""
-    schema = f"{build.ENTRY_SCHEMA}, origin string"
-    return IncrementalTable(spark, f"{output_dir}/ledger_table", schema, by_month("txn_date"))
-
-
 def _opening_rows(table: IncrementalTable, history: DataFrame) -> DataFrame:
     """The stored ledger with fresh fillers, since its own are incomplete and spelled unevenly.
 

@@ -49,8 +49,8 @@ def write_sorted_csv(
     """
     columns = columns or rows.columns
     # The input partition breaks ties, so that even wholly equal rows can go to different tasks.
-    key = [*partition_by, *order, "source"]
-    rows = rows.withColumn("source", F.spark_partition_id())
+    key = [*partition_by, *order, "input_partition"]
+    rows = rows.withColumn("input_partition", F.spark_partition_id())
     ranges = rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
     arranged = ranges.sortWithinPartitions(*key)
     write_csv(arranged.select(*partition_by, *columns), folder, partition_by)
@@ -74,6 +74,11 @@ def read_csv(
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(folders)
 
 
+def read_header(spark: SparkSession, folder: str) -> list[str]:
+    """The column names of what `write_csv` wrote."""
+    return spark.read.options(**_DIALECT).csv(folder).columns
+
+
 def write_bucketed_csv(
     rows: DataFrame,
     folder: str,

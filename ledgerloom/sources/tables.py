@@ -63,11 +63,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger, which every analysis reads."""
-    return read_table(spark, data_dir, "ledger_history")
-
-
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with just the columns that its files have, for jobs that report absent ones."""
     return spark.read.parquet(table_path(data_dir, name))

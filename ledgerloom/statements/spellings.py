@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import UNREADABLE_FORM, parse_any_date
+from ledgerloom.functions.dates import DATE_FORMS, UNREADABLE_FORM, parse_any_date
 from ledgerloom.functions.entries import year_and_month
 from ledgerloom.functions.money import or_zero, parse_money
 from ledgerloom.statements.cleaning import ROW_KEY, pool, txn_date, unique_rows
@@ -32,6 +32,12 @@ def money_spellings(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_standard_dates(rows: DataFrame) -> DataFrame:
+    """Raw rows with every date that can be read in any form rewritten as in ``Jul 2, 2023``."""
+    standard = F.date_format(parse_any_date(F.col("date_text"))["date"], DATE_FORMS["short"][1])
+    return rows.withColumn("date_text", F.coalesce(standard, "date_text"))
+
+
 def dates_in_any_form(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     """Each row's date read leniently, with the name of the form it was written in."""
     rows = unique_rows(pool(bank_rows, card_rows), "statement", "date_text")

@@ -9,10 +9,11 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.entries import CREDIT, has_type
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.functions.outliers import exceeds, threshold
+from ledgerloom.ledger.stored import read_ledger
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.sources.incremental import by_month
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import read_ledger, read_table, stream_table
+from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.statements.cleaning import dated, with_card_amount
 from ledgerloom.streaming.runner import StreamJob
 

@@ -28,7 +28,7 @@ def test_a_query_is_shown_or_written(spark, small_tables, tmp_path, capsys):
 
 def test_a_job_writes_to_the_given_folder(spark, small_tables, tmp_path):
     main(["run", "ledger_csv_handoff", "--input", small_tables, "--output", str(tmp_path)])
-    assert any(tmp_path.glob("ledger/v000001/*.csv"))
+    assert any(tmp_path.glob("handoff/v000001/*.csv"))
 
 
 @pytest.mark.parametrize(

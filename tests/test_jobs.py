@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.analysis import queries as analysis
+from ledgerloom.ledger.stored import ledger_table, read_ledger
 from ledgerloom.plans import exports, full_run, ledgers, loading, refresh, routing
 from ledgerloom.sources.outputs import Output
-from ledgerloom.sources.tables import read_ledger, read_table
+from ledgerloom.sources.tables import read_table
 from ledgerloom.statements import queries as statements
 from ledgerloom.statements.layouts import LAYOUTS
 from tests.support import (
@@ -150,6 +152,27 @@ def test_one_household_needs_no_ids(spark, tmp_path):
     assert rows_of(unreadable.select("reason", "bad_text")) == [("date", "Pending")]
 
 
+def test_dates_in_other_forms_are_rescued_on_request(spark, tmp_path):
+    text = "Date,Amount\n2024-07-01,1\n2 Jul 2024,2\n7/3/2024,3\nPending,4\n"
+    tables = write_tables(tmp_path, statement_files=[{"institution": "card", "csv_text": text}])
+    assert ledgers.build_daily_ledger(spark, tables).isEmpty()
+    rescued = ledgers.build_daily_ledger(spark, tables, rescue_dates=True)
+    assert [(row[1].day, row[3]) for row in rows_of(rescued)] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_analyses_read_the_ledgers_that_jobs_write(spark, small_tables, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ledger"):
+        analysis.monthly_cash_flow(spark, tmp_path)
+    cash_flow = full_run.pages_to_cash_flow(spark, small_tables, tmp_path / "chain")
+    assert rows_of(analysis.monthly_cash_flow(spark, tmp_path / "chain")) == rows_of(cash_flow)
+
+    merged = refresh.monthly_ledger_refresh(spark, small_tables, tmp_path / "refresh")
+    ledger = read_ledger(spark, tmp_path / "refresh")
+    assert ledger.dtypes == read_ledger(spark, small_tables).dtypes
+    assert rows_of(ledger.drop("entry_id", "account_id")) == rows_of(merged.drop("origin"))
+    assert ledger.select("entry_id").distinct().count() == merged.count()
+
+
 def test_signed_ledger_is_written_in_order_with_its_types(spark, small_tables, tmp_path):
     result = ledgers.build_signed_ledger(spark, small_tables, tmp_path)
     headers, records = csv_by_folder(current(spark, tmp_path / "ledger"))
@@ -236,7 +259,7 @@ def test_a_stopped_refresh_leaves_the_old_ledger(spark, small_tables, tmp_path,
     stop_at("ledger_table/v000002")
     with pytest.raises(RuntimeError, match="stopped"):
         refresh.monthly_ledger_refresh(spark, small_tables, tmp_path)
-    left = refresh.ledger_table(spark, tmp_path).read()
+    left = ledger_table(spark, tmp_path).read()
     assert left.where("origin = 'new'").isEmpty()
     stored = read_ledger(spark, small_tables)
     assert left.agg(F.sum("amount")).first() == stored.agg(F.sum("amount")).first()

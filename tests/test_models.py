@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.ledger.stored import read_ledger
 from ledgerloom.models import categories, decomposition, forecast, habits, queries, segments
 from ledgerloom.operators import clustering
-from ledgerloom.sources.tables import read_ledger
 from ledgerloom.sql_definitions import sql_definition
 from tests.support import entry, frame, rows_of, run_sql
 
