@@ -1 +1 @@
-"""DataFrame operators that know nothing about banks: calendars, ordered sums, joins, graphs."""
+"""General DataFrame operators, built for skewed data: calendars, ordered sums, joins, graphs."""

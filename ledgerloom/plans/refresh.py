@@ -9,8 +9,7 @@ from ledgerloom.ledger.stored import ledger_table, read_ledger
 from ledgerloom.operators.calendar import days_between_spans, missing_days
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.ledgers import UNREADABLE_ROWS
-from ledgerloom.sources.incremental import IncrementalTable
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.incremental import Change, IncrementalTable
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.statements.cleaning import bank_transactions, unreadable_rows
 from ledgerloom.statements.pulls import newest_card_rows
@@ -33,16 +32,17 @@ def monthly_ledger_refresh(
         if not table.exists():
             table.append(_opening_rows(table, read_ledger(spark, data_dir)))
 
-    def prepare_entries() -> DataFrame:
+    def prepare_change() -> Change:
         entries = build.stack_typed(bank_transactions(bank_rows), newest_card_rows(card_rows))
-        return checkpoint(build.with_defaults(entries))
+        return table.locate(_marked(build.with_defaults(entries), "new"))
 
-    entries, *_ = job.run_together(
-        prepare_entries,
+    change, *_ = job.run_together(
+        prepare_change,
         start_table,
         lambda: job.report(UNREADABLE_ROWS, unreadable_rows(bank_rows, card_rows)),
     )
-    table.upsert(_changes(table.read(), entries), ["holder_id", "txn_date"])
+    fillers = build.fillers(_days_left_open(table.read(), change.rows))
+    table.upsert(change, ["holder_id", "txn_date"], additions=_marked(fillers, "filler"))
     return table.read()
 
 
@@ -53,11 +53,11 @@ def _opening_rows(table: IncrementalTable, history: DataFrame) -> DataFrame:
     """
     stored = history.where(~is_filler()).select(*build.ENTRY_COLUMNS)
     fillers = build.fillers(missing_days(stored, ["holder_id"], "txn_date"))
-    return _with_fillers(stored, "stored", table.arrange(fillers))
+    return _marked(stored, "stored").unionByName(_marked(table.arrange(fillers), "filler"))
 
 
-def _changes(current: DataFrame, entries: DataFrame) -> DataFrame:
-    """The new entries, and fillers for the days between them and what the table covers.
+def _days_left_open(current: DataFrame, entries: DataFrame) -> DataFrame:
+    """The days between the new entries, and between them and what the table covers.
 
     The table has no gaps, so a holder's first and last day tell all that it covers.
     """
@@ -66,10 +66,8 @@ def _changes(current: DataFrame, entries: DataFrame) -> DataFrame:
     )
     day = F.col("txn_date")
     new_days = entries.select("holder_id", day.alias("start"), day.alias("end")).distinct()
-    gaps = days_between_spans(covered.unionByName(new_days), ["holder_id"], "start", "end")
-    return _with_fillers(entries, "new", build.fillers(gaps))
+    return days_between_spans(covered.unionByName(new_days), ["holder_id"], "start", "end")
 
 
-def _with_fillers(entries: DataFrame, origin: str, fillers: DataFrame) -> DataFrame:
-    marked = fillers.withColumn("origin", F.lit("filler"))
-    return entries.withColumn("origin", F.lit(origin)).unionByName(marked)
+def _marked(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.withColumn("origin", F.lit(origin))

@@ -80,14 +80,25 @@ class IncrementalTable:
         self._merge(rows, unseen, label, replace=False)
         self._compact()
 
-    def upsert(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
-        """Let the rows replace all stored rows with the same key. Keys must not be null."""
+    def upsert(
+        self,
+        rows: Rows,
+        keys: Sequence[str],
+        label: str | None = None,
+        additions: DataFrame | None = None,
+    ) -> None:
+        """Let the rows replace all stored rows with the same key. Keys must not be null.
+
+        ``additions`` are rows whose keys are known to be new. They go in with the same commit, but
+        their partitions are not rewritten for them.
+        """
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = salted_join(stored, new.select(*keys).distinct(), keys, "left_anti")
             return kept.unionByName(new)
 
-        self._merge(rows, replaced, label, replace=True)
+        self._merge(rows, replaced, label, replace=True, additions=additions)
+        self._compact()
 
     def add_up(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Upsert sums: each of the rows, one per key, is added to the stored row with its key."""
@@ -104,16 +115,22 @@ class IncrementalTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str | None,
         replace: bool,
+        additions: DataFrame | None = None,
     ) -> None:
         """Write what ``combine`` makes of the stored and the new rows of the touched partitions."""
-        if not self._parts():
-            self.append(self.arrange(rows.rows if isinstance(rows, Change) else rows), label)
-        elif not self.output.is_at(label):
+        if self.output.is_at(label):
+            return
+        if self._parts():
             new, partitions = self.locate(rows)
-            combined = self.arrange(combine(self.read(partitions), new))
-            self._commit(combined, partitions if replace else [], label)
+            merged = combine(self.read(partitions), new)
+        else:
+            merged, partitions = rows.rows if isinstance(rows, Change) else rows, []
+        if additions is not None:
+            merged = merged.unionByName(additions)
+        self._commit(self.arrange(merged), partitions if replace else [], label)
 
     def _compact(self) -> None:
+        """Merge fragmented partitions. That drops the label: only for changes safe to repeat."""
         pieces = Counter(map(_partition_of, self._parts()))
         fragmented = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
         if fragmented:

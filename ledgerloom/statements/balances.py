@@ -107,7 +107,8 @@ def unreconciled_rows(
     """The rows whose balance does not follow from the previous balance and the amounts between.
 
     A pull of any length is checked in blocks of ``2 ** block_bits`` rows. Only the oldest balance
-    of a block cannot be checked inside it; a second pass checks those over one row per block.
+    of a block cannot be checked inside it; where there are several blocks, a second pass
+    checks those over one row per block.
     """
     movement = or_zero(parse_money("deposits")) - F.abs(or_zero(parse_money("withdrawals")))
     rows = unique_rows(bank_rows, "account_id", *BANK_MONEY).select(
@@ -122,8 +123,9 @@ def unreconciled_rows(
     rows = rows.withColumn("moved", F.sum("movement").over(inside)).withColumn(
         "shown", F.when(F.col("balance").isNotNull(), shown)
     )
-    within_blocks = rows.select("pull_id", "shown", _last_before("shown", inside).alias("previous"))
-    pairs = within_blocks.unionByName(_pairs_across_blocks(rows))
+    pairs = rows.select("pull_id", "shown", _last_before("shown", inside).alias("previous"))
+    if not bank_rows.where(~F.col("row_no").between(0, 2**block_bits - 1)).isEmpty():
+        pairs = pairs.unionByName(_pairs_across_blocks(rows))
 
     expected = F.col("previous.balance") + F.col("shown.moved") - F.col("previous.moved")
     return pairs.select(

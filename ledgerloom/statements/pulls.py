@@ -11,8 +11,15 @@ from ledgerloom.functions.text import date_span_label
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.calendar import missing_days, number_runs
 from ledgerloom.operators.ordered import with_previous
-from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.statements.cleaning import ROW_KEY, dated, pool, txn_date, with_card_amount
+from ledgerloom.sources.scratch import checkpoint, stage
+from ledgerloom.statements.cleaning import (
+    ROW_KEY,
+    dated,
+    pool,
+    txn_date,
+    unique_rows,
+    with_card_amount,
+)
 from ledgerloom.statements.institutions import BANK_REACH_DAYS, CARD, CARD_REACH_DAYS
 
 _SECONDS_PER_HOUR = 3600
@@ -116,21 +123,25 @@ def newest_card_rows(card_rows: DataFrame) -> DataFrame:
     Card rows have no balance to tell a repeat from a second, equal charge. Taking a whole day from
     one pull counts each charge once, keeps the equal ones, and prefers settled amounts.
     """
-    rows = _typed_card_rows(card_rows)
-    winners = rows.groupBy("account_id", "txn_date").agg(
-        F.max(F.struct("pulled_at", "pull_id"))["pull_id"].alias("pull_id")
-    )
-    kept = salted_join(rows, winners, ["account_id", "txn_date", "pull_id"], "left_semi")
-    return kept.select(
-        *ROW_KEY, "holder_id", "account_id", "txn_date", "merchant", "category", "amount"
+    day, shown = ["account_id", "txn_date"], ["account_id", "txn_date", "pull_id"]
+    rows = dated(card_rows)
+    showings = checkpoint(
+        rows.groupBy(*shown).agg(F.max("pulled_at").alias("pulled_at"), F.count("*").alias("count"))
     )
+    newest = F.max(F.struct("pulled_at", "pull_id"))
+    winners = showings.groupBy(*day).agg(newest["pull_id"].alias("pull_id"))
+    columns = [*ROW_KEY, "holder_id", *day, "merchant", "category", "amount"]
+    kept = salted_join(rows.select(*columns), winners, shown, "left_semi", counts=showings)
+    return with_card_amount(kept.select(*columns).distinct())
 
 
 def changes_between_card_pulls(card_rows: DataFrame) -> DataFrame:
     """The charges that a pull shows more or less often than the pull before, on shared days."""
     pull = ["account_id", "pull_id"]
     charge = ["txn_date", "merchant", "amount"]
-    rows = _typed_card_rows(card_rows).where(F.col("amount").isNotNull())
+    unique = unique_rows(card_rows, "account_id", "pulled_at", "date_text", "merchant", "amount")
+    typed = with_card_amount(dated(unique)).select(*pull, "pulled_at", *charge)
+    rows = stage(typed).where(F.col("amount").isNotNull())
     compared = salted_join(rows.select(*pull, *charge), _comparisons(rows), pull)
     return (
         compared.where(F.col("txn_date").between(F.col("from_date"), F.col("to_date")))
@@ -143,12 +154,6 @@ def changes_between_card_pulls(card_rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_card_rows(card_rows: DataFrame) -> DataFrame:
-    """Each dated card row once. It is saved, because the callers read it several times."""
-    unique = card_rows.drop("institution").distinct()
-    return checkpoint(with_card_amount(dated(unique)).drop("date_text"))
-
-
 def _comparisons(rows: DataFrame) -> DataFrame:
     """Two rows for each pair of successive pulls, one per pull, with the days that both span."""
     pulls = rows.groupBy("account_id", "pull_id").agg(

@@ -283,3 +283,13 @@ def test_later_refreshes_build_on_earlier_ones(spark, tmp_path):
         *["second", "No Transaction", "old", "second"],
         *["No Transaction", "first", "No Transaction", "second"],
     ]
+
+
+def test_a_returning_holder_rewrites_no_old_month(spark, tmp_path):
+    history = [entry("2023-01-10", 9), entry("2023-02-10", 9, holder_id=2)]
+    rows = [{"date_text": "Mar 2, 2023", "amount": "1"}]
+    tables = write_tables(tmp_path / "tables", card_rows=rows, ledger_history=history)
+    result = refresh.monthly_ledger_refresh(spark, tables, tmp_path / "out")
+    assert_matches_sql(result, tables, "monthly_ledger_refresh")
+    parts = ledger_table(spark, tmp_path / "out").output.current().parts
+    assert {"v000001/part=202301", "v000001/part=202302"} <= set(parts)
