@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.analysis.totals import monthly_category_spend, spending_rows
 from ledgerloom.functions.entries import DEFAULT_CATEGORY
 from ledgerloom.functions.money import ratio, total
+from ledgerloom.ledger.transfers import internal_entries, refunded_charges
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.ordered import amount_distribution, distribution_median
 from ledgerloom.operators.ranking import name_with_most, with_place
@@ -22,6 +23,25 @@ def spending_by_category(ledger: DataFrame) -> DataFrame:
     return _with_share_and_place(totals, ["holder_id"])
 
 
+def net_spending_by_category(ledger: DataFrame) -> DataFrame:
+    """Each holder's spending per category, less what was ``moved`` to own accounts or refunded."""
+    moved = internal_entries(ledger).select("entry_id", F.lit("moved").alias("undone"))
+    refunded = refunded_charges(ledger).select(
+        F.col("charge_id").alias("entry_id"), F.lit("refunded").alias("undone")
+    )
+    undone, spend = F.col("undone"), F.col("spend")
+    return (
+        spending_rows(ledger)
+        .join(moved.unionByName(refunded), "entry_id", "left")
+        .groupBy("holder_id", "category")
+        .agg(
+            total(spend).alias("spend"),
+            *[total(F.when(undone == how, spend)).alias(how) for how in ("moved", "refunded")],
+            total(F.when(undone.isNull(), spend)).alias("net_spend"),
+        )
+    )
+
+
 def top_categories(ledger: DataFrame, count: int = 3) -> DataFrame:
     """Each holder's largest categories of every month, with their share of the whole month."""
     month = ["holder_id", "month_start"]

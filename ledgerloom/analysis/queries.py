@@ -83,6 +83,11 @@ def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.spending_by_category(read_ledger(spark, data_dir))
 
 
+def net_spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category really cost: without own transfers, card bills and refunded charges."""
+    return categories.net_spending_by_category(read_ledger(spark, data_dir))
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's three largest spending categories of every month."""
     return categories.top_categories(read_ledger(spark, data_dir))
@@ -177,6 +182,12 @@ def budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.budget_rollover(ledger, read_table(spark, data_dir, "budgets"))
 
 
+def budget_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running month's budgets, with a warning for those on course to be passed."""
+    ledger = read_ledger(spark, data_dir)
+    return budgets.budget_pace(ledger, read_table(spark, data_dir, "budgets"))
+
+
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of spend per category and month."""
     return estimates.spend_quantiles(read_ledger(spark, data_dir))

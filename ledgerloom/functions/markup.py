@@ -146,8 +146,11 @@ def decode_entities(text: Column, source: Column | None = None) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     entity = F.regexp_extract(piece, _ENTITY, 1)
-    is_numeric = piece.startswith("&#")
-    character = F.when(is_numeric, _numbered_character(entity)).otherwise(_named_character(entity))
+    character = (
+        F.when(entity == "", None)
+        .when(piece.startswith("&#"), _numbered_character(entity))
+        .otherwise(_named_character(entity))
+    )
     return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
@@ -164,7 +167,7 @@ def _numbered_character(entity: Column) -> Column:
     exists = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
     character = F.translate(character, _LEGACY_CODES, _LEGACY_CHARACTERS)
-    return F.when(exists, character).when(entity != "", "\N{REPLACEMENT CHARACTER}")
+    return F.when(exists, character).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
 def _captures(text: Column, pattern: str) -> Column:

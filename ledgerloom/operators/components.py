@@ -4,16 +4,12 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 edges never grows, and a chain of n nodes collapses in about log n passes.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.balancing import MIN_ROWS_TO_SPLIT, salted_join
 from ledgerloom.sources.scratch import checkpoint_and_measure
 
-Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``.
@@ -22,38 +18,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     and so unlinked nodes, get no row.
     """
     edges = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
+        F.greatest("a", "b").alias("node"),
+        F.least("a", "b").alias("other"),
+        F.lit(True).alias("moved"),
     )
-    edges, state = checkpoint_and_measure(edges.distinct(), edges=F.count("*"), moved=F.count("*"))
-    while state["moved"]:
-        join = salted_join if state["edges"] > MIN_ROWS_TO_SPLIT else DataFrame.join
-        edges, state = checkpoint_and_measure(
-            _small_star(_large_star(edges, join), join),
-            edges=F.count("*"),
-            moved=F.count_if("moved"),
-        )
-    return edges.select("node", F.col("other").alias("root")).distinct()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    """Edges point from a node to a smaller one; this gives the smallest that each node sees."""
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
-
-
-def _large_star(edges: DataFrame, join: Join) -> DataFrame:
-    """Hand every node's larger neighbours on to its least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "other")
-    return join(edges.select("node", "other"), onward, ["other"], "left").select(
+    while True:
+        unique = edges.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
+        edges, found = checkpoint_and_measure(unique, edges=F.count("*"), moved=F.count_if("moved"))
+        if not found["moved"]:
+            return edges.select("node", F.col("other").alias("root"))
+        edges = _star_steps(edges, may_be_skewed=found["edges"] > MIN_ROWS_TO_SPLIT)
+
+
+def _star_steps(edges: DataFrame, may_be_skewed: bool) -> DataFrame:
+    """Hand first the larger and then the smaller neighbours of each node on to its least one.
+
+    Every edge points from a ``node`` to a smaller ``other`` one.
+    """
+
+    def with_least_neighbour(rows: DataFrame, of: str) -> DataFrame:
+        least = rows.groupBy(F.col("node").alias(of)).agg(F.min("other").alias("least"))
+        if not may_be_skewed:
+            return rows.join(least, of, "left")
+        # The first step keeps each edge's node, so the saved edges tell the counts for both.
+        return salted_join(rows, least, [of], "left", edges.withColumn("count", F.lit(1)))
+
+    large_star = with_least_neighbour(edges, of="other").select(
         "node",
         F.coalesce("least", "other").alias("other"),
         F.col("least").isNotNull().alias("moved"),
     )
-
-
-def _small_star(edges: DataFrame, join: Join) -> DataFrame:
-    """Hand every node's smaller neighbours on to its least neighbour."""
     stays = F.col("other") == F.col("least")
-    return join(edges, _least_neighbours(edges), ["node"], "inner").select(
+    return with_least_neighbour(large_star, of="node").select(
         F.when(stays, F.col("node")).otherwise(F.col("other")).alias("node"),
         F.col("least").alias("other"),
         (F.col("moved") | ~stays).alias("moved"),

@@ -135,7 +135,7 @@ def _ledger(draw):
             category=draw.choice(CATEGORIES),
         )
 
-    offsets = [0, 1, 2, 6, 7, 35, 36, 62, 63, 100, 130, 320, 366, 370, 400, 430, 431]
+    offsets = [0, 1, 2, 6, 7, 35, 36, 62, 63, 100, 130, 320, 366, 370, 400, 420, 421]
     rows = [
         row(
             draw.choice([1, 1, 1, 1, 2, 2, 3, draw.randint(4, 30)]),
@@ -158,11 +158,12 @@ def _ledger(draw):
 
 
 def _budgets(draw):
+    budgeted_days = [*range(220), *range(427, 456)]
     return [
         {
             "holder_id": draw.choice([1, 2, 3, 99]),
             "category": draw.choice(CATEGORIES),
-            "budget_month": date(2022, 12, 1) + timedelta(draw.randint(0, 220)),
+            "budget_month": date(2022, 12, 1) + timedelta(draw.choice(budgeted_days)),
             "amount": draw.choice([None, *map(Decimal, [0, 5, 10, 130, 700, 2000])]),
             "set_at": draw.choice(INSTANTS[:2]),
         }
