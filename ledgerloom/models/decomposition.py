@@ -19,10 +19,10 @@ from ledgerloom.analysis.totals import daily_totals
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEASURES = ("spend", "income")
-PARTS = ("trend", "weekly", "monthly", "yearly")
+PARTS = ("trend", "weekly", "biweekly", "monthly", "yearly")
 
 # A pattern is fitted only when the holder's days are enough to tell it from the other parts.
-_MIN_DAYS = {"trend": 0, "weekly": 14, "monthly": 60, "yearly": 540}
+_MIN_DAYS = {"trend": 0, "weekly": 14, "biweekly": 56, "monthly": 60, "yearly": 540}
 _DAYS_PER_YEAR = 365.25
 _YEARLY_HARMONICS = 3
 _MAX_TREND_DEGREE = 8
@@ -36,9 +36,10 @@ _FITS = 4
 def seasonal_decomposition(ledger: DataFrame) -> DataFrame:
     """One row per holder and day, from the holder's first to their last.
 
-    For each of `MEASURES` there is the day's total and the columns ``<measure>_trend``,
-    ``_weekly``, ``_monthly``, ``_yearly`` and ``_remainder``, which add up to it. ``recorded`` is
-    false in months for which the holder has no row at all; those do not shape the fit.
+    For each of `MEASURES` there is the day's total, a column ``<measure>_<part>`` for each of
+    `PARTS`, and ``<measure>_remainder``; these add up to the total. The biweekly part is what
+    alternates from week to week, as many salaries do. ``recorded`` is false in months for which the
+    holder has no row at all; those do not shape the fit.
     """
     suffixes = ["", *[f"_{part}" for part in (*PARTS, "remainder")]]
     figures = [f"{measure}{suffix} double" for measure in MEASURES for suffix in suffixes]
@@ -82,6 +83,7 @@ def _regressors(calendar: np.ndarray) -> dict[str, np.ndarray]:
     curves = {
         "trend": np.polynomial.legendre.legvander(np.linspace(-1, 1, len(day)), degree),
         "weekly": levels(day % 7, 7),
+        "biweekly": np.eye(7)[day % 7] * np.where(day % 14 < 7, 1, -1)[:, None],
         "monthly": levels(day_of_month, 31),
         "yearly": np.hstack([np.cos(angles), np.sin(angles)]),
     }

@@ -123,15 +123,12 @@ def newest_card_rows(card_rows: DataFrame) -> DataFrame:
     Card rows have no balance to tell a repeat from a second, equal charge. Taking a whole day from
     one pull counts each charge once, keeps the equal ones, and prefers settled amounts.
     """
-    day, shown = ["account_id", "txn_date"], ["account_id", "txn_date", "pull_id"]
-    rows = dated(card_rows)
-    showings = checkpoint(
-        rows.groupBy(*shown).agg(F.max("pulled_at").alias("pulled_at"), F.count("*").alias("count"))
-    )
-    newest = F.max(F.struct("pulled_at", "pull_id"))
-    winners = showings.groupBy(*day).agg(newest["pull_id"].alias("pull_id"))
+    day = ["account_id", "txn_date"]
     columns = [*ROW_KEY, "holder_id", *day, "merchant", "category", "amount"]
-    kept = salted_join(rows.select(*columns), winners, shown, "left_semi", counts=showings)
+    rows = stage(dated(card_rows).select(*columns, "pulled_at"))
+    newest = F.max(F.struct("pulled_at", "pull_id"))
+    winners = rows.groupBy(*day).agg(newest["pull_id"].alias("pull_id"))
+    kept = salted_join(rows.select(*columns), winners, [*day, "pull_id"], "left_semi")
     return with_card_amount(kept.select(*columns).distinct())
 
 

@@ -135,7 +135,7 @@ def _ledger(draw):
             category=draw.choice(CATEGORIES),
         )
 
-    offsets = [0, 1, 2, 6, 7, 35, 36, 62, 63, 100, 130, 320, 366, 370, 400, 420, 421]
+    offsets = [0, 1, 2, 6, 7, 35, 36, 62, 63, 100, 130, 290, 320, 366, 370, 400, 420, 421]
     rows = [
         row(
             draw.choice([1, 1, 1, 1, 2, 2, 3, draw.randint(4, 30)]),

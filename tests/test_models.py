@@ -248,6 +248,7 @@ class TestDecomposition:
         return {
             "trend": 200 + 0.1 * number,
             "weekly": 60.0 if day.weekday() == 5 else -10.0,
+            "biweekly": {3: 25.0, 10: -25.0}.get(number % 14, 0.0),
             "monthly": 900 * ((day.day == 1) - 12 / 365.25),
             "yearly": 40 * np.sin(2 * np.pi * number / 365.25),
         }
