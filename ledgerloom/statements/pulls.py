@@ -125,7 +125,7 @@ def newest_card_rows(card_rows: DataFrame) -> DataFrame:
     """
     day = ["account_id", "txn_date"]
     columns = [*ROW_KEY, "holder_id", *day, "merchant", "category", "amount"]
-    rows = stage(dated(card_rows).select(*columns, "pulled_at"))
+    rows = checkpoint(dated(card_rows).select(*columns, "pulled_at"))
     newest = F.max(F.struct("pulled_at", "pull_id"))
     winners = rows.groupBy(*day).agg(newest["pull_id"].alias("pull_id"))
     kept = salted_join(rows.select(*columns), winners, [*day, "pull_id"], "left_semi")
