@@ -1,7 +1,8 @@
 """Reading saved pages: transactions from statement pages, account names from overview pages.
 
-Pages are parsed where they are scanned. Only what was found on them is shuffled, never the markup,
-so a page that was saved twice is parsed twice and its copy is dropped afterwards.
+Unless the input is too small to keep all cores busy, pages are parsed where they are scanned and
+only what was found on them is shuffled. A page that was saved twice is therefore parsed twice, and
+its copy is dropped afterwards.
 """
 
 from collections.abc import Callable, Iterable
