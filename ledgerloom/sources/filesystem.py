@@ -51,9 +51,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when this application ends."""
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder where there is nothing yet, and give its full path with the file system."""
     system, location = _locate(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"could not make a new folder at {path}")
+    return system.makeQualified(location).toString()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed again when this application ends."""
+    system, location = _locate(spark, make_new_folder(spark, path))
     system.deleteOnExit(location)
