@@ -1,7 +1,7 @@
 """Handing texts to Python in batches small enough that a worker's memory stays bounded."""
 
 from collections.abc import Callable, Iterator, Sized
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # The vectorised steps need some tens of bytes per byte of text. A longer text is a batch alone.
 BATCH_BYTES = 1024**2
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 def for_python(rows: DataFrame) -> DataFrame:
     """Prepare a scan for heavy work in Python.
@@ -35,11 +37,26 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return for_python(documents.select(F.col("doc_id").cast("bigint"), whole_text()))
 
 
-def batch_udf(make_function: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str):
-    """A UDF of one column whose function is made once per task, and may so keep a cache."""
+def regrouped(batches: Iterator[Batch], size: int) -> Iterator[list[Batch]]:
+    """Gather consecutive batches until they have ``size`` bytes."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def batch_udf(
+    make_function: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str, size: int = 0
+) -> Callable[[Column | str], Column]:
+    """A UDF of one column whose function is made once per task, and gets ``size`` bytes at once."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(make_function(), batches)
+        yield from map(make_function(), map(pa.concat_arrays, regrouped(batches, size)))
 
     # The mark keeps the optimiser from running the UDF again for a filter on its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()
@@ -48,7 +65,7 @@ def batch_udf(make_function: Callable[[], Callable[[pa.Array], pa.Array]], retur
 class WordCache(dict):
     """Remembers what a function gives for short words, and starts afresh when it is full."""
 
-    MAX_WORDS = 500_000
+    MAX_WORDS = 300_000
     MAX_LENGTH = 32
 
     def __init__(self, compute: Callable[[Any], Any]):

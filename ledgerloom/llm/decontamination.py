@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerloom.llm.batches import texts_of, whole_text
 from ledgerloom.llm.joins import row_key, sized, without
 from ledgerloom.llm.tiling import greedy_tiles
-from ledgerloom.llm.words import AT_PUNCTUATION, Ragged, gram_hashes, hash_texts
+from ledgerloom.llm.words import AT_PUNCTUATION, Ragged, as_bytes, gram_hashes, hash_texts
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
@@ -111,7 +111,7 @@ def _seeds(texts: DataFrame, min_match: int) -> DataFrame:
 
 def _words(texts: pa.Array) -> Ragged:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    return hash_texts(plain, AT_PUNCTUATION)
+    return hash_texts(as_bytes(plain), AT_PUNCTUATION)
 
 
 def _leaks(text: pa.Array, items: list[dict], min_match: int, min_coverage: float) -> list[dict]:

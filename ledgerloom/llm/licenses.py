@@ -22,6 +22,7 @@ from ledgerloom.llm.words import (
     AT_PUNCTUATION,
     Ragged,
     as_bytes,
+    count_words,
     gram_hashes,
     hash_texts,
     hash_words,
@@ -91,11 +92,12 @@ def scan_licenses(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, spans = [], []
-            for text, voted in zip(as_bytes(batch["text"]), batch["regions"].to_pylist()):
-                words = split_words(text, AT_PUNCTUATION)
-                counts.append(len(words))
-                spans.append(_verified_spans(words, voted, patterns) if voted else [])
+            contents = as_bytes(batch["text"])
+            counts = count_words(contents, AT_PUNCTUATION)
+            spans = [
+                _verified_spans(split_words(text, AT_PUNCTUATION), voted, patterns) if voted else []
+                for text, voted in zip(contents, batch["regions"].to_pylist())
+            ]
             yield pa.record_batch([batch["doc_id"], counts, spans], schema=_SCANNED)
 
     return texts.join(regions, "key", "left").mapInArrow(verify, from_arrow_schema(_SCANNED))
@@ -104,7 +106,7 @@ def scan_licenses(
 def _document_grams(texts: DataFrame, lengths: set[int]) -> DataFrame:
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = hash_texts(batch["text"], AT_PUNCTUATION)
+            words = hash_texts(as_bytes(batch["text"]), AT_PUNCTUATION)
             for length in lengths:
                 grams = gram_hashes(words, length).to_arrow()
                 yield pa.record_batch({"key": batch["key"], "grams": grams})

@@ -1,5 +1,6 @@
 """The operators applied to the corpus tables, each as a function of ``(spark, data_dir)``."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.encoding import WordEncoder
+from ledgerloom.llm.hamming_search import nearest_codes, sign_code
+from ledgerloom.llm.learning import is_held_out
 from ledgerloom.llm.license_templates import NAMES
 from ledgerloom.llm.licenses import scan_licenses
+from ledgerloom.llm.near_duplicates import group_near_duplicates
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.quality import score_quality
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.token_counts import UnigramModel, count_tokens
+from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.llm.warc_reader import read_warc
 from ledgerloom.llm.warc_writer import PAGE_ID_FIELD, write_warc
 from ledgerloom.operators.balancing import salted_join
@@ -27,6 +33,46 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels as ``label``, for the documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scores: DataFrame) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned without the labels of the held-out ones."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(documents, model))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned without the labels of the held-out ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return _predictions(score_quality(documents, training_labels(spark, data_dir, "quality")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document is in, and whether it is the one to keep."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the ten nearest of all by their sign bits."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    bits = 32 * math.ceil((vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1) / 32)
+    codes = vectors.select(F.col("vec_id").alias("id"), sign_code("embedding", bits).alias("code"))
+    nearest = nearest_codes(codes.where(F.col("id") % 20 == 0), codes, bits)
+    return nearest.withColumnRenamed("id", "vec_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of unigram pieces in each document."""
     model = UnigramModel.from_sentencepiece(tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir))

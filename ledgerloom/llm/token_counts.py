@@ -6,24 +6,27 @@ then keeps just the best score and its piece count for each position: no lattice
 
 import heapq
 import math
-import re
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.batches import WordCache, batch_udf, texts_of
+from ledgerloom.llm.vocabulary import VOCABULARY_BYTES, Occurrences
 
 # How SentencePiece writes a space, and how far below its worst piece an unknown character scores.
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
+_PAIR_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -71,14 +74,37 @@ class PieceCounter:
         self._unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
         self._normalize = _normalizer(model)
-        # If no piece reaches from one word into the next, every path has a cut between the two.
-        self._words_are_independent = all(SPACE not in it.lstrip(SPACE) for it in model.scores)
-        self._known = WordCache(self._viterbi)
-
-    def count(self, text: str) -> int:
-        text = self._normalize(text)
-        words = _WORD.findall(text) if self._words_are_independent else [text]
-        return sum(map(self._known.__getitem__, words))
+        self._known = np.zeros(sys.maxunicode + 1, bool)
+        self._known[list(map(ord, self._alphabet))] = True
+        self._counts = WordCache(self._viterbi)
+        self._inner_pairs = np.zeros(_PAIR_SLOTS, bool)
+        self._inner_pairs[_pair_slots(_code_points("\0".join(model.scores)))] = True
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of pieces of each text."""
+        some = batched(map(self._normalize, texts.to_pylist()), 256)
+        stretches = Occurrences.of(pa.concat_arrays(list(map(self._stretches, some))))
+        counts = np.fromiter(map(self._counts.__getitem__, stretches.words.to_pylist()), np.int64)
+        return pa.array(stretches.reduce(np.add, counts, 0))
+
+    def _stretches(self, texts: Sequence[str]) -> pa.ListArray:
+        """Cut texts between characters that no piece has side by side, as every path must.
+
+        That is at least between words, so most stretches repeat. Unknown runs stay in one piece.
+        """
+        joined = "".join(texts)
+        codes, data = _code_points(joined), joined.encode()
+        known = self._known[codes]
+        cuts = np.ones(len(codes) + 1, bool)
+        cuts[1:-1] = ~self._inner_pairs[_pair_slots(codes)] & (known[1:] | known[:-1])
+        text_starts = np.cumsum([0, *map(len, texts)])
+        cuts[text_starts] = True
+        cuts = np.flatnonzero(cuts)
+
+        first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+        offsets = pa.py_buffer(first_bytes[cuts].astype(np.int32))
+        stretches = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts).astype(np.int32), stretches)
 
     def _viterbi(self, text: str) -> int:
         best = [0.0] + [-math.inf] * len(text)
@@ -106,6 +132,15 @@ class PieceCounter:
                 yield position, (1, self._unknown_score, pieces)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pair_slots(codes: np.ndarray) -> np.ndarray:
+    """A hash of each two adjacent characters. A collision only costs a cut."""
+    return (codes[:-1] << 10 ^ codes[1:]) & _PAIR_SLOTS - 1
+
+
 def _normalizer(model: UnigramModel) -> Callable[[str], str]:
     if model.normalizer is None:
         return lambda text: text and SPACE + text.replace(" ", SPACE)
@@ -122,8 +157,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def make_counter():
-        counter = PieceCounter(UnigramModel(**shared.value))
-        return lambda texts: pa.array(map(counter.count, texts.to_pylist()), pa.int64())
+        return PieceCounter(UnigramModel(**shared.value)).count
 
-    n_tokens = batch_udf(make_counter, "bigint")("text")
+    n_tokens = batch_udf(make_counter, "bigint", VOCABULARY_BYTES)("text")
     return texts_of(documents).select("doc_id", n_tokens.alias("n_tokens"))

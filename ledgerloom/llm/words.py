@@ -5,15 +5,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-# Byte tables for `split_words`. Both lower-case A-Z; the second also blanks ASCII punctuation.
-AT_WHITESPACE = bytes(range(256)).lower()
+# Byte tables that lower-case A-Z and turn what parts words into spaces: ASCII white space, or all
+# ASCII characters but letters and digits.
+AT_WHITESPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 AT_PUNCTUATION = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 # 2**64 over the golden ratio. It is odd, so it can be inverted modulo 2**64.
 GOLDEN = 0x9E3779B97F4A7C15
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Ragged(NamedTuple):
     """The hashes of several texts end to end, and how many belong to each text."""
@@ -59,14 +61,41 @@ def split_words(text: bytes, table: bytes) -> list[bytes]:
     return text.translate(table).split()
 
 
+def count_words(texts: list[bytes], table: bytes) -> np.ndarray:
+    """How many words each text has."""
+    return _locate_words(texts, table)[-1]
+
+
+def hash_texts(texts: list[bytes], table: bytes) -> Ragged:
+    """A 64-bit hash of each word of each text. Words are mixed eight bytes at a time."""
+    joined, starts, ends, sizes = _locate_words(texts, table)
+    octets = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def load(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return octets[at] & _LOW_BYTES[np.minimum(end - at, 8)]
+
+    hashes = scramble(load(starts, ends)) + (ends - starts).view(np.uint64) * np.uint64(GOLDEN)
+    long = np.flatnonzero(ends - starts > 8)
+    more = (ends[long] - starts[long] - 1) // 8
+    steps = ranges(np.ones_like(more), more)
+    tails = load(np.repeat(starts[long], more) + 8 * steps, np.repeat(ends[long], more))
+    tails = scramble(tails + steps.view(np.uint64) * np.uint64(GOLDEN))
+    hashes[long] += np.add.reduceat(tails, more.cumsum() - more)
+    return Ragged(hashes, sizes)
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """The same hashes for words that are split already."""
+    return hash_texts(words, AT_WHITESPACE).values
 
 
-def hash_texts(texts: pa.Array, table: bytes) -> Ragged:
-    """The word hashes of each text."""
-    return Ragged.of(hash_words(split_words(text, table)) for text in as_bytes(texts))
+def _locate_words(texts: list[bytes], table: bytes) -> tuple:
+    """The texts end to end, where each word starts and ends there, and the words per text."""
+    joined = b" ".join([b"", *texts, b" " * 8]).translate(table)
+    edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != ord(" "))) + 1
+    starts, ends = edges[::2], edges[1::2]
+    text_starts = np.cumsum([0, *[len(text) + 1 for text in texts]])
+    return joined, starts, ends, np.diff(np.searchsorted(starts, text_starts))
 
 
 def gram_hashes(words: Ragged, length: int, keep_short: bool = False) -> Ragged:
