@@ -28,14 +28,16 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def sample_per_class(rows: DataFrame, classes: Sequence[str], limit: int) -> DataFrame:
+def sample_per_class(
+    rows: DataFrame, classes: Sequence[str], limit: int, seed: int = 0
+) -> DataFrame:
     """At most ``limit`` rows for each value of a few 0/1 columns, drawn by a hash of ``doc_id``.
 
     The rows are first thinned out where they lie, so no task receives a whole class.
     """
     # With columns of 0 and 1 there are only a few counts.
     counts = F.broadcast(rows.groupBy(*classes).agg(F.count("*").alias("class_rows")))
-    ticket = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    ticket = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
     thinned = rows.join(counts, list(classes)).where(ticket * F.col("class_rows") < 2 * limit + 20)
     return top_per_group(thinned, classes, [ticket], limit).select(*rows.columns)
 

@@ -21,6 +21,7 @@ from ledgerloom.llm.words import as_bytes
 from ledgerloom.sources.scratch import stage
 
 _VIEWS = (CONTENT, METADATA)
+_LESSON = ["features", "label"]
 _CALIBRATION_SHARE = 4
 _RIDGE = 3.0
 _CALIBRATION_RIDGE = 0.01
@@ -85,7 +86,8 @@ def drop_low_quality(
     threshold: float = 0.5,
 ) -> DataFrame:
     """The rows, with all their columns, that `score_quality` puts at or above the threshold."""
-    return without(documents, _scored(documents, labels, settings).where(F.col("score") < threshold))
+    scored = _scored(documents, labels, settings)
+    return without(documents, scored.where(F.col("score") < threshold))
 
 
 def _scored(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
@@ -93,7 +95,8 @@ def _scored(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> Da
     described = stage(described.join(sized(binary_labels(labels)), "doc_id", "left"))
     judged = described.withColumn("chances", co_train(described, settings).probabilities())
     names = {"score": 2, "content_score": 0, "metadata_score": 1}
-    return judged.select("doc_id", "key", *[F.get("chances", at).alias(n) for n, at in names.items()])
+    scores = [F.get("chances", place).alias(name) for name, place in names.items()]
+    return judged.select("doc_id", "key", *scores)
 
 
 def describe(documents: DataFrame, origins: Sequence[str]) -> DataFrame:
@@ -121,24 +124,29 @@ def co_train(described: DataFrame, settings: CoTraining) -> QualityModel:
         undecided = [Linear(np.zeros(view.stop - view.start), 0.0) for view in _VIEWS]
         return QualityModel(undecided, Linear(np.zeros(len(_VIEWS)), 0.0))
 
-    model = _fit(sample, [sample[:0]] * len(_VIEWS))
+    lessons = [sample.select(_LESSON)[:0]] * len(_VIEWS)
+    model = _fit(sample, lessons)
     for exchange in range(1, settings.exchanges + 1):
-        # The pseudo-labels are drawn anew each time, so that an early mistake does not last.
         offers = _confident_labels(usable.where(~is_labelled), model, settings.confidence)
-        taught = _collect(sample_per_class(offers, ["pupil", "label"], exchange * settings.pseudo_labels))
-        pupils = taught["pupil"].to_numpy()
-        model = _fit(sample, [taught.filter(pupils == view) for view in range(len(_VIEWS))])
+        drawn = sample_per_class(offers, ["pupil", "label"], settings.pseudo_labels, seed=exchange)
+        taught = _collect(drawn)
+        for pupil, known in enumerate(lessons):
+            new = taught.filter(taught["pupil"].to_numpy() == pupil).select(_LESSON)
+            lessons[pupil] = pa.concat_tables([known, new], promote_options="default")
+        model = _fit(sample, lessons)
     return model
 
 
 def _confident_labels(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
-    """The labels that either view is sure of. The ``pupil`` is the other view."""
+    """The labels that one view is sure of, unless its ``pupil`` is surer of the opposite."""
     judged = unlabelled.select("doc_id", "features", model.probabilities().alias("chances"))
-    by_view = F.posexplode(F.slice("chances", 1, len(_VIEWS))).alias("teacher", "chance")
+    pupil, is_good = F.col("pupil"), F.col("chance") > 0.5
     return (
-        judged.select("doc_id", "features", by_view)
+        judged.withColumn("pupil", F.explode(F.lit([0, 1])))
+        .withColumn("chance", F.get("chances", 1 - pupil))
         .where(F.greatest("chance", 1 - F.col("chance")) >= confidence)
-        .withColumns({"pupil": 1 - F.col("teacher"), "label": (F.col("chance") > 0.5).cast("int")})
+        .where(is_good == (F.col("chance") + F.get("chances", pupil) > 1))
+        .select("doc_id", "features", "pupil", is_good.cast("int").alias("label"))
     )
 
 
@@ -154,10 +162,16 @@ def _fit(sample: pa.Table, lessons: list[pa.Table]) -> QualityModel:
         examples = np.vstack([rows[to_fit], _unpack(lesson["features"])])[:, columns]
         raw = fit_logistic(examples, np.r_[labels[to_fit], lesson["label"].to_numpy()], _RIDGE)
         logits = raw(rows[to_calibrate, columns])[:, None]
-        (slope,), shift = fit_logistic(logits, labels[to_calibrate], _CALIBRATION_RIDGE)
-        views.append(Linear(slope * raw.weights, slope * raw.intercept + shift))
+        (slope,) = _temperatures(logits, labels[to_calibrate])
+        views.append(Linear(slope * raw.weights, slope * raw.intercept))
     logits = _view_logits(views, rows[to_calibrate])
-    return QualityModel(views, fit_logistic(logits, labels[to_calibrate], _CALIBRATION_RIDGE))
+    return QualityModel(views, Linear(_temperatures(logits, labels[to_calibrate]), 0.0))
+
+
+def _temperatures(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The factors that calibrate log odds. Mirrored rows keep the learned boundary in place."""
+    mirrored = np.vstack([logits, -logits]), np.r_[labels, 1 - labels]
+    return fit_logistic(*mirrored, _CALIBRATION_RIDGE).weights
 
 
 def _view_logits(views: list[Linear], rows: np.ndarray) -> np.ndarray:
