@@ -69,8 +69,8 @@ def _tiled(
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaks = [
-                _leaks(batch["text"][row : row + 1], found, min_match, min_coverage) if found else []
-                for row, found in enumerate(batch["items"].to_pylist())
+                _leaks(batch["text"].slice(row, 1), own, min_match, min_coverage) if own else []
+                for row, own in enumerate(batch["items"].to_pylist())
             ]
             yield pa.record_batch([batch["doc_id"], batch["key"], leaks], schema=_LEAKS)
 

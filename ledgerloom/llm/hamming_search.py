@@ -113,7 +113,7 @@ def _layout(bits: int, rows: int, segment_bits: int | None, block_rows: int) ->
 
 
 def _blocks(rows: DataFrame, layout: _Layout, radius: int, name: str) -> DataFrame:
-    """Send rows to the cells within a radius of each segment, in arrays of about a block at most."""
+    """Send rows to the cells within a radius of each segment, gathered in blocks."""
     width = layout.segment_bits // 8
     key = F.conv(F.hex(F.substring("code", F.col("segment") * width + 1, width)), 16, 10)
     prefix = F.shiftright(key.cast("bigint"), layout.segment_bits - layout.prefix_bits)

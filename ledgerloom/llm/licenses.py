@@ -155,7 +155,8 @@ def _verified_spans(words: list[bytes], regions: list[dict], patterns: list[_Pat
         if pattern.edits:
             for start, end, edits in _alignments(passage, pattern):
                 similarity = 1 - edits / len(pattern.words)
-                tolerant.append(_Span(first + start, first + end, number, pattern.label, similarity))
+                place = first + start, first + end
+                tolerant.append(_Span(*place, number, pattern.label, similarity))
         elif passage == pattern.words:
             exact.append(_Span(first, first + len(passage), number, pattern.label, 1.0))
 

@@ -126,7 +126,8 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of the buckets that have several, with the bucket's ``centre`` and ``size``."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
+    centre, size = F.min("node").alias("centre"), F.count("*").alias("size")
+    buckets = placed.groupBy("bucket").agg(centre, size)
     return stage(placed.join(sized(buckets.where("size > 1")), "bucket"))
 
 
@@ -228,6 +229,6 @@ def _contested(prefixes: DataFrame, roots: DataFrame, likeness: Likeness) -> tup
         .where("groups > 1")
     )
     outsider = (F.col("group") != F.col("main")).alias("outsider")
-    contested = viable.join(sized(majorities), "shingle").select(*entries.columns, "group", outsider)
-    contested, counted = checkpoint_and_measure(contested, outsiders=F.count_if("outsider"))
+    marked = viable.join(sized(majorities), "shingle").select(*entries.columns, "group", outsider)
+    contested, counted = checkpoint_and_measure(marked, outsiders=F.count_if("outsider"))
     return contested, counted["outsiders"]

@@ -29,7 +29,8 @@ def features(texts: list[bytes], origins: list[list[int]]) -> np.ndarray:
     ``origins`` are hash buckets, such as those of the source and the language.
     """
     rows = np.zeros((len(texts), WIDTH), np.float32)
-    for row, text, origin, words in zip(rows, texts, origins, hash_texts(texts, AT_WHITESPACE).rows()):
+    hashes = hash_texts(texts, AT_WHITESPACE).rows()
+    for row, text, origin, words in zip(rows, texts, origins, hashes):
         if len(words):
             np.concatenate([*_content(text, words), *_metadata(text, origin)], out=row)
     return rows

@@ -80,7 +80,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where it names a common licence, all licences found, and the best similarity."""
+    """Per document: where it names a common licence, all licences found, and the best match."""
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")

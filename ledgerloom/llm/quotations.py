@@ -41,7 +41,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parsed = stage(_parsed(messages))
     links = checkpoint(_parents(parsed))
     own = parsed.select("node", "stamp").join(_roots(links), "node", "left")
-    turns = _numbered(own.withColumns({"root": F.coalesce("root", "node"), "depth": F.zeroifnull("depth")}))
+    own = own.withColumns({"root": F.coalesce("root", "node"), "depth": F.zeroifnull("depth")})
+    turns = _numbered(own)
     return (
         parsed.join(turns, "node")
         .join(links, "node", "left")
@@ -83,7 +84,8 @@ def _hashed_passages(by_level: Column) -> Column:
 
     def passage(level: Column, content: Column, length: Column, whole: bool) -> Column:
         hashed = F.xxhash64("thread_id", F.lit(whole), content).alias("hash")
-        return F.struct(level.alias("level"), hashed, length.alias("length"), F.lit(whole).alias("whole"))
+        weight = length.alias("length"), F.lit(whole).alias("whole")
+        return F.struct(level.alias("level"), hashed, *weight)
 
     def wording(level: int) -> Column:
         found = F.filter(by_level, lambda layer: layer["level"] == level)

@@ -55,10 +55,11 @@ def layers(lines: Column) -> Column:
 
         flowing = F.lower(F.array_join(F.transform(lines, part), " "))
         sentences = F.regexp_replace(flowing, _SENTENCE_END, "\n")
-        return F.array_remove(F.split(F.regexp_replace(sentences, r"[^\p{L}\p{N}\n]+", ""), "\n"), "")
+        bare = F.regexp_replace(sentences, r"[^\p{L}\p{N}\n]+", "")
+        return F.array_remove(F.split(bare, "\n"), "").alias("passages")
 
     levels = F.array_distinct(lines["level"])
-    return F.transform(levels, lambda it: F.struct(it.alias("level"), passages(it).alias("passages")))
+    return F.transform(levels, lambda level: F.struct(level.alias("level"), passages(level)))
 
 
 def _is_blank(line: Column) -> Column:

@@ -36,8 +36,8 @@ def signatures(sets: Ragged, slots: int) -> np.ndarray:
         if rank:
             rows = rows[going_on]
         else:
-            rows = np.arange(len(elements))
-            permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), (len(rows), 1))
+            rows, unshuffled = np.arange(len(elements)), np.arange(slots)
+            permutations = np.tile(unshuffled.astype(np.min_scalar_type(slots)), (len(rows), 1))
         # The step of a Fisher-Yates shuffle, less the half that is never read again.
         permutations[rows, picks] = permutations[rows, rank]
     return result

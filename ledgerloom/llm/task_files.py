@@ -7,6 +7,6 @@ import pyarrow.fs
 
 
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a full Hadoop path (file, hdfs, viewfs, s3a, gs), and the path there."""
+    """Arrow's file system for a full Hadoop path (file, hdfs, s3a, gs), and the path there."""
     uri = re.sub("^s3[an]:", "s3:", quote(path, safe="/:@"))
     return pyarrow.fs.FileSystem.from_uri(uri)

@@ -62,7 +62,8 @@ def _mark_matches(item: _Side, document: _Side, length: int) -> list[Tile]:
             continue
         for place in places[their_hashes == hashed]:
             ours, theirs = slice(start, start + length), slice(place, place + length)
-            if document.is_free(place, length) and (item.words[ours] == document.words[theirs]).all():
+            is_free = document.is_free(place, length)
+            if is_free and np.array_equal(item.words[ours], document.words[theirs]):
                 item.marked[ours] = document.marked[theirs] = True
                 tiles.append(Tile(int(start), int(place), length))
                 break

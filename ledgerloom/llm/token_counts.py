@@ -104,7 +104,8 @@ class PieceCounter:
         first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
         offsets = pa.py_buffer(first_bytes[cuts].astype(np.int32))
         stretches = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts).astype(np.int32), stretches)
+        first_stretches = np.searchsorted(cuts, text_starts).astype(np.int32)
+        return pa.ListArray.from_arrays(first_stretches, stretches)
 
     def _viterbi(self, text: str) -> int:
         best = [0.0] + [-math.inf] * len(text)

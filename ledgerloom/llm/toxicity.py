@@ -270,7 +270,9 @@ def _nystroem_whitening(gram: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Plane and bias under the squared hinge loss, by Newton's method (Chapelle, 2007)."""
     design = np.column_stack([features, np.ones(len(signs))])
     penalty = np.diag(np.r_[np.ones(features.shape[1]), 1e-3])

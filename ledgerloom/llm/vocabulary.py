@@ -13,7 +13,7 @@ VOCABULARY_BYTES = 8 * 1024**2
 
 
 class Occurrences(NamedTuple):
-    """The distinct ``words`` of some texts, the index of each occurrence, and the count per text."""
+    """The distinct ``words`` of some texts, the index of each occurrence, and each text's count."""
 
     words: pa.Array
     indexes: np.ndarray
@@ -39,8 +39,8 @@ class Occurrences(NamedTuple):
 
     def reduce(self, operation: np.ufunc, values: np.ndarray, if_empty: float) -> np.ndarray:
         """Combine the values of each text's words."""
-        filled = self.sizes > 0
-        reduced = operation.reduceat(values[self.indexes], (self.sizes.cumsum() - self.sizes)[filled])
+        filled, starts = self.sizes > 0, self.sizes.cumsum() - self.sizes
+        reduced = operation.reduceat(values[self.indexes], starts[filled])
         result = np.full(len(self.sizes), if_empty, reduced.dtype)
         result[filled] = reduced
         return result

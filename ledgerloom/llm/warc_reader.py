@@ -68,7 +68,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 4 * 1024**2) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_read_split(batch[row : row + 1].to_pylist()[0]) for row in range(len(batch)))
+            for row in range(len(batch)):
+                yield _read_split(*batch.slice(row, 1).to_pylist())
 
     splits = files.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
     scanned = checkpoint(splits.repartition(tasks).mapInArrow(scan, from_arrow_schema(_CANDIDATES)))
@@ -95,8 +96,8 @@ def _reachable_exits(files: DataFrame, scanned: DataFrame, longest_chain: int) -
     for _ in range((longest_chain - 1).bit_length()):
         jumps = checkpoint(jumps)
         reached = checkpoint(reached.union(landings(reached.join(jumps, ["path", "offset"]))))
-        onward = jumps.toDF("path", "middle", "target")
-        jumps = jumps.toDF("path", "offset", "middle").join(onward, ["path", "middle"]).drop("middle")
+        first, second = jumps.toDF("path", "offset", "via"), jumps.toDF("path", "via", "target")
+        jumps = first.join(second, ["path", "via"]).drop("via")
     return reached
 
 
@@ -134,8 +135,8 @@ def _read_split(split: dict) -> pa.RecordBatch:
     with _open(split) as archive:
         for offset in offsets[real].tolist():
             record = archive.record_at(offset)
-            content = {"fields": record.fields, "payload": record.payload}
-            rows.append({"offset": offset, "record_type": record.fields.get("warc-type"), **content})
+            place = {"offset": offset, "record_type": record.fields.get("warc-type")}
+            rows.append({**place, "fields": record.fields, "payload": record.payload})
     chain_end = int(successors[real].max(initial=split["entry"]))
     if chain_end < split["end"]:
         rows.append({"offset": chain_end, "record_type": UNREADABLE})

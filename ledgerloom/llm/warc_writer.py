@@ -63,7 +63,7 @@ def write_warc(
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``original``, the id and URL of the page that holds the payload, to those that revisit."""
+    """Give each page that revisits its ``original``: the id and URL of that with the payload."""
     chosen = pages.select(F.col("page_id").cast("bigint"), "url", whole_text("html"))
     payload = F.col("html").cast("binary")
     hashed = for_python(chosen).select(
@@ -112,5 +112,6 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
 
 def _names(page: dict, digest: bytes) -> tuple[str, str]:
     """The record id and the target URI of a page. Any task works out the same ones."""
-    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{page['url']} {page['page_id']} {digest.hex()}").urn
+    identity = f"{page['url']} {page['page_id']} {digest.hex()}"
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, identity).urn
     return record_id, quote(page["url"] or record_id, safe=_URI_PUNCTUATION)
