@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. The first four return the rows that they keep, with all
-columns as they came; the last returns the place of every piece in a sequence.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
+tables ``documents``, ``labels`` and ``benchmark``. The first four return the rows that they keep,
+with all columns as they came; the last returns the place of every piece in a sequence.
 
 A null or empty text passes the toxicity stage and is dropped for its quality. Long texts are judged
 whole. Repeated rows leave the near-duplicate stage as one, rows without a ``doc_id`` pass it, and
