@@ -25,8 +25,9 @@ def parse_money(text: Column | str) -> Column:
     for decoration in "$, ":
         bare = F.replace(bare, F.lit(decoration))
     amount = bare.try_cast(AMOUNT)
-    # Rounding 1e-99999999 as a decimal would first build a number of a hundred million digits.
-    scientific = F.when(F.abs(bare.try_cast("double")) < 0.001, zero()).otherwise(amount)
+    # As a decimal, 1e-99999999 would have a hundred million digits and 1e2147483647 would overflow.
+    size = F.abs(bare.try_cast("double"))
+    scientific = F.when(size < 0.001, zero()).when(size < 1e17, amount)
     return F.when(_consists_of(text, _NUMBER_CHARACTERS), amount).when(
         _consists_of(text, f"{_NUMBER_CHARACTERS}eE"), scientific
     )

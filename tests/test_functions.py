@@ -42,6 +42,7 @@ def test_money(spark, ansi):
     unreadable = [None, "", " ", "$", "-", ".", "e5", "1e", "nan", "Infinity", "(5.00)", "5.00 CR"]
     unreadable += ["1_000", "1.2.3", "--5", "5-", "1\t2", "5d", "0x10", "٥", "5\xa0", "\x005"]
     unreadable += ["1e16", "9999999999999999.995", "1e999999999", "1e99999999999"]
+    unreadable += ["1e2147483647", "12e2147483646", "-1e2147483647"]
     expected = {text: Decimal(it) for text, it in readable.items()} | dict.fromkeys(unreadable)
     with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, parse_money, expected)
