@@ -3,18 +3,23 @@
 An element is carried as a string: its opening tag followed by its content. The patterns step from
 tag to tag in possessive groups, so they never backtrack and need no stack for long pages. They are
 never given to ``split``, which would compile them again for every row.
+
+A pattern can follow only so many levels of nesting. Where an element goes deeper, its tags are
+listed and counted instead, so depth changes the speed but never the result.
 """
 
 import html
 import html.entities
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import empty_to_null
 
-# How deep elements of its own name may be nested inside a selected element.
-MAX_NESTING = 32
+# The levels of elements of one name inside each other that the patterns follow by themselves.
+_PATTERN_DEPTH = 8
 
 # Rows and cells may lack their closing tag. They end at the next of these tags of their own table.
 _ENDED_BY = {"tr": "t(?:r|head|body|foot|able)", "td": "t(?:d|h|able)"}
@@ -28,12 +33,19 @@ _SPACE = r"[\h\v]"
 _ENTITY = r"\A&(#[0-9]+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;?)"
 
 # All named entities of HTML as one text, which costs far less in a plan than a map literal of this
-# size. It is searched from the end, so the entities that nearly every page uses go last.
-_ENTRY, _MEANS = "\x1e", "\x1f"
-_NAMED_ENTITIES = "".join(
-    f"{_ENTRY}{name}{_MEANS}{html.entities.html5[name]}"
-    for name in (*html.entities.html5, "gt;", "lt;", "quot;", "amp;", "nbsp;")
-)
+# size. It is made of short lists, and a hash of an entity's name tells the one to search.
+_ENTITY_LISTS = 256
+_LIST_END, _ENTRY, _MEANS = "\x1d", "\x1e", "\x1f"
+
+
+def _entity_lists() -> list[str]:
+    lists = [""] * _ENTITY_LISTS
+    for name, character in html.entities.html5.items():
+        lists[zlib.crc32(name.encode()) % _ENTITY_LISTS] += f"{_ENTRY}{name}{_MEANS}{character}"
+    return lists
+
+
+_NAMED_ENTITIES = _LIST_END.join(_entity_lists())
 
 # HTML reads the numeric entities 128 to 159 as characters of Windows-1252.
 _LEGACY_CODES = "".join(map(chr, range(128, 160)))
@@ -50,20 +62,20 @@ def has_element(page: Column, tag: str, where: str = "") -> Column:
 
 def select_first(parent: Column, tag: str, where: str = "") -> Column:
     """The first such element; null when there is none."""
-    return F.get(_captures(parent, rf"\A{_before(tag, where)}({_element(tag)})"), 0)
+    return F.get(_elements(parent, rf"\A{_before(tag, where)}({_element(tag)})"), 0)
 
 
 def select_by_id(parent: Column, element_id: str) -> Column:
     """The first element with that id, whatever its tag; null when there is none."""
     before = _before(r"[^\s/>]+", attribute_is("id", element_id))
     element = _opening(r"(?<name>[^\s/>]+)") + _content(r"\k<name>")
-    return F.get(_captures(parent, rf"\A{before}({element})"), 0)
+    return F.get(_elements(parent, rf"\A{before}({element})"), 0)
 
 
 def select_all(parent: Column, tag: str, where: str = "") -> Column:
     """All such elements at any depth inside an element, in document order."""
     before = rf"(?:\A<{_MARKUP})?+{_before(tag, where)}"
-    return _captures(parent, rf"\G{before}(?=({_element(tag)})){_opening(tag)}")
+    return _elements(parent, rf"\G{before}(?=({_element(tag)})){_opening(tag)}")
 
 
 def table_rows(page: Column, table: str, where: str = "", first_body_only: bool = False) -> Column:
@@ -77,7 +89,8 @@ def table_rows(page: Column, table: str, where: str = "", first_body_only: bool
         entrance += _before_in_table("tbody", "", bounds) + _opening("tbody")
         bounds = "table|tbody|tfoot"
     before_row = _before_in_table("tr", where, bounds)
-    return _captures(page, rf"\G(?:(?!\A)|\A{entrance}){before_row}({_element('tr')})")
+    row = rf"\G(?:(?!\A)|\A{entrance}){before_row}({_element('tr')})"
+    return _captures(_with_shallow_tables(page, table), row)
 
 
 def row_cells(row: Column, where: str = "") -> Column:
@@ -156,7 +169,9 @@ def _decode_leading_entity(piece: Column) -> Column:
 
 def _named_character(entity: Column) -> Column:
     key = F.concat(F.lit(_ENTRY), entity, F.lit(_MEANS))
-    after_key = F.call_function("substring_index", F.lit(_NAMED_ENTITIES), key, F.lit(-1))
+    lists = F.split(F.lit(_NAMED_ENTITIES), _LIST_END)
+    short_list = F.get(lists, (F.crc32(entity.cast("binary")) % _ENTITY_LISTS).cast("int"))
+    after_key = F.call_function("substring_index", short_list, key, F.lit(-1))
     return empty_to_null(F.substring_index(after_key, _ENTRY, 1))
 
 
@@ -174,6 +189,69 @@ def _captures(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?i){pattern}"), 1)
 
 
+def _elements(text: Column, pattern: str) -> Column:
+    """The elements that a pattern captures, each cut at its own closing tag."""
+    may_overrun = rf"(?is)\A<([^\s/>]++)(?>.*?<\1[\s/>]){{{_PATTERN_DEPTH + 1}}}"
+
+    def cut(element: Column) -> Column:
+        counted = F.array_join(_own_pieces(element)["text"], "")
+        return F.when(element.rlike(may_overrun), counted).otherwise(element)
+
+    return F.transform(_captures(text, pattern), cut)
+
+
+def _with_shallow_tables(page: Column, table: str) -> Column:
+    """The page, or just that table with its innermost tables renamed if they lie too deep.
+
+    Of a table inside a nested table only the content matters, not that it is a table.
+    """
+    before = rf"\A{_before('table', table)}"
+    has_many = page.rlike(rf"(?is)\A(?>.*?<table){{{_PATTERN_DEPTH + 2}}}")
+    overruns = has_many & page.rlike(rf"(?i){before}{_element('table')}\z")
+
+    def renamed(piece: Column) -> Column:
+        other = F.regexp_replace(piece["text"], r"\A</?+", "$0nested-")
+        return F.when(piece["depth"] > 2, other).otherwise(piece["text"])
+
+    def flattened(element: Column) -> Column:
+        return F.array_join(F.transform(_own_pieces(element), renamed), "")
+
+    from_table_on = F.regexp_replace(page, f"(?i){before}", "")
+    return F.when(overruns, _let(from_table_on, flattened)).otherwise(page)
+
+
+def _own_pieces(element: Column) -> Column:
+    """An element up to its closing tag, cut before each tag of its name: ``text`` and ``depth``.
+
+    A tag's depth follows from its place among all these tags and its place among those of its kind.
+    """
+    piece = rf"(?i)\G(</?NAME{_REST_OF_TAG}(?:{_text_or_tag(unless=r'/?NAME[\s/>]')})*+)"
+    name = F.concat(F.lit(r"\Q"), F.regexp_extract(element, r"\A<([^\s/>\\]+)", 1), F.lit(r"\E"))
+    texts = F.regexp_extract_all(element, F.replace(F.lit(piece), F.lit("NAME"), name), 1)
+
+    def of_kind(pieces: Column, closing: bool) -> Column:
+        def with_depth(it: Column, rank: Column) -> Column:
+            surplus = rank - (it["place"] - rank)
+            return it.withField("depth", -surplus if closing else surplus + 1)
+
+        chosen = F.filter(pieces, lambda it: it["text"].startswith("</") == closing)
+        return F.transform(chosen, with_depth)
+
+    def up_to_closing_tag(pieces: Column) -> Column:
+        openings, closings = of_kind(pieces, False), of_kind(pieces, True)
+        end = F.get(F.filter(closings, lambda it: it["depth"] == 1), 0)["place"]
+        in_order = F.sort_array(F.concat(openings, closings))
+        return F.slice(in_order, 1, F.coalesce(end, F.size(pieces)))
+
+    placed = F.transform(texts, lambda text, at: F.struct(at.alias("place"), text.alias("text")))
+    return _let(placed, up_to_closing_tag)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _class_matches(pattern: str) -> str:
     return rf"""(?={_up_to_value("class")}(?:["'][^"']*?|[^\s>"']*?)(?-i:{pattern}))"""
 
@@ -210,11 +288,14 @@ def _element(tag: str) -> str:
 
 
 def _content(tag: str) -> str:
-    """Pattern for what lies between an opening tag and the closing tag that belongs to it."""
+    """Pattern for what lies between an opening tag and the closing tag that belongs to it.
+
+    Beyond `_PATTERN_DEPTH` it overruns to the end of the text, and the caller counts tags.
+    """
     flat = _text_or_tag(unless=rf"/?{tag}[\s/>]")
-    content = f"(?:{flat})*+"
-    for _ in range(MAX_NESTING):
-        content = rf"(?:{flat}|<{tag}{_REST_OF_TAG}{content}</{tag}\s*>)*+"
+    content = f"(?:{flat}|<{tag}(?s:.*+))*+"
+    for _ in range(_PATTERN_DEPTH):
+        content = rf"(?:{flat}|<{tag}{_REST_OF_TAG}{content}(?:</{tag}\s*>|\z))*+"
     return content
 
 

@@ -37,7 +37,7 @@ def test_selection_follows_the_structure_of_the_markup(spark):
         found = markup.select_all(F.concat(F.lit("<body>"), page), "div", markup.has_class("x"))
         return F.transform(found, markup.spaced_text)
 
-    deep = "<div>" * markup.MAX_NESTING + "a" + "</div>" * markup.MAX_NESTING
+    deep = "<div>" * 200 + "a" + "</div>" * 200
     expected = {
         "<DIV CLASS='y x'>a</DIV ><div class=x>b</div><div\nclass = \"x\">c</div>": ["a", "b", "c"],
         '<div class="xx">a</div><div data-class="x">b</div><divider class="x">c</divider>': [],
@@ -142,6 +142,30 @@ def test_a_very_long_page_is_read_whole(spark):
     assert [row[4] for row in rows] == [*merchants[:-1], "x" * 50_000]
 
 
+def test_no_depth_of_nesting_loses_text_rows_or_accounts(spark):
+    def nested(opening, closing, depth, content):
+        return opening * depth + content + closing * depth
+
+    depths = [7, 8, 9, 10, 11, 200, 5000]
+    merchants = [f"A {nested('<span>', '</span>', n, 'deep')} Z</span><span>next" for n in depths]
+    tables = [nested("<table><tr><td>", "</td></tr></table>", n, "deep") for n in depths]
+    saved = [card_page(*merchants), *[card_page(f"A {it} Z", "A deep Z") for it in tables]]
+    numbered = [{"page_no": number, "html": page * 2} for number, page in enumerate(saved)]
+    rows, _ = extract(spark, "card", *numbered)
+    assert [row[4:] for row in rows] == [("A deep Z", "$1.00")] * 3 * len(depths)
+
+    def name(text):
+        return f'<div class="account-name"><a class="uf-account-name-and-link">{text}</a></div>'
+
+    listing = f"""<div class="credit-accounts" id="pfsTableCA_BANKBanking">{name("A")}
+        {nested("<div>", "</div>", 200, name("B"))}{name("C")}</div>{name("outside")}"""
+    overview = [{"html": listing, "institution": it} for it in ("bank_a", "card")]
+    listed = pages.listed_accounts(
+        frame(spark, "overview_pages", overview), frame(spark, "accounts", [])
+    )
+    assert [row[2] for row in rows_of(listed)] == [*"ABC"] * 2
+
+
 def test_audit_tells_a_missing_table_from_an_empty_one(spark):
     saved = [
         ("card", card_page("a").replace("</tbody>", "<tr></tr></tbody>")),
