@@ -11,23 +11,12 @@ from ledgerloom.sources.scratch import checkpoint
 
 SEGMENTS = 5
 
-# The commonest categories are the axes along which holders are split. Should a ledger have more,
-# the rare ones still count in every holder's profile and distance.
-MAX_AXES = 256
-
 
 def holder_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each holder's largest category, segment, and distance from the segment's mean profile."""
     profiles = checkpoint(_profiles(ledger))
-    usage = profiles.select(F.explode(F.map_keys("shares")).alias("axis")).groupBy("axis").count()
-    axes = [row.axis for row in usage.orderBy(F.desc("count"), "axis").take(MAX_AXES)]
-    if not axes:
-        return _with_distance(profiles.withColumn("segment", F.lit(0)))
-
-    coordinates = F.transform(F.lit(axes), lambda it: F.zeroifnull(F.try_element_at("shares", it)))
-    points = profiles.withColumn("point", coordinates)
-    segment = k_means(points, "point", len(axes), segments)
-    return _with_distance(checkpoint(points.withColumn("segment", segment).drop("point")))
+    segment, distance = k_means(profiles, "shares", segments)
+    return profiles.withColumns({"segment": segment, "distance": distance}).drop("shares")
 
 
 def _profiles(ledger: DataFrame) -> DataFrame:
@@ -47,30 +36,3 @@ def _profiles(ledger: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("category", "share"))).alias("shares"),
         )
     )
-
-
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    """The Euclidean distance of each profile from the exact mean of its segment."""
-    shares = assigned.select(
-        "holder_id",
-        "top_category",
-        "segment",
-        F.posexplode("shares").alias("position", "category", "share"),
-    )
-    in_segment = Window.partitionBy("segment")
-    mean = F.col("mean")
-    means = (
-        shares.groupBy("segment", "category")
-        .agg(F.sum("share").alias("summed"), F.count_if(F.col("position") == 0).alias("holders"))
-        .withColumn("mean", F.col("summed") / F.sum("holders").over(in_segment))
-        .withColumn("all_squares", F.sum(mean * mean).over(in_segment))
-        .withColumn("all_categories", F.count("*").over(in_segment))
-    )
-    # In a category that the holder lacks, the difference is the mean itself.
-    lacking = F.greatest(F.max("all_squares") - F.sum(mean * mean), F.lit(0.0))
-    lacking = F.when(F.count("*") < F.max("all_categories"), lacking).otherwise(0.0)
-    return (
-        shares.join(means, ["segment", "category"])
-        .groupBy("holder_id", "top_category", "segment")
-        .agg(F.sqrt(F.sum((F.col("share") - mean) ** 2) + lacking).alias("distance"))
-    )

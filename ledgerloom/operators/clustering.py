@@ -1,88 +1,140 @@
-"""K-means with the quality of many restarts, at the cost of a few passes over the points.
+"""K-means on sparse points with the quality of many restarts, in a few passes over the points.
 
-All points are first condensed into the cells of a grid, as fine as a fixed number of cells allows.
-Restarts are cheap on those weighted cells. The best one gives the centres from which Lloyd's
-iteration then runs over the points themselves.
+As in k-means|| (Bahmani et al., 2012), a few draws pick candidate centres, the likelier the farther
+a point is from those drawn before. All points are then condensed into the cells around the
+candidates. Restarts are cheap on those weighted cells, and the best one gives the centres from
+which Lloyd's iteration runs over the points themselves.
 """
 
+import json
+import logging
+from collections import Counter, defaultdict
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 2048
+log = logging.getLogger(__name__)
+
+DRAWS = 3
+CANDIDATES_PER_DRAW = 32
 RESTARTS = 40
 MAX_PASSES = 50
 
 # Lloyd's iteration ends when at most this share of the points would still change cluster.
 _SETTLED = 0.01
-# Cells per unit of length, finest first. The last makes one cell, so some grid always fits.
-_RESOLUTIONS = (2**30, 4096, 256, 64, 32, 16, 12, 8, 6, 4, 3, 2, 0)
 # A squared distance below this is rounding noise between equal points.
 _SAME_POINT = 1e-24
 
+Point = dict[str, float]
+
 
-def k_means(points: DataFrame, features: str, dimensions: int, clusters: int) -> Column:
-    """An expression that gives each point's cluster, numbered from 0.
+class _Groups(NamedTuple):
+    means: dict[int, Point]
+    members: Counter
+    newcomers: int
 
-    ``features`` is an array of doubles between 0 and 1. All clusters are used if there are that
-    many distinct points. ``points`` must not be empty and is read several times.
+
+def k_means(points: DataFrame, features: str, clusters: int) -> tuple[Column, Column]:
+    """Expressions for each point's cluster, from 0, and its distance from the cluster's mean.
+
+    ``features`` is a map, not empty, from the name of an axis to a double; absent axes are 0. All
+    clusters are used if there are that many distinct points. ``points`` is read several times.
+    A warning is logged if the clusters have not settled after `MAX_PASSES`.
     """
     point = F.col(features)
-    mean = F.array(*[F.avg(point[axis]) for axis in range(dimensions)]).alias("mean")
-    cells = points.groupBy(_finest_grid(points, point).alias("cell")).agg(F.count("*"), mean)
-    _, weights, means = zip(*sorted(cells.collect()))
-    centres = _best_of_restarts(np.array(means), np.array(weights, float), clusters)
+    candidates = []
+    for draw in range(DRAWS):
+        candidates += _draw(points, point, candidates, CANDIDATES_PER_DRAW, draw)
+    if not candidates:
+        return F.lit(0), F.lit(0.0)
+    cells = _groups(points, point, _nearest(point, candidates)["cluster"], F.lit(-1))
+    centres = _best_of_restarts(cells, clusters)
 
     cluster = F.lit(-1)
     for _ in range(MAX_PASSES):
-        previous, nearest = cluster, _nearest(point, centres)
-        cluster = nearest["cluster"]
-        measured = points.select(features, nearest.alias("nearest"), previous.alias("previous"))
-        found = measured.groupBy("nearest.cluster").agg(
-            mean,
-            F.count("*").alias("members"),
-            F.count_if(F.col("previous") != F.col("nearest.cluster")).alias("newcomers"),
-            F.max(F.struct("nearest.distance", features)).alias("farthest"),
-        )
-        found = sorted(found.collect())
-        distance, outsider = max(row.farthest for row in found)
-        can_grow = len(found) < clusters and distance > _SAME_POINT
-        moved = sum(row.newcomers for row in found) / sum(row.members for row in found)
-        if moved <= _SETTLED and not can_grow:
+        previous, cluster = cluster, _nearest(point, centres)["cluster"]
+        found = _groups(points, point, cluster, previous)
+        means = [found.means.get(number, {}) for number in range(len(centres))]
+        centres = list(found.means.values())
+        if len(centres) < clusters:
+            centres += _draw(points, point, centres, 1, DRAWS)
+        if found.newcomers <= _SETTLED * found.members.total() and len(centres) == len(found.means):
             break
-        centres = [row.mean for row in found] + [outsider] * can_grow
-    return cluster
+    else:
+        log.warning("k-means has not settled: %d points moved in the last pass", found.newcomers)
+    return cluster, F.sqrt(_squared_distance(point, F.get(_literal(means), cluster)))
+
+
+def _draw(
+    points: DataFrame, point: Column, known: list[Point], count: int, seed: int
+) -> list[Point]:
+    """Distinct points, drawn with odds in proportion to their squared distance from known ones."""
+    odds = _nearest(point, known)["distance"] if known else F.lit(1.0)
+    weighed = points.select(F.sort_array(F.map_entries(point)).alias("entries"), odds.alias("odds"))
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "entries"), 11) + 1) / 2**53
+    drawn = (
+        weighed.groupBy("entries")
+        .agg(F.sum("odds").alias("odds"), F.max("odds").alias("distance"))
+        .where(F.col("distance") > _SAME_POINT)
+        .sort(-F.log(chance) / F.col("odds"))
+    )
+    return [dict(row.entries) for row in drawn.take(count)]
+
+
+def _groups(points: DataFrame, point: Column, group: Column, previous: Column) -> _Groups:
+    """The mean and size of each group, and how many points were in another one before."""
+    assigned = points.select(point.alias("point"), group.alias("group"), previous.alias("previous"))
+    is_first = F.col("pos") == 0
+    sums = (
+        assigned.select("group", "previous", F.posexplode_outer("point"))
+        .groupBy("group", "key")
+        .agg(
+            F.sum("value").alias("sum"),
+            F.count_if(is_first).alias("members"),
+            F.count_if(is_first & (F.col("group") != F.col("previous"))).alias("newcomers"),
+        )
+    )
+    rows, members, means = sorted(sums.collect()), Counter(), defaultdict(dict)
+    for row in rows:
+        members[row.group] += row.members
+    for row in rows:
+        means[row.group][row.key] = row.sum / members[row.group]
+    return _Groups(dict(means), members, sum(row.newcomers for row in rows))
+
 
+def _nearest(point: Column, centres: list[Point]) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and its number, ``cluster``."""
 
-def _finest_grid(points: DataFrame, point: Column) -> Column:
-    """The cell of a point in the finest grid that has no more than `MAX_CELLS` in use."""
+    def measure(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance(point, centre).alias("distance"), number.alias("cluster"))
 
-    def cell(resolution: int) -> Column:
-        return F.xxhash64(F.transform(point, lambda value: F.floor(value * resolution)))
+    return F.array_min(F.transform(_literal(centres), measure))
 
-    grids = [cell(resolution) for resolution in _RESOLUTIONS]
-    in_use = points.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(grid)) for grid in grids]).first()
-    return next(grid for grid, count in zip(grids, in_use) if count <= MAX_CELLS)
 
+def _squared_distance(point: Column, centre: Column) -> Column:
+    def difference(_: Column, ours: Column, theirs: Column) -> Column:
+        return F.coalesce(ours, F.lit(0.0)) - F.coalesce(theirs, F.lit(0.0))
 
-def _nearest(point: Column, centres: list[list[float]]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its number, ``cluster``."""
+    differences = F.map_values(F.map_zip_with(point, centre, difference))
+    return F.aggregate(differences, F.lit(0.0), lambda so_far, it: so_far + it * it)
 
-    def measure(centre: Column, number: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.array(*[F.lit(np.array(it)) for it in centres]), measure))
+def _literal(centres: list[Point]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<map<string, double>>")
 
 
-def _best_of_restarts(cells: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
+def _best_of_restarts(groups: _Groups, clusters: int) -> list[Point]:
+    axes = sorted(set().union(*groups.means.values()))
+    cells = np.array([[mean.get(axis, 0.0) for axis in axes] for mean in groups.means.values()])
+    weights = np.array([groups.members[number] for number in groups.means], float)
     random = np.random.default_rng(0)
     results = [
         _refine(cells, weights, _scattered_start(cells, weights, clusters, random))
         for _ in range(RESTARTS)
     ]
-    return min(results)[1]
+    return [{axis: it for axis, it in zip(axes, centre) if it} for centre in min(results)[1]]
 
 
 def _scattered_start(
