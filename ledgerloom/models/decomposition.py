@@ -6,6 +6,7 @@ holder and day, which bounds every group by the calendar; NumPy then solves each
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MEASURES = ("spend", "income")
 PARTS = ("trend", "weekly", "biweekly", "monthly", "yearly")
 
-# A pattern is fitted only when the holder's days are enough to tell it from the other parts.
+# A pattern is fitted only when the recorded days are enough to tell it from the other parts.
 _MIN_DAYS = {"trend": 0, "weekly": 14, "biweekly": 56, "monthly": 60, "yearly": 540}
 _DAYS_PER_YEAR = 365.25
 _YEARLY_HARMONICS = 3
@@ -31,6 +32,8 @@ _RIDGE = 0.05
 # Days beyond this quantile of the misfit are one-offs. They are pulled in before each fit.
 _ONE_OFF_QUANTILE = 0.99
 _FITS = 4
+# A mistyped year makes a calendar of millions of days, so the result is made in pieces.
+_DAYS_PER_BATCH = 10_000
 
 
 def seasonal_decomposition(ledger: DataFrame) -> DataFrame:
@@ -40,62 +43,82 @@ def seasonal_decomposition(ledger: DataFrame) -> DataFrame:
     `PARTS`, and ``<measure>_remainder``; these add up to the total. The biweekly part is what
     alternates from week to week, as many salaries do. ``recorded`` is false in months for which the
     holder has no row at all; those do not shape the fit.
+
+    ``fitted_parts`` names the parts that the holder's history is long enough to show. The others
+    are 0 because they are unknown, not because they are absent. ``trend_degree`` is that of the
+    trend's polynomial.
     """
     suffixes = ["", *[f"_{part}" for part in (*PARTS, "remainder")]]
     figures = [f"{measure}{suffix} double" for measure in MEASURES for suffix in suffixes]
-    schema = ", ".join(["holder_id bigint", "txn_date date", "recorded boolean", *figures])
+    ids = "holder_id bigint, txn_date date"
+    schema = ", ".join([ids, "recorded boolean, fitted_parts string, trend_degree int", *figures])
     days = daily_totals(ledger).withColumns({name: F.col(name).cast("double") for name in MEASURES})
     return days.groupBy("holder_id").applyInArrow(_decompose_holder, schema)
 
 
-def _decompose_holder(rows: pa.Table) -> pa.Table:
+def _decompose_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
     dates = rows["txn_date"].to_numpy().astype("datetime64[D]")
     calendar = np.arange(dates.min(), dates.max() + 1)
     recorded = np.isin(calendar.astype("datetime64[M]"), dates.astype("datetime64[M]"))
     observed = np.zeros((len(calendar), len(MEASURES)))
     observed[(dates - calendar[0]).astype(int)] = np.column_stack([rows[m] for m in MEASURES])
 
-    parts = _fit(_regressors(calendar), observed, recorded)
-    parts["remainder"] = observed - sum(parts.values())
-    columns = {
-        "holder_id": np.full(len(calendar), rows["holder_id"][0].as_py()),
-        "txn_date": calendar,
-        "recorded": recorded,
-    }
-    for index, measure in enumerate(MEASURES):
-        columns[measure] = observed[:, index]
-        columns |= {f"{measure}_{name}": values[:, index] for name, values in parts.items()}
-    return pa.table(columns)
-
-
-def _regressors(calendar: np.ndarray) -> dict[str, np.ndarray]:
-    """For each part, the curves from which it is mixed: a row per day and a column per curve."""
-    day = calendar.astype(int)
-    day_of_month = (calendar - calendar.astype("datetime64[M]")).astype(int)
-    # About one bend a year keeps the trend too stiff to follow the seasons.
-    degree = min(max(1, int(len(day) / _DAYS_PER_YEAR)), _MAX_TREND_DEGREE, len(day) - 1)
-    angles = np.outer(day, np.arange(1, _YEARLY_HARMONICS + 1)) * 2 * np.pi / _DAYS_PER_YEAR
-
-    def levels(position: np.ndarray, count: int) -> np.ndarray:
-        indicators = np.eye(count)[position]
-        return indicators - indicators.mean(axis=0)
-
-    curves = {
-        "trend": np.polynomial.legendre.legvander(np.linspace(-1, 1, len(day)), degree),
-        "weekly": levels(day % 7, 7),
-        "biweekly": np.eye(7)[day % 7] * np.where(day % 14 < 7, 1, -1)[:, None],
-        "monthly": levels(day_of_month, 31),
-        "yearly": np.hstack([np.cos(angles), np.sin(angles)]),
-    }
-    return {name: it if len(day) >= _MIN_DAYS[name] else it[:, :0] for name, it in curves.items()}
-
-
-def _fit(
-    regressors: dict[str, np.ndarray], observed: np.ndarray, recorded: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Each part's value on every day, for all measures at once."""
-    widths = [curves.shape[1] for curves in regressors.values()]
-    design, target = np.hstack(list(regressors.values()))[recorded], observed[recorded]
+    basis = _Basis(calendar, recorded)
+    weights = _fit(basis.curves(calendar[recorded]), observed[recorded])
+    for first in range(0, len(calendar), _DAYS_PER_BATCH):
+        some = slice(first, first + _DAYS_PER_BATCH)
+        days = calendar[some]
+        parts = {name: curves @ weights[name] for name, curves in basis.curves(days).items()}
+        parts["remainder"] = observed[some] - sum(parts.values())
+        columns = {
+            "holder_id": np.full(len(days), rows["holder_id"][0].as_py()),
+            "txn_date": days,
+            "recorded": recorded[some],
+            "fitted_parts": pa.repeat(",".join(basis.fitted), len(days)),
+            "trend_degree": np.full(len(days), basis.degree, np.int32),
+        }
+        for index, measure in enumerate(MEASURES):
+            columns[measure] = observed[some, index]
+            columns |= {f"{measure}_{name}": values[:, index] for name, values in parts.items()}
+        yield pa.record_batch(columns)
+
+
+class _Basis:
+    """The curves from which the parts are mixed, for one holder's calendar."""
+
+    def __init__(self, calendar: np.ndarray, recorded: np.ndarray) -> None:
+        self.fitted = [name for name in PARTS if recorded.sum() >= _MIN_DAYS[name]]
+        # About one bend a year keeps the trend too stiff to follow the seasons.
+        bends = max(1, int(recorded.sum() / _DAYS_PER_YEAR))
+        self.degree = min(bends, _MAX_TREND_DEGREE, len(calendar) - 1)
+        self._ends = calendar[[0, -1]].astype(int)
+        self._weekdays = np.bincount(calendar.astype(int) % 7, minlength=7) / len(calendar)
+        self._month_days = np.bincount(_day_of_month(calendar), minlength=31) / len(calendar)
+
+    def curves(self, days: np.ndarray) -> dict[str, np.ndarray]:
+        """For each part, a row per day and a column per curve; no columns if it is not fitted."""
+        day = days.astype(int)
+        angles = np.outer(day, np.arange(1, _YEARLY_HARMONICS + 1)) * 2 * np.pi / _DAYS_PER_YEAR
+        progress = np.interp(day, self._ends, [-1, 1])
+        curves = {
+            "trend": np.polynomial.legendre.legvander(progress, self.degree),
+            "weekly": np.eye(7)[day % 7] - self._weekdays,
+            "biweekly": np.eye(7)[day % 7] * np.where(day % 14 < 7, 1, -1)[:, None],
+            "monthly": np.eye(31)[_day_of_month(days)] - self._month_days,
+            "yearly": np.hstack([np.cos(angles), np.sin(angles)]),
+        }
+        return {name: it if name in self.fitted else it[:, :0] for name, it in curves.items()}
+
+
+def _day_of_month(days: np.ndarray) -> np.ndarray:
+    return (days - days.astype("datetime64[M]")).astype(int)
+
+
+def _fit(curves: dict[str, np.ndarray], target: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights of each part's curves, for all measures at once."""
+    widths = [it.shape[1] for it in curves.values()]
+    design = np.hstack(list(curves.values()))
     penalty = np.diag(np.r_[0.0, np.full(sum(widths) - 1, _RIDGE)])
     solver = np.linalg.inv(design.T @ design + penalty) @ design.T
 
@@ -104,5 +127,4 @@ def _fit(
         bound = np.quantile(np.abs(target - fitted), _ONE_OFF_QUANTILE, axis=0, method="lower")
         weights = solver @ np.clip(target, fitted - bound, fitted + bound)
         fitted = design @ weights
-    shares = np.split(weights, np.cumsum(widths)[:-1])
-    return {name: curves @ share for (name, curves), share in zip(regressors.items(), shares)}
+    return dict(zip(curves, np.split(weights, np.cumsum(widths)[:-1])))
