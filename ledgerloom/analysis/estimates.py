@@ -10,8 +10,8 @@ from ledgerloom.functions.money import AMOUNT
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A KLL sketch of this size misplaces a rank by under 0.02% of the rows, with 99% confidence.
-_QUANTILE_SKETCH_SIZE = 16_384
+# A KLL sketch of this size misplaces a rank by under 0.04% of the rows, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8192
 # An HLL sketch with 2 ** 14 registers has a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by at most 0.022% of all rows.
@@ -27,10 +27,16 @@ def spend_quantiles(ledger: DataFrame) -> DataFrame:
     """
     cents = (F.col("spend") * 100).cast("bigint")
     sketch = F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE)
-    groups = spending_rows(ledger).groupBy("category", "month_start")
-    estimated = groups.agg(
-        F.count("*").alias("txn_count"),
-        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
+    partial = (
+        spending_rows(ledger)
+        .withColumn("group", _merge_group())
+        .groupBy("category", "month_start", "group")
+        .agg(F.count("*").alias("txn_count"), sketch.alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    estimated = partial.groupBy("category", "month_start").agg(
+        F.sum("txn_count").alias("txn_count"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values()))).alias("cents"),
     )
     amounts = {
         name: (F.col("cents")[index].cast("decimal(18,0)") / 100).cast(AMOUNT)
@@ -43,7 +49,8 @@ def distinct_counts(ledger: DataFrame) -> DataFrame:
     """Distinct holders and payees per category and month, and over all time (null month)."""
     months = (
         payee_rows(ledger)
-        .groupBy("category", "month_start")
+        .withColumn("group", _merge_group())
+        .groupBy("category", "month_start", "group")
         .agg(
             F.count("*").alias("txn_count"),
             F.hll_sketch_agg("holder_id", _DISTINCT_SKETCH_BITS).alias("holders"),
@@ -70,7 +77,7 @@ def frequent_payees(ledger: DataFrame, min_share: float = 0.00175) -> DataFrame:
     tracked = F.lit(_TRACKED_PAYEES)
     partial = (
         payee_rows(ledger)
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("group", _merge_group())
         .groupBy("group")
         .agg(
             F.count("*").alias("rows"),
@@ -87,3 +94,7 @@ def frequent_payees(ledger: DataFrame, min_share: float = 0.00175) -> DataFrame:
     return merged.select(F.inline(leaders).alias("payee", "estimated_rows"), "total_rows").where(
         F.col("estimated_rows") >= min_share * F.col("total_rows")
     )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
