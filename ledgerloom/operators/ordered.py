@@ -7,11 +7,15 @@ two are combined. The results are exactly those of the plain window.
 A ``block`` expression must never decrease along the sort order, and the keys must not be null.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.scratch import checkpoint
+
 POSITIONS_PER_BLOCK_BITS = 16
 DOLLARS_PER_BLOCK = 500
 
@@ -24,6 +28,26 @@ def position_block(position: str, bits: int = POSITIONS_PER_BLOCK_BITS) -> Colum
     return F.shiftright(position, bits)
 
 
+def sorted_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows and checkpoint them, with each one's ``stretch`` and its ``place`` there.
+
+    Finding the ranges reads ``rows`` once more: stage costly ones.
+    """
+    # The input partition breaks ties, so that even wholly equal rows can go to different tasks.
+    ordered = rows.withColumn("stretch", F.spark_partition_id()).sort(*order, "stretch")
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return checkpoint(ordered.withColumns({"stretch": F.spark_partition_id(), "place": place}))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Sort all rows and number them from 0 in a new column. Also tells how many there are."""
+    placed = sorted_in_ranges(rows, order)
+    sizes = dict(placed.groupBy("stretch").count().collect())
+    firsts = [0, *accumulate(sizes.get(it, 0) for it in range(max(sizes, default=0) + 1))]
+    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), F.col("stretch"))
+    return placed.withColumn(name, first + F.col("place")).drop("stretch", "place"), firsts[-1]
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -88,6 +112,34 @@ def with_previous(
     )
 
 
+def with_nearest(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
+) -> DataFrame:
+    """For each named value, add the nearest that is not null in earlier and in later rows.
+
+    The new columns are called ``<name>``, ``<name>_before`` and ``<name>_after``.
+    """
+    blocked = _with_block(rows, block).withColumns(dict(values))
+    inside = Window.partitionBy(*keys, "block").orderBy(order)
+    across = Window.partitionBy(*keys).orderBy("block")
+
+    edges, outside, nearest = [], [], {}
+    for name in values:
+        position = F.when(F.col(name).isNotNull(), F.col(order))
+        for side, shift, edge in [("before", "lag", F.max_by), ("after", "lead", F.min_by)]:
+            result = f"{name}_{side}"
+            edges.append(edge(name, position).alias(result))
+            outside.append(F.expr(f"{shift}({result}) IGNORE NULLS").over(across).alias(result))
+            nearest[result] = F.expr(f"{shift}({name}) IGNORE NULLS").over(inside)
+    handovers = blocked.groupBy(*keys, "block").agg(*edges)
+    return (
+        blocked.withColumns(nearest)
+        .join(handovers.select(*keys, "block", F.struct(*outside).alias("far")), [*keys, "block"])
+        .withColumns({result: F.coalesce(result, f"far.{result}") for result in nearest})
+        .drop("block", "far")
+    )
+
+
 def amount_distribution(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """The exact distribution of an amount: one row per group and distinct value.
 
@@ -124,4 +176,5 @@ def distribution_stddev(amount: str) -> Column:
 def _with_block(rows: DataFrame, block: Column) -> DataFrame:
     # For a nullable block Spark would add a null filter to just one of the two branches that read
     # these rows, and could then no longer share the input's shuffle between them.
-    return rows.withColumn("block", F.coalesce(block, F.lit(0)))
+    is_nullable = rows.select(block).schema[0].nullable
+    return rows.withColumn("block", F.coalesce(block, F.lit(0)) if is_nullable else block)
