@@ -1,11 +1,13 @@
 """What holders spend their money on, and how they compare with each other."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.totals import monthly_category_spend, spending_rows
-from ledgerloom.functions.entries import DEFAULT_CATEGORY
-from ledgerloom.functions.money import ratio, total
+from ledgerloom.functions.entries import DEFAULT_CATEGORY, WITHDRAW, category, has_type
+from ledgerloom.functions.money import TOTAL, ratio, total
 from ledgerloom.ledger.transfers import internal_entries, refunded_charges
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.ordered import amount_distribution, distribution_median
@@ -24,22 +26,21 @@ def spending_by_category(ledger: DataFrame) -> DataFrame:
 
 
 def net_spending_by_category(ledger: DataFrame) -> DataFrame:
-    """Each holder's spending per category, less what was ``moved`` to own accounts or refunded."""
-    moved = internal_entries(ledger).select("entry_id", F.lit("moved").alias("undone"))
-    refunded = refunded_charges(ledger).select(
-        F.col("charge_id").alias("entry_id"), F.lit("refunded").alias("undone")
-    )
-    undone, spend = F.col("undone"), F.col("spend")
-    return (
-        spending_rows(ledger)
-        .join(moved.unionByName(refunded), "entry_id", "left")
-        .groupBy("holder_id", "category")
-        .agg(
-            total(spend).alias("spend"),
-            *[total(F.when(undone == how, spend)).alias(how) for how in ("moved", "refunded")],
-            total(F.when(undone.isNull(), spend)).alias("net_spend"),
-        )
-    )
+    """Each holder's spending per category, less what was ``moved`` to own accounts or refunded.
+
+    The matches carry their category and are summed and subtracted, so no entry is joined to them.
+    """
+    ledger, keys = ledger.withColumn("category", category()), ["holder_id", "category"]
+    sources = {
+        "spend": spending_rows(ledger),
+        "moved": internal_entries(ledger, ["category"]).where(has_type(WITHDRAW)),
+        "refunded": refunded_charges(ledger, carried=["category"]),
+    }
+    amounts = [rows.select(*keys, F.abs("amount").alias(name)) for name, rows in sources.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), amounts)
+    totals = stacked.groupBy(*keys).agg(*[total(name).alias(name) for name in sources])
+    net_spend = F.col("spend") - F.col("moved") - F.col("refunded")
+    return totals.withColumn("net_spend", net_spend.cast(TOTAL))
 
 
 def top_categories(ledger: DataFrame, count: int = 3) -> DataFrame:

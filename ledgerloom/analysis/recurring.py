@@ -1,5 +1,7 @@
 """Money that comes and goes on a schedule: bills, their prices, and income."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,14 @@ def recurring_payments(ledger: DataFrame) -> DataFrame:
 
 
 def price_changes(ledger: DataFrame) -> DataFrame:
-    """The days on which a monthly payment went from one steady price to another."""
+    """The days on which a monthly payment went from one steady price to another.
+
+    A price is steady once it has been paid twice in a row, so a one-off or a hold is no change.
+    """
     in_order = Window.partitionBy(*_SERIES).orderBy("txn_date")
     new, old = F.col("amount"), F.lag("amount").over(in_order)
     was_steady = old == F.lag("amount", 2).over(in_order)
-    stays = F.coalesce(F.lead("amount").over(in_order), new) == new
+    stays = F.lead("amount").over(in_order) == new
     days = _days_of_monthly_payments(ledger).select(
         *_SERIES,
         F.col("txn_date").alias("changed_on"),
@@ -52,23 +57,27 @@ def price_changes(ledger: DataFrame) -> DataFrame:
     return days.where("is_change").drop("is_change")
 
 
-def next_bills(ledger: DataFrame) -> DataFrame:
-    """When each monthly payment is next due, as seen from its holder's last ledger day.
+def next_bills(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
+    """When each monthly payment is next due, as seen on a day: by default the ledger's last.
 
-    It is ``upcoming`` while a monthly gap can still hold, ``missed`` for one more such gap, and
-    ``ended`` after that.
+    It is ``upcoming`` while a monthly gap can still hold. After that it is ``holder_left`` if the
+    holder has had no row at all for so long, else ``missed`` for one more gap, and then ``ended``.
     """
     longest_gap = CADENCES["monthly"][1]
-    last_days = ledger.groupBy("holder_id").agg(F.max("txn_date").alias("as_of"))
-    waited = F.datediff("as_of", "last_date")
+    if as_of:
+        ledger = ledger.where(F.col("txn_date") <= as_of)
+    last_days = checkpoint(ledger.groupBy("holder_id").agg(F.max("txn_date").alias("last_seen")))
+    today = F.lit(as_of or last_days.agg(F.max("last_seen")).first()[0]).cast("date")
+    waited = F.datediff(today, "last_date")
     status = (
         F.when(waited < longest_gap, "upcoming")
+        .when(F.datediff(today, "last_seen") >= longest_gap, "holder_left")
         .when(waited < 2 * longest_gap, "missed")
         .otherwise("ended")
     )
     return salted_join(checkpoint(recurring_payments(ledger)), last_days, ["holder_id"]).select(
         *_SERIES,
-        "as_of",
+        today.alias("as_of"),
         F.add_months("last_date", 1).alias("due_date"),
         F.col("typical_spend").alias("expected_spend"),
         status.alias("status"),

@@ -3,7 +3,9 @@
 Entries are matched by their position in a sorted group, never by comparing each with each.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_payee, has_type, payee
@@ -18,11 +20,12 @@ MAX_REFUND_LAG_DAYS = 90
 _SAME_MOVEMENT = ["holder_id", "txn_date", "amount"]
 
 
-def own_transfers(ledger: DataFrame) -> DataFrame:
+def own_transfers(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Pairs of a withdrawal and a deposit of one holder, day and amount on different accounts.
 
     The first withdrawal goes with the first deposit, the second with the second, and so on. One
-    aggregation finds every first pair. Only the rare groups with more pairs are sorted.
+    aggregation finds every first pair. Only the rare groups with more pairs are sorted. The
+    ``carried`` columns of the withdrawal come along.
     """
     is_movement = has_type(WITHDRAW, DEPOSITS) & (F.col("amount") != 0)
     movements = ledger.where(is_movement & F.col("account_id").isNotNull()).select(
@@ -32,11 +35,12 @@ def own_transfers(ledger: DataFrame) -> DataFrame:
         "txn_date",
         F.abs("amount").alias("amount"),
         has_type(WITHDRAW).alias("outgoing"),
+        *carried,
     )
     groups = movements.groupBy(*_SAME_MOVEMENT).agg(
         F.count("*").alias("count"),
         F.least(F.count_if("outgoing"), F.count_if(~F.col("outgoing"))).alias("pairs"),
-        *_first_pair(),
+        *_first_pair(carried),
     )
     groups = checkpoint(groups.where(F.col("count") > 1))
     crowded = groups.where(F.col("pairs") > 1).select(*_SAME_MOVEMENT)
@@ -48,13 +52,15 @@ def own_transfers(ledger: DataFrame) -> DataFrame:
         values={"entries": F.lit(1)},
     )
     later = numbered.where(F.col("entries_before") > 0).groupBy(*_SAME_MOVEMENT, "entries_before")
-    pairs = groups.unionByName(later.agg(*_first_pair()), allowMissingColumns=True)
+    pairs = groups.unionByName(later.agg(*_first_pair(carried)), allowMissingColumns=True)
     return pairs.where(F.col("from_account") != F.col("to_account")).select(
-        "withdraw_id", "deposit_id", *_SAME_MOVEMENT, "from_account", "to_account"
+        "withdraw_id", "deposit_id", *_SAME_MOVEMENT, "from_account", "to_account", *carried
     )
 
 
-def funded_payments(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS) -> DataFrame:
+def funded_payments(
+    ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS, carried: Sequence[str] = ()
+) -> DataFrame:
     """The card payments that follow a withdrawal of the same amount, each with that withdrawal."""
     matches = match_to_latest_cause(
         ledger.withColumn("size", F.abs("amount")),
@@ -62,6 +68,7 @@ def funded_payments(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS)
         is_cause=has_type(WITHDRAW),
         is_effect=_is_card_payment(),
         max_lag_days=max_lag_days,
+        carried=carried,
     )
     return matches.select(
         F.col("effect_id").alias("payment_id"),
@@ -70,6 +77,7 @@ def funded_payments(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_DAYS)
         F.col("cause_id").alias("withdraw_id"),
         F.col("cause_date").alias("withdrawn_on"),
         "lag_days",
+        *carried,
     )
 
 
@@ -85,43 +93,68 @@ def card_payment_matches(ledger: DataFrame, max_lag_days: int = MAX_PAYMENT_LAG_
     return payments.join(funded, "payment_id", "left")
 
 
-def refunded_charges(ledger: DataFrame, max_lag_days: int = MAX_REFUND_LAG_DAYS) -> DataFrame:
-    """The card charges that their payee later paid back in full to the same card."""
-    on_cards = ledger.where(has_type(CREDIT) & has_payee() & F.col("account_id").isNotNull())
-    matches = match_to_latest_cause(
-        on_cards.withColumns({"payee": payee(), "size": F.abs("amount")}),
-        keys=["holder_id", "account_id", "payee", "size"],
-        is_cause=F.col("amount") > 0,
-        is_effect=F.col("amount") < 0,
-        max_lag_days=max_lag_days,
+def refunded_charges(
+    ledger: DataFrame, max_lag_days: int = MAX_REFUND_LAG_DAYS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The card charges that their payee later paid back in full to the same card.
+
+    Each refund undoes the latest equal charge that no earlier refund has undone. Charges and
+    refunds thus pair up like brackets, by how many charges are open. The ``carried`` columns of the
+    charge come along.
+    """
+    series, is_refund = ["holder_id", "account_id", "payee", "size"], F.col("is_refund")
+    is_card_row = has_type(CREDIT) & has_payee() & F.col("account_id").isNotNull()
+    rows = ledger.where(is_card_row & (F.col("amount") != 0)).withColumns(
+        {"payee": payee(), "size": F.abs("amount"), "is_refund": F.col("amount") < 0}
     )
-    return matches.select(
-        F.col("effect_id").alias("refund_id"),
-        F.col("cause_id").alias("charge_id"),
-        "holder_id",
-        "account_id",
-        "payee",
-        F.col("size").alias("amount"),
-        F.col("cause_date").alias("charged_on"),
-        "lag_days",
+    refunded = checkpoint(rows.where(is_refund).select(*series).distinct())
+    entry = F.struct("txn_date", "is_refund", "entry_id", *carried).alias("entry")
+    relevant = rows.join(refunded, series, "left_semi").select(*series, entry)
+    counted = running_sums(
+        checkpoint(relevant).select("*", "entry.*"),
+        keys=series,
+        order="entry",
+        block=F.struct("txn_date", "is_refund", position_block("entry_id")),
+        values={"open": F.when(is_refund, -1).otherwise(1)},
     )
+    level = F.col("open_before") - is_refund.cast("int")
+    charge = F.lag("entry").over(Window.partitionBy(*series, level).orderBy("entry"))
+    return (
+        counted.withColumn("charge", charge)
+        .withColumn("lag_days", F.datediff("txn_date", "charge.txn_date"))
+        .where(is_refund & (F.col("lag_days") <= max_lag_days))
+        .select(
+            F.col("entry_id").alias("refund_id"),
+            F.col("charge.entry_id").alias("charge_id"),
+            *series[:-1],
+            F.col("size").alias("amount"),
+            F.col("charge.txn_date").alias("charged_on"),
+            "lag_days",
+            *[F.col("charge")[name].alias(name) for name in carried],
+        )
+    )
+
 
+def internal_entries(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The bank entries that are one side of an own transfer or pay a card bill, once each.
 
-def internal_entries(ledger: DataFrame) -> DataFrame:
-    """The bank entries that are one side of an own transfer or pay a card bill, once each."""
+    They come with the ``carried`` columns of the withdrawal.
+    """
     sides = [F.col("withdraw_id").alias(WITHDRAW), F.col("deposit_id").alias(DEPOSITS)]
-    transfers = own_transfers(ledger).unpivot(_SAME_MOVEMENT, sides, "txn_type", "entry_id")
-    bill_payments = funded_payments(ledger).select(
+    pairs = own_transfers(ledger, carried)
+    transfers = pairs.unpivot([*_SAME_MOVEMENT, *carried], sides, "txn_type", "entry_id")
+    bill_payments = funded_payments(ledger, carried=carried).select(
         "holder_id",
         F.col("withdrawn_on").alias("txn_date"),
         "amount",
         F.lit(WITHDRAW).alias("txn_type"),
         F.col("withdraw_id").alias("entry_id"),
+        *carried,
     )
     return transfers.unionByName(bill_payments).distinct()
 
 
-def _first_pair() -> list[Column]:
+def _first_pair(carried: Sequence[str]) -> list[Column]:
     """Aggregates: the id and account of the first withdrawal and of the first deposit."""
     withdrawal = F.when(F.col("outgoing"), F.col("entry_id"))
     deposit = F.when(~F.col("outgoing"), F.col("entry_id"))
@@ -130,6 +163,7 @@ def _first_pair() -> list[Column]:
         F.min(deposit).alias("deposit_id"),
         F.min_by("account_id", withdrawal).alias("from_account"),
         F.min_by("account_id", deposit).alias("to_account"),
+        *[F.min_by(name, withdrawal).alias(name) for name in carried],
     ]
 
 

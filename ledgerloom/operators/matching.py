@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def match_to_latest_cause(
-    rows: DataFrame, keys: Sequence[str], is_cause: Column, is_effect: Column, max_lag_days: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    is_cause: Column,
+    is_effect: Column,
+    max_lag_days: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Pair effects with causes of the same key that are dated at most ``max_lag_days`` earlier.
 
@@ -15,13 +20,16 @@ def match_to_latest_cause(
     the least ``entry_id``. So only the first cause and the first effect of a ``txn_date`` can ever
     match, and the search runs over one row per key and day, however many entries there are.
 
-    Returns the keys, ``effect_id``, ``cause_id``, ``cause_date`` and ``lag_days``.
+    Returns the keys, ``effect_id``, ``cause_id``, ``cause_date``, ``lag_days`` and the ``carried``
+    columns of the cause, which must not be null.
     """
+    cause = F.when(is_cause, F.col("entry_id"))
     days = (
         rows.where(is_cause | is_effect)
         .groupBy(*keys, "txn_date")
         .agg(
-            F.min(F.when(is_cause, F.col("entry_id"))).alias("first_cause"),
+            F.min(cause).alias("first_cause"),
+            *[F.min_by(name, cause).alias(name) for name in carried],
             F.min(F.when(is_effect, F.col("entry_id"))).alias("effect_id"),
         )
     )
@@ -37,8 +45,10 @@ def match_to_latest_cause(
             "cause_id": F.last("first_cause", ignorenulls=True).over(to_today),
             "cause_date": F.max(day_of("first_cause")).over(to_today),
             "last_effect": F.max(day_of("effect_id")).over(to_yesterday),
+            **{name: F.last(name, ignorenulls=True).over(to_today) for name in carried},
         }
     ).withColumn("lag_days", F.datediff("txn_date", "cause_date"))
     is_free = F.col("last_effect").isNull() | (F.col("last_effect") < F.col("cause_date"))
     is_match = F.col("effect_id").isNotNull() & (F.col("lag_days") <= max_lag_days) & is_free
-    return searched.where(is_match).select(*keys, "effect_id", "cause_id", "cause_date", "lag_days")
+    found = ["effect_id", "cause_id", "cause_date", "lag_days"]
+    return searched.where(is_match).select(*keys, *found, *carried)
