@@ -1,47 +1,64 @@
 """Where ledgers are kept, and reading any of them for analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.ledger.build import ENTRY_COLUMNS, ENTRY_SCHEMA
+from ledgerloom.ledger.build import ENTRY_SCHEMA
 from ledgerloom.sources.csv_files import read_csv, read_header
-from ledgerloom.sources.incremental import IncrementalTable, by_month
+from ledgerloom.sources.incremental import IncrementalTable, by_month, read_current
 from ledgerloom.sources.outputs import Output
-from ledgerloom.sources.tables import has_table, read_table
+from ledgerloom.sources.tables import SCHEMAS, has_table, read_as_stored, read_table
 
 # The name of the output in which jobs publish a ledger as CSV.
 LEDGER_CSV = "ledger"
+# What a written ledger keeps for the analyses, beyond the columns that its job returns.
+ENTRY_IDS = ("account_id", "entry_id")
 
 
 def ledger_table(spark: SparkSession, folder: str) -> IncrementalTable:
     """The table that the monthly refresh keeps in its output folder."""
-    schema = f"{ENTRY_SCHEMA}, origin string"
-    return IncrementalTable(spark, f"{folder}/ledger_table", schema, by_month("txn_date"))
+    schema = f"{ENTRY_SCHEMA}, origin string, account_id bigint, entry_id bigint"
+    day = ["holder_id", "txn_date"]
+    return IncrementalTable(spark, f"{folder}/ledger_table", schema, by_month("txn_date"), day)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``ledger_history``, or else the ledger that a job has written to the folder.
 
-    A job's ledger merges a holder's accounts, so its ``account_id`` is null. Its ``entry_id`` is
-    the row's position in the files.
+    A written ledger that lacks one of the table's columns is refused, since reading that as null
+    would silently change what the analyses find.
     """
     if has_table(spark, folder, "ledger_history"):
         return read_table(spark, folder, "ledger_history")
-    return _written_ledger(spark, folder).select(
-        F.monotonically_increasing_id().alias("entry_id"),
-        "holder_id",
-        F.lit(None).cast("bigint").alias("account_id"),
-        *ENTRY_COLUMNS[1:],
-    )
-
-
-def _written_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    table = ledger_table(spark, folder)
-    if table.exists():
-        return table.read()
-    version = Output(spark, f"{folder}/{LEDGER_CSV}").current()
-    if version is None:
+    return read_written_ledger(spark, folder)
+
+
+def read_complete_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_ledger`, which also refuses a table ``ledger_history`` that lacks a column."""
+    if has_table(spark, folder, "ledger_history"):
+        _require_columns(read_as_stored(spark, folder, "ledger_history"), folder)
+    return read_ledger(spark, folder)
+
+
+def read_written_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger that a job has written to the folder, with the columns of ``ledger_history``."""
+    schema = StructType.fromDDL(SCHEMAS["ledger_history"])
+    table, exported = ledger_table(spark, folder), Output(spark, f"{folder}/{LEDGER_CSV}").current()
+    if version := table.output.current():
+        rows = read_current(spark, table.output.path) if version.parts else table.read()
+    elif exported:
+        header = read_header(spark, exported.folder) or schema.names
+        declared = {field.name: field.dataType for field in schema}
+        fields = [StructField(name, declared.get(name, StringType())) for name in header]
+        rows = read_csv(spark, exported.folder, StructType(fields))
+    else:
         raise FileNotFoundError(f"{folder} has neither ledger_history.parquet nor a job's ledger")
-    derived = read_header(spark, version.folder)[len(ENTRY_COLUMNS) :]
-    schema = ", ".join([ENTRY_SCHEMA, *[f"{name} string" for name in derived]])
-    return read_csv(spark, version.folder, schema)
+    _require_columns(rows, folder)
+    return rows.select(*schema.names)
+
+
+def _require_columns(ledger: DataFrame, folder: str) -> None:
+    """Raise an error that names the columns of ``ledger_history`` which a stored ledger lacks."""
+    wanted = StructType.fromDDL(SCHEMAS["ledger_history"]).names
+    if absent := [name for name in wanted if name not in ledger.columns]:
+        raise ValueError(f"the ledger in {folder} lacks the columns {', '.join(absent)}")

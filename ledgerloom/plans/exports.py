@@ -1,38 +1,26 @@
 """From saved pages to exported CSV statements.
 
-An export lies in ``<output_dir>/<banking or credit>/institution=<name>/<version>/``. It has a
-folder for each account, and for cards for each pull, with just the statement's columns::
-
-    holder_id=7/account_id=70/pull=700_20240714_to_20240418/part-....csv
-
-No file system copes with a folder for each of millions of accounts. Beyond ``max_folders`` the
-accounts therefore share ``bucket=<n>`` folders, and the ids follow the statement's columns inside
-the files. `read_exported_account` and the ledger job read both forms alike.
+An export lies in ``<output_dir>/<banking or credit>/institution=<name>/<version>/``. Its CSV files
+have just the statement's columns, however many accounts there are. An index beside them tells the
+file and the records of each pull, with its holder, account and date label; see `indexed_csv`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import date_span_label
-from ledgerloom.operators.balancing import salted_join
+from ledgerloom.functions.csv_text import split_fields
+from ledgerloom.functions.text import date_span_label, empty_to_null
 from ledgerloom.plans.job import Job
-from ledgerloom.sources import filesystem
-from ledgerloom.sources.csv_files import (
-    is_bucketed,
-    read_bucketed_csv,
-    read_csv,
-    write_bucketed_csv,
-    write_sorted_csv,
-)
+from ledgerloom.sources.indexed_csv import read_index, read_runs, write_indexed_csv
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.tables import read_table
+from ledgerloom.statements.cleaning import txn_date
 from ledgerloom.statements.institutions import BANK_A, BANK_B, CARD
 from ledgerloom.statements.layouts import LAYOUTS, Layout
 from ledgerloom.statements.pages import parse_pages, skipped_rows, statement_rows
-from ledgerloom.statements.pulls import summarize_pulls
 
-MAX_FOLDERS = 5_000
+_PULL = ["institution", "holder_id", "account_id", "pull_id"]
 
 
 def export_bank_a_statements(
@@ -57,11 +45,7 @@ def export_card_statements(
 
 
 def export_statements(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    institution: str,
-    max_folders: int = MAX_FOLDERS,
+    spark: SparkSession, data_dir: str, output_dir: str | None, institution: str
 ) -> DataFrame:
     """Export one institution's pages for all accounts, report what was skipped, return the rows."""
     job, layout = Job(spark, f"export-{institution}", output_dir), LAYOUTS[institution]
@@ -69,7 +53,7 @@ def export_statements(
 
     def export() -> DataFrame:
         rows = stage(statement_rows(parsed, layout))
-        publish_statements(job, rows, layout, max_folders)
+        publish_statements(job, rows, layout)
         return rows.drop("institution")
 
     rows, _ = job.run_together(
@@ -78,33 +62,16 @@ def export_statements(
     return rows
 
 
-def publish_statements(
-    job: Job, rows: DataFrame, layout: Layout, max_folders: int = MAX_FOLDERS
-) -> None:
+def publish_statements(job: Job, rows: DataFrame, layout: Layout) -> None:
     """Write statement rows as CSV under the layout's header, each pull's rows in their order."""
     header = [F.col(name).alias(title) for name, title in layout.columns.items()]
-    ids, order = list(_id_columns(layout)), ["pull_id", "row_no"]
 
     def write(folder: str) -> None:
-        is_card = layout.institution == CARD
-        folders = rows.select("pull_id" if is_card else "account_id").distinct().count()
-        labelled = _with_pull_label(rows) if is_card else rows
-        if folders <= max_folders:
-            # Creating the files takes longer than filling them, so all cores should take part.
-            cores = job.spark.sparkContext.defaultParallelism
-            write_sorted_csv(labelled, folder, order, header, partition_by=ids, tasks=cores)
-        else:
-            write_bucketed_csv(labelled, folder, "account_id", order, [*header, *ids])
+        write_indexed_csv(rows, folder, _PULL, "row_no", header, _labelled_runs)
 
     job.publish(_export_name(layout), write)
 
 
-def export_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    """The folders of the current exports under ``output_dir``, one per exported institution."""
-    outputs = [Output(spark, f"{output_dir}/{_export_name(it)}") for it in LAYOUTS.values()]
-    return [version.folder for output in outputs if (version := output.current())]
-
-
 def read_exported_account(
     spark: SparkSession,
     output_dir: str,
@@ -112,34 +79,43 @@ def read_exported_account(
     account_id: int,
     pull_id: int | None = None,
 ) -> DataFrame:
-    """One account's exported rows as text. For a card, ``pull_id`` narrows them to one pull."""
+    """The exported rows of one account, or of one of its pulls, as text; null where empty.
+
+    They come with ``pull_id``, ``row_no`` and the pull's ``label``: the dates of its first and
+    last row.
+    """
     layout = LAYOUTS[institution]
     export = Output(spark, f"{output_dir}/{_export_name(layout)}").folder()
-    titles = list(layout.columns.values())
-    columns = dict.fromkeys(titles, "string") | _id_columns(layout)
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    if is_bucketed(spark, export):
-        rows = read_bucketed_csv(spark, export, schema, "account_id", account_id)
-    else:
-        folders = filesystem.find(spark, f"{export}/holder_id=*/account_id={account_id}")
-        rows = read_csv(spark, folders, schema, base_folder=export)
+    wanted = read_index(spark, export).where(F.col("account_id") == account_id)
     if pull_id is not None:
-        rows = rows.where(F.col("pull").startswith(f"{pull_id}_"))
-    return rows.select(*titles)
+        wanted = wanted.where(F.col("pull_id") == pull_id)
+    each_record = F.posexplode("records").alias("place", "record")
+    records = read_runs(wanted, export).select("*", each_record)
+    titles = enumerate(layout.columns.values())
+    return records.withColumn("fields", split_fields("record")).select(
+        "pull_id",
+        (F.col("first_row_no") + F.col("place")).alias("row_no"),
+        "label",
+        *[empty_to_null(F.get("fields", index)).alias(title) for index, title in titles],
+    )
 
 
 def _export_name(layout: Layout) -> str:
     return f"{layout.folder}/institution={layout.institution}"
 
 
-def _id_columns(layout: Layout) -> dict[str, str]:
-    account = {"holder_id": "bigint", "account_id": "bigint"}
-    return account | {"pull": "string"} if layout.institution == CARD else account
-
-
-def _with_pull_label(rows: DataFrame) -> DataFrame:
-    """Add ``pull``: the pull's id and the dates of its first and last row."""
-    span = date_span_label("first_date", "last_date", unknown="undated")
-    label = F.concat_ws("_", "pull_id", span).alias("pull")
-    labels = summarize_pulls(rows, ["pull_id"]).select("pull_id", label)
-    return salted_join(rows, labels, ["pull_id"])
+def _labelled_runs(runs: GroupedData, *extent: Column) -> DataFrame:
+    """Add to each run its ``first_row_no`` and the ``label`` of its whole pull."""
+    summary = runs.agg(
+        *extent,
+        F.min("row_no").alias("first_row_no"),
+        F.min_by(txn_date(), "row_no").alias("first_date"),
+        F.max_by(txn_date(), "row_no").alias("last_date"),
+    )
+    of_pull = Window.partitionBy("pull_id")
+    dates = {
+        "first_date": F.min_by("first_date", "first_row_no").over(of_pull),
+        "last_date": F.max_by("last_date", "first_row_no").over(of_pull),
+    }
+    label = date_span_label(*dates, unknown="undated")
+    return summary.withColumns(dates).withColumn("label", label).drop(*dates)

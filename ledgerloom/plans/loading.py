@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.exports import export_folders
 from ledgerloom.plans.job import Job
-from ledgerloom.sources.csv_files import read_statement_folder
 from ledgerloom.sources.scratch import stage
+from ledgerloom.sources.statement_folders import read_statement_folder
 from ledgerloom.sources.tables import has_table, read_table, read_tables
 from ledgerloom.statements import files
 from ledgerloom.statements.cleaning import ROW_KEY, pool, with_first_problem
@@ -20,7 +19,7 @@ def read_statement_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     if has_table(spark, input_dir, "statement_files"):
         return read_table(spark, input_dir, "statement_files")
-    return read_statement_folder(spark, *(export_folders(spark, input_dir) or [input_dir]))
+    return read_statement_folder(spark, input_dir)
 
 
 def report_file_problems(job: Job, records: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""CSV files: lossless writing and reading of tables, and folders of statement files."""
+"""CSV files: lossless writing and reading of tables."""
 
 import math
 import uuid
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import filesystem
-from ledgerloom.sources.tables import BYTES_PER_BATCH, arriving_files
 
 # A file that may hold line breaks inside values cannot be split between tasks when it is read.
 ROWS_PER_FILE = 500_000
@@ -24,7 +23,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -39,20 +37,17 @@ def write_sorted_csv(
     order: Sequence[str],
     columns: Sequence[Column | str] | None = None,
     partition_by: Sequence[str] = (),
-    tasks: int | None = None,
 ) -> None:
     """Write CSV whose files, taken by name within each subfolder, list the rows in order.
 
     Tasks get ranges of the whole sort key, so a subfolder is usually one file, yet a huge one is
     still written by many tasks. Finding the ranges reads ``rows`` once more: stage costly ones.
-    Unless ``tasks`` is given, Spark chooses their number from the size of the rows.
     """
     columns = columns or rows.columns
     # The input partition breaks ties, so that even wholly equal rows can go to different tasks.
     key = [*partition_by, *order, "input_partition"]
     rows = rows.withColumn("input_partition", F.spark_partition_id())
-    ranges = rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
-    arranged = ranges.sortWithinPartitions(*key)
+    arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
     write_csv(arranged.select(*partition_by, *columns), folder, partition_by)
 
 
@@ -97,11 +92,6 @@ def write_bucketed_csv(
     filesystem.create_text(rows.sparkSession, f"{folder}/{_BUCKET_COUNT_FILE}", str(buckets))
 
 
-def is_bucketed(spark: SparkSession, folder: str) -> bool:
-    """Whether `write_bucketed_csv` wrote the folder."""
-    return filesystem.exists(spark, f"{folder}/{_BUCKET_COUNT_FILE}")
-
-
 def read_bucketed_csv(
     spark: SparkSession, folder: str, schema: str, key: str, value: int
 ) -> DataFrame:
@@ -112,42 +102,5 @@ def read_bucketed_csv(
     return rows.where(in_bucket & (F.col(key) == value)).drop("bucket")
 
 
-def read_statement_folder(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every ``.csv`` file below the folders, one row per file like the table ``statement_files``.
-
-    The ids come from the path, as in
-    ``institution=card/holder_id=7/account_id=70/pull_id=700.csv``. Any other file name gives a pull
-    id derived from the path, and a file without an institution counts as a bank's. A holder or
-    account that the path lacks is null. Spark does not list files of zero bytes.
-    """
-    texts = spark.read.format("text").options(**_WHOLE_FILES).load([str(f) for f in folders])
-    return _as_statement_files(texts)
-
-
-def stream_statement_folder(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """`read_statement_folder` as a stream that delivers each file once, as it lands."""
-    reader = arriving_files(spark, bytes_per_batch).format("text")
-    return _as_statement_files(reader.options(**_WHOLE_FILES).load(str(folder)))
-
-
 def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(buckets))
-
-
-def _as_statement_files(texts: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-
-    def number(pattern: str) -> Column:
-        return F.regexp_extract(path, pattern, 1).try_cast("bigint")
-
-    return texts.select(
-        F.coalesce(number(r"/pull_id=([0-9]+)\.csv\z"), F.xxhash64(path)).alias("pull_id"),
-        number("/holder_id=(-?[0-9]+)/").alias("holder_id"),
-        number("/account_id=(-?[0-9]+)/").alias("account_id"),
-        F.regexp_extract(path, "/institution=([^/]+)/", 1).alias("institution"),
-        F.col("_metadata.file_modification_time").alias("pulled_at"),
-        F.col("value").alias("csv_text"),
-        path.alias("file"),
-    )

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Where a path lies within its file system, without that one's name."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)
@@ -22,10 +28,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

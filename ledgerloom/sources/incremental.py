@@ -1,7 +1,7 @@
-"""Parquet tables that take upserts and appends, touching only the months that change."""
+"""Parquet tables that take upserts and appends, touching only the partitions that change."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,12 @@ from ledgerloom.sources.scratch import checkpoint_and_measure
 
 # A partition that has been appended to this often is rewritten in one piece.
 MAX_APPENDS = 16
+# A period is cut into more hash buckets when they have grown beyond this size on average.
+BUCKET_BYTES = 64 * 1024**2
+
+# A partition's number is its period plus this many times its bucket. The buckets of a period form
+# a binary tree: 0 is the whole, 1 and 2 are its halves, 3 to 6 its quarters, and so on.
+_PERIODS = 1_000_000
 
 
 class Change(NamedTuple):
@@ -30,46 +36,47 @@ Rows = DataFrame | Change
 class IncrementalTable:
     """A partitioned table in which every change becomes visible at once, or not at all.
 
-    ``partition`` is an integer expression over the key columns with few distinct values, such as
-    a month. A change reads and rewrites just the partitions that its rows fall into. A change
-    given the ``label`` of the one before it is skipped, so a replayed batch is not counted twice.
+    ``period`` is an integer expression over the key columns with few distinct values, such as a
+    month. As a period grows it is cut into buckets by a hash of the key columns ``bucket_by``. A
+    change reads and rewrites just the buckets that its rows fall into, so it costs what its own
+    size costs. A change given the ``label`` of the one before it is skipped, so a replayed batch is
+    not counted twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Column, bucket_by: Sequence[str]
+    ) -> None:
         self.spark = spark
         self.output = Output(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition
+        self.period = period
+        self.bucket_by = bucket_by
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written."""
         return self.output.current() is not None
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        parts = [p for p in self._parts() if partitions is None or _partition_of(p) in partitions]
-        paths = [f"{self.output.path}/{part}" for part in parts]
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones and what they were cut into."""
+        paths = [f"{self.output.path}/{part}" for part in self._parts(partitions)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def locate(self, rows: Rows) -> Change:
         """Bring rows into the table's shape, compute them, and find their partitions."""
         if isinstance(rows, Change):
             return rows
-        partitions = F.collect_set(self.partition)
+        partitions = F.collect_set(self._partition())
         saved, found = checkpoint_and_measure(rows.to(self.schema), partitions=partitions)
         return Change(saved, list(found["partitions"]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows, whatever the table holds, and without shuffling them.
 
-        Each task writes a file for each partition that it has rows of. Rows that come in no
-        particular order should therefore go through `arrange` first.
+        Each task writes a file for each partition that it has rows of, so the rows should come in
+        the order of their periods.
         """
-        self._commit(rows, [], label)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition makes one file and a large one is split."""
-        return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
+        if not self.output.is_at(label):
+            self._commit(self._placed(rows), [], label)
 
     def append_unseen(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Add the rows whose key the table lacks. Keys must be unique; nulls in them are equal."""
@@ -78,7 +85,6 @@ class IncrementalTable:
             return new.join(stored, [new[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
         self._merge(rows, unseen, label, replace=False)
-        self._compact()
 
     def upsert(
         self,
@@ -86,19 +92,20 @@ class IncrementalTable:
         keys: Sequence[str],
         label: str | None = None,
         additions: DataFrame | None = None,
+        keep: Column | None = None,
     ) -> None:
         """Let the rows replace all stored rows with the same key. Keys must not be null.
 
         ``additions`` are rows whose keys are known to be new. They go in with the same commit, but
-        their partitions are not rewritten for them.
+        their partitions are not rewritten for them. A row that fails the condition ``keep`` only
+        removes the stored ones.
         """
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = salted_join(stored, new.select(*keys).distinct(), keys, "left_anti")
             return kept.unionByName(new)
 
-        self._merge(rows, replaced, label, replace=True, additions=additions)
-        self._compact()
+        self._merge(rows, replaced, label, replace=True, additions=additions, keep=keep)
 
     def add_up(self, rows: Rows, keys: Sequence[str], label: str | None = None) -> None:
         """Upsert sums: each of the rows, one per key, is added to the stored row with its key."""
@@ -116,6 +123,7 @@ class IncrementalTable:
         label: str | None,
         replace: bool,
         additions: DataFrame | None = None,
+        keep: Column | None = None,
     ) -> None:
         """Write what ``combine`` makes of the stored and the new rows of the touched partitions."""
         if self.output.is_at(label):
@@ -127,29 +135,63 @@ class IncrementalTable:
             merged, partitions = rows.rows if isinstance(rows, Change) else rows, []
         if additions is not None:
             merged = merged.unionByName(additions)
-        self._commit(self.arrange(merged), partitions if replace else [], label)
+        if keep is not None:
+            merged = merged.where(keep)
+        self._commit(_arranged(self._placed(merged)), partitions if replace else [], label)
 
-    def _compact(self) -> None:
-        """Merge fragmented partitions. That drops the label: only for changes safe to repeat."""
-        pieces = Counter(map(_partition_of, self._parts()))
-        fragmented = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
-        if fragmented:
-            self._commit(self.arrange(self.read(fragmented)), fragmented, label=None)
+    def _commit(self, placed: DataFrame, replaced: Collection[int], label: str | None) -> None:
+        """Write a version; then merge fragmented partitions and cut up overgrown periods."""
 
-    def _parts(self) -> list[str]:
-        version = self.output.current()
-        return version.parts if version else []
-
-    def _commit(self, rows: DataFrame, replaced: Sequence[int], label: str | None) -> None:
         def write(folder: str) -> list[str]:
-            placed = rows.to(self.schema).withColumn("part", self.partition)
             placed.write.partitionBy("part").parquet(folder)
             version = folder.rsplit("/", 1)[1]
             names = filesystem.list_names(self.spark, folder)
             written = [f"{version}/{name}" for name in names if name.startswith("part=")]
-            return [p for p in self._parts() if _partition_of(p) not in replaced] + written
-
-        self.output.publish(write, label)
+            return sorted(set(self._parts()) - set(self._parts(replaced))) + written
+
+        self.output.add_version(write, label)
+        pieces, deeper = Counter(map(_partition_of, self._parts())), self._overgrown_periods()
+        untidy = [*deeper, *[part for part, count in pieces.items() if count >= MAX_APPENDS]]
+        if untidy:
+            self._commit(_arranged(self._placed(self.read(untidy), deeper)), untidy, label)
+
+    def _overgrown_periods(self) -> dict[int, int]:
+        """The periods just written to that need more buckets, with the depth of tree they need."""
+
+        def size(part: str) -> int:
+            return filesystem.size(self.spark, f"{self.output.path}/{part}")
+
+        version = self.output.folder().rsplit("/", 1)[1]
+        if size(version) <= BUCKET_BYTES:
+            return {}
+        large = [it for it in self._parts() if it.startswith(version) and size(it) > BUCKET_BYTES]
+        periods = {_partition_of(part) % _PERIODS for part in large}
+        buckets = {it: sum(map(size, self._parts([it]))) // BUCKET_BYTES for it in periods}
+        depths = self._depths()
+        return {it: n.bit_length() for it, n in buckets.items() if n.bit_length() > depths[it]}
+
+    def _depths(self) -> dict[int, int]:
+        partitions = map(_partition_of, self._parts())
+        return {it % _PERIODS: (it // _PERIODS + 1).bit_length() - 1 for it in partitions}
+
+    def _partition(self, deeper: Mapping[int, int] | None = None) -> Column:
+        depths = {it: depth for it, depth in {**self._depths(), **(deeper or {})}.items() if depth}
+        if not depths:
+            return self.period
+        by_period = F.map_from_arrays(F.lit(list(depths)), F.lit([2**it for it in depths.values()]))
+        buckets = F.coalesce(F.try_element_at(by_period, self.period), F.lit(1))
+        return self.period + _PERIODS * (buckets - 1 + _hash_bucket(self.bucket_by, buckets))
+
+    def _placed(self, rows: DataFrame, deeper: Mapping[int, int] | None = None) -> DataFrame:
+        return rows.to(self.schema).withColumn("part", self._partition(deeper))
+
+    def _parts(self, partitions: Collection[int] | None = None) -> list[str]:
+        version = self.output.current()
+        parts = version.parts if version else []
+        if partitions is None:
+            return parts
+        wanted = set(partitions)
+        return [part for part in parts if not wanted.isdisjoint(_lineage(_partition_of(part)))]
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -171,9 +213,26 @@ def by_month(day: Column | str) -> Column:
 
 
 def unpartitioned() -> Column:
-    """Keep the table in one partition: it is small, or every change touches all of it."""
+    """One period for the whole table, whose rows have no date to go by."""
     return F.lit(0)
 
 
+def _arranged(placed: DataFrame) -> DataFrame:
+    """Shuffle rows so that a small partition makes one file and a large one is split."""
+    return placed.hint("rebalance", "part")
+
+
+def _hash_bucket(columns: Sequence[str], buckets: Column) -> Column:
+    """A number below ``buckets`` from the top bits of a hash, so doubling them halves each."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(*columns), 32) * buckets, 32)
+
+
+def _lineage(partition: int) -> list[int]:
+    """A partition and all the coarser ones that contain it."""
+    bucket, period = divmod(partition, _PERIODS)
+    levels = range((bucket + 1).bit_length())
+    return [period + _PERIODS * (((bucket + 1) >> level) - 1) for level in levels]
+
+
 def _partition_of(part: str) -> int:
     return int(part.rsplit("=", 1)[1])

@@ -20,8 +20,9 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.sources import filesystem
 
+VERSION_NAME = re.compile(r"v[0-9]{6,}")
+
 _MARKER = "_COMPLETE"
-_VERSION_NAME = re.compile(r"v[0-9]{6,}")
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,11 @@ class Output:
         step harmless. ``write`` may return the version's parts; by default the folder is the only
         one.
         """
-        if self.is_at(label):
-            return
+        if not self.is_at(label):
+            self.add_version(write, label)
+
+    def add_version(self, write: Callable[[str], list[str] | None], label: str | None) -> None:
+        """`publish`, whatever label the current version has."""
         latest = max((int(name[1:]) for name in self._version_names()), default=0)
         name = f"v{latest + 1:06d}"
         parts = write(f"{self.path}/{name}")
@@ -92,5 +96,5 @@ class Output:
 
     def _version_names(self) -> list[str]:
         """The names of all version folders, complete or not, newest first."""
-        names = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        names = filter(VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return sorted(names, key=lambda name: int(name[1:]), reverse=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.entries import card_totals
 from ledgerloom.sources.incremental import by_month, unpartitioned
+from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.statements.balances import dated_balances, latest_balance
 from ledgerloom.statements.cleaning import ROW_KEY, dated, unique_rows, with_card_amount
@@ -34,25 +35,29 @@ def stream_card_upsert(
     The days that a batch touches are totalled again from there.
     """
     job = StreamJob(spark, "card_upsert", output_dir)
-    seen = job.table("rows", _CARD_ROWS, by_month("txn_date"))
-    days = job.table("days", _CARD_DAYS, by_month("txn_date"))
+    seen = job.table("rows", _CARD_ROWS, by_month("txn_date"), *_CARD_DAY)
+    days = job.table("days", _CARD_DAYS, by_month("txn_date"), *_CARD_DAY)
 
     def upsert_days(batch: DataFrame, label: str) -> None:
         unique = unique_rows(batch, "account_id", "pulled_at", "date_text", "amount")
         change = seen.locate(with_card_amount(dated(unique)))
         seen.append_unseen(change, ROW_KEY, label)
-        totals = _totals_of_newest_pull(seen.read(change.partitions))
-        touched = change.rows.select(*_CARD_DAY).distinct()
-        days.upsert(totals.join(touched, _CARD_DAY, "left_semi"), _CARD_DAY, label)
+        touched = checkpoint(change.rows.select(*_CARD_DAY).distinct())
+        rows = seen.read(change.partitions).join(touched, _CARD_DAY, "left_semi")
+        days.upsert(_totals_of_newest_pull(rows), _CARD_DAY, label)
 
     job.for_each_batch(stream_table(spark, data_dir, "card_rows"), upsert_days)
     return days.read()
 
 
 def stream_latest_balance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stores: int | None = None
 ) -> DataFrame:
-    """Keep each bank account's latest and lowest known balance. The state is a row per account."""
+    """Keep each bank account's latest and lowest known balance.
+
+    The state is a row per account, split over ``stores`` partitions. The first run fixes their
+    number for good, by default at its number of cores.
+    """
     job = StreamJob(spark, "latest_balance", output_dir)
     balances = (
         dated_balances(stream_table(spark, data_dir, "bank_rows"))
@@ -60,8 +65,9 @@ def stream_latest_balance(
         .agg(latest_balance().alias("latest"), F.min("balance").alias("lowest_balance"))
         .select("account_id", F.col("latest.txn_date").alias("as_of"), "latest.*", "lowest_balance")
     )
-    table = job.table("balances", _BALANCES, unpartitioned())
-    return job.keep_current(table, balances, ["account_id"], spark.sparkContext.defaultParallelism)
+    table = job.table("balances", _BALANCES, unpartitioned(), "account_id")
+    stores = stores or spark.sparkContext.defaultParallelism
+    return job.keep_current(table, balances, ["account_id"], stores)
 
 
 def _totals_of_newest_pull(rows: DataFrame) -> DataFrame:

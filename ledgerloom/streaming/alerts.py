@@ -11,12 +11,14 @@ from ledgerloom.functions.money import ratio, total
 from ledgerloom.functions.outliers import exceeds, threshold
 from ledgerloom.ledger.stored import read_ledger
 from ledgerloom.operators.balancing import salted_join
-from ledgerloom.sources.incremental import by_month
+from ledgerloom.sources.incremental import Change, by_month
+from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.statements.cleaning import dated, with_card_amount
 from ledgerloom.streaming.runner import StreamJob
 
+_IN_FORCE = "in-force"
 _DAILY_SPEND = "holder_id bigint, category string, txn_date date, spend decimal(28,2)"
 _BUDGET_ALERTS = (
     "holder_id bigint, category string, month_start date, budget decimal(18,2),"
@@ -34,21 +36,40 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Keep one alert for each holder, category and month in which spending has passed the budget.
 
-    Spending is kept by day, because a late row can make the day of crossing earlier.
+    Spending is kept by day, because a late row can make the day of crossing earlier. Budgets that
+    were set, changed or withdrawn since the last run raise or remove their alerts too.
     """
     job = StreamJob(spark, "budget_alerts", output_dir)
-    daily = job.table("daily_spend", _DAILY_SPEND, by_month("txn_date"))
-    alerts = job.table("alerts", _BUDGET_ALERTS, by_month("month_start"))
+    series = ["holder_id", "category"]
+    daily = job.table("daily_spend", _DAILY_SPEND, by_month("txn_date"), *series)
+    alerts = job.table("alerts", _BUDGET_ALERTS, by_month("month_start"), *series)
     budgets = checkpoint(current_budgets(read_table(spark, data_dir, "budgets")))
-    day = ["holder_id", "category", "txn_date"]
 
-    def update_alerts(entries: DataFrame, label: str) -> None:
-        spent = spending_rows(entries).groupBy(*day).agg(total("spend").alias("spend"))
-        change = daily.locate(spent)
-        daily.add_up(change, day, label)
-        alerts.upsert(_passed_budgets(daily.read(change.partitions), budgets), BUDGET_KEY, label)
-
-    job.for_each_batch(stream_table(spark, data_dir, "ledger_history"), update_alerts)
+    def review(days: Change, label: str | None) -> None:
+        """Work out anew the alerts for the months of these days."""
+        months = days.rows.select(*series, month_start("txn_date").alias("month_start")).distinct()
+        passed = _passed_budgets(daily.read(days.partitions), budgets.join(months, BUDGET_KEY))
+        verdicts = months.join(passed, BUDGET_KEY, "left")
+        alerts.upsert(verdicts, BUDGET_KEY, label, keep=F.col("crossed_on").isNotNull())
+
+    def add_spending(entries: DataFrame, label: str) -> None:
+        by_day = spending_rows(entries).groupBy(*series, "txn_date")
+        change = daily.locate(by_day.agg(total("spend").alias("spend")))
+        daily.add_up(change, [*series, "txn_date"], label)
+        review(change, label)
+
+    applied = Output(spark, f"{job.folder}/applied_budgets")
+    changed = None
+    if daily.exists():
+        months = _changed_budgets(budgets, applied, alerts.read())
+        changed = daily.locate(months.withColumnRenamed("month_start", "txn_date"))
+    if changed and changed.partitions:
+        # Until the alerts have followed, no earlier budgets can be trusted to describe them.
+        applied.publish(lambda _: [])
+        review(changed, None)
+    applied.publish(budgets.write.parquet, _IN_FORCE)
+
+    job.for_each_batch(stream_table(spark, data_dir, "ledger_history"), add_spending)
     return alerts.read()
 
 
@@ -69,6 +90,15 @@ def stream_unusual_charges(
     return alerts.read()
 
 
+def _changed_budgets(budgets: DataFrame, applied: Output, alerts: DataFrame) -> DataFrame:
+    """The keys whose budget may differ from the one that the alerts were worked out with."""
+    if not applied.is_at(_IN_FORCE):
+        return budgets.select(*BUDGET_KEY).union(alerts.select(*BUDGET_KEY))
+    before = budgets.sparkSession.read.schema(budgets.schema).parquet(applied.folder())
+    both = before.union(budgets).groupBy(*budgets.columns).count()
+    return both.where(F.col("count") == 1).select(*BUDGET_KEY)
+
+
 def _passed_budgets(daily_spend: DataFrame, budgets: DataFrame) -> DataFrame:
     so_far = F.sum("spend").over(Window.partitionBy(*BUDGET_KEY).orderBy("txn_date"))
     return (

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.sources.csv_files import stream_statement_folder
 from ledgerloom.sources.incremental import by_month, unpartitioned
 from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.statement_folders import stream_statement_folder
 from ledgerloom.sources.tables import has_table, stream_table
 from ledgerloom.statements import cleaning
 from ledgerloom.statements.files import file_records
@@ -36,8 +36,9 @@ def stream_file_ingest(
     Corrupt records and those with an unreadable date go to the table ``quarantine``.
     """
     job = StreamJob(spark, "file_ingest", output_dir)
-    transactions = job.table("transactions", _TRANSACTIONS, by_month("txn_date"))
-    quarantine = job.table("quarantine", _QUARANTINE, unpartitioned())
+    day = ["holder_id", "txn_date"]
+    transactions = job.table("transactions", _TRANSACTIONS, by_month("txn_date"), *day)
+    quarantine = job.table("quarantine", _QUARANTINE, unpartitioned(), "pull_id")
 
     def ingest(files: DataFrame, label: str) -> None:
         records = checkpoint(file_records(files))
@@ -72,5 +73,5 @@ def stream_ingest_health(
         F.count_if(bad_date).alias("bad_dates"),
         F.count_if(F.greatest(*bad_amounts)).alias("bad_amounts"),
     )
-    table = job.table("health", _HEALTH, unpartitioned())
+    table = job.table("health", _HEALTH, unpartitioned(), "pull_day")
     return job.keep_current(table, counts, ["institution", "pull_day"], FEW_STORES)

@@ -24,9 +24,9 @@ class StreamJob:
         self.spark = spark
         self.folder = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
-    def table(self, name: str, schema: str, partition: Column) -> IncrementalTable:
+    def table(self, name: str, schema: str, period: Column, *bucket_by: str) -> IncrementalTable:
         """One of the job's tables."""
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, partition)
+        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, period, bucket_by)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Hand over each batch that is available now, with a label for its table changes.

@@ -28,7 +28,8 @@ def stream_monthly_cash_flow(
 ) -> DataFrame:
     """Keep each holder's monthly cash flow current by adding every batch to the stored months."""
     job = StreamJob(spark, "monthly_cash_flow", output_dir)
-    months = job.table("months", _MONTHS, by_month(F.make_date("year", "month", F.lit(1))))
+    month = by_month(F.make_date("year", "month", F.lit(1)))
+    months = job.table("months", _MONTHS, month, "holder_id")
 
     def add_batch(entries: DataFrame, label: str) -> None:
         sums = monthly_cash_flow(entries).drop("real_transaction_count")
@@ -55,5 +56,5 @@ def stream_sliding_category_spending(
             F.max("spend").alias("max_spend"),
         )
     )
-    table = job.table("windows", _WINDOWS, unpartitioned())
+    table = job.table("windows", _WINDOWS, unpartitioned(), "window_start")
     return job.keep_current(table, windows, ["category", "window_start"], FEW_STORES)

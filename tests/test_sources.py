@@ -18,7 +18,8 @@ JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return IncrementalTable(spark, tmp_path, "day date, name string, value bigint", by_month("day"))
+    schema = "day date, name string, value bigint"
+    return IncrementalTable(spark, tmp_path, schema, by_month("day"), ["name"])
 
 
 def change(table, *rows):
@@ -62,6 +63,26 @@ def test_upsert_rewrites_only_the_months_it_touches(table):
     assert table.output.obsolete_folders() == []
 
 
+def test_one_row_reads_and_rewrites_one_bucket_of_a_grown_table(spark, table, monkeypatch):
+    def names(first, last):
+        columns = f"DATE '{JANUARY}' AS day", "string(id) AS name", "1 AS value"
+        return spark.range(first, last).selectExpr(*columns)
+
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 20_000)
+    table.add_up(names(0, 6000), ["day", "name"], "first")
+    halves = table.locate(names(0, 6000)).partitions
+    for _ in range(2):
+        table.add_up(names(0, 30_000), ["day", "name"], "second")
+    before = set(table.read().inputFiles())
+    assert len(before) > 2 * len(halves) > 2 and table.read(halves).count() == 30_000
+
+    one_row = table.locate(names(7, 8))
+    assert len(table.read(one_row.partitions).inputFiles()) == 1
+    table.add_up(one_row, ["day", "name"], "third")
+    assert len(before ^ set(table.read().inputFiles())) == 2
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 24_000), (2, 5999), (3, 1)]
+
+
 def test_a_repeated_batch_is_added_once(table):
     for label in ("batch-0", "batch-1", "batch-1"):
         table.add_up(change(table, (JANUARY, "a", 2)), ["day", "name"], label)

@@ -2,6 +2,8 @@
 
 import os
 import random
+from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +13,17 @@ from ledgerloom.catalog import STREAMING_JOBS
 from ledgerloom.sources.incremental import read_current
 from ledgerloom.sources.tables import SCHEMAS, read_table, stream_table
 from ledgerloom.sql_definitions import sql_definition
-from ledgerloom.streaming import ingest
+from ledgerloom.streaming import alerts, ingest
 from ledgerloom.streaming.runner import StreamJob
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, rows_of, run_sql, write_statement_files
+from tests.support import (
+    assert_matches_sql,
+    entry,
+    rows_of,
+    run_sql,
+    write_statement_files,
+    write_tables,
+)
 
 # For each job: the tables that it streams, and the table that it writes last in a batch.
 STREAMS = {
@@ -75,6 +84,32 @@ def test_deliveries_and_stops_give_the_same_result(spark, complete, tmp_path, st
     assert sorted(run().inputFiles()) == sorted(result.inputFiles())
 
 
+def test_alerts_follow_budgets_that_change_between_runs(spark, tmp_path, stop_at):
+    spending = [entry("2024-01-05", 90, "credit"), entry("2024-01-09", 60, "credit")]
+
+    def run(amount):
+        budget = {"category": "Debit_Card", "budget_month": date(2024, 1, 1)}
+        budgets = [budget | {"amount": amount and Decimal(amount)}]
+        tables = write_tables(tmp_path / "tables", ledger_history=spending, budgets=budgets)
+        found = alerts.stream_budget_alerts(spark, tables, str(tmp_path / "out")).collect()
+        return [(row.budget, row.spend, row.crossed_on.day) for row in found]
+
+    assert run(100) == [(100, 150, 9)]
+    assert run(150) == []
+    assert run(50) == [(50, 150, 5)]
+    stop_at("/alerts/v", "after")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run(500)
+    assert run(50) == [(50, 150, 5)]
+    assert run(None) == []
+
+
+def test_a_huge_exponent_does_not_stop_a_stream(spark, tmp_path):
+    text = 'Date,Withdrawals,Deposits\n"Jul 1, 2024",1e2147483647,5\n'
+    tables = write_tables(tmp_path, statement_files=[{"csv_text": text}])
+    assert [row[3:5] for row in rows_of(ingest.stream_file_ingest(spark, tables))] == [(None, 5)]
+
+
 def test_a_backlog_is_cut_into_batches(spark, complete, tmp_path):
     for number in range(DELIVERIES):
         deliver(complete, tmp_path, ["budgets"], number)
