@@ -1,6 +1,7 @@
 """The command line: list the queries and jobs, or run one."""
 
 import argparse
+import inspect
 import logging
 import os
 import sys
@@ -14,6 +15,8 @@ from ledgerloom.session import local_session
 from ledgerloom.sources.csv_files import write_csv
 from ledgerloom.sources.outputs import Output
 
+_OTHER_INPUTS = ("ledger", "budgets", "accounts")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -26,6 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query or job called {arguments.name}; see 'ledgerloom list'")
     if arguments.name in JOBS and not arguments.output:
         parser.error(f"{arguments.name} writes files and needs --output")
+    parameters = inspect.signature((QUERIES | JOBS)[arguments.name]).parameters
+    for name in _other_folders(arguments).keys() - parameters.keys():
+        parser.error(f"{arguments.name} takes no --{name.removesuffix('_dir')}; use --input")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     _run(_session(), arguments)
@@ -38,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query or job")
     run.add_argument("name", help="a name from 'ledgerloom list'")
     run.add_argument("--input", required=True, help="the folder with the input tables or files")
+    for name in _OTHER_INPUTS:
+        run.add_argument(f"--{name}", help=f"the folder with the {name}, if that is not --input")
     run.add_argument("--output", help="the folder to write to; without it a query shows some rows")
     run.add_argument(
         "--format", choices=["parquet", "csv"], default="parquet", help="of a query's result"
@@ -62,11 +70,15 @@ def _session() -> SparkSession:
     return local_session()
 
 
+def _other_folders(arguments: argparse.Namespace) -> dict[str, str]:
+    return {f"{name}_dir": path for name in _OTHER_INPUTS if (path := getattr(arguments, name))}
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.name in JOBS:
-        JOBS[arguments.name](spark, arguments.input, arguments.output)
+        JOBS[arguments.name](spark, arguments.input, arguments.output, **_other_folders(arguments))
         return
-    result = QUERIES[arguments.name](spark, arguments.input)
+    result = QUERIES[arguments.name](spark, arguments.input, **_other_folders(arguments))
     if not arguments.output:
         result.show()
         return

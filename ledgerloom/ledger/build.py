@@ -1,5 +1,7 @@
 """From raw statement rows to ledger entries, and from entries to a ledger without gaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from ledgerloom.statements.cleaning import (
     in_ledger_shape,
     with_card_amount,
 )
+from ledgerloom.statements.pulls import newest_card_rows
 
 ENTRY_COLUMNS = ("holder_id", "txn_date", "description", "amount", "txn_type", "category")
 ENTRY_SCHEMA = (
@@ -36,15 +39,27 @@ def stack_entries(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     return stack_typed(bank_transactions(bank_rows), with_card_amount(dated(card_rows)))
 
 
+def merged_entries(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
+    """The entries, `with_defaults`, for overlapping pulls: a card's day comes from the newest."""
+    return with_defaults(stack_typed(bank_transactions(bank_rows), newest_card_rows(card_rows)))
+
+
 def stack_typed(
-    bank: DataFrame, card: DataFrame, default_category: str = DEFAULT_CATEGORY
+    bank: DataFrame,
+    card: DataFrame,
+    default_category: str = DEFAULT_CATEGORY,
+    carried: Sequence[str] = ("account_id",),
 ) -> DataFrame:
-    """One entry per card row, and one for each withdrawal or deposit that is not null or 0."""
+    """One entry per card row, and one for each withdrawal or deposit that is not null or 0.
+
+    The ``carried`` columns of the rows follow the `ENTRY_COLUMNS`.
+    """
     sides = [F.col("withdrawals").alias(WITHDRAW), F.col("deposits").alias(DEPOSITS)]
-    movements = bank.unpivot(["holder_id", "txn_date", "description"], sides, "txn_type", "amount")
+    ids = ["holder_id", "txn_date", "description", *carried]
+    movements = bank.unpivot(ids, sides, "txn_type", "amount")
     return (
         in_ledger_shape(card)
-        .select(*ENTRY_COLUMNS)
+        .select(*ENTRY_COLUMNS, *carried)
         .unionByName(movements.where(F.col("amount") != 0), allowMissingColumns=True)
         .fillna({"category": default_category})
     )
@@ -65,6 +80,7 @@ def fillers(gaps: DataFrame) -> DataFrame:
         zero().alias("amount"),
         F.lit(FILLER_LABEL).alias("txn_type"),
         F.lit(FILLER_LABEL).alias("category"),
+        F.lit(None).cast("bigint").alias("account_id"),
     )
 
 

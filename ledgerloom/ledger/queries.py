@@ -14,12 +14,12 @@ from ledgerloom.sources.tables import read_table, read_tables
 def stack_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank withdrawals, bank deposits and card rows as one list, without filler days."""
     bank_rows, card_rows = read_tables(spark, data_dir, "bank_rows", "card_rows")
-    return build.stack_entries(bank_rows, card_rows.distinct())
+    return build.stack_entries(bank_rows, card_rows.distinct()).drop("account_id")
 
 
-def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_quality(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """How many ledger rows break each validation rule."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return checks.rule_violations(ledger, read_table(spark, data_dir, "accounts"))
 
 

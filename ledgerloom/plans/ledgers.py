@@ -1,17 +1,16 @@
 """The jobs that build a daily ledger from statements and hand it on as CSV."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.entries import signed_amount, year_and_month
 from ledgerloom.ledger.build import ENTRY_COLUMNS, daily_ledger, stack_entries
 from ledgerloom.ledger.checks import type_counts
-from ledgerloom.ledger.stored import LEDGER_CSV, read_ledger
+from ledgerloom.ledger.stored import ENTRY_IDS, LEDGER_CSV, read_ledger
 from ledgerloom.operators.balancing import spread
+from ledgerloom.operators.ordered import number_rows
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.loading import read_statement_files, report_file_problems
-from ledgerloom.sources.csv_files import read_csv, write_csv, write_sorted_csv
+from ledgerloom.sources.csv_files import read_csv, write_csv
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.statements.cleaning import unreadable_rows
@@ -38,7 +37,7 @@ def build_daily_ledger(
         ledger = daily_ledger(stage(stack_entries(bank_rows, card_rows)))
         ledger = ledger.select("*", *year_and_month())
         publish_ledger(job, ledger)
-        return ledger
+        return ledger.drop("account_id")
 
     ledger, *_ = job.run_together(
         write_ledger,
@@ -66,7 +65,7 @@ def build_signed_ledger(
         lambda: publish_ledger(job, ledger),
         lambda: job.publish_table("reports/transaction_types", type_counts(ledger)),
     )
-    return ledger
+    return ledger.drop("account_id")
 
 
 def ledger_csv_handoff(
@@ -80,5 +79,13 @@ def ledger_csv_handoff(
 
 
 def publish_ledger(job: Job, ledger: DataFrame) -> None:
-    """Write a job's ledger as CSV, by holder and date and then by the other columns."""
-    job.publish(LEDGER_CSV, partial(write_sorted_csv, ledger, order=ENTRY_COLUMNS))
+    """Write a job's ledger as CSV, by holder and date and then by the other columns.
+
+    The last columns are ``account_id`` and ``entry_id``, which numbers the rows in that order.
+    """
+
+    def write(folder: str) -> None:
+        numbered, _ = number_rows(ledger, [*ENTRY_COLUMNS, "account_id"], "entry_id")
+        write_csv(numbered.select(*numbered.drop(*ENTRY_IDS).columns, *ENTRY_IDS), folder)
+
+    job.publish(LEDGER_CSV, write)

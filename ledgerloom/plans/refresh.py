@@ -1,72 +1,114 @@
 """The monthly rerun: merging newly pulled statements into the ledger table."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.entries import is_filler
 from ledgerloom.ledger import build
-from ledgerloom.ledger.stored import ledger_table, read_ledger
+from ledgerloom.ledger.stored import ENTRY_IDS, ledger_table, read_complete_ledger
 from ledgerloom.operators.calendar import days_between_spans, missing_days
+from ledgerloom.operators.ordered import number_rows
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.ledgers import UNREADABLE_ROWS
 from ledgerloom.sources.incremental import Change, IncrementalTable
+from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import read_tables
-from ledgerloom.statements.cleaning import bank_transactions, unreadable_rows
-from ledgerloom.statements.pulls import newest_card_rows
+from ledgerloom.statements.cleaning import unreadable_rows
+
+_DAY = ["holder_id", "txn_date"]
+# New entry ids start in a stretch of 2 ** 48 that no stored id falls into.
+_ID_STRETCH_BITS = 48
 
 
 def monthly_ledger_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Merge statement rows into the ledger table, replacing the days that they show.
 
-    The first run starts the table from ``ledger_history``. A row's ``origin`` is ``stored`` if it
-    came from there, ``new`` if it came from statements, and ``filler`` on an empty day. Only the
-    months that change are rewritten, in one commit. Merging the same rows again changes nothing.
+    The first run starts the table from the ledger in ``ledger_dir``, by default ``data_dir``. A
+    row's ``origin`` is ``stored`` if it came from there, ``new`` if it came from statements, and
+    ``filler`` on an empty day. The table also keeps each row's account and an id, which lasts as
+    long as its day is unchanged. Only the partitions that change are rewritten, in one commit.
+    Merging the same rows again changes nothing.
     """
     job = Job(spark, "ledger-refresh", output_dir)
     table = ledger_table(spark, job.folder)
     bank_rows, card_rows = read_tables(spark, data_dir, "bank_rows", "card_rows")
+    is_first_run = not table.exists()
 
-    def start_table() -> None:
-        if not table.exists():
-            table.append(_opening_rows(table, read_ledger(spark, data_dir)))
+    def open_table() -> DataFrame:
+        if is_first_run:
+            table.append(_opening_rows(job, read_complete_ledger(spark, ledger_dir or data_dir)))
+        return _saved_bounds(job, table, _spans(table.read()))
 
     def prepare_change() -> Change:
-        entries = build.stack_typed(bank_transactions(bank_rows), newest_card_rows(card_rows))
-        return table.locate(_marked(build.with_defaults(entries), "new"))
+        change = table.locate(_marked(build.merged_entries(bank_rows, card_rows), "new"))
+        return change if is_first_run else table.locate(_on_changed_days(change, table))
 
-    change, *_ = job.run_together(
+    change, bounds, _ = job.run_together(
         prepare_change,
-        start_table,
+        open_table,
         lambda: job.report(UNREADABLE_ROWS, unreadable_rows(bank_rows, card_rows)),
     )
-    fillers = build.fillers(_days_left_open(table.read(), change.rows))
-    table.upsert(change, ["holder_id", "txn_date"], additions=_marked(fillers, "filler"))
-    return table.read()
+    # The table has no gaps, so a holder's first and last day tell all that it covers.
+    covered = bounds.unionByName(_spans(change.rows).distinct())
+    fillers = build.fillers(days_between_spans(covered, ["holder_id"], "start", "end"))
+    rows = _with_new_ids(job, change.rows.drop("entry_id").unionByName(_marked(fillers, "filler")))
+    table.upsert(rows.where("origin = 'new'"), _DAY, additions=rows.where("origin = 'filler'"))
+    _saved_bounds(job, table, covered)
+    return table.read().drop(*ENTRY_IDS)
 
 
-def _opening_rows(table: IncrementalTable, history: DataFrame) -> DataFrame:
+def _opening_rows(job: Job, history: DataFrame) -> DataFrame:
     """The stored ledger with fresh fillers, since its own are incomplete and spelled unevenly.
 
     It is stored month by month already, so only the fillers are shuffled into place.
     """
-    stored = history.where(~is_filler()).select(*build.ENTRY_COLUMNS)
-    fillers = build.fillers(missing_days(stored, ["holder_id"], "txn_date"))
-    return _marked(stored, "stored").unionByName(_marked(table.arrange(fillers), "filler"))
+    taken = set(history.agg(F.collect_set(F.shiftright("entry_id", _ID_STRETCH_BITS))).first()[0])
+    _save_next_id(job, next(it for it in count() if it not in taken) << _ID_STRETCH_BITS)
+    stored = history.where(~is_filler())
+    fillers = _with_new_ids(job, build.fillers(missing_days(stored, ["holder_id"], "txn_date")))
+    return _marked(stored, "stored").unionByName(_marked(fillers, "filler"))
+
+
+def _on_changed_days(change: Change, table: IncrementalTable) -> DataFrame:
+    """The new rows of the days on which they are not just what the table already has."""
+    sides = [(change.rows, 1), (table.read(change.partitions), -1)]
+    ours, theirs = (rows.drop("entry_id").withColumn("side", F.lit(side)) for rows, side in sides)
+    balance = ours.union(theirs).groupBy(*ours.columns[:-1]).agg(F.sum("side").alias("balance"))
+    differing = checkpoint(balance.where("balance != 0").select(*_DAY).distinct())
+    return change.rows.join(differing, _DAY, "left_semi")
+
+
+def _with_new_ids(job: Job, rows: DataFrame) -> DataFrame:
+    """Give rows ids that no run has used. Within a holder's day they rise with the account."""
+    order = ["txn_date", "holder_id", "account_id", *build.ENTRY_COLUMNS[2:]]
+    numbered, how_many = number_rows(rows, order, "entry_id")
+    first = int(job.output("next_entry_id").current().label)
+    _save_next_id(job, first + how_many)
+    return numbered.withColumn("entry_id", F.col("entry_id") + first)
 
 
-def _days_left_open(current: DataFrame, entries: DataFrame) -> DataFrame:
-    """The days between the new entries, and between them and what the table covers.
+def _save_next_id(job: Job, entry_id: int) -> None:
+    job.output("next_entry_id").publish(lambda _: [], str(entry_id))
 
-    The table has no gaps, so a holder's first and last day tell all that it covers.
+
+def _saved_bounds(job: Job, table: IncrementalTable, spans: DataFrame) -> DataFrame:
+    """Each holder's first and last day, kept beside the table so that no run has to scan it.
+
+    They are worked out from ``spans`` only if those saved belong to another version of the table.
     """
-    covered = current.groupBy("holder_id").agg(
-        F.min("txn_date").alias("start"), F.max("txn_date").alias("end")
-    )
-    day = F.col("txn_date")
-    new_days = entries.select("holder_id", day.alias("start"), day.alias("end")).distinct()
-    return days_between_spans(covered.unionByName(new_days), ["holder_id"], "start", "end")
+    ends = F.min("start").alias("start"), F.max("end").alias("end")
+    bounds = spans.groupBy("holder_id").agg(*ends)
+    output = job.output("holder_bounds")
+    output.publish(bounds.write.parquet, label=table.output.folder())
+    return job.spark.read.schema(bounds.schema).parquet(output.folder())
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    return rows.select("holder_id", *[F.col("txn_date").alias(end) for end in ("start", "end")])
 
 
 def _marked(rows: DataFrame, origin: str) -> DataFrame:

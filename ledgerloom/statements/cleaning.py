@@ -99,8 +99,12 @@ def clean_card_rows(card_rows: DataFrame) -> DataFrame:
 
 
 def bank_transactions(bank_rows: DataFrame) -> DataFrame:
-    """Each dated bank transaction once, however many pulls or accounts of its holder show it."""
-    return with_bank_values(dated(bank_rows)).select(*BANK_TRANSACTION).distinct()
+    """Each dated bank transaction once, however many pulls or accounts of its holder show it.
+
+    Its ``account_id`` is the least of those.
+    """
+    transactions = with_bank_values(dated(bank_rows)).groupBy(*BANK_TRANSACTION)
+    return transactions.agg(F.min("account_id").alias("account_id"))
 
 
 def bank_transaction_sightings(bank_rows: DataFrame) -> DataFrame:
