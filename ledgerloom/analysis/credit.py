@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.entries import CREDIT, card_totals, has_type, spend
-from ledgerloom.functions.money import TOTAL, ratio, total
+from ledgerloom.functions.money import AMOUNT, TOTAL, ratio, total, zero
 from ledgerloom.operators.calendar import fill_with_zeros
+from ledgerloom.operators.ordered import position_block, running_sums, with_nearest
+from ledgerloom.sources.scratch import checkpoint
+
+# Amounts are whole cents, so this many dollars of a running sum hold at most a million rows.
+_DOLLARS_PER_BLOCK = 10_000
 
 
 def credit_ratio(ledger: DataFrame) -> DataFrame:
@@ -42,3 +47,43 @@ def credit_utilization(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         .withColumn("utilization", ratio(F.col("owed"), F.col("credit_limit")))
         .drop("credit_limit")
     )
+
+
+def card_debt_aging(ledger: DataFrame) -> DataFrame:
+    """For each card charge: what is ``unpaid``, which repayment settled it, and after how long.
+
+    Repayments and refunds cover a card's oldest charges first, and a surplus goes to later ones. A
+    charge that is not fully covered has been owed up to the ledger's last day. There is no loop:
+    a charge is settled by the first repayment whose running sum reaches that of the charges.
+    """
+    last_day = F.lit(ledger.agg(F.max("txn_date")).first()[0]).cast("date")
+    amount, is_repayment = F.col("amount"), F.col("amount") < 0
+    rows = ledger.where(has_type(CREDIT) & F.col("account_id").isNotNull() & (amount != 0))
+    summed = running_sums(
+        rows.select("account_id", "amount", F.struct("txn_date", "entry_id").alias("entry")),
+        keys=["account_id"],
+        order="entry",
+        block=F.struct("entry.txn_date", position_block("entry.entry_id")),
+        values={"charged": F.greatest(amount, zero()), "repaid": F.greatest(-amount, zero())},
+    )
+    before = F.when(is_repayment, F.col("repaid_before")).otherwise(F.col("charged_before"))
+    reach = F.struct((before + F.abs(amount)).cast(TOTAL).alias("sum"), is_repayment)
+    placed = summed.select("account_id", "amount", "entry", "repaid_total", reach.alias("reach"))
+    covered = with_nearest(
+        checkpoint(placed),
+        keys=["account_id"],
+        order="reach",
+        block=F.floor(F.col("reach.sum") / _DOLLARS_PER_BLOCK),
+        values={"repayment": F.when(is_repayment, F.col("entry"))},
+    )
+    uncovered = F.greatest(F.col("reach.sum") - F.col("repaid_total").cast(TOTAL), zero())
+    owed = F.datediff(F.coalesce("repayment_after.txn_date", last_day), "entry.txn_date")
+    return covered.where(~is_repayment).select(
+        "entry.entry_id",
+        "account_id",
+        "entry.txn_date",
+        "amount",
+        F.least(amount, uncovered).cast(AMOUNT).alias("unpaid"),
+        F.col("repayment_after.entry_id").alias("settled_by"),
+        F.greatest(owed, F.lit(0)).alias("days_owed"),
+    )

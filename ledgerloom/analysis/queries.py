@@ -1,4 +1,10 @@
-"""The analysis queries, each reading its tables from ``data_dir``."""
+"""The analysis queries, each reading its tables from ``data_dir``.
+
+Those that need a second table can take the ledger from elsewhere: ``ledger_dir``, such as the
+output folder of a job.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +16,13 @@ from ledgerloom.analysis import (
     estimates,
     payees,
     recurring,
+    runway,
     seasons,
     sizes,
     trends,
 )
 from ledgerloom.ledger.stored import read_ledger
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, read_tables
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +125,9 @@ def recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurring.price_changes(read_ledger(spark, data_dir))
 
 
-def upcoming_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_bills(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """When each monthly payment is next due, and which ones were missed or have ended."""
-    return recurring.next_bills(read_ledger(spark, data_dir))
+    return recurring.next_bills(read_ledger(spark, data_dir), as_of)
 
 
 def income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,33 +165,47 @@ def credit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.credit_ratio(read_ledger(spark, data_dir))
 
 
-def credit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_utilization(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """How much of each card's limit is in use at every month end."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return credit.credit_utilization(ledger, read_table(spark, data_dir, "accounts"))
 
 
-def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_debt_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each card charge was owed and what is unpaid, if the oldest are repaid first."""
+    return credit.card_debt_aging(read_ledger(spark, data_dir))
+
+
+def cash_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many days each holder's latest balances cover their recent daily spending."""
+    return runway.cash_runway(*read_tables(spark, data_dir, "bank_rows", "card_rows"))
+
+
+def budget_variance(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Spending against the latest budget, showing overspent and unbudgeted categories."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return budgets.budget_variance(ledger, read_table(spark, data_dir, "budgets"))
 
 
-def overspending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def overspending_streaks(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """The categories that stay over budget for several months in a row."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return budgets.overspending_streaks(ledger, read_table(spark, data_dir, "budgets"))
 
 
-def budget_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_rollover(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Budgets with unspent money carried forward, and where even that falls short."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return budgets.budget_rollover(ledger, read_table(spark, data_dir, "budgets"))
 
 
-def budget_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_pace(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The running month's budgets, with a warning for those on course to be passed."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, ledger_dir or data_dir)
     return budgets.budget_pace(ledger, read_table(spark, data_dir, "budgets"))
 
 

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from ledgerloom.analysis import queries as analysis
 from ledgerloom.ledger import queries as ledger
 from ledgerloom.models import queries as models
-from ledgerloom.plans import exports, full_run, ledgers, loading, refresh, routing
+from ledgerloom.plans import (
+    closing,
+    exports,
+    full_run,
+    importing,
+    ledgers,
+    loading,
+    refresh,
+    routing,
+)
 from ledgerloom.statements import queries as statements
 from ledgerloom.streaming import accounts, alerts, ingest, totals
 
@@ -43,6 +52,8 @@ BATCH_JOBS = _by_name(
     ledgers.ledger_csv_handoff,
     full_run.pages_to_cash_flow,
     refresh.monthly_ledger_refresh,
+    importing.import_statement_folders,
+    closing.monthly_close,
 )
 STREAMING_JOBS = _by_name(
     ingest.stream_file_ingest,

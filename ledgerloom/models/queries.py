@@ -1,9 +1,18 @@
-"""The model queries, each reading the ledger from ``data_dir``."""
+"""The model queries, each reading its table from ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ledger.stored import read_ledger
-from ledgerloom.models import categories, decomposition, forecast, habits, segments
+from ledgerloom.models import (
+    balance_forecast,
+    categories,
+    decomposition,
+    forecast,
+    habits,
+    segments,
+)
+from ledgerloom.sources.tables import read_table
+from ledgerloom.statements.balances import daily_balances
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +30,12 @@ def forecast_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_latest_whole_month(read_ledger(spark, data_dir))
 
 
+def forecast_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank account's forecast balance for the last 30 days, beside the actual one."""
+    balances = daily_balances(read_table(spark, data_dir, "bank_rows"))
+    return balance_forecast.forecast_balances(balances)
+
+
 def holder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of holders whose spending divides alike among the categories."""
     return segments.holder_segments(read_ledger(spark, data_dir))

@@ -1,6 +1,6 @@
 """Reading exported statement files, each by its own header."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def file_records(files: DataFrame) -> DataFrame:
     but its ``raw_text``. ``absent_money`` names the money columns that the record's file lacks.
     Where a file's holder or account is not known, it comes from a column of that name, or is 0.
     """
+    return records_of(split_files(files))
+
+
+def records_of(split: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The `file_records` of the result of `split_files`, with the ``carried`` columns of a file."""
     expected_money = _for_institution(
         [BANK_COLUMNS[name] for name in BANK_MONEY], [CARD_COLUMNS[name] for name in CARD_MONEY]
     )
@@ -37,8 +42,9 @@ def file_records(files: DataFrame) -> DataFrame:
         name: (F.array_position("header", title) - 1).cast("int")
         for name, title in (FILE_COLUMNS | _OWNER_COLUMNS).items()
     }
-    per_file = _split_files(files).select(
+    per_file = split.select(
         *_FILE_IDS,
+        *carried,
         "records",
         F.size("header").alias("width"),
         F.array_join(F.array_except(expected_money, "header"), ",").alias("absent_money"),
@@ -62,6 +68,7 @@ def file_records(files: DataFrame) -> DataFrame:
         "file",
         F.when(corrupt, F.col("record")).alias("raw_text"),
         "absent_money",
+        *carried,
     )
 
 
@@ -99,7 +106,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .when(header != expected, "reordered")
         .otherwise("ok")
     )
-    return _split_files(files).select(
+    return split_files(files).select(
         "pull_id",
         "institution",
         status.alias("status"),
@@ -110,13 +117,14 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each file once, with the fields of its ``header`` and its other ``records``."""
     if "file" not in files.columns:
         files = files.withColumn("file", F.format_string("pull_id=%d.csv", "pull_id"))
-    unique = files.select(*_FILE_IDS, "csv_text").dropDuplicates(["pull_id"])
+    unique = files.select(*_FILE_IDS, *carried, "csv_text").dropDuplicates(["pull_id"])
     return unique.withColumn("lines", split_records(F.coalesce("csv_text", F.lit("")))).select(
         *_FILE_IDS,
+        *carried,
         F.coalesce(split_fields(F.get("lines", 0)), F.array()).alias("header"),
         F.slice("lines", 2, F.size("lines")).alias("records"),
     )

@@ -5,8 +5,13 @@ BANK_B = "bank_b"
 CARD = "card"
 
 # How many days an ordinary pull reaches back.
-BANK_REACH_DAYS = 30
-CARD_REACH_DAYS = 90
+REACH_DAYS = {BANK_A: 30, BANK_B: 30, CARD: 90}
+# The lengths of history that can be chosen for a pull.
+PULL_WINDOWS = {
+    BANK_A: ("30 days", "120 days"),
+    BANK_B: ("30 days",),
+    CARD: ("14 days", "3 months", "6 months", "14 months"),
+}
 
 BANKING_FOLDER = "banking"
 CREDIT_FOLDER = "credit"

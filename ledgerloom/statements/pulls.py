@@ -1,6 +1,6 @@
 """Pulls taken together: their labels, the days they cover, and which of them to believe."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,17 @@ from ledgerloom.statements.cleaning import (
     unique_rows,
     with_card_amount,
 )
-from ledgerloom.statements.institutions import BANK_REACH_DAYS, CARD, CARD_REACH_DAYS
+from ledgerloom.statements.institutions import REACH_DAYS
 
 _SECONDS_PER_HOUR = 3600
 
 
+def last_pull_day(bank_rows: DataFrame, card_rows: DataFrame) -> Column:
+    """The UTC day of the latest pull, as a constant; null if there is none."""
+    latest = pool(bank_rows, card_rows).agg(utc_day(F.max("pulled_at")))
+    return F.lit(latest.first()[0]).cast("date")
+
+
 def summarize_pulls(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per pull: its ``row_count`` without repeats, and the dates of its first and last row.
 
@@ -92,16 +98,24 @@ def covered_periods(bank_rows: DataFrame, card_rows: DataFrame) -> DataFrame:
     )
 
 
-def pull_deadlines(accounts: DataFrame, *pulled: DataFrame, notice_days: int = 7) -> DataFrame:
+def pull_deadlines(
+    accounts: DataFrame,
+    *pulled: DataFrame,
+    notice_days: int = 7,
+    reach_days: Mapping[str, int] = REACH_DAYS,
+) -> DataFrame:
     """How long each account can wait before its next pull no longer reaches back to the last.
 
     ``pulled`` are tables with ``account_id`` and ``pulled_at``; their latest day counts as today.
-    Accounts of type ``other`` have no statements and are left out.
+    Accounts of type ``other`` have no statements and are left out. An institution that is not in
+    ``reach_days`` is given the shortest reach there.
     """
     pulls = reduce(DataFrame.unionByName, [it.select("account_id", "pulled_at") for it in pulled])
     latest = pulls.groupBy("account_id").agg(utc_day(F.max("pulled_at")).alias("last_pulled_on"))
-    today = pulls.agg(utc_day(F.max("pulled_at"))).scalar()
-    reach = F.when(F.col("institution") == CARD, CARD_REACH_DAYS).otherwise(BANK_REACH_DAYS)
+    latest = checkpoint(latest)
+    today = latest.agg(F.max("last_pulled_on")).scalar()
+    known = [F.when(F.col("institution") == name, days) for name, days in reach_days.items()]
+    reach = F.coalesce(*known, F.lit(min(reach_days.values())))
     days_left = F.col("days_left")
     status = (
         F.when(days_left.isNull(), "never_pulled")

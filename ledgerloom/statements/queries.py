@@ -1,9 +1,21 @@
 """The statement queries, each reading its tables from ``data_dir``."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.tables import read_as_stored, read_table, read_tables
-from ledgerloom.statements import balances, cleaning, files, pages, pulls, spellings
+from ledgerloom.statements import (
+    backfill,
+    balances,
+    cleaning,
+    files,
+    pages,
+    pulls,
+    repair,
+    spellings,
+)
+from ledgerloom.statements.institutions import PULL_WINDOWS, REACH_DAYS
 
 
 def discover_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +78,20 @@ def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.covered_periods(*read_tables(spark, data_dir, "bank_rows", "card_rows"))
 
 
-def accounts_due_for_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_plan(
+    spark: SparkSession, data_dir: str, windows: Mapping[str, Sequence[str]] = PULL_WINDOWS
+) -> DataFrame:
+    """For each hole in an account's statements, the pull that fills it and the days lost."""
+    tables = read_tables(spark, data_dir, "bank_rows", "card_rows", "accounts")
+    return backfill.backfill_plan(*tables, windows)
+
+
+def accounts_due_for_pull(
+    spark: SparkSession, data_dir: str, reach_days: Mapping[str, int] = REACH_DAYS
+) -> DataFrame:
     """The accounts that must be pulled soon, before transactions drop out of a pull's reach."""
     tables = ["accounts", "statement_pages", "statement_files", "bank_rows", "card_rows"]
-    return pulls.pull_deadlines(*read_tables(spark, data_dir, *tables))
+    return pulls.pull_deadlines(*read_tables(spark, data_dir, *tables), reach_days=reach_days)
 
 
 def merge_card_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +109,11 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.unreconciled_rows(read_table(spark, data_dir, "bank_rows"))
 
 
+def repair_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank rows with lost dates, amounts and balances restored from their neighbours."""
+    return repair.repair_bank_rows(read_table(spark, data_dir, "bank_rows"))
+
+
 def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bank account's closing balance for each day."""
     return balances.daily_balances(read_table(spark, data_dir, "bank_rows"))

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis import queries as analysis
+from ledgerloom.ledger import queries as ledger_queries
 from ledgerloom.ledger.stored import ledger_table, read_ledger
-from ledgerloom.plans import exports, full_run, ledgers, loading, refresh, routing
+from ledgerloom.plans import closing, exports, full_run, ledgers, loading, refresh, routing
+from ledgerloom.sources import indexed_csv
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.tables import read_table
 from ledgerloom.statements import queries as statements
@@ -55,41 +57,66 @@ def compact_date(text):
         return "undated"
 
 
-@pytest.mark.parametrize("institution", ["bank_a", "bank_b"])
-def test_bank_export_is_in_order_per_account(spark, small_tables, tmp_path, institution):
-    rows = rows_of(exports.export_statements(spark, small_tables, tmp_path / "new", institution))
-    expected = defaultdict(list)
-    for _, _, holder_id, account_id, *values in rows:
-        expected[f"holder_id={holder_id}/account_id={account_id}"].append(as_fields(values))
-    written = csv_by_folder(current(spark, tmp_path / f"new/banking/institution={institution}"))
-    assert written == ({"Date,Description,Withdrawals,Deposits,Balance"}, expected)
-
-
-def test_card_export_labels_each_pull_and_reports_skipped_rows(spark, medium_tables, tmp_path):
+def exported_pulls(spark, folder):
+    """The headers, and each pull's records as the index and Python's CSV reader find them."""
+    headers, parts = csv_by_folder(folder / "records")
     pulls = defaultdict(list)
-    for pull_id, _, holder_id, account_id, *values in rows_of(
-        exports.export_card_statements(spark, medium_tables, tmp_path)
-    ):
-        folder = f"holder_id={holder_id}/account_id={account_id}/pull={pull_id}"
-        pulls[folder].append(as_fields(values))
+    for run in indexed_csv.read_index(spark, str(folder)).sort("first_row_no").collect():
+        records = parts[f"part={run.part}"][run.first_record :][: run.record_count]
+        pulls[run.holder_id, run.account_id, run.pull_id, run.label] += records
+    return headers, pulls
+
+
+@pytest.mark.parametrize("institution", LAYOUTS)
+def test_an_export_has_each_pull_in_order_and_labelled(spark, medium_tables, tmp_path, institution):
+    result = exports.export_statements(spark, medium_tables, tmp_path / "new", institution)
+    pulls = {}
+    for pull_id, _, holder_id, account_id, *values in rows_of(result):
+        pulls.setdefault((holder_id, account_id, pull_id), []).append(as_fields(values))
     expected = {
-        f"{folder}_{compact_date(rows[0][0])}_to_{compact_date(rows[-1][0])}": rows
-        for folder, rows in pulls.items()
+        (*ids, f"{compact_date(rows[0][0])}_to_{compact_date(rows[-1][0])}"): rows
+        for ids, rows in pulls.items()
     }
-    written = csv_by_folder(current(spark, tmp_path / "credit/institution=card"))
-    assert written == ({"Date,Category,Merchant,Amount"}, expected)
+    kind, header = "banking", "Date,Description,Withdrawals,Deposits,Balance"
+    if institution == "card":
+        kind, header = "credit", "Date,Category,Merchant,Amount"
+    folder = current(spark, tmp_path / f"new/{kind}/institution={institution}")
+    assert exported_pulls(spark, folder) == ({header}, expected)
+
+
+@pytest.mark.parametrize("accounts", [3, 6000])
+def test_an_export_has_one_layout_at_every_size(spark, tmp_path, monkeypatch, accounts):
+    monkeypatch.setattr(indexed_csv, "RECORDS_PER_PART", accounts // 2 * 2 + 1)
+    saved = [
+        {"institution": "card", "account_id": n, "pull_id": n, "html": card_page(f"a{n}", "b")}
+        for n in range(accounts)
+    ]
+    tables = write_tables(tmp_path / "tables", statement_pages=saved)
+    exports.export_card_statements(spark, tables, tmp_path / "out")
+    headers, pulls = exported_pulls(spark, current(spark, tmp_path / "out/credit/institution=card"))
+    assert headers == {"Date,Category,Merchant,Amount"} and len(pulls) == accounts
+
+    across_files = accounts // 2
+    rows = exports.read_exported_account(spark, tmp_path / "out", "card", across_files)
+    assert rows_of(rows.select("row_no", "label", "Merchant")) == [
+        (0, "20240702_to_20240702", f"a{across_files}"),
+        (1, "20240702_to_20240702", "b"),
+    ]
+    assert loading.load_statement_files(spark, tmp_path / "out").count() == 2 * accounts
 
+
+def test_card_export_reports_skipped_rows(spark, medium_tables, tmp_path):
+    exports.export_card_statements(spark, medium_tables, tmp_path)
     audit = statements.page_extraction_audit(spark, medium_tables).where("institution = 'card'")
     skipped = current_table(spark, tmp_path / "quarantine/skipped_card_rows")
     assert skipped.where("reason = 'cells'").count() == audit.agg(F.sum("rejected_rows")).first()[0]
 
 
-@pytest.mark.parametrize("max_folders", [0, exports.MAX_FOLDERS])
-def test_a_rerun_replaces_an_export_that_is_read_by_account(spark, tmp_path, max_folders):
+def test_a_rerun_replaces_an_export_that_is_read_by_account(spark, tmp_path):
     def export(*pages):
         saved = [{"institution": "card", **page} for page in pages]
         tables = write_tables(tmp_path / f"tables{len(pages)}", statement_pages=saved)
-        exports.export_statements(spark, tables, tmp_path / "out", "card", max_folders)
+        exports.export_statements(spark, tables, tmp_path / "out", "card")
 
     def merchants(*ids):
         rows = exports.read_exported_account(spark, tmp_path / "out", "card", *ids)
@@ -104,12 +131,15 @@ def test_a_rerun_replaces_an_export_that_is_read_by_account(spark, tmp_path, max
     assert merchants(10) == ["a", "b", "c"]
     assert merchants(10, 1) == ["a", "b"]
     assert merchants(9) == []
+    for level in ["", "out", "out/credit", "out/credit/institution=card"]:
+        assert loading.read_statement_files(spark, tmp_path / level).count() == 3
+    replaced = tmp_path / "out/credit/institution=card/v000001"
+    assert loading.read_statement_files(spark, replaced).first().account_id == 9
 
 
-@pytest.mark.parametrize("max_folders", [0, exports.MAX_FOLDERS])
-def test_exports_then_ledger_equal_the_whole_chain(spark, small_tables, tmp_path, max_folders):
+def test_exports_then_ledger_equal_the_whole_chain(spark, small_tables, tmp_path):
     for institution in LAYOUTS:
-        exports.export_statements(spark, small_tables, tmp_path / "csv", institution, max_folders)
+        exports.export_statements(spark, small_tables, tmp_path / "csv", institution)
     ledgers.build_daily_ledger(spark, tmp_path / "csv", tmp_path / "steps")
     full_run.pages_to_cash_flow(spark, small_tables, tmp_path / "chain")
     in_steps, in_one = (current(spark, tmp_path / name / "ledger") for name in ("steps", "chain"))
@@ -173,11 +203,52 @@ def test_analyses_read_the_ledgers_that_jobs_write(spark, small_tables, tmp_path
     assert ledger.select("entry_id").distinct().count() == merged.count()
 
 
+def test_a_refresh_keeps_the_matches_of_untouched_days(spark, medium_tables, tmp_path):
+    merged = refresh.monthly_ledger_refresh(spark, medium_tables, tmp_path)
+    first_new_day = merged.where("origin = 'new'").agg(F.min("txn_date")).first()[0]
+    last_days = {"own_transfers": "txn_date", "refund_matches": "date_add(charged_on, lag_days)"}
+    for name, last_day in last_days.items():
+        query, untouched = getattr(ledger_queries, name), F.expr(last_day) < first_new_day
+        before = rows_of(query(spark, medium_tables).where(untouched))
+        assert before and rows_of(query(spark, tmp_path).where(untouched)) == before
+    assert not analysis.budget_variance(spark, medium_tables, ledger_dir=tmp_path).isEmpty()
+
+
+def test_closing_again_changes_nothing_and_the_analyses_run_alone(spark, small_tables, tmp_path):
+    folders = {}
+    for name in ["ledger_history", "budgets", "accounts", "bank_rows", "card_rows"]:
+        folder = folders[name] = tmp_path / ("statements" if name.endswith("rows") else name)
+        folder.mkdir(exist_ok=True)
+        (folder / f"{name}.parquet").symlink_to(f"{small_tables}/{name}.parquet")
+    *others, statement_dir, _ = folders.values()
+    output = tmp_path / "out"
+
+    first = closing.monthly_close(spark, statement_dir, output, *others)
+    assert_matches_sql(first, small_tables, "monthly_close")
+    ledger = rows_of(read_ledger(spark, output))
+    assert rows_of(closing.monthly_close(spark, statement_dir, output, *others)) == rows_of(first)
+    assert rows_of(read_ledger(spark, output)) == ledger
+    assert rows_of(closing.analyse_ledger(spark, output, *others[1:])) == rows_of(first)
+    written = current_table(spark, output / "analyses/own_transfers")
+    assert rows_of(written) == rows_of(ledger_queries.own_transfers(spark, output))
+
+
+def test_a_ledger_without_accounts_is_refused(spark, small_tables, tmp_path):
+    lacking = read_ledger(spark, small_tables).drop("account_id")
+    lacking.write.parquet(f"{tmp_path}/tables/ledger_history.parquet")
+    with pytest.raises(ValueError, match="lacks the columns account_id"):
+        closing.monthly_close(spark, small_tables, ledger_dir=tmp_path / "tables")
+    Output(spark, tmp_path / "old/ledger").publish(lacking.write.options(header=True).csv)
+    with pytest.raises(ValueError, match="lacks the columns account_id"):
+        ledger_queries.own_transfers(spark, tmp_path / "old")
+
+
 def test_signed_ledger_is_written_in_order_with_its_types(spark, small_tables, tmp_path):
     result = ledgers.build_signed_ledger(spark, small_tables, tmp_path)
     headers, records = csv_by_folder(current(spark, tmp_path / "ledger"))
-    assert headers == {",".join(result.columns)}
-    assert records["."] == [as_fields(row) for row in rows_of(result)]
+    assert headers == {",".join([*result.columns, "account_id", "entry_id"])}
+    assert [record[:-2] for record in records["."]] == [as_fields(row) for row in rows_of(result)]
+    assert [int(record[-1]) for record in records["."]] == list(range(result.count()))
     types = current_table(spark, tmp_path / "reports/transaction_types").drop("known")
     assert rows_of(types) == rows_of(result.groupBy("txn_type").count())
 

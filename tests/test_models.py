@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.ledger.stored import read_ledger
-from ledgerloom.models import categories, decomposition, forecast, habits, queries, segments
+from ledgerloom.models import (
+    balance_forecast,
+    categories,
+    decomposition,
+    forecast,
+    habits,
+    queries,
+    segments,
+)
 from ledgerloom.operators import clustering
 from ledgerloom.sql_definitions import sql_definition
 from tests.support import entry, frame, rows_of, run_sql
@@ -128,9 +136,31 @@ class TestForecast:
         assert 125 < result.first().forecast <= 140
 
 
+class TestBalanceForecast:
+    def test_beats_carrying_the_balance_forward(self, spark, large_tables):
+        result = queries.forecast_account_balances(spark, large_tables).toPandas()
+        misses = result[["forecast", "cutoff_balance"]].astype(float)
+        misses = misses.sub(result.actual.astype(float), axis=0).abs()
+        misses = misses.groupby(result.account_id).sum()
+        assert len(misses) >= 500 and np.isfinite(result.forecast).all()
+        assert (misses.forecast / misses.sum(axis=1)).fillna(0.5).mean() < 0.45
+
+    def test_learns_pay_and_rent_but_nothing_from_the_days_it_forecasts(self, spark):
+        days = days_from("2023-01-01", 240)
+        changes = [900 * (n % 14 == 4) - 1200 * (day.day == 1) - 10 for n, day in enumerate(days)]
+        changes[50] += 50_000
+        truth = np.cumsum(changes).tolist()
+        rows = [(1, day, it if day < days[-30] else 0) for day, it in zip(days, truth)]
+        rows += [(2, day, 5) for day in days[-120:]]
+        balances = spark.createDataFrame(rows, "account_id int, balance_date date, balance int")
+        result = rows_of(balance_forecast.forecast_balances(balances))
+        assert [row[:2] for row in result] == [(1, day) for day in days[-30:]]
+        assert [row[-1] for row in result] == pytest.approx(truth[-30:])
+
+
 class TestSegments:
     @staticmethod
-    def least_cost(points, restarts=200):
+    def least_cost(points, restarts):
         generator, costs = np.random.default_rng(1), []
         for _ in range(restarts):
             centres = generator.choice(points, 5, replace=False)
@@ -141,11 +171,24 @@ class TestSegments:
             costs.append(distances.min(axis=1).sum())
         return min(costs)
 
+    @pytest.fixture
+    def many_holders(self, spark, tmp_path):
+        spark.range(80_000).selectExpr(
+            "id AS entry_id",
+            "id DIV 4 AS holder_id",
+            "DATE '2023-01-05' AS txn_date",
+            "'Shop' AS description",
+            "CAST(1 + pow(pmod(hash(id), 100), 2) AS DECIMAL(18, 2)) AS amount",
+            "'credit' AS txn_type",
+            "'kind ' || int(sqrt(pmod(hash(id, 1), 49))) AS category",
+        ).write.parquet(f"{tmp_path}/ledger_history.parquet")
+        return str(tmp_path)
+
     @pytest.mark.parametrize(
-        ("tables", "max_cells"), [("medium_tables", clustering.MAX_CELLS), ("large_tables", 150)]
+        ("tables", "restarts"),
+        [("medium_tables", 200), ("large_tables", 200), ("many_holders", 10)],
     )
-    def test_split_is_close_to_the_best(self, spark, request, monkeypatch, tables, max_cells):
-        monkeypatch.setattr(clustering, "MAX_CELLS", max_cells)
+    def test_split_is_close_to_the_best(self, spark, request, tables, restarts):
         data_dir = request.getfixturevalue(tables)
         result = queries.holder_segments(spark, data_dir).toPandas().set_index("holder_id")
         result = result.sort_index()
@@ -160,12 +203,12 @@ class TestSegments:
         assert list(result.top_category) == list(profiles.idxmax(axis=1))
         assert np.allclose(result.distance, distances[np.arange(len(result)), result.segment])
         assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
-        assert (result.distance**2).sum() <= 1.1 * self.least_cost(profiles.values)
+        assert (result.distance**2).sum() <= 1.1 * self.least_cost(profiles.values, restarts)
 
-    @pytest.mark.parametrize("max_cells", [clustering.MAX_CELLS, 1])
+    @pytest.mark.parametrize("per_draw", [clustering.CANDIDATES_PER_DRAW, 1])
     @pytest.mark.parametrize("profiles", [1, 3, 5])
-    def test_each_of_few_profiles_gets_a_segment(self, spark, monkeypatch, profiles, max_cells):
-        monkeypatch.setattr(clustering, "MAX_CELLS", max_cells)
+    def test_each_of_few_profiles_gets_a_segment(self, spark, monkeypatch, profiles, per_draw):
+        monkeypatch.setattr(clustering, "CANDIDATES_PER_DRAW", per_draw)
         rows = [
             entry("2023-01-01", amount, "credit", holder_id=holder_id, category=category)
             for holder_id in range(30)
@@ -175,15 +218,21 @@ class TestSegments:
         assert sorted(set(result.segment)) == list(range(profiles))
         assert result.distance.max() < 1e-12
 
-    def test_rare_categories_count_in_the_distance(self, spark, monkeypatch):
-        monkeypatch.setattr(segments, "MAX_AXES", 1)
+    def test_profiles_that_differ_only_in_rare_categories_are_told_apart(self, spark):
+        common = [f"common {number}" for number in range(256)]
         rows = [
             entry("2023-01-01", 1, "credit", holder_id=holder_id, category=category)
-            for holder_id, rare in enumerate(["Fuel", "Books"])
-            for category in ("Pets", rare)
+            for holder_id in range(15)
+            for category in [*common, f"rare {holder_id % 5}"]
         ]
         result = segments.holder_segments(frame(spark, "ledger_history", rows)).toPandas()
-        assert np.allclose(result.distance, np.hypot(0.25, 0.25))
+        assert sorted(Counter(result.segment).items()) == [(number, 3) for number in range(5)]
+        assert result.distance.max() < 1e-12
+
+    def test_a_failure_to_settle_is_reported(self, spark, small_tables, monkeypatch, caplog):
+        monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+        queries.holder_segments(spark, small_tables)
+        assert "has not settled" in caplog.text
 
 
 class TestHabitScores:
@@ -279,6 +328,7 @@ class TestDecomposition:
         result = decomposition.seasonal_decomposition(ledger).toPandas()
         assert list(result.query("holder_id == 1").income_trend) == [5]
         assert not result[["spend_monthly", "spend_yearly"]].values.any()
+        assert dict(zip(result.holder_id, result.fitted_parts)) == {1: "trend", 2: "trend,weekly"}
 
     def test_parts_add_up_to_the_daily_totals(self, spark, small_tables):
         order = ["holder_id", "txn_date"]
