@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerloom.catalog import QUERIES
+from ledgerloom.catalog import JOBS, QUERIES
 from ledgerloom.session import changed_settings
 
 ONE_SCAN = [
@@ -27,28 +27,33 @@ ONE_SCAN = [
 
 @pytest.fixture
 def plan_of(spark, small_tables, monkeypatch, capsys):
-    """The executed plans of a query and of everything that it checkpoints, as one text."""
+    """The executed plans of a query and of all that it checkpoints or writes, as one text."""
     frame_type = type(spark.range(1))
-    checkpoint = frame_type.checkpoint
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
 
     def explained_checkpoint(rows):
         saved = checkpoint(rows)
         rows.explain()
         return saved
 
+    def explained_write(rows):
+        rows.explain()
+        return write(rows)
+
     def plans(name):
         as_on_large_tables = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.maxMetadataStringLength": "1000",
         }
         with changed_settings(spark, as_on_large_tables):
-            result = QUERIES[name](spark, small_tables)
+            result = (QUERIES | JOBS)[name](spark, small_tables)
             result.collect()
             result.explain()
         printed = capsys.readouterr().out.split("== Physical Plan ==")
         return "".join(plan.split("\n+- == Initial Plan ==")[0] for plan in printed)
 
     monkeypatch.setattr(frame_type, "checkpoint", explained_checkpoint)
+    monkeypatch.setattr(frame_type, "write", property(explained_write))
     return plans
 
 
@@ -62,6 +67,22 @@ def test_no_forced_broadcast_cross_join_global_window_or_python(plan_of, name):
         assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_nor_has_anything_that_a_job_writes(plan_of, name):
+    plan = plan_of(name)
+    assert not re.search("Broadcast|CartesianProduct|EvalPython|InArrow", plan)
+    assert not re.search(r"Window \[.*(\n.*){1,4}SinglePartition", plan)
+
+
+def test_net_spending_joins_nothing_on_the_entry_id(plan_of):
+    assert not re.search(r"Join \[entry_id", plan_of("net_spending_by_category"))
+
+
+@pytest.mark.parametrize("name", ["approx_spend_quantiles", "approx_distinct_counts"])
+def test_sketches_merge_in_two_levels(plan_of, name):
+    assert plan_of(name).count("Exchange hashpartitioning") == 2
+
+
 def test_columns_and_filters_reach_the_scan(plan_of):
     scan = re.search("FileScan.*", plan_of("spending_by_category"))[0]
     assert "struct<holder_id:bigint,amount:decimal(18,2),txn_type:string,category:string>" in scan
