@@ -1,5 +1,5 @@
 WITH codes AS (
-    SELECT vec_id, list_filter(range(len(embedding)), place -> embedding[place + 1] > 0) AS set_bits
+    SELECT vec_id, [bit FOR bit IN range(len(embedding)) IF embedding[bit + 1] > 0] AS set_bits
     FROM embeddings WHERE embedding IS NOT NULL),
 pairs AS (
     SELECT q.vec_id AS query_id, c.vec_id,

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm.learning import fit_logistic, sample_per_class, sigmoid
-from ledgerloom.llm.quality import CoTraining, drop_low_quality, score_quality
+from ledgerloom.llm.learning import binary_labels, fit_logistic, sample_per_class, sigmoid
+from ledgerloom.llm.quality import CoTraining, co_train, describe, drop_low_quality, score_quality
+from ledgerloom.sources.scratch import stage
 from tests.llm.support import documents, labels, prose, table
 from tests.support import rows_of
 
@@ -41,12 +42,13 @@ def test_the_metadata_teaches_the_content_view_a_kind_of_junk_without_labels(spa
     add(150, "journal")
     add(150, "spam", with_hashes)
     good, junk = add(30, "blog"), add(30, "blog", with_hashes)
-    corpus = table(spark, "doc_id bigint, text string, source string", rows)
+    corpus = describe(table(spark, "doc_id bigint, text string, source string", rows), ["source"])
+    corpus = stage(corpus.join(binary_labels(labels(spark, marks)), "doc_id", "left"))
 
     def content_scores(exchanges):
-        settings = CoTraining(exchanges=exchanges, origins=["source"])
-        scored = score_quality(corpus, labels(spark, marks), settings)
-        return np.array(rows_of(scored.select("doc_id", "content_score")))[:, 1]
+        """The blogs are held out: neither their labels nor their texts take part in training."""
+        model = co_train(corpus.where(f"doc_id < {good[0]}"), CoTraining(exchanges=exchanges))
+        return np.array(rows_of(corpus.select("doc_id", model.probabilities()[0])))[:, 1]
 
     alone, taught = content_scores(0), content_scores(2)
     assert (alone[junk] < 0.5).mean() < 0.2
