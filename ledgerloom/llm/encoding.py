@@ -3,35 +3,37 @@
 Ids are packed as little-endian unsigned 32-bit integers, the form in which trainers map them.
 """
 
-import re
 import struct
-from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from ledgerloom.llm.batches import WordCache
+from ledgerloom.llm.vocabulary import Occurrences
 
 ID_BYTES = 4
 
-# The letters of Latin-1, which have simple case and no other normal form, and then punctuation.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-
-
-def pack_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+# The lower-case letters of Latin-1, which have no other normal form, and common punctuation.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+_PUNCTUATION = ".,;:!?"
 
 
 class TextEncoder:
-    """Encodes a text in one call, without adding special tokens. Suits any tokenizer."""
+    """Encodes each text in one call, without adding special tokens. Suits any tokenizer."""
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return pack_ids(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return pa.array(map(self._encode_one, texts.to_pylist()), pa.binary())
+
+    def _encode_one(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class WordEncoder(TextEncoder):
@@ -41,26 +43,39 @@ class WordEncoder(TextEncoder):
     Any other is refused.
     """
 
-    _PROBE = "Über  the\tLAZY dog's fence, 42 times!?\n"
-
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known = WordCache(self._encode_word)
-        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): split(letter)[0][0] for letter in letters}
+        self._spelling = {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
         self._merge = self._tokenizer.model.tokenize
-        if self.encode(self._PROBE.encode()) != super().encode(self._PROBE.encode()):
+        self._known = WordCache(self._encode_part)
+        probe = "Über  the\tLAZY dog's fence, 42 times!?\n"
+        if self.encode(pa.array([probe]))[0].as_py() != self._encode_one(probe):
             raise ValueError("this tokenizer does not encode word by word; use TextEncoder")
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._known.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            return super().encode(word)
-        letters = plain[1].lower()
-        if letters != plain[0]:
-            return self._known[letters.encode()] + self._known[plain[2].encode()]
-        return pack_ids([token.id for token in self._merge(letters.translate(self._spelling))])
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        words = Occurrences.of(pc.ascii_split_whitespace(texts))
+        parts = Occurrences.of(_stems_and_endings(words.words))
+        ids = pa.array(map(self._known.__getitem__, parts.words.to_pylist()), pa.binary())
+        return words.join(parts.join(ids))
+
+    def _encode_part(self, part: str) -> bytes:
+        if part.strip(_PLAIN_LETTERS):
+            return self._encode_one(part)
+        # Plain letters need neither normalising nor splitting, so they go straight to the model.
+        return pack_ids([token.id for token in self._merge(part.translate(self._spelling))])
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _stems_and_endings(words: pa.Array) -> pa.ListArray:
+    """Each plain word as its lower-case letters and its punctuation; any other as it is."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    lower, nothing = pc.utf8_lower(words), pa.scalar("", words.type)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(lower, _PUNCTUATION), words)
+    endings = pc.if_else(is_plain, pc.utf8_ltrim(lower, _PLAIN_LETTERS), nothing)
+    in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+    offsets = np.arange(0, 2 * len(words) + 1, 2, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays([stems, endings]).take(in_turn))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.batches import texts_of
+from ledgerloom.llm.batches import regrouped, texts_of
 from ledgerloom.llm.encoding import ID_BYTES, TextEncoder, pack_ids
-from ledgerloom.llm.words import as_bytes
+from ledgerloom.llm.vocabulary import VOCABULARY_BYTES
 
 # Every stream ends with a sequence that is partly empty, so very short streams are joined.
 MIN_DOCUMENTS_PER_STREAM = 1000
@@ -100,11 +100,12 @@ def pack_documents(
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
-        encode, end, size = encoder(definition.value).encode, pack_ids([end_id]), capacity * ID_BYTES
-        for batch in batches:
+        encode = encoder(definition.value).encode
+        end, size = pack_ids([end_id]), capacity * ID_BYTES
+        for batch in map(pa.concat_batches, regrouped(batches, VOCABULARY_BYTES)):
             keys = zip(batch["stream"].to_pylist(), batch["doc_id"].to_pylist())
-            for (stream, doc_id), text in zip(keys, as_bytes(batch["text"])):
-                ids = encode(text) + end
+            for (stream, doc_id), tokens in zip(keys, encode(batch["text"])):
+                ids = tokens.as_py() + end
                 for piece, first in enumerate(range(0, len(ids), size)):
                     yield stream, doc_id, piece, ids[first : first + size]
 
