@@ -55,7 +55,11 @@ def write_warc(
         with system.open_output_stream(draft, compression=None, buffer_size=1024**2) as file:
             for page in chain([first], rows):
                 file.write(_page_record(page, date, compress))
-        system.move(draft, f"{path}/{name}")
+        if system.get_file_info(f"{path}/{name}").is_file:
+            # An earlier attempt has written the same pages, and HDFS would not rename over them.
+            system.delete_file(draft)
+        else:
+            system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"name": [name]})
 
     written = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string")
