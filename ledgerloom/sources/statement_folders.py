@@ -15,6 +15,7 @@ from ledgerloom.statements.institutions import BANKING_FOLDER, CARD, CREDIT_FOLD
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _IN_VERSION = re.compile(rf"(.*)/({VERSION_NAME.pattern})/")
+_WRITTEN_BY_A_JOB = re.compile(rf"{_IN_VERSION.pattern}(?:.*/)?part-[0-9]+-[^/]+")
 
 
 def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,8 @@ def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.format("text").options(**_WHOLE_FILES).load(str(folder))
     files, exports = _as_statement_files(texts), []
     named = _IN_VERSION.match(f"{folder}/")
-    versions = {found.groups() for found in map(_IN_VERSION.match, texts.inputFiles()) if found}
+    written = map(_WRITTEN_BY_A_JOB.fullmatch, texts.inputFiles())
+    versions = {found.groups() for found in written if found}
     for output, name in sorted(versions):
         version, current = unquote(f"{output}/{name}"), Output(spark, unquote(output)).current()
         is_wanted = (named and named[2] == name) or (current and current.folder == version)

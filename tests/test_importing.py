@@ -92,7 +92,7 @@ def test_an_incomplete_rule_is_explained(spark, tmp_path):
 
 
 def test_without_settings_the_folders_still_tell_cards_from_banks(spark, tmp_path):
-    write_import(tmp_path, {"credit/a.CSV": CARD, "banking/b.csv": BANK}, [])
+    write_import(tmp_path, {"credit/a.CSV": CARD, "banking/v202407/b.csv": BANK}, [])
     ledger = build_daily_ledger(spark, tmp_path / "my files")
     assert rows_of(ledger.select("description", "txn_type")) == [
         ("Cafe", "credit"),
