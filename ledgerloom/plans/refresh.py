@@ -56,7 +56,8 @@ def monthly_ledger_refresh(
     covered = bounds.unionByName(_spans(change.rows).distinct())
     fillers = build.fillers(days_between_spans(covered, ["holder_id"], "start", "end"))
     rows = _with_new_ids(job, change.rows.drop("entry_id").unionByName(_marked(fillers, "filler")))
-    table.upsert(rows.where("origin = 'new'"), _DAY, additions=rows.where("origin = 'filler'"))
+    numbered = Change(rows.where("origin = 'new'").to(table.schema), change.partitions)
+    table.upsert(numbered, _DAY, additions=rows.where("origin = 'filler'"))
     _saved_bounds(job, table, covered)
     return table.read().drop(*ENTRY_IDS)
 

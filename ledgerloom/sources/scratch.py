@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        folder = f"file:{tempfile.gettempdir()}/ledgerloom-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
