@@ -1,11 +1,13 @@
-"""Every query and job that has a SQL definition returns exactly the rows of that SQL."""
+"""Every query and job returns exactly the rows of its SQL definition, and keeps its laws."""
 
+import duckdb
 import pytest
 
 from ledgerloom.catalog import JOBS, QUERIES
-from ledgerloom.sql_definitions import has_sql_definition
+from ledgerloom.sql_definitions import has_sql_definition, sql_definition
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, run_all, write_tables
+from tests.laws import LAWS
+from tests.support import assert_matches_sql, run_all, run_sql, write_tables
 
 EVERYTHING = QUERIES | JOBS
 WITH_SQL = [name for name in EVERYTHING if has_sql_definition(name)]
@@ -35,6 +37,18 @@ def test_result_equals_its_sql(outcome, name):
     assert_matches_sql(results[name].result(), data_dir, name)
 
 
+@pytest.mark.parametrize("name", LAWS)
+def test_result_keeps_its_law(outcome, name):
+    kind, data_dir, results = outcome
+    with duckdb.connect() as database:
+        database.register("result", results[name].result())
+        database.register("spending", run_sql(data_dir, sql_definition("spending_rows")))
+        for other in filter(LAWS[name].__contains__, results):
+            database.register(other, results[other].result())
+        (holds,) = database.sql(LAWS[name]).fetchone()
+    assert holds or (holds is None and kind != "realistic")
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_have_rows_unless_the_tables_are_empty(outcome, name):
     kind, _, results = outcome
