@@ -45,7 +45,7 @@ def test_result_keeps_its_law(outcome, name):
         database.register("spending", run_sql(data_dir, sql_definition("spending_rows")))
         for other in filter(LAWS[name].__contains__, results):
             database.register(other, results[other].result())
-        (holds,) = database.sql(LAWS[name]).fetchone()
+        [(holds,)] = database.sql(LAWS[name]).fetchall()
     assert holds or (holds is None and kind != "realistic")
 
 
