@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analysis.totals import monthly_category_spend, spending_rows
+from ledgerloom.concurrency import run_together
 from ledgerloom.functions.entries import DEFAULT_CATEGORY, WITHDRAW, category, has_type
 from ledgerloom.functions.money import TOTAL, ratio, total
 from ledgerloom.ledger.transfers import internal_entries, refunded_charges
@@ -31,11 +32,12 @@ def net_spending_by_category(ledger: DataFrame) -> DataFrame:
     The matches carry their category and are summed and subtracted, so no entry is joined to them.
     """
     ledger, keys = ledger.withColumn("category", category()), ["holder_id", "category"]
-    sources = {
-        "spend": spending_rows(ledger),
-        "moved": internal_entries(ledger, ["category"]).where(has_type(WITHDRAW)),
-        "refunded": refunded_charges(ledger, carried=["category"]),
-    }
+    moved, refunded = run_together(
+        ledger.sparkSession,
+        lambda: internal_entries(ledger, ["category"]).where(has_type(WITHDRAW)),
+        lambda: refunded_charges(ledger, carried=["category"]),
+    )
+    sources = {"spend": spending_rows(ledger), "moved": moved, "refunded": refunded}
     amounts = [rows.select(*keys, F.abs("amount").alias(name)) for name, rows in sources.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), amounts)
     totals = stacked.groupBy(*keys).agg(*[total(name).alias(name) for name in sources])
