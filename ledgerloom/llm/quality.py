@@ -34,7 +34,8 @@ class CoTraining:
     The fit is bounded: it uses at most ``max_labelled`` labelled rows of each class, drawn by a
     hash of ``doc_id``, of which every fourth serves only for calibration. With each exchange, a
     view may pass on ``pseudo_labels`` more rows of each class for which its calibrated probability
-    is ``confidence`` or more. ``origins`` are the columns that say where a page comes from.
+    is ``confidence`` or more. Probabilities are calibrated to the mix of classes in the sample.
+    ``origins`` are the columns that say where a page comes from.
     """
 
     exchanges: int = 3
