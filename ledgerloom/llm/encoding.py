@@ -3,6 +3,7 @@
 Ids are packed as little-endian unsigned 32-bit integers, the form in which trainers map them.
 """
 
+import string
 import struct
 
 import numpy as np
@@ -15,10 +16,9 @@ from ledgerloom.llm.vocabulary import Occurrences
 
 ID_BYTES = 4
 
-# The lower-case letters of Latin-1, which have no other normal form, and common punctuation.
+# The lower-case letters of Latin-1, which have no other normal form.
 _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
-_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 
 
 class TextEncoder:
@@ -74,7 +74,7 @@ def _stems_and_endings(words: pa.Array) -> pa.ListArray:
     """Each plain word as its lower-case letters and its punctuation; any other as it is."""
     is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
     lower, nothing = pc.utf8_lower(words), pa.scalar("", words.type)
-    stems = pc.if_else(is_plain, pc.ascii_rtrim(lower, _PUNCTUATION), words)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(lower, string.punctuation), words)
     endings = pc.if_else(is_plain, pc.utf8_ltrim(lower, _PLAIN_LETTERS), nothing)
     in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
     offsets = np.arange(0, 2 * len(words) + 1, 2, dtype=np.int32)

@@ -59,7 +59,7 @@ def test_the_fullest_bin_closes_first():
 
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(path):
-    parts = [*"aZÉßÿµİΣ'.,!?7 \t\n\x0b\x1c\x85\xa0́ 🎁语\0", "'s", "The", "<|endoftext|>"]
+    parts = [*"aZÉßÿµİΣ'.$<|7 \t\n\x0b\x1c\x85\xa0́ 🎁语\0", "'s", "The", "<|endoftext|>"]
     draw = random.Random(2)
     texts = pa.array("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(4000))
     definition = Path(path).read_text()
