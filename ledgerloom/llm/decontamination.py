@@ -2,14 +2,15 @@
 
 A join on seeds, the runs of words as long as the shortest tile, finds the documents that share
 enough with an item to matter. Only those pairs are tiled, and the share of the item's words under
-tiles decides.
+tiles decides. Wording that many items share, such as an instruction, is kept out of the join as far
+as that loses no leak, so it does not pair all those items with every document that has it too.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,10 +18,13 @@ from ledgerloom.llm.batches import texts_of, whole_text
 from ledgerloom.llm.joins import row_key, sized, without
 from ledgerloom.llm.tiling import greedy_tiles
 from ledgerloom.llm.words import AT_PUNCTUATION, Ragged, as_bytes, gram_hashes, hash_texts
+from ledgerloom.sources.scratch import checkpoint
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 
+# A seed that the benchmark uses more often than this is common wording.
+_RARE_USES = 4
 # Punctuation and spaces beyond ASCII: of Latin-1, the general block and CJK.
 _WIDE_PUNCTUATION = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
@@ -74,28 +78,67 @@ def _tiled(
             ]
             yield pa.record_batch([batch["doc_id"], batch["key"], leaks], schema=_LEAKS)
 
-    candidates = _candidates(texts, items, min_match, min_coverage)
-    return texts.join(candidates, "key", how).mapInArrow(tile, from_arrow_schema(_LEAKS))
+    pairs = checkpoint(_candidate_pairs(texts, items, min_match, min_coverage))
+    # Only the texts of suspects go on, to a join that may shuffle and then to Python.
+    suspects = sized(pairs.select("key", F.lit(True).alias("suspect")).distinct())
+    wanted = F.when(F.col("suspect"), F.col("text")).alias("text")
+    return (
+        texts.join(suspects, "key", how)
+        .select("doc_id", "key", wanted)
+        .join(_items_per_document(pairs, items), "key", how)
+        .mapInArrow(tile, from_arrow_schema(_LEAKS))
+    )
 
 
-def _candidates(
+def _candidate_pairs(
     texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
 ) -> DataFrame:
-    """Per document, the items that its seeds could cover: each seed covers ``min_match`` words."""
-    item_seeds = _seeds(items, min_match).withColumnRenamed("key", "item").distinct()
-    wording = items.select(F.col("key").alias("item"), "item_id", "text")
-    pairs = (
+    """The ``key`` of a document and an ``item`` that it could cover, ``min_match`` words a seed."""
+    most_covered = F.col("count") * min_match + F.col("unindexed")
+    return (
         _seeds(texts, min_match)
-        .drop("n_words")
-        .join(sized(item_seeds), "seed")
-        .groupBy("key", "item", "n_words")
+        .select("key", "seed")
+        .join(sized(seed_index(items, min_match, min_coverage)), "seed")
+        .groupBy("key", "item", "n_words", "unindexed")
         .count()
-        .where(F.col("count") * min_match / F.col("n_words") >= min_coverage)
-        .join(sized(wording, F.octet_length("text")), "item")
+        .where(most_covered / F.col("n_words") >= min_coverage)
+        .select("key", "item")
     )
+
+
+def seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds by which each item, given as ``key`` and ``text``, is looked up.
+
+    An item's commonest seeds are left out for as long as the words under them, ``unindexed``, are
+    too few for a leak. Every leak therefore has one of the seeds that remain.
+    """
+    seeds = checkpoint(_seeds(items, min_match).withColumnRenamed("key", "item"))
+    uses = seeds.groupBy("seed").agg(F.count("*").alias("uses"))
+    seeds = seeds.join(sized(uses.where(F.col("uses") > _RARE_USES)), "seed", "left")
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("uses"))
+    cutoffs = (
+        seeds.where(F.col("uses").isNotNull())
+        .withColumn("word", F.explode(F.sequence("position", F.col("position") + min_match - 1)))
+        .groupBy("item", "n_words", "word")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("covered", F.count("*").over(commonest_first))
+        .where(F.col("covered") / F.col("n_words") < min_coverage)
+        .groupBy("item")
+        .agg(F.min("uses").alias("cutoff"), F.max("covered").alias("covered"))
+    )
+    return (
+        seeds.join(cutoffs, "item", "left")
+        .where(~(F.col("uses") >= F.col("cutoff")).eqNullSafe(True))
+        .select("seed", "item", "n_words", F.zeroifnull("covered").alias("unindexed"))
+        .distinct()
+    )
+
+
+def _items_per_document(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    wording = sized(items.withColumnRenamed("key", "item"), F.octet_length("text"))
     found = F.sort_array(F.collect_list(F.struct("item_id", "text"))).alias("items")
     size = F.sum(F.octet_length("text") + 48).alias("size")
-    return sized(pairs.groupBy("key").agg(found, size), F.col("size"))
+    return sized(pairs.join(wording, "item").groupBy("key").agg(found, size), F.col("size"))
 
 
 def _seeds(texts: DataFrame, min_match: int) -> DataFrame:
@@ -106,7 +149,7 @@ def _seeds(texts: DataFrame, min_match: int) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "n_words": words.sizes, "seeds": seeds})
 
     rolled = texts.mapInArrow(roll, "key bigint, n_words bigint, seeds array<bigint>")
-    return rolled.select("key", "n_words", F.explode("seeds").alias("seed"))
+    return rolled.select("key", "n_words", F.posexplode("seeds").alias("position", "seed"))
 
 
 def _words(texts: pa.Array) -> Ragged:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import joins
-from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
+from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, seed_index
 from ledgerloom.llm.tiling import greedy_tiles
 from ledgerloom.llm.words import scramble
 from tests.llm.support import documents, table
@@ -46,9 +46,10 @@ def test_tiles_equal_brute_force_on_texts_full_of_ties():
         assert greedy_tiles(*hashed, shortest) == plain_tiles(*texts, shortest)
 
 
-def test_the_seed_join_loses_no_pair(spark):
+@pytest.mark.parametrize("sizes", [(6, 40), (40, 20)])
+def test_the_seed_join_loses_no_pair(spark, sizes):
     draw = random.Random(6)
-    items, texts = ([draw.choices("abc", k=draw.randint(3, 20)) for _ in range(n)] for n in (6, 40))
+    items, texts = ([draw.choices("abc", k=draw.randint(3, 20)) for _ in range(n)] for n in sizes)
     rows = [[(number, " ".join(it)) for number, it in enumerate(side)] for side in (texts, items)]
     result = find_contamination(documents(spark, rows[0]), benchmark(spark, rows[1]), 3, 0.6)
     found = {(row.doc_id, it.item_id): it.coverage for row in result.collect() for it in row.leaks}
@@ -59,6 +60,24 @@ def test_the_seed_join_loses_no_pair(spark):
     assert found and found == {pair: it for pair, it in coverages.items() if it >= 0.6}
 
 
+def test_shared_instructions_stay_out_of_the_join_but_count_as_coverage(spark):
+    instruction = "pick the best answer to the question that follows"
+    questions = [[f"q{number}w{place}" for place in range(11)] for number in range(50)]
+    items = benchmark(spark, [(n, " ".join([instruction, *it])) for n, it in enumerate(questions)])
+    index = seed_index(items.selectExpr("item_id as key", "text"), 5, 0.5)
+    assert index.groupBy("seed").count().where("count > 1").isEmpty()
+
+    texts = [
+        instruction,
+        f"{instruction} {questions[7][0]}",
+        " ".join([*questions[9][3:8], "so", instruction]),
+        " ".join(questions[9][:9]),
+    ]
+    result = find_contamination(documents(spark, list(enumerate(texts))), items).collect()
+    found = {(row.doc_id, leak.item_id): leak.coverage for row in result for leak in row.leaks}
+    assert found == {(1, 7): 10 / 20, (2, 9): 14 / 20}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
 def test_reordered_passages_go_and_odd_rows_stay(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
