@@ -2,7 +2,7 @@
 
 One classifier sees the content of a text, the other the metadata of its page. In turn, both judge
 all unlabelled documents, and each is fitted again on what the other is sure of. Their calibrated
-log odds are then combined. The texts are read once; every later pass is over their features.
+log odds are then combined. Training reads the texts once; its later passes are over their features.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import batch_udf, for_python, whole_text
-from ledgerloom.llm.joins import row_key, sized, without
+from ledgerloom.llm.joins import sized
 from ledgerloom.llm.learning import Linear, binary_labels, fit_logistic, sample_per_class, sigmoid
 from ledgerloom.llm.quality_features import CONTENT, METADATA, ORIGIN_BUCKETS, WIDTH, features
 from ledgerloom.llm.words import as_bytes
 from ledgerloom.sources.scratch import stage
 
 _VIEWS = (CONTENT, METADATA)
+_SCORES = {"score": 2, "content_score": 0, "metadata_score": 1}
 _LESSON = ["features", "label"]
 _CALIBRATION_SHARE = 4
 _RIDGE = 3.0
@@ -52,7 +53,7 @@ class QualityModel:
     views: list[Linear]
     combination: Linear
 
-    def probabilities(self, packed: str = "features") -> Column:
+    def probabilities(self, packed: Column | str = "features") -> Column:
         """An array: the chance of good quality by content, by metadata, and by both."""
 
         def judge(column: pa.Array) -> pa.Array:
@@ -77,7 +78,10 @@ def score_quality(
     is a value like any other. Null and repeated ids pass through, and an empty table gives an
     empty result.
     """
-    return _scored(documents, labels, settings).drop("key")
+    described = _with_labels(describe(documents, settings.origins), labels)
+    judged = described.withColumn("chances", co_train(described, settings).probabilities())
+    scores = [F.get("chances", place).alias(name) for name, place in _SCORES.items()]
+    return judged.select("doc_id", *scores)
 
 
 def drop_low_quality(
@@ -86,35 +90,37 @@ def drop_low_quality(
     settings: CoTraining = CoTraining(),
     threshold: float = 0.5,
 ) -> DataFrame:
-    """The rows, with all their columns, that `score_quality` puts at or above the threshold."""
-    scored = _scored(documents, labels, settings)
-    return without(documents, scored.where(F.col("score") < threshold))
-
+    """The rows, with all their columns, that `score_quality` puts at or above the threshold.
 
-def _scored(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
-    described = describe(documents, settings.origins)
-    described = stage(described.join(sized(binary_labels(labels)), "doc_id", "left"))
-    judged = described.withColumn("chances", co_train(described, settings).probabilities())
-    names = {"score": 2, "content_score": 0, "metadata_score": 1}
-    scores = [F.get("chances", place).alias(name) for name, place in names.items()]
-    return judged.select("doc_id", "key", *scores)
+    Each row is judged where it is read. Working out its features a second time spares joining the
+    corpus to its scores, which would shuffle every text.
+    """
+    model = co_train(_with_labels(describe(documents, settings.origins), labels), settings)
+    chances = model.probabilities(_packed_features(settings.origins))
+    return for_python(documents).where(F.get(chances, _SCORES["score"]) >= threshold)
 
 
 def describe(documents: DataFrame, origins: Sequence[str]) -> DataFrame:
-    """``doc_id``, a row ``key``, ``has_words``, and the ``features`` of both views as floats."""
+    """``doc_id``, ``has_words``, and the ``features`` of both views as floats."""
+    return for_python(documents.select("doc_id", whole_text(), *origins)).select(
+        "doc_id",
+        F.col("text").rlike(r"\S").alias("has_words"),
+        _packed_features(origins).alias("features"),
+    )
 
+
+def _packed_features(origins: Sequence[str]) -> Column:
     def extract(pages: pa.StructArray) -> pa.Array:
         rows = features(as_bytes(pages.field("text")), pages.field("origins").to_pylist())
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     buckets = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(ORIGIN_BUCKETS)) for name in origins]
     origin = F.array(*buckets).cast("array<int>").alias("origins")
-    return for_python(documents.select("doc_id", whole_text(), origin)).select(
-        "doc_id",
-        row_key().alias("key"),
-        F.col("text").rlike(r"\S").alias("has_words"),
-        batch_udf(lambda: extract, "binary")(F.struct("text", "origins")).alias("features"),
-    )
+    return batch_udf(lambda: extract, "binary")(F.struct(whole_text(), origin))
+
+
+def _with_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
+    return stage(described.join(sized(binary_labels(labels)), "doc_id", "left"))
 
 
 def co_train(described: DataFrame, settings: CoTraining) -> QualityModel:
