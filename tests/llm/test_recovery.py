@@ -1,52 +1,59 @@
-"""Results stay the same when all that an executor holds is lost in the middle of a job."""
-
-from concurrent.futures import ThreadPoolExecutor, wait
+"""Results stay the same when all that an executor holds is lost in the middle of every step."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from ledgerloom.llm import queries
-from tests.support import rows_of, run_all
-
-JOBS = {
-    "pipeline": corpus_pipeline.run,
-    "license_report": queries.license_report,
-    "nearest_embeddings": queries.nearest_embeddings,
-    "archived_pages": queries.archived_pages,
-}
-# Spark gives a stage up at its fourth failure in a row.
-SECONDS_BEFORE_LOSSES = [2, 3, 7]
-
-
-def lose_executor_state(spark):
-    """Forget all shuffle outputs and cached blocks, as the loss of the only executor would."""
-    context = spark.sparkContext._jsc
-    context.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-
-
-@pytest.fixture(scope="module")
-def undisturbed(spark, small_tables):
-    return run_all(spark, JOBS, small_tables)
-
-
-@pytest.fixture(scope="module")
-def disturbed(spark, small_tables, undisturbed):
-    wait(undisturbed.values())
-
-    def run(job):
-        return rows_of(job(spark, small_tables))
-
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        running = {name: pool.submit(run, job) for name, job in JOBS.items()}
-        for seconds in SECONDS_BEFORE_LOSSES:
-            wait(running.values(), timeout=seconds)
-            lose_executor_state(spark)
-    return running
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_losses_do_not_change_the_result(undisturbed, disturbed, name):
-    expected = rows_of(undisturbed[name].result())
-    assert expected and disturbed[name].result() == expected
+from tests.support import rows_of
+
+JOBS = [
+    corpus_pipeline.run,
+    queries.license_report,
+    queries.nearest_embeddings,
+    queries.archived_pages,
+]
+
+
+class Executor:
+    """The shuffle outputs and cached blocks of a local session's only executor."""
+
+    def __init__(self, spark):
+        self._context = spark.sparkContext._jsc
+        self._tracker = self._context.sc().env().mapOutputTracker()
+
+    def lose(self):
+        self._tracker.removeOutputsOnExecutor("driver")
+        for cached in self._context.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    def has_shuffle_outputs(self):
+        shuffles = self._tracker.shuffleStatuses().valuesIterator()
+        while shuffles.hasNext():
+            if shuffles.next().numAvailableMapOutputs():
+                return True
+        return False
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_losses_do_not_change_the_result(spark, small_tables, monkeypatch, job):
+    expected = rows_of(job(spark, small_tables))
+    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
+    executor, recomputed = Executor(spark), False
+
+    def after_a_loss(rows):
+        """Run all stages but the last, lose what they made, and then finish."""
+        nonlocal recomputed
+        rows._jdf.queryExecution().executedPlan().execute()
+        executor.lose()
+        saved = checkpoint(rows)
+        recomputed = recomputed or executor.has_shuffle_outputs()
+        return saved
+
+    monkeypatch.setattr(DataFrame, "checkpoint", after_a_loss)
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: write(after_a_loss(writer._df).write, path)
+    )
+    assert expected and rows_of(after_a_loss(job(spark, small_tables))) == expected
+    assert recomputed
