@@ -12,7 +12,7 @@ from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_payee,
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.matching import match_to_latest_cause
 from ledgerloom.operators.ordered import position_block, running_sums
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import checkpoint, stage
 
 MAX_PAYMENT_LAG_DAYS = 5
 MAX_REFUND_LAG_DAYS = 90
@@ -43,7 +43,8 @@ def own_transfers(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         *_first_pair(carried),
     )
     groups = checkpoint(groups.where(F.col("count") > 1))
-    crowded = groups.where(F.col("pairs") > 1).select(*_SAME_MOVEMENT)
+    # Spark knows the size of a staged table, so for a small one it need not shuffle the movements.
+    crowded = stage(groups.where(F.col("pairs") > 1).select(*_SAME_MOVEMENT).hint("rebalance"))
     numbered = running_sums(
         checkpoint(salted_join(movements, crowded, _SAME_MOVEMENT, "left_semi", counts=groups)),
         keys=[*_SAME_MOVEMENT, "outgoing"],

@@ -8,13 +8,15 @@ calendar has, however many transactions a key has.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_number
+from ledgerloom.functions.dates import month_number, month_start
 
 Unit = Literal["day", "month"]
 
+MAX_DAYS_IN_MONTH = 31
+
 # For each unit: how its periods are numbered, and how a date is moved by some of them.
 _UNITS = {"day": (F.unix_date, F.date_add), "month": (month_number, F.add_months)}
 
@@ -25,8 +27,33 @@ def missing_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     Returns the keys, ``gap_date``, and the nearest days with rows: ``previous_active`` and
     ``next_active``.
     """
-    active = rows.select(*keys, day).distinct()
-    return days_between_spans(active, keys, day, day)
+    return days_between_spans(active_spans(rows, keys, day), keys, "start", "end")
+
+
+def active_spans(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each key's runs of days with rows, from ``start`` to ``end``. A run ends with its month."""
+    days = F.col("days")
+    runs = _with_offsets(pack_days(rows, keys, day), days.bitwiseAND(F.bitwise_not(days * 2)))
+    # Adding the bit of a run's first day carries through the run and flips one bit more.
+    flipped = days.bitwiseXOR(days + _bit(F.col("offset")))
+    start = F.date_add("month_start", "offset")
+    end = F.date_add(start, F.bit_count(flipped) - 2)
+    return runs.select(*keys, start.alias("start"), end.alias("end"))
+
+
+def pack_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """One row per key and ``month_start``, with the days that have rows as the bits of ``days``."""
+    months = rows.groupBy(*keys, month_start(day).alias("month_start"))
+    return months.agg(F.bit_or(_bit(F.dayofmonth(day) - 1)).alias("days"))
+
+
+def unpack_days(months: DataFrame, day: str) -> DataFrame:
+    """Undo `pack_days`: one row per day, with the other columns of its month."""
+    return (
+        _with_offsets(months, F.col("days"))
+        .withColumn(day, F.date_add("month_start", "offset"))
+        .drop("month_start", "days", "offset")
+    )
 
 
 def days_between_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -73,6 +100,16 @@ def fill_with_zeros(series: DataFrame, keys: Sequence[str], period: str, unit: U
     return carry_forward(series, keys, period, unit).withColumns(zeroed).drop("age")
 
 
+def _bit(offset: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+
+
+def _with_offsets(months: DataFrame, bits: Column) -> DataFrame:
+    """Repeat each row for every bit that is set, with the bit's ``offset``."""
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS_IN_MONTH - 1)))
+    return months.withColumn("offset", offsets).where(F.bit_get(bits, F.col("offset")) == 1)
+
+
 def _with_reach(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Add ``reach``, the last day that any earlier span of the key covers."""
     earlier = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,10 +5,18 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.entries import is_filler
 from ledgerloom.ledger import build
 from ledgerloom.ledger.stored import ENTRY_IDS, ledger_table, read_complete_ledger
-from ledgerloom.operators.calendar import days_between_spans, missing_days
+from ledgerloom.operators.calendar import (
+    MAX_DAYS_IN_MONTH,
+    active_spans,
+    days_between_spans,
+    missing_days,
+    pack_days,
+    unpack_days,
+)
 from ledgerloom.operators.ordered import number_rows
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.ledgers import UNREADABLE_ROWS
@@ -52,12 +60,12 @@ def monthly_ledger_refresh(
         open_table,
         lambda: job.report(UNREADABLE_ROWS, unreadable_rows(bank_rows, card_rows)),
     )
+    new = _with_new_ids(job, change.rows.drop("entry_id")).to(table.schema)
     # The table has no gaps, so a holder's first and last day tell all that it covers.
-    covered = bounds.unionByName(_spans(change.rows).distinct())
-    fillers = build.fillers(days_between_spans(covered, ["holder_id"], "start", "end"))
-    rows = _with_new_ids(job, change.rows.drop("entry_id").unionByName(_marked(fillers, "filler")))
-    numbered = Change(rows.where("origin = 'new'").to(table.schema), change.partitions)
-    table.upsert(numbered, _DAY, additions=rows.where("origin = 'filler'"))
+    covered = bounds.unionByName(checkpoint(active_spans(new, ["holder_id"], "txn_date")))
+    fillers = _fillers_with_ids(job, days_between_spans(covered, ["holder_id"], "start", "end"))
+    in_stored_months, in_new_months = table.split(Change(new, change.partitions))
+    table.upsert(in_stored_months, _DAY, additions=fillers.unionByName(in_new_months))
     _saved_bounds(job, table, covered)
     return table.read().drop(*ENTRY_IDS)
 
@@ -70,8 +78,8 @@ def _opening_rows(job: Job, history: DataFrame) -> DataFrame:
     taken = set(history.agg(F.collect_set(F.shiftright("entry_id", _ID_STRETCH_BITS))).first()[0])
     _save_next_id(job, next(it for it in count() if it not in taken) << _ID_STRETCH_BITS)
     stored = history.where(~is_filler())
-    fillers = _with_new_ids(job, build.fillers(missing_days(stored, ["holder_id"], "txn_date")))
-    return _marked(stored, "stored").unionByName(_marked(fillers, "filler"))
+    fillers = _fillers_with_ids(job, missing_days(stored, ["holder_id"], "txn_date"))
+    return fillers.unionByName(_marked(stored, "stored"))
 
 
 def _on_changed_days(change: Change, table: IncrementalTable) -> DataFrame:
@@ -84,12 +92,37 @@ def _on_changed_days(change: Change, table: IncrementalTable) -> DataFrame:
 
 
 def _with_new_ids(job: Job, rows: DataFrame) -> DataFrame:
-    """Give rows ids that no run has used. Within a holder's day they rise with the account."""
-    order = ["txn_date", "holder_id", "account_id", *build.ENTRY_COLUMNS[2:]]
-    numbered, how_many = number_rows(rows, order, "entry_id")
+    """Give rows ids that no run has used. Within a holder's day they rise with the account.
+
+    The rows come out in the order of their months, so that they can be written as they are.
+    """
+    # Spark sorts fastest when the first column tells most rows apart.
+    holder = F.pmod("holder_id", F.lit(2**35))
+    key = month_number("txn_date") * 2**40 + holder * 2**5 + F.dayofmonth("txn_date")
+    order = ["key", "holder_id", "account_id", *build.ENTRY_COLUMNS[2:]]
+    numbered, how_many = number_rows(rows.withColumn("key", key), order, "entry_id")
+    first = _reserve_ids(job, how_many)
+    return numbered.withColumn("entry_id", F.col("entry_id") + first).drop("key")
+
+
+def _fillers_with_ids(job: Job, gaps: DataFrame) -> DataFrame:
+    """A filler for each gap, in the order of the months and with an id that no run has used.
+
+    Only one row per holder and month is sorted and numbered. It gets an id for each of its days.
+    """
+    months = checkpoint(pack_days(gaps, ["holder_id"], "gap_date"))
+    numbered, how_many = number_rows(months, ["month_start", "holder_id"], "number")
+    first = _reserve_ids(job, how_many * MAX_DAYS_IN_MONTH)
+    entry_id = first + F.col("number") * MAX_DAYS_IN_MONTH + F.dayofmonth("gap_date") - 1
+    days = unpack_days(numbered, "gap_date").withColumn("entry_id", entry_id)
+    return _marked(build.fillers(days, carried=["entry_id"]), "filler")
+
+
+def _reserve_ids(job: Job, how_many: int) -> int:
+    """The first of that many ids in a row, which no other call will be given."""
     first = int(job.output("next_entry_id").current().label)
     _save_next_id(job, first + how_many)
-    return numbered.withColumn("entry_id", F.col("entry_id") + first)
+    return first
 
 
 def _save_next_id(job: Job, entry_id: int) -> None:

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_statement_date
+from ledgerloom.functions.dates import is_unreadable_date, parse_statement_date
 from ledgerloom.functions.entries import CREDIT
-from ledgerloom.functions.money import parse_money, zero
+from ledgerloom.functions.money import is_unreadable_money, parse_money, zero
 from ledgerloom.functions.text import empty_to_null, is_filled
 from ledgerloom.statements.institutions import BANK_B, BANK_MONEY
 
@@ -123,11 +123,11 @@ def bad_value_checks() -> dict[str, Column]:
     A bank row may leave money cells empty. A date, and a card row's amount, must be there.
     """
     is_card = F.col("statement") == "card"
-    bank_money = {name: is_filled(F.col(name)) & parse_money(name).isNull() for name in BANK_MONEY}
+    bank_money = {it: is_filled(F.col(it)) & is_unreadable_money(F.col(it)) for it in BANK_MONEY}
     return {
-        "date_text": txn_date().isNull(),
+        "date_text": is_unreadable_date(F.col("date_text")),
         **bank_money,
-        "amount": is_card & parse_money("amount").isNull(),
+        "amount": is_card & is_unreadable_money(F.col("amount")),
     }
 
 

@@ -5,6 +5,7 @@ import io
 import re
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -13,8 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import entries
 from ledgerloom.functions.csv_text import split_fields, split_records
-from ledgerloom.functions.dates import parse_any_date, parse_statement_date, utc_day
-from ledgerloom.functions.money import parse_money
+from ledgerloom.functions.dates import (
+    is_unreadable_date,
+    parse_any_date,
+    parse_statement_date,
+    utc_day,
+)
+from ledgerloom.functions.money import is_unreadable_money, parse_money
 from ledgerloom.functions.text import safe_name
 from ledgerloom.session import changed_settings
 from tests.support import assert_maps, entry, evaluate, frame, rows_of
@@ -76,6 +82,19 @@ def test_strict_dates(spark, policy):
         assert_maps(spark, parse_statement_date, readable | dict.fromkeys(unreadable))
 
 
+def test_unreadable_texts_are_just_those_that_parse_to_null(spark):
+    days = [f" {day}, " for day in [*range(33), "00", "07", "٢"]]
+    dates = product(["Feb", "Apr", "DEC", "Jux"], days, ["2023", "2024", "0000", "2024\n"])
+    digits = ["", ",", "0", "1,234", "1,,", "٥", "9" * 15, "9" * 17]
+    amounts = product(["", "-", "−$", "$", "$-", "--"], digits, ["", ".99", ".995", ".00 CR"])
+    for check, parse, pieces in [
+        (is_unreadable_date, parse_statement_date, dates),
+        (is_unreadable_money, parse_money, amounts),
+    ]:
+        texts = [*map("".join, pieces), None]
+        assert evaluate(spark, check, texts) == [it is None for it in evaluate(spark, parse, texts)]
+
+
 def test_dates_in_any_form(spark):
     forms = {
         " May 2, 2023 ": "short",

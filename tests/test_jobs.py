@@ -12,7 +12,7 @@ from ledgerloom.analysis import queries as analysis
 from ledgerloom.ledger import queries as ledger_queries
 from ledgerloom.ledger.stored import ledger_table, read_ledger
 from ledgerloom.plans import closing, exports, full_run, ledgers, loading, refresh, routing
-from ledgerloom.sources import indexed_csv
+from ledgerloom.sources import incremental, indexed_csv
 from ledgerloom.sources.outputs import Output
 from ledgerloom.sources.tables import read_table
 from ledgerloom.statements import queries as statements
@@ -364,3 +364,27 @@ def test_a_returning_holder_rewrites_no_old_month(spark, tmp_path):
     assert_matches_sql(result, tables, "monthly_ledger_refresh")
     parts = ledger_table(spark, tmp_path / "out").output.current().parts
     assert {"v000001/part=202301", "v000001/part=202302"} <= set(parts)
+
+
+def test_a_close_writes_large_months_once(spark, tmp_path, monkeypatch):
+    holders = [*range(-1, 40), 2**35, 2**63 - 1]
+    history = [entry(date(2023, month, 10), 9, holder_id=it) for month in (1, 2) for it in holders]
+    sides = [(12, "withdrawals"), (11, "withdrawals"), (12, "deposits")]
+    rows = [
+        {"holder_id": it, "account_id": account, "balance": str(account), side: "5"}
+        for it in holders
+        for account, side in sides
+    ]
+    rows = [{**row, "date_text": "Mar 31, 2023"} for row in rows]
+    tables = write_tables(tmp_path / "tables", bank_rows=rows, ledger_history=history)
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 6000)
+    result = closing.monthly_close(spark, tables, tmp_path / "out")
+    assert_matches_sql(result, tables, "monthly_close")
+    assert result.agg(F.sum("transfer_total")).first()[0] == 5 * len(holders)
+
+    table = ledger_table(spark, tmp_path / "out")
+    assert table.read().select("entry_id").distinct().count() == table.read().count()
+    assert table.output.current().parts == [
+        *["v000001/part=202301", "v000001/part=202302"],
+        *["v000002/part=202302", "v000002/part=202303"],
+    ]

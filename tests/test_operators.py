@@ -2,9 +2,9 @@
 
 import random
 import statistics
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import Window
@@ -107,6 +107,24 @@ def test_days_between_nested_and_touching_spans(spark):
     assert [[day.day for day in row[1:]] for row in rows_of(gaps)] == [[12, 11, 14], [13, 11, 14]]
 
 
+def test_missing_days_are_those_between_neighbouring_rows(spark):
+    draw, days = random.Random(1), [date(1969, 11, 1) + timedelta(it) for it in range(150)]
+    shares = {None: 0.5, 1: 0.02, 2: 0.9, 3: 1}
+    active = {key: [it for it in days if draw.random() < share] for key, share in shares.items()}
+    rows = [(key, day) for key, own in active.items() for day in [*own, *own, None]]
+    expected = [
+        (key, day, before, after)
+        for key, own in active.items()
+        for before, after in pairwise(own)
+        for day in days
+        if before < day < after
+    ]
+    frame = spark.createDataFrame(rows, "key int, day date")
+    assert_same_rows(rows_of(calendar.missing_days(frame, ["key"], "day")), expected)
+    whole_months = rows_of(calendar.active_spans(frame.where("key = 3"), ["key"], "day"))
+    assert [(end - start).days + 1 for _, start, end in whole_months] == [30, 31, 31, 28, 30]
+
+
 def test_months_are_filled_across_a_year_end(spark):
     rows = [(1, date(2023, 11, 1), 5), (1, date(2024, 2, 1), 7), (2, date(2024, 1, 1), 9)]
     frame = spark.createDataFrame(rows, "key int, month date, value int")

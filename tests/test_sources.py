@@ -83,6 +83,28 @@ def test_one_row_reads_and_rewrites_one_bucket_of_a_grown_table(spark, table, mo
     assert rows_of(table.read().groupBy("value").count()) == [(1, 24_000), (2, 5999), (3, 1)]
 
 
+def test_a_month_loaded_in_bulk_is_cut_by_its_first_change(spark, table, monkeypatch):
+    def names(day, first, last):
+        columns = f"DATE '{day}' AS day", "string(id) AS name", "1L AS value"
+        return spark.range(first, last).selectExpr(*columns)
+
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 20_000)
+    table.append(names(JANUARY, 0, 9000).union(names(FEBRUARY, 0, 9000)))
+    assert table.output.current().parts == ["v000001/part=202401", "v000001/part=202402"]
+
+    additions = names(FEBRUARY, 9000, 9100).union(names(MARCH, 0, 9000))
+    table.upsert(change(table, (FEBRUARY, "7", 2)), ["day", "name"], additions=additions)
+    buckets = set(table.output.current().parts) - {"v000001/part=202401", "v000002/part=202403"}
+    assert all(it.startswith("v000002/") and it.endswith("202402") for it in buckets)
+    assert len(table.read([202402]).inputFiles()) == len(buckets) > 1
+    assert rows_of(table.read().groupBy("day", "value").count()) == [
+        (JANUARY, 1, 9000),
+        (FEBRUARY, 1, 9099),
+        (FEBRUARY, 2, 1),
+        (MARCH, 1, 9000),
+    ]
+
+
 def test_a_repeated_batch_is_added_once(table):
     for label in ("batch-0", "batch-1", "batch-1"):
         table.add_up(change(table, (JANUARY, "a", 2)), ["day", "name"], label)
