@@ -21,19 +21,28 @@ MAX_DAYS_IN_MONTH = 31
 _UNITS = {"day": (F.unix_date, F.date_add), "month": (month_number, F.add_months)}
 
 
-def missing_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def missing_days(
+    rows: DataFrame, keys: Sequence[str], day: str, months: DataFrame | None = None
+) -> DataFrame:
     """The days between each key's first and last row on which it has none.
 
     Returns the keys, ``gap_date``, and the nearest days with rows: ``previous_active`` and
-    ``next_active``.
+    ``next_active``. For ``months``, see `active_spans`.
     """
-    return days_between_spans(active_spans(rows, keys, day), keys, "start", "end")
+    return days_between_spans(active_spans(rows, keys, day, months), keys, "start", "end")
 
 
-def active_spans(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Each key's runs of days with rows, from ``start`` to ``end``. A run ends with its month."""
+def active_spans(
+    rows: DataFrame, keys: Sequence[str], day: str, months: DataFrame | None = None
+) -> DataFrame:
+    """Each key's runs of days with rows, from ``start`` to ``end``. A run ends with its month.
+
+    A caller who has the rows' `pack_days` already saves a pass by giving them as ``months``.
+    """
+    if months is None:
+        months = pack_days(rows, keys, day)
     days = F.col("days")
-    runs = _with_offsets(pack_days(rows, keys, day), days.bitwiseAND(F.bitwise_not(days * 2)))
+    runs = _with_offsets(months, days.bitwiseAND(F.bitwise_not(days * 2)))
     # Adding the bit of a run's first day carries through the run and flips one bit more.
     flipped = days.bitwiseXOR(days + _bit(F.col("offset")))
     start = F.date_add("month_start", "offset")

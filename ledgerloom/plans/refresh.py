@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_number
@@ -21,7 +21,7 @@ from ledgerloom.operators.ordered import number_rows
 from ledgerloom.plans.job import Job
 from ledgerloom.plans.ledgers import UNREADABLE_ROWS
 from ledgerloom.sources.incremental import Change, IncrementalTable
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import checkpoint, checkpoint_and_measure
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.statements.cleaning import unreadable_rows
 
@@ -47,9 +47,13 @@ def monthly_ledger_refresh(
     is_first_run = not table.exists()
 
     def open_table() -> DataFrame:
-        if is_first_run:
-            table.append(_opening_rows(job, read_complete_ledger(spark, ledger_dir or data_dir)))
-        return _saved_bounds(job, table, _spans(table.read()))
+        if not is_first_run:
+            return _saved_bounds(job, table, _spans(table.read()))
+        history = read_complete_ledger(spark, ledger_dir or data_dir)
+        months, first_id = _months_and_free_id(history)
+        _save_next_id(job, first_id)
+        table.append(_opening_rows(job, history, months))
+        return _saved_bounds(job, table, _spans(unpack_days(months, "txn_date")))
 
     def prepare_change() -> Change:
         change = table.locate(_marked(build.merged_entries(bank_rows, card_rows), "new"))
@@ -70,15 +74,26 @@ def monthly_ledger_refresh(
     return table.read().drop(*ENTRY_IDS)
 
 
-def _opening_rows(job: Job, history: DataFrame) -> DataFrame:
+def _months_and_free_id(history: DataFrame) -> tuple[DataFrame, int]:
+    """From one pass: the `pack_days` of the stored entries, and the id at which new ones start."""
+    ids = Observation()
+    stretches = F.collect_set(F.shiftright("entry_id", _ID_STRETCH_BITS)).alias("stretches")
+    # Old fillers stay, without a day: Spark loses what it observed if no row reaches the shuffle.
+    entry_day = F.when(~is_filler(), F.col("txn_date"))
+    rows = history.observe(ids, stretches).withColumn("txn_date", entry_day)
+    packed = pack_days(rows, ["holder_id"], "txn_date")
+    months, found = checkpoint_and_measure(packed, size=F.count("*"))
+    taken = set(ids.get["stretches"] if found["size"] else [])
+    return months, next(it for it in count() if it not in taken) << _ID_STRETCH_BITS
+
+
+def _opening_rows(job: Job, history: DataFrame, months: DataFrame) -> DataFrame:
     """The stored ledger with fresh fillers, since its own are incomplete and spelled unevenly.
 
     It is stored month by month already, so only the fillers are shuffled into place.
     """
-    taken = set(history.agg(F.collect_set(F.shiftright("entry_id", _ID_STRETCH_BITS))).first()[0])
-    _save_next_id(job, next(it for it in count() if it not in taken) << _ID_STRETCH_BITS)
     stored = history.where(~is_filler())
-    fillers = _fillers_with_ids(job, missing_days(stored, ["holder_id"], "txn_date"))
+    fillers = _fillers_with_ids(job, missing_days(stored, ["holder_id"], "txn_date", months))
     return fillers.unionByName(_marked(stored, "stored"))
 
 

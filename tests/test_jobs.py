@@ -388,3 +388,46 @@ def test_a_close_writes_large_months_once(spark, tmp_path, monkeypatch):
         *["v000001/part=202301", "v000001/part=202302"],
         *["v000002/part=202302", "v000002/part=202303"],
     ]
+
+
+def test_a_first_close_reads_the_stored_ledger_twice(spark, tmp_path, monkeypatch):
+    history = [entry("2024-01-03", 9), entry("2024-02-06", 9)]
+    tables = write_tables(tmp_path, ledger_history=history)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    ledger = read_ledger(spark, tables).where(counted.asNondeterministic()())
+    monkeypatch.setattr(refresh, "read_complete_ledger", lambda *_: ledger)
+    assert_matches_sql(closing.monthly_close(spark, tables), tables, "monthly_close")
+    assert rows_read.value == 2 * len(history)
+
+
+# Made up for the test: missing values, a repeated row, and old fillers outside the stored days.
+ODD_HISTORY = [
+    *[entry("2024-01-31", 9, entry_id=-1)] * 2,
+    entry("2024-02-02", 9, entry_id=None),
+    entry("2024-01-05", 0, None, entry_id=0),
+    entry("2024-01-05", 0, "None", entry_id=2**48, holder_id=2),
+    entry("2024-01-05", 9, entry_id=3 * 2**48, holder_id=None),
+    entry(None, 9, entry_id=1),
+    {**entry("2024-01-07", 0, None, entry_id=2), "amount": None},
+]
+
+
+@pytest.mark.parametrize(
+    ("history", "filled_days", "free_stretch"),
+    [([], [], 0), ([entry("2024-01-05", 0, None)], [], 1), (ODD_HISTORY, [1, 3, 4], 2)],
+    ids=["empty", "only_fillers", "odd_rows"],
+)
+def test_a_table_opens_from_any_ledger(spark, tmp_path, history, filled_days, free_stretch):
+    rows = [{"date_text": "Feb 5, 2024", "holder_id": it, "account_id": it} for it in (1, 2)]
+    tables = write_tables(tmp_path / "tables", card_rows=rows, ledger_history=history)
+    refresh.monthly_ledger_refresh(spark, tables, tmp_path / "out")
+    added = ledger_table(spark, tmp_path / "out").read().where("origin != 'stored'")
+    fillers = added.where("origin = 'filler'").select("holder_id", "txn_date")
+    assert rows_of(fillers) == [(1, date(2024, 2, day)) for day in filled_days]
+    assert {row.entry_id >> 48 for row in added.collect()} == {free_stretch}

@@ -74,6 +74,11 @@ def test_nor_has_anything_that_a_job_writes(plan_of, name):
     assert not re.search(r"Window \[.*(\n.*){1,4}SinglePartition", plan)
 
 
+def test_a_first_close_does_not_scan_the_new_table_for_its_bounds(plan_of):
+    days_only = r"FileScan.*ledger_table.*ReadSchema: struct<holder_id:bigint,txn_date:date>"
+    assert not re.search(days_only, plan_of("monthly_close"))
+
+
 def test_net_spending_joins_nothing_on_the_entry_id(plan_of):
     assert not re.search(r"Join \[entry_id", plan_of("net_spending_by_category"))
 
