card_debt_aging: shuffle an ordinary card's rows only once

Symptom: Aging card debt shuffled over three times the bytes of the ledger that it read.
Evidence: Every card was cut into blocks by day, so 1.77 million card rows made 1.26 million block sums, shuffled three times (76 MB). The rows themselves were shuffled twice (104 MB).
Fix: The pass that finds the last day also counts card rows in a fixed number of hash buckets, and only cards in heavy buckets are cut into blocks. For the others, the running sums and the search for the repayment share one shuffle by card, whose partitions follow the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 321 -> 142 s, shuffle 2.10 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.49 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 377 -> 75 MB; at 6 GB of input CPU 1388 -> 445 s, shuffle 13.58 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.97 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 570 -> 134 MB; with hot keys, at 1 GB of input CPU 300 -> 192 s, shuffle 1.95 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.83 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 377 -> 78 MB.

@@ -1,18 +1,22 @@
 """How much holders lean on their cards."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.entries import CREDIT, card_totals, has_type, spend
 from ledgerloom.functions.money import AMOUNT, TOTAL, ratio, total, zero
+from ledgerloom.operators.balancing import is_heavy, key_bucket, partition_by_key
 from ledgerloom.operators.calendar import fill_with_zeros
 from ledgerloom.operators.ordered import position_block, running_sums, with_nearest
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import checkpoint, checkpoint_and_measure
 
 # Amounts are whole cents, so this many dollars of a running sum hold at most a million rows.
 _DOLLARS_PER_BLOCK = 10_000
 
+_CARD = ["account_id"]
+_ENTRY = ["txn_date", "entry_id"]
+
 
 def credit_ratio(ledger: DataFrame) -> DataFrame:
     """The share of each holder's spending that goes on cards, per month and to date."""
@@ -55,35 +59,65 @@ def card_debt_aging(ledger: DataFrame) -> DataFrame:
     Repayments and refunds cover a card's oldest charges first, and a surplus goes to later ones. A
     charge that is not fully covered has been owed up to the ledger's last day. There is no loop:
     a charge is settled by the first repayment whose running sum reaches that of the charges.
+
+    A card's rows are shuffled once. Only cards with very many are cut into blocks.
     """
-    last_day = F.lit(ledger.agg(F.max("txn_date")).first()[0]).cast("date")
-    amount, is_repayment = F.col("amount"), F.col("amount") < 0
-    rows = ledger.where(has_type(CREDIT) & F.col("account_id").isNotNull() & (amount != 0))
-    summed = running_sums(
-        rows.select("account_id", "amount", F.struct("txn_date", "entry_id").alias("entry")),
-        keys=["account_id"],
-        order="entry",
-        block=F.struct("entry.txn_date", position_block("entry.entry_id")),
-        values={"charged": F.greatest(amount, zero()), "repaid": F.greatest(-amount, zero())},
+    is_card_row = has_type(CREDIT) & F.col("account_id").isNotNull() & (F.col("amount") != 0)
+    sizes, last_day = _bucket_sizes_and_last_day(ledger, is_card_row)
+    rows = ledger.where(is_card_row).select(*_CARD, *_ENTRY, "amount")
+    is_large = is_heavy(_CARD, sizes)
+
+    small = partition_by_key(rows.where(~is_large), _CARD, sum(sizes.values()))
+    whole = _aged_charges(_with_reach(small), last_day)
+
+    by_entry = F.struct("txn_date", position_block("entry_id"))
+    by_reach = F.floor(F.col("reach") / _DOLLARS_PER_BLOCK)
+    large = checkpoint(rows.where(is_large))
+    in_blocks = _aged_charges(checkpoint(_with_reach(large, by_entry)), last_day, by_reach)
+    return whole.unionByName(in_blocks)
+
+
+def _bucket_sizes_and_last_day(
+    ledger: DataFrame, is_card_row: Column
+) -> tuple[dict[int, int], Column]:
+    """From one pass: how many card rows each `key_bucket` has, and the whole ledger's last day."""
+    buckets = ledger.groupBy(F.when(is_card_row, key_bucket(_CARD)).alias("bucket")).agg(
+        F.count("*").alias("size"), F.max("txn_date").alias("last_day")
     )
-    before = F.when(is_repayment, F.col("repaid_before")).otherwise(F.col("charged_before"))
-    reach = F.struct((before + F.abs(amount)).cast(TOTAL).alias("sum"), is_repayment)
-    placed = summed.select("account_id", "amount", "entry", "repaid_total", reach.alias("reach"))
+    buckets, found = checkpoint_and_measure(buckets, last_day=F.max("last_day"))
+    sizes = buckets.where(F.col("bucket").isNotNull()).select("bucket", "size")
+    return dict(sizes.collect()), F.lit(found["last_day"]).cast("date")
+
+
+def _with_reach(rows: DataFrame, block: Column | None = None) -> DataFrame:
+    """Add ``reach``, the card's sum of charges or of repayments up to the row, and ``unpaid``."""
+    amount = F.col("amount")
+    values = {"charged": F.greatest(amount, zero()), "repaid": F.greatest(-amount, zero())}
+    before = F.when(amount < 0, F.col("repaid_before")).otherwise(F.col("charged_before"))
+    reach = (before + F.abs(amount)).cast(TOTAL)
+    uncovered = F.greatest(reach - F.col("repaid_total").cast(TOTAL), zero())
+    return running_sums(rows, _CARD, _ENTRY, block, values).select(
+        *rows.columns, reach.alias("reach"), F.least(amount, uncovered).cast(AMOUNT).alias("unpaid")
+    )
+
+
+def _aged_charges(rows: DataFrame, last_day: Column, block: Column | None = None) -> DataFrame:
+    """The charges among rows `_with_reach`, each with the first repayment that reaches as far."""
+    is_repayment = F.col("amount") < 0
     covered = with_nearest(
-        checkpoint(placed),
-        keys=["account_id"],
-        order="reach",
-        block=F.floor(F.col("reach.sum") / _DOLLARS_PER_BLOCK),
-        values={"repayment": F.when(is_repayment, F.col("entry"))},
+        rows.withColumn("is_repayment", is_repayment),
+        keys=_CARD,
+        order=["reach", "is_repayment"],
+        block=block,
+        values={"repayment": F.when(is_repayment, F.struct(*_ENTRY))},
     )
-    uncovered = F.greatest(F.col("reach.sum") - F.col("repaid_total").cast(TOTAL), zero())
-    owed = F.datediff(F.coalesce("repayment_after.txn_date", last_day), "entry.txn_date")
+    owed = F.datediff(F.coalesce("repayment_after.txn_date", last_day), "txn_date")
     return covered.where(~is_repayment).select(
-        "entry.entry_id",
+        "entry_id",
         "account_id",
-        "entry.txn_date",
+        "txn_date",
         "amount",
-        F.least(amount, uncovered).cast(AMOUNT).alias("unpaid"),
+        "unpaid",
         F.col("repayment_after.entry_id").alias("settled_by"),
         F.greatest(owed, F.lit(0)).alias("days_owed"),
     )

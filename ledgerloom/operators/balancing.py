@@ -1,7 +1,7 @@
 """Keeping tasks evenly loaded: salted joins, and spreading inputs that come in few splits."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ MIN_ROWS_TO_SPLIT = 50_000
 
 _MAX_BUCKETS = 16_384
 _BUCKETS_PER_PARTITION = 64
+_ROWS_PER_PARTITION = 2 * MIN_ROWS_TO_SPLIT
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -54,6 +55,29 @@ def salted_join(
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The key's hash bucket. There are few enough of them to collect a count for each."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_MAX_BUCKETS))
+
+
+def is_heavy(keys: Sequence[str], sizes: Mapping[int, int]) -> Column:
+    """Whether a row's key may be too large to handle whole, given the rows per `key_bucket`.
+
+    The small keys that share a bucket with a large one count as heavy too.
+    """
+    limit = max(MIN_ROWS_TO_SPLIT, 2 * sum(sizes.values()) / _MAX_BUCKETS)
+    return key_bucket(keys).isin([bucket for bucket, size in sizes.items() if size > limit])
+
+
+def partition_by_key(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by key into as many partitions as that many rows call for, one per core at least.
+
+    Adaptive execution goes by shuffled bytes, which overfills tasks that widen and sort the rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / _ROWS_PER_PARTITION)), *keys)
+
+
 def _salts_per_key(counts: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
     """An expression for how many salts a row's key needs, or None when no key needs several.
 

@@ -5,6 +5,8 @@ order. Windows run inside the blocks, a second window runs over one summary row
 two are combined. The results are exactly those of the plain window.
 
 A ``block`` expression must never decrease along the sort order, and the keys must not be null.
+Where it may be None, that says that the groups are known to be small. Each is then a single block,
+which needs no summary and no join.
 """
 
 import json
@@ -51,14 +53,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
-    block: Column,
+    order: str | list[str],
+    block: Column | None,
     values: Mapping[str, Column],
 ) -> DataFrame:
     """For each named value, add its sum over the earlier rows and over all rows of the group.
 
     The new columns are called ``<name>_before`` and ``<name>_total``.
     """
+    if block is None:
+        group, sums = Window.partitionBy(*keys).orderBy(order), {}
+        for name, value in values.items():
+            sums[f"{name}_before"] = F.zeroifnull(F.sum(value).over(group.rowsBetween(*_EARLIER)))
+            sums[f"{name}_total"] = F.sum(value).over(group.rowsBetween(*_ALL))
+        return rows.withColumns(sums)
+
     blocked = _with_block(rows, block)
     inside = Window.partitionBy(*keys, "block").orderBy(order).rowsBetween(*_EARLIER)
     across = Window.partitionBy(*keys).orderBy("block")
@@ -113,19 +122,31 @@ def with_previous(
 
 
 def with_nearest(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str | list[str],
+    block: Column | None,
+    values: Mapping[str, Column],
 ) -> DataFrame:
     """For each named value, add the nearest that is not null in earlier and in later rows.
 
     The new columns are called ``<name>``, ``<name>_before`` and ``<name>_after``.
     """
+    if block is None:
+        group, nearest = Window.partitionBy(*keys).orderBy(order), {}
+        for name in values:
+            nearest[f"{name}_before"] = F.expr(f"lag({name}) IGNORE NULLS").over(group)
+            nearest[f"{name}_after"] = F.expr(f"lead({name}) IGNORE NULLS").over(group)
+        return rows.withColumns(dict(values)).withColumns(nearest)
+
     blocked = _with_block(rows, block).withColumns(dict(values))
     inside = Window.partitionBy(*keys, "block").orderBy(order)
     across = Window.partitionBy(*keys).orderBy("block")
+    place = F.col(order) if isinstance(order, str) else F.struct(*order)
 
     edges, outside, nearest = [], [], {}
     for name in values:
-        position = F.when(F.col(name).isNotNull(), F.col(order))
+        position = F.when(F.col(name).isNotNull(), place)
         for side, shift, edge in [("before", "lag", F.max_by), ("after", "lead", F.min_by)]:
             result = f"{name}_{side}"
             edges.append(edge(name, position).alias(result))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import calendar, components, ordered
+from ledgerloom.operators import balancing, calendar, components, ordered
 from ledgerloom.operators.balancing import salted_join, spread
 from ledgerloom.operators.clipping import clip_outliers
 from ledgerloom.operators.profile import missing_values
@@ -53,6 +53,17 @@ def test_previous_row_equals_a_plain_lag(series, bits):
     )
 
 
+@pytest.mark.parametrize("operator", [ordered.running_sums, ordered.with_nearest])
+@pytest.mark.parametrize("order", ["position", ["position", "amount"]])
+def test_whole_groups_give_the_same_as_blocks(series, operator, order):
+    whole, in_blocks = (
+        operator(series, ["key"], order, block, {"twice": F.col("value") * 2})
+        for block in (None, ordered.position_block("position", 10))
+    )
+    assert sorted(whole.dtypes) == sorted(in_blocks.dtypes)
+    assert rows_of(whole) == rows_of(in_blocks.select(*whole.columns))
+
+
 def test_distribution_gives_the_exact_median_and_deviation(series):
     result = (
         ordered.amount_distribution(series, ["key"], "amount")
@@ -92,6 +103,20 @@ def test_salted_join_splits_even_wholly_equal_rows(spark):
     assert max(loads) < 1000
 
 
+@pytest.mark.parametrize("usual_size", [1, 10**7])
+def test_only_keys_that_stand_out_are_heavy_at_any_size(spark, usual_size):
+    keys = spark.range(3).withColumn("bucket", balancing.key_bucket(["id"]))
+    sizes = dict.fromkeys(range(balancing._MAX_BUCKETS), usual_size)
+    sizes[keys.first().bucket] = 10**9
+    assert rows_of(keys.where(balancing.is_heavy(["id"], sizes)).select("id")) == [(0,)]
+
+
+def test_partitions_by_key_follow_the_row_count(spark):
+    dealt = [balancing.partition_by_key(spark.range(9), ["id"], it) for it in (0, 10**7, 10**8)]
+    cores = spark.sparkContext.defaultParallelism
+    assert [rows.rdd.getNumPartitions() for rows in dealt] == [cores, 100, 1000]
+
+
 def test_spread_leaves_a_well_split_input_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     well_split = spark.range(0, 100, numPartitions=cores * 3)

@@ -79,6 +79,12 @@ def test_a_first_close_does_not_scan_the_new_table_for_its_bounds(plan_of):
     assert not re.search(days_only, plan_of("monthly_close"))
 
 
+def test_debt_aging_shuffles_ordinary_cards_once(plan_of):
+    plan = plan_of("card_debt_aging")
+    assert plan.count("Exchange hashpartitioning(account_id") == 1
+    assert "Join" not in plan
+
+
 def test_net_spending_joins_nothing_on_the_entry_id(plan_of):
     assert not re.search(r"Join \[entry_id", plan_of("net_spending_by_category"))
 
