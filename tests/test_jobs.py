@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -431,3 +432,15 @@ def test_a_table_opens_from_any_ledger(spark, tmp_path, history, filled_days, fr
     fillers = added.where("origin = 'filler'").select("holder_id", "txn_date")
     assert rows_of(fillers) == [(1, date(2024, 2, day)) for day in filled_days]
     assert {row.entry_id >> 48 for row in added.collect()} == {free_stretch}
+
+
+def test_ledger_files_keep_each_type_together(spark, tmp_path):
+    types = ["withdraw", None, "credit", "deposits"] * 2
+    history = [entry(date(2024, month, 3), 9, it, entry_id=1) for month in (1, 2) for it in types]
+    rows = [{"date_text": "Feb 6, 2024", "amount": "1"}]
+    tables = write_tables(tmp_path / "tables", card_rows=rows, ledger_history=history)
+    result = refresh.monthly_ledger_refresh(spark, tables, tmp_path / "out")
+    assert_matches_sql(result, tables, "monthly_ledger_refresh")
+    files = (tmp_path / "out/ledger_table").rglob("*.parquet")
+    written = [[it or "" for it in pq.read_table(file)["txn_type"].to_pylist()] for file in files]
+    assert written and written == [sorted(in_file) for in_file in written]
