@@ -12,10 +12,13 @@ from ledgerloom.functions.entries import CREDIT, DEPOSITS, WITHDRAW, has_payee,
 from ledgerloom.operators.balancing import salted_join
 from ledgerloom.operators.matching import match_to_latest_cause
 from ledgerloom.operators.ordered import position_block, running_sums
-from ledgerloom.sources.scratch import checkpoint, stage
+from ledgerloom.operators.ranking import top_per_group
+from ledgerloom.sources.scratch import checkpoint, checkpoint_and_measure, stage
 
 MAX_PAYMENT_LAG_DAYS = 5
 MAX_REFUND_LAG_DAYS = 90
+# By default, this is the greatest limit per group that Spark also applies before a shuffle.
+LARGE_GROUP_ROWS = 1000
 
 _SAME_MOVEMENT = ["holder_id", "txn_date", "amount"]
 
@@ -23,9 +26,9 @@ _SAME_MOVEMENT = ["holder_id", "txn_date", "amount"]
 def own_transfers(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Pairs of a withdrawal and a deposit of one holder, day and amount on different accounts.
 
-    The first withdrawal goes with the first deposit, the second with the second, and so on. One
-    aggregation finds every first pair. Only the rare groups with more pairs are sorted. The
-    ``carried`` columns of the withdrawal come along.
+    The first withdrawal goes with the first deposit, the second with the second, and so on. Among
+    the movements that may have a partner, one aggregation finds every first pair. Only the rare
+    groups with more pairs are numbered. The ``carried`` columns of the withdrawal come along.
     """
     is_movement = has_type(WITHDRAW, DEPOSITS) & (F.col("amount") != 0)
     movements = ledger.where(is_movement & F.col("account_id").isNotNull()).select(
@@ -37,6 +40,7 @@ def own_transfers(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         has_type(WITHDRAW).alias("outgoing"),
         *carried,
     )
+    movements = _transfer_candidates(movements)
     groups = movements.groupBy(*_SAME_MOVEMENT).agg(
         F.count("*").alias("count"),
         F.least(F.count_if("outgoing"), F.count_if(~F.col("outgoing"))).alias("pairs"),
@@ -155,6 +159,34 @@ def internal_entries(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFram
     return transfers.unionByName(bill_payments).distinct()
 
 
+def _transfer_candidates(movements: DataFrame) -> DataFrame:
+    """The movements, checkpointed, without the small groups that lack a withdrawal or a deposit.
+
+    That takes one scan, in which no task sends on more than `LARGE_GROUP_ROWS` rows of a group. If
+    any groups reach that size, a second scan fetches all their rows.
+    """
+    # Spark sorts fastest when the first column tells most rows apart.
+    keys = ["amount", "holder_id", "txn_date"]
+    group = Window.partitionBy(*keys)
+    heads = top_per_group(movements, keys, ["entry_id"], LARGE_GROUP_ROWS).withColumns(
+        {"size": F.count("*").over(group), "withdrawals": F.count_if("outgoing").over(group)}
+    )
+    size = F.col("size")
+    is_small_with_pair = (size < LARGE_GROUP_ROWS) & F.col("withdrawals").between(1, size - 1)
+    marks_large = F.col("place") == LARGE_GROUP_ROWS
+    kept, found = checkpoint_and_measure(
+        heads.where(is_small_with_pair | marks_large).select(*movements.columns, "place"),
+        large_groups=F.count_if(marks_large),
+    )
+    small = kept.where(~marks_large).drop("place")
+    if not found["large_groups"]:
+        return small
+    # With a staged table on the other side, adaptive execution can split the join's heavy keys.
+    large = stage(kept.where(marks_large).select(*keys).hint("rebalance"))
+    same_group = [movements[key].eqNullSafe(large[key]) for key in keys]
+    return small.unionByName(checkpoint(movements.join(large, same_group, "left_semi")))
+
+
 def _first_pair(carried: Sequence[str]) -> list[Column]:
     """Aggregates: the id and account of the first withdrawal and of the first deposit."""
     withdrawal = F.when(F.col("outgoing"), F.col("entry_id"))

@@ -100,7 +100,7 @@ def test_columns_and_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(txn_type,withdraw\)", scan)
 
 
-@pytest.mark.parametrize("name", ["top_payees", "first_ledger_rows"])
+@pytest.mark.parametrize("name", ["top_payees", "first_ledger_rows", "own_transfers"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
